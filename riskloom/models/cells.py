@@ -1,0 +1,50 @@
+"""Rating cells: groups of people whom the models cannot tell apart.
+
+The trees split on whole years of age, whole points of body mass, children, sex, smoking and
+region. Everyone with the same six values gets the same prediction, so a few sums per cell tell a
+tree all that the rows would. There are at most ``MAX_CELLS`` cells however many rows there are:
+training reads the rows once to add up those sums, and scoring predicts each cell once.
+"""
+
+import math
+import sys
+
+import numpy as np
+from pyspark import cloudpickle
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from riskloom.domain import REGIONS
+from riskloom.functions.labels import position
+
+# Tasks get this module with the job, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# The steps of each input. Values beyond a range fall into its first or last step.
+AXES = {
+    "age": range(18, 121),
+    "imc": range(10, 81),
+    "enfants": range(11),
+    "sexe": range(2),
+    "fumeur": range(2),
+    "region": range(len(REGIONS)),
+}
+MAX_CELLS = math.prod(map(len, AXES.values()))
+
+
+def cell_of(inputs: Column) -> Column:
+    """The number of the cell for a struct of coded inputs; null for a null struct."""
+    cell = F.lit(0)
+    for name, steps in AXES.items():
+        value = position(inputs[name], REGIONS) - 1 if name == "region" else inputs[name]
+        step = F.least(F.greatest(value.cast("int"), F.lit(steps[0])), F.lit(steps[-1]))
+        cell = cell * len(steps) + (step - steps[0])
+    return F.when(inputs.isNotNull(), cell)
+
+
+def cell_features(cells: np.ndarray) -> np.ndarray:
+    """A row for each of ``features.FEATURES`` with a column for each cell."""
+    places = np.unravel_index(cells, [len(steps) for steps in AXES.values()])
+    *measures, region = (place + steps[0] for place, steps in zip(places, AXES.values()))
+    flags = (region == flagged for flagged in AXES["region"][1:])
+    return np.array([*measures, *flags], np.int16)

@@ -1,0 +1,21 @@
+"""Finding the models that a scoring job applies."""
+
+from pyspark.sql import SparkSession
+
+from riskloom.models.features import usable_rows
+from riskloom.models.registry import ModelRegistry
+from riskloom.models.training import deploy_both
+from riskloom.sources.tables import read_table
+from riskloom.underwriting.scoring import Underwriter
+
+
+def load_underwriter(spark: SparkSession, data_dir: str, registry_dir: str | None) -> Underwriter:
+    """Load the production models of a registry; one that is missing there is an error.
+
+    Without a registry, both models are first trained on the billed costs in ``data_dir`` and
+    deployed to a new one.
+    """
+    registry = ModelRegistry(spark, registry_dir)
+    if registry_dir is None:
+        deploy_both(registry, usable_rows(read_table(spark, data_dir, "frais_medicaux")))
+    return Underwriter(registry)
