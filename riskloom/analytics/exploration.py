@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from riskloom import domain
 from riskloom.functions.labels import band, lookup
+from riskloom.functions.literals import small_table
 from riskloom.functions.underwriting import risk_category
 from riskloom.models.features import REGION_FLAGS, SOURCE_NAMES
 from riskloom.operators.distributions import equal_width_histograms, summarize
@@ -45,11 +46,14 @@ def describe(costs: DataFrame) -> DataFrame:
         *(f"'{name}', double({name}), string(NULL)" for name in NUMERIC_COLUMNS),
         *(f"'{name}', double(NULL), {name}" for name in EXPECTED_LABELS),
     ]
+    zeros = [(name, 0) for name in (*NUMERIC_COLUMNS, *EXPECTED_LABELS)]
+    every_column = small_table(costs.sparkSession, zeros, "colonne string, count bigint")
     filled = F.isnotnull("number") | F.isnotnull("label")
     completeness = (
         costs.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (colonne, number, label)")
         .groupBy("colonne", "number", "label")
         .count()
+        .unionByName(every_column, allowMissingColumns=True)
         .groupBy("colonne")
         .agg(
             F.sum(F.col("count") * filled.cast("int")).alias("nb"),
@@ -71,9 +75,8 @@ def label_counts(costs: DataFrame) -> DataFrame:
         .dropna()
         .withColumn("nb", F.lit(1))
     )
-    every_category = costs.sparkSession.range(1).select(
-        F.lit("categorie_risque"), F.explode(F.lit(list(domain.RISK_CATEGORIES))), F.lit(0)
-    )
+    zeros = [("categorie_risque", name, 0) for name in domain.RISK_CATEGORIES]
+    every_category = small_table(costs.sparkSession, zeros, "colonne string, valeur string, nb int")
     known = lookup("colonne", {name: list(values) for name, values in expected.items()})
     return (
         labels.union(every_category)
@@ -108,8 +111,11 @@ def correlations(costs: DataFrame) -> DataFrame:
         ELSE try_divide(regr_sxy(y, x), sqrt(regr_sxx(y, x) * regr_syy(y, x)))
     END"""
     names = F.lit(list(variables))
+    # A row of nulls counts for nothing, but makes every pair appear even for an empty table.
+    blank = small_table(costs.sparkSession, [[None] * len(variables)], coded.schema.toDDL())
     return (
-        coded.selectExpr(f"inline(array({pairs}))")
+        coded.union(blank)
+        .selectExpr(f"inline(array({pairs}))")
         .groupBy("i", "j")
         .agg(F.regr_count("y", "x").alias("nb"), F.expr(pearson).alias("correlation"))
         .withColumn("pair", F.expr("explode(array_distinct(array(array(i, j), array(j, i))))"))

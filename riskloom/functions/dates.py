@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom import domain
 from riskloom.functions.labels import lookup
-from riskloom.functions.text import WHITE_SPACE
+from riskloom.functions.text import WHITE_SPACE_PATTERN
 
 # The accepted French and English names of each month, in lower case.
 MONTH_NAMES = {
@@ -25,7 +25,7 @@ MONTH_NAMES = {
     12: ("décembre", "déc", "december", "dec"),
 }
 
-_GAP = f"[{WHITE_SPACE}]"
+_GAP = WHITE_SPACE_PATTERN
 _YEAR = r"(?!0000)\d{4}"
 _ZONE = r"(?:[Zz]|[+-](?:[01]\d|2[0-3]):?[0-5]\d)"
 _ISO, _NUMERIC, _SPELLED = (

@@ -1,58 +1,57 @@
-"""Plain text from text that still holds HTML."""
+"""Plain text from text that still holds HTML.
+
+Spark has no table of HTML entities, so the text goes through Python in Arrow batches. Once it is
+there, removing the markup in the same step is faster than further passes in the JVM.
+"""
 
 import html
 import re
+import sys
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riskloom.functions.text import UNTIDY_SPACE_PATTERN, collapse_white_space
+# Tasks get this module with the job, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PARAGRAPH_BREAK = "\n\n"
 
-# One piece of markup, in a syntax that Java and Python share. The groups are the name of a script
-# or style element, and a tag's closing slash, name and attributes. Quoted values may hold '>'.
-_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
-MARKUP_PATTERN = (
-    r"(?is)<(?:!--.*?(?:-->|(?!.))"
-    rf"|(script|style)(?=[\s/>]){_ATTRIBUTES}>.*?(?:</\1\s*>|(?!.))"
-    rf"|(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>"
-    r"|[!?][^>]*+>)"
+# A comment, a whole script or style element, a tag or a declaration. The groups are the script
+# or style's name, and a tag's closing slash, name and attributes. Only quoted values may hold '<'
+# or '>', so a '<' that starts no tag is passed over quickly and stays in the text.
+_ATTRIBUTES = r"""(?:[^<>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
+MARKUP = re.compile(
+    r"<(?:!--.*?(?:-->|\Z)"
+    rf"|(script|style)(?=[\s/>]){_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
+    rf"|(/?)([a-z][^\s/<>]*+)(?!<)({_ATTRIBUTES})>"
+    r"|[!?][^<>]*+>)",
+    re.ASCII | re.DOTALL | re.IGNORECASE,
 )
 
 
 def clean_text(text: Column) -> Column:
     """One line of plain text: markup becomes a space and entities are decoded once."""
-    return _decode_entities(text, _without_markup(text))
+    return _per_text(_plain_line)(text)
 
 
 def clean_paragraphs(text: Column) -> Column:
     """Like ``clean_text`` for each paragraph, keeping a blank line between the non-empty ones."""
-    paragraphs = F.transform(F.split(text, PARAGRAPH_BREAK), _without_markup)
-    return _decode_entities(text, F.array_join(F.array_remove(paragraphs, ""), PARAGRAPH_BREAK))
+    return _per_text(_plain_paragraphs)(text)
 
 
-def _without_markup(text: Column) -> Column:
-    # Nothing after the last '>' can be markup. Searching it would take quadratic time in a text
-    # that is full of '<'.
-    tail = F.substring_index(text, ">", -1)
-    head = F.left(text, F.length(text) - F.length(tail))
-    return collapse_white_space(F.concat(F.regexp_replace(head, MARKUP_PATTERN, " "), tail))
+def _per_text(clean):
+    @F.arrow_udf("string")
+    def clean_texts(texts: pa.Array) -> pa.Array:
+        return pa.array([clean(text or "") for text in texts.to_pylist()], pa.string())
 
+    return clean_texts
 
-def _decode_entities(original: Column, plain: Column) -> Column:
-    """Spark has no table of HTML entities, so texts with an ampersand, and only those, visit Python."""
-    untidy_space = re.compile(UNTIDY_SPACE_PATTERN)
 
-    def decode(text: str) -> str:
-        decoded = map(html.unescape, text.split(PARAGRAPH_BREAK))
-        tidy = (untidy_space.sub(" ", paragraph).strip(" ") for paragraph in decoded)
-        return PARAGRAPH_BREAK.join(filter(None, tidy))
+def _plain_line(text: str) -> str:
+    return " ".join(html.unescape(MARKUP.sub(" ", text)).split())
 
-    @F.arrow_udf("string")
-    def decode_entities(texts: pa.Array) -> pa.Array:
-        return pa.array([text and decode(text) for text in texts.to_pylist()], pa.string())
 
-    encoded = original.contains("&")
-    return F.when(encoded, decode_entities(F.when(encoded, plain))).otherwise(plain)
+def _plain_paragraphs(text: str) -> str:
+    return PARAGRAPH_BREAK.join(filter(None, map(_plain_line, text.split(PARAGRAPH_BREAK))))

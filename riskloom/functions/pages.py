@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from riskloom.functions.markup import MARKUP_PATTERN
+from riskloom.functions.markup import MARKUP
 from riskloom.functions.text import WHITE_SPACE
 
 # Tasks get this module with the job, so executors need not have the library installed.
@@ -38,7 +38,6 @@ SIDE_CONTENT = ("aside", "nav", "figure")
 # Paragraphs of at most this many characters are credits and buttons rather than prose.
 SHORT_PARAGRAPH = 30
 
-_MARKUP = re.compile(MARKUP_PATTERN, re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ATTRIBUTE_ENTITY = re.compile(r"&(#\w+;?|\w+[;=]?)", re.ASCII)
 
@@ -99,10 +98,7 @@ def _article_parts(tags: list[_Tag], body_class: str) -> dict:
 
 
 def _tags(page: str) -> list[_Tag]:
-    markup_end = page.rfind(">") + 1
-    pieces = _MARKUP.split(page[:markup_end])
-    pieces[-1] += page[markup_end:]
-    tags = []
+    pieces, tags = MARKUP.split(page), []
     for slash, name, attributes, text in zip(*(pieces[group::5] for group in (2, 3, 4, 5))):
         if name is None:
             tags.append(_Tag("", "", text))

@@ -8,9 +8,10 @@ WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
+WHITE_SPACE_PATTERN = r"\p{IsWhite_Space}"
 
 # Any run of white space other than a single plain space, which needs no rewriting.
-UNTIDY_SPACE_PATTERN = f"[{WHITE_SPACE}]{{2,}}|[{WHITE_SPACE.replace(' ', '')}]"
+_UNTIDY_SPACE = f"{WHITE_SPACE_PATTERN}(?:{WHITE_SPACE_PATTERN}++|(?<! ))"
 
 
 def strip(text: Column | str) -> Column:
@@ -20,7 +21,7 @@ def strip(text: Column | str) -> Column:
 
 def collapse_white_space(text: Column) -> Column:
     """The text with single spaces between words and none at either end."""
-    return F.trim(F.regexp_replace(text, UNTIDY_SPACE_PATTERN, " "))
+    return F.trim(F.regexp_replace(text, _UNTIDY_SPACE, " "))
 
 
 def null_if_empty(text: Column | str) -> Column:

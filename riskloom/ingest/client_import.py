@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.dates import timestamp
 from riskloom.functions.labels import lookup
+from riskloom.functions.literals import small_table
 from riskloom.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN, parse_number, percentage
 from riskloom.ingest.reports import LoadReport, report_load
 from riskloom.operators.joins import broadcast_if_small
@@ -131,7 +132,7 @@ def import_report(warehouse: Warehouse) -> DataFrame:
     ]
     share = percentage(F.col("nb"), F.lit(sizes["assures"]), 1)
     return (
-        counted.union(warehouse.spark.sql(f"VALUES {', '.join(map(str, always_shown))}"))
+        counted.union(small_table(warehouse.spark, always_shown, counted.schema.toDDL()))
         .union(regions.selectExpr("'region'", "nom_region", "0"))
         .groupBy("rubrique", "valeur")
         .agg(F.sum("count").alias("nb"))

@@ -39,7 +39,7 @@ _ANSWER_RULES = {
     **MEASURE_RULES,
 }
 _ENVELOPE = """
-    body struct<main struct<temp string, humidity string>, rain struct<`1h` string>>,
+    body struct<main struct<temp variant, humidity variant>, rain struct<`1h` variant>>,
     complete boolean"""
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -55,7 +55,7 @@ def check_answers(answers: DataFrame, regions: DataFrame) -> DataFrame:
         F.col("parsed.complete"),
         _measure(body["main"]["temp"]).alias("temperature_moy"),
         _measure(body["main"]["humidity"]).alias("humidite_moy"),
-        _measure(F.coalesce(body["rain"]["1h"], F.lit("0"))).alias("precipitations"),
+        _measure(body["rain"]["1h"], absent="0").alias("precipitations"),
     )
     return (
         compute_once(parsed, "measures", measures)
@@ -68,7 +68,9 @@ def check_answers(answers: DataFrame, regions: DataFrame) -> DataFrame:
     )
 
 
-def _measure(text: Column) -> Column:
+def _measure(value: Column, absent: str | None = None) -> Column:
+    """A variant keeps a number's digits as written, so it is rounded once and in decimal."""
+    text = F.coalesce(value.cast("string"), F.lit(absent))
     return parse_number(text, SCIENTIFIC_PATTERN, "decimal(5,2)")
 
 

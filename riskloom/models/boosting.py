@@ -1,9 +1,9 @@
-"""Gradient-boosted trees fitted to the sums per rating cell that Spark has added up.
+"""Gradient-boosted trees (Friedman 2001) fitted to the sums per rating cell that Spark added up.
 
 Spark's own boosted trees scan the rows once per level of every tree, know two classes only and
-have no minimum size for splitting a node. On cell sums the same trees cost nothing that grows
-with the data. In all arrays the last axis runs over the cells, and a model has one output for the
-cost or one for each risk category.
+have no minimum size for splitting a node. On cell sums the trees cost nothing that grows with the
+data. A model has one output for the cost, or one for each risk category, and in arrays with an
+entry per cell the last axis runs over the cells.
 """
 
 import sys
@@ -17,9 +17,15 @@ from pyspark import cloudpickle
 # Tasks get this module with the job, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Two groups of feature rows with a few hundred value combinations each. One histogram per group
+# Two groups of features with a few hundred value combinations each. One histogram per group
 # serves all the splits on its features.
-_FEATURE_GROUPS = ((0, 3, 5, 6, 7), (1, 2, 4))
+_FEATURE_GROUPS = ([0, 3, 5, 6, 7], [1, 2, 4])
+
+# No feature exceeds this threshold, so a node that has it is left whole.
+_NO_SPLIT = 255
+
+# A leaf whose rows are all but certain of their class would otherwise get a boundless step.
+_MAX_LOG_ODDS_STEP = 10.0
 
 
 class Settings(NamedTuple):
@@ -34,7 +40,7 @@ class Settings(NamedTuple):
 
 
 class CellSums(NamedTuple):
-    """Per cell: the rows of each risk category, and the sums of their charges and squared charges."""
+    """Per cell: the rows of each risk category, and the sums of charges and of their squares."""
 
     by_category: np.ndarray
     charges: np.ndarray
@@ -61,6 +67,10 @@ class BoostedTrees:
     start: list[float]
     stages: list[Stage]
 
+    @property
+    def classifies(self) -> bool:
+        return len(self.start) > 1
+
     def predict(self, features: np.ndarray) -> np.ndarray:
         """The cost, or the probability of each risk category, for every cell."""
         cells = np.arange(features.shape[1])
@@ -71,7 +81,7 @@ class BoostedTrees:
                 goes_right = features[feature] > np.array(threshold, features.dtype)[:, None]
                 nodes = 2 * nodes + goes_right.take(nodes * len(cells) + cells)
             scores += np.take(stage.leaves, nodes)
-        return _expected(scores)
+        return _shares(np.exp(scores - scores.max(axis=0))) if self.classifies else scores
 
     def importances(self) -> list[float]:
         """Each feature's share of the squared error that all splits removed."""
@@ -94,106 +104,101 @@ def boost(
     The members of a family differ only in the number of trees and the minimum node sizes. They
     share their trees until a minimum makes a difference, which in a grid search saves most work.
     """
-    grower, random = _Grower(features), np.random.default_rng(seed)
     if classify:
-        start = np.log(np.maximum(sums.by_category.sum(axis=1) / sums.rows.sum(), 1e-9))
+        start = np.log(np.maximum(_shares(sums.by_category.sum(axis=1)), 1e-9)).tolist()
     else:
-        start = np.array([sums.charges.sum() / sums.rows.sum()])
+        start = [float(sums.charges.sum() / sums.rows.sum())]
+    grower = _Grower(features, classify)
+    draws = _draw_rows(sums, classify, family[0].row_share, seed)
     loosest_first = sorted(set(family), key=lambda member: (member.min_leaf, member.min_split))
-    branches = [(loosest_first, np.repeat(start[:, None], features.shape[1], axis=1), [])]
+    branches = [(loosest_first, [], BoostedTrees(start, []).predict(features))]
 
     while branches:
-        weight, target = _draw_rows(sums, classify, family[0].row_share, random)
+        rows, target = next(draws)
         growing, branches = branches, []
-        for members, scores, stages in growing:
-            expected = _expected(scores)
-            residual = target - weight * expected
-            curvature = weight * _curvature(expected)
+        for members, stages, before in growing:
             while members:
-                stage, step, sharing = grower.grow(weight, residual, curvature, members)
+                stage, predicted, sharing = grower.grow(rows, target, before, members)
                 members = [member for member in members if member not in sharing]
-                model = BoostedTrees(start.tolist(), [*stages, stage])
+                model = BoostedTrees(start, [*stages, stage])
                 for member in sharing:
                     if member.trees == len(model.stages):
-                        yield member, model, _expected(scores + step)
+                        yield member, model, predicted
                 if unfinished := [member for member in sharing if member.trees > len(model.stages)]:
-                    branches.append((unfinished, scores + step, model.stages))
+                    branches.append((unfinished, model.stages, predicted))
 
 
-def _draw_rows(sums: CellSums, classify: bool, share: float, random: np.random.Generator):
-    """How many of each cell's rows the next trees see, and the sum of their targets.
+def _draw_rows(sums: CellSums, classify: bool, share: float, seed: int) -> Iterator[tuple]:
+    """For each stage, how many of every cell's rows it sees and the sums of their targets.
 
-    Rows of a cell have equal features, so only their number is drawn. A drawn row is charged its
-    cell's mean.
+    Rows of a cell have equal features, so only their number is drawn. In the cost model a drawn
+    row is charged its cell's mean.
     """
     counts = sums.by_category if classify else sums.rows[None, :]
-    drawn = counts if share >= 1 else random.binomial(counts, share)
-    target = drawn if classify else drawn * (sums.charges / np.maximum(counts, 1))
-    return drawn.sum(axis=0), target
+    per_row = 1.0 if classify else sums.charges / np.maximum(counts, 1)
+    # The generator is much faster on runs of equal counts.
+    occupied = np.argsort(-counts, axis=None, kind="stable")[: np.count_nonzero(counts)]
+    sizes, drawn, random = counts.take(occupied), counts.astype(float), np.random.default_rng(seed)
+    while True:
+        if share < 1:
+            drawn.put(occupied, random.binomial(sizes, share))
+        yield drawn.sum(axis=0), drawn * per_row
 
 
-def _expected(scores: np.ndarray) -> np.ndarray:
-    if len(scores) == 1:
-        return scores
-    odds = np.exp(scores - scores.max(axis=0))
-    return odds / odds.sum(axis=0)
+def _shares(amounts: np.ndarray) -> np.ndarray:
+    return amounts / amounts.sum(axis=0)
 
 
-def _curvature(expected: np.ndarray) -> np.ndarray | float:
-    """The divisor of a leaf's Newton step per row (Friedman 2001, algorithms 2 and 6)."""
-    classes = len(expected)
-    return 1.0 if classes == 1 else expected * (1 - expected) * (classes / (classes - 1))
+class _Grower:
+    """Grows the trees of a stage level by level.
 
+    A node is a mask over the cells. Its sums are complex numbers, with the rows as real part and
+    their residuals as imaginary part, so that one scatter adds up both.
+    """
 
-class _Grower:
-    """Grows the trees of a stage level by level. Candidate split 0 leaves a node whole."""
-
-    def __init__(self, features: np.ndarray):
-        splits = [(0, np.iinfo(np.int16).max)]
-        splits += [(n, value) for n, row in enumerate(features) for value in np.unique(row)[:-1]]
-        self.feature_count = len(features)
-        self.split_features, self.thresholds = np.array(splits).T
-        self.groups = []
-        for group in map(list, _FEATURE_GROUPS):
+    def __init__(self, features: np.ndarray, classify: bool):
+        self.features, self.classify = features, classify
+        self.groups, splits = [], [(0, _NO_SPLIT)]
+        for group in _FEATURE_GROUPS:
             combined = np.ravel_multi_index(features[group], features[group].max(axis=1) + 1)
             _, examples, codes = np.unique(combined, return_index=True, return_inverse=True)
-            goes_right = features[:, examples][self.split_features] > self.thresholds[:, None]
-            goes_right &= np.isin(self.split_features, group)[:, None]
-            self.groups.append((codes, goes_right.astype(float), goes_right.T.astype(np.intp)))
-
-    def grow(self, weight, residual, curvature, members: Sequence[Settings]):
-        """The first member's next stage, its step for each cell, and the members who share it."""
+            own = [(n, value) for n in group for value in np.unique(features[n])[:-1]]
+            goes_right = np.array([features[n, examples] > value for n, value in own], float)
+            self.groups.append((codes, goes_right.reshape(len(own), len(examples))))
+            splits += own
+        self.split_features, self.thresholds = np.array(splits, features.dtype).T
+
+    def grow(self, rows, target, predicted, members: Sequence[Settings]):
+        """The first member's next stage, the predictions after it, and the members who share it."""
         settings = members[0]
-        # Rows and residuals travel as one complex number, so one scatter adds up both.
-        packed = (weight + 1j * residual).ravel()
-        nodes = np.arange(len(residual))[:, None]
-        chosen, gains = [], np.zeros(self.feature_count)
+        residuals = np.empty(predicted.shape, complex)
+        residuals.real, residuals.imag = rows, target - rows * predicted
+        masks, leaf = np.ones(predicted.shape, bool), np.zeros(predicted.shape, np.uint16)
+        sums = np.hstack([self._split_sums(slice(None), 0, 1, output) for output in residuals])
+        chosen, gains = [], np.zeros(len(self.features))
         smallest_split = smallest_leaf = np.inf
 
         for level in range(settings.depth):
-            width = len(residual) << level
-            slots, right = [codes * width + nodes for codes, _, _ in self.groups], 0
-            for slot, (_, goes_right, _) in zip(slots, self.groups):
-                histogram = np.zeros((goes_right.shape[1], width), complex)
-                np.add.at(histogram.ravel(), slot.ravel(), packed)
-                right = right + (goes_right @ histogram.view(float)).view(complex)
-            total = histogram.sum(axis=0)
-            best, gain, smaller_side = _best_splits(total - right, right, settings)
-
+            best, gain, children = _best_splits(sums, settings)
             chosen.append(best)
             np.add.at(gains, self.split_features[best], gain)
-            smallest_split = total.real[best > 0].min(initial=smallest_split)
-            smallest_leaf = smaller_side[best > 0].min(initial=smallest_leaf)
-            first, second = (sides[:, best] for _, _, sides in self.groups)
-            nodes = (first + 2 * np.arange(width)).take(slots[0]) + second.take(slots[1])
-
-        width = len(residual) << settings.depth
-        pull, resistance = (np.bincount(nodes.ravel(), a.ravel(), width) for a in (residual, curvature))
-        leaves = settings.learning_rate * pull / np.maximum(resistance, 1e-12)
+            sizes = children.real[best > 0]
+            smallest_split = sizes.sum(axis=1).min(initial=smallest_split)
+            smallest_leaf = sizes.min(initial=smallest_leaf)
+
+            right = self.features[self.split_features[best]] > self.thresholds[best, None]
+            right &= masks
+            leaf += leaf + right.reshape(len(leaf), -1, leaf.shape[1]).any(axis=1)
+            if level + 1 < settings.depth:
+                masks = np.stack([masks ^ right, right], axis=1).reshape(2 * len(best), -1)
+                sums = self._child_sums(sums, children, masks, residuals)
+
+        leaf = leaf + (np.arange(len(leaf))[:, None] << settings.depth)
+        steps, predicted = self._step(children.ravel(), leaf, rows, predicted, settings)
         stage = Stage(
             [self.split_features[best].tolist() for best in chosen],
             [self.thresholds[best].tolist() for best in chosen],
-            leaves.tolist(),
+            steps.tolist(),
             gains.tolist(),
         )
         sharing = [
@@ -202,14 +207,52 @@ class _Grower:
             if settings.min_split <= member.min_split <= smallest_split
             and settings.min_leaf <= member.min_leaf <= smallest_leaf
         ]
-        return stage, leaves.take(nodes), sharing
-
-
-def _best_splits(left: np.ndarray, right: np.ndarray, settings: Settings):
-    """Per node: the allowed split that removes most squared error, that gain, its smaller side."""
-    rows, smaller_side = left.real + right.real, np.minimum(left.real, right.real)
-    allowed = (rows >= settings.min_split) & (smaller_side >= max(settings.min_leaf, 1))
+        return stage, predicted, sharing
+
+    def _split_sums(self, cells, nodes, node_count: int, residuals: np.ndarray) -> np.ndarray:
+        """For each candidate split and node, the sum that goes right; row 0 has the whole node."""
+        sides = []
+        for codes, goes_right in self.groups:
+            histogram = np.zeros((goes_right.shape[1], node_count), complex)
+            slots = codes[cells] * node_count + nodes if node_count > 1 else codes[cells]
+            np.add.at(histogram.ravel(), slots, residuals)
+            sides.append((goes_right @ histogram.view(float)).view(complex))
+        return np.concatenate([histogram.sum(axis=0, keepdims=True), *sides])
+
+    def _child_sums(self, parent_sums, children, masks, residuals) -> np.ndarray:
+        """Only the smaller child of each node is added up; the other is what remains."""
+        parents = np.arange(len(children))
+        smaller = 2 * parents + children.real.argmin(axis=1)
+        places = np.flatnonzero(masks[smaller])
+        nodes = places // masks.shape[1]
+        cells = places - nodes * masks.shape[1]
+        outputs = nodes // (len(parents) // len(residuals))
+        sums = np.empty((len(parent_sums), len(masks)), complex)
+        own = residuals.take(outputs * masks.shape[1] + cells)
+        sums[:, smaller] = self._split_sums(cells, nodes, len(parents), own)
+        sums[:, smaller ^ 1] = parent_sums - sums[:, smaller]
+        return sums
+
+    def _step(self, leaves, leaf, rows, predicted, settings: Settings):
+        """Each leaf's damped Newton step, and the predictions after taking them."""
+        pull = settings.learning_rate * leaves.imag
+        if not self.classify:
+            steps = pull / np.maximum(leaves.real, 1)
+            return steps, predicted + steps.take(leaf)
+        doubt = np.bincount(leaf.ravel(), (rows * predicted * (1 - predicted)).ravel(), len(leaves))
+        steps = pull * (1 - 1 / len(predicted)) / np.maximum(doubt, 1e-12)
+        steps = steps.clip(-_MAX_LOG_ODDS_STEP, _MAX_LOG_ODDS_STEP)
+        return steps, _shares(predicted * np.exp(steps).take(leaf))
+
+
+def _best_splits(sums: np.ndarray, settings: Settings):
+    """Per node: the allowed split that removes most squared error, that gain, its children's sums."""
+    right = sums.copy()
+    right[0] = 0
+    left, rows = sums[0] - right, sums[0].real
+    allowed = np.minimum(left.real, right.real) >= max(settings.min_leaf, 1)
+    allowed &= rows >= settings.min_split
     contrast = left.imag * right.real - right.imag * left.real
-    gain = np.where(allowed, contrast**2 / np.maximum(left.real * right.real * rows, 1), 0)
-    best, nodes = gain.argmax(axis=0), np.arange(gain.shape[1])
-    return best, gain[best, nodes], smaller_side[best, nodes]
+    gain = allowed * contrast**2 / np.maximum(left.real * right.real * rows, 1)
+    best = gain.argmax(axis=0), np.arange(len(rows))
+    return best[0], gain[best], np.stack([left[best], right[best]], axis=1)

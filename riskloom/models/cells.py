@@ -47,4 +47,4 @@ def cell_features(cells: np.ndarray) -> np.ndarray:
     places = np.unravel_index(cells, [len(steps) for steps in AXES.values()])
     *measures, region = (place + steps[0] for place, steps in zip(places, AXES.values()))
     flags = (region == flagged for flagged in AXES["region"][1:])
-    return np.array([*measures, *flags], np.int16)
+    return np.array([*measures, *flags], np.uint8)

@@ -1,6 +1,7 @@
 """Studies of the models' quality. They take ``features.usable_rows`` and deploy nothing."""
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,6 +29,9 @@ CURVE_STEPS = 10
 PLAIN_BOOSTING = Settings(100, 3, 2, 1, 0.1, 1.0)
 PLAIN_FOREST = {"numTrees": 100, "maxDepth": 5, "maxBins": 64, "featureSubsetStrategy": "all"}
 
+# The forest draws its rows per partition, so a fixed number of them makes it repeatable.
+FOREST_TASKS = 8
+
 
 def cross_validate(usable: DataFrame) -> DataFrame:
     """Both models' scores on five folds that keep the category shares, against their objectives."""
@@ -112,18 +116,14 @@ def compare_algorithms(usable: DataFrame) -> DataFrame:
     """A linear model, a random forest and boosted trees, ranked by R² on the same held-out rows."""
     rows = with_holdout(usable)
     training = rows.filter(~is_test())
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-
     boosting = fitted_model(holdout_fits(rows, [(COST, PLAIN_BOOSTING)]).first())
     line = Moments(training, FEATURES).fit(FEATURES)
-    forest = RandomForestRegressor(
-        labelCol="charges", predictionCol="foret", seed=SEED, **PLAIN_FOREST
-    ).fit(assembler.transform(training))
+    forest = _fit_forest(training)
 
     algorithms = ["lineaire", "foret", "boosting"]
     tested = with_predictions(rows.filter(is_test()), boosting)
     measured = (
-        forest.transform(assembler.transform(tested))
+        forest.transform(tested)
         .withColumns({"lineaire": line.prediction(), "boosting": F.col("cout_predit")})
         .unpivot("charges", algorithms, "algorithme", "cout_predit")
         .groupBy("algorithme")
@@ -137,6 +137,24 @@ def compare_algorithms(usable: DataFrame) -> DataFrame:
     return ranked.select("algorithme", "rang", *measured.columns[1:])
 
 
+def _fit_forest(training: DataFrame) -> PipelineModel:
+    """Like the boosted trees, the forest sees whole points of body mass and one row per cell."""
+    inputs = ["whole_imc" if name == "imc" else name for name in FEATURES]
+    coarsen = SQLTransformer(statement="SELECT *, int(imc) AS whole_imc FROM __THIS__")
+    assemble = VectorAssembler(inputCols=inputs, outputCol="features")
+    cells = (
+        coarsen.transform(training)
+        .groupBy(*inputs)
+        .agg(F.count("*").alias("rows"), F.avg("charges").alias("charges"))
+        .repartition(FOREST_TASKS, *inputs)
+        .sortWithinPartitions(*inputs)
+    )
+    forest = RandomForestRegressor(
+        labelCol="charges", weightCol="rows", predictionCol="foret", seed=SEED, **PLAIN_FOREST
+    )
+    return PipelineModel([coarsen, assemble, forest.fit(assemble.transform(cells))])
+
+
 def category_agreement(predictions: DataFrame) -> DataFrame:
     """How well stored categories agree with those that the rules give the stored costs."""
     cost, category = F.col("cout_predit"), F.col("categorie_risque")

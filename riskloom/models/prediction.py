@@ -48,7 +48,7 @@ def with_predictions(rows: DataFrame, model: BoostedTrees) -> DataFrame:
     """Add ``cout_predit``, or ``categorie_predite`` and ``score_risque``, to training rows."""
 
     def rate(cells: DataFrame) -> DataFrame:
-        if len(model.start) == 1:
+        if not model.classifies:
             return cells.withColumn("cout_predit", predicted_cost(model, F.col("cell")))
         return cells.withColumn("risk", predicted_risk(model, F.col("cell"))).selectExpr(
             "cell", "risk.categorie AS categorie_predite", "risk.score AS score_risque"

@@ -15,12 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.literals import array_literal
-from riskloom.operators.sizing import is_tiny, parallelism
+from riskloom.operators.sizing import compute_once, is_tiny, parallelism
 
 MIN_SLICE_ROWS = 50_000
-SAMPLES_PER_SLICE = 50
-
-_SLICE = "_slice"
+SAMPLES_PER_SLICE = 100
 
 
 def descending(name: str) -> Column:
@@ -40,14 +38,15 @@ class OrderedRows:
     ):
         self._group = F.col(within) if within else F.lit(0)
         order = [F.col(part) if isinstance(part, str) else part for part in order_by]
-        self._key = F.struct(
-            self._group.alias("group"), *(part.alias(f"by{n}") for n, part in enumerate(order))
-        )
-        keys = rows.select(self._key.alias("key")).select("key.*")
-        self._cuts = [] if is_tiny(rows) else _sample_cuts(keys)
-        self._cut_keys = array_literal(self._cuts, keys.schema)
-        self._rows = rows.withColumn(_SLICE, self._slice_of_key())
-        self._window = Window.partitionBy(_SLICE, self._group).orderBy(*order)
+        self._window = Window.partitionBy(self._group, "_slice").orderBy(*order)
+
+        parts = (part.alias(f"by{place}") for place, part in enumerate(order))
+        keyed = rows.withColumn("_key", F.struct(self._group.alias("group"), *parts))
+        keys = keyed.select("_key.*")
+        lowest_key = dict.fromkeys(keys.columns)
+        self._starts = [lowest_key, *([] if is_tiny(rows) else _sample_cuts(keys))]
+        self._start_keys = array_literal(self._starts, keys.schema)
+        self._rows = self._with_slice(keyed)
 
     def row_number(self) -> Column:
         """The row's place in its group, from 1, for use in ``with_columns``."""
@@ -56,47 +55,45 @@ class OrderedRows:
 
     def previous(self, name: str) -> Column:
         """The last non-null ``name`` among the group's earlier rows, for ``with_columns``."""
-        last = F.max_by(name, F.when(F.isnotnull(name), self._key))
+        last = F.max_by(name, F.when(F.isnotnull(name), F.col("_key")))
         earlier = self._carried(last, lambda before, here: before if here is None else here)
         preceding = self._window.rowsBetween(Window.unboundedPreceding, -1)
         return F.coalesce(F.last(name, ignorenulls=True).over(preceding), earlier)
 
     def with_columns(self, **columns: Column) -> DataFrame:
         """The rows with the given columns added, at the cost of one shuffle."""
-        sliced = self._rows.repartitionById(len(self._cuts) + 1, _SLICE)
-        return sliced.withColumns(columns).drop(_SLICE)
-
-    def _slice_of_key(self) -> Column:
-        """The number of cuts at or below the row's key, found by binary search."""
-        bits = max(len(self._cuts).bit_length(), 1)
-        return F.aggregate(
-            F.lit([1 << bit for bit in reversed(range(bits))]),
-            F.lit(0),
-            lambda found, step: F.when(
-                F.get(self._cut_keys, found + step - 1) <= self._key, found + step
-            ).otherwise(found),
-        )
+        sliced = self._rows.drop("_key").repartitionById(len(self._starts), "_slice")
+        return sliced.withColumns(columns).drop("_slice")
+
+    def _with_slice(self, keyed: DataFrame) -> DataFrame:
+        """Add ``_slice``, the last one that starts at or below the row's key, by binary search."""
+        rows = keyed.withColumn("_slice", F.lit(-1))
+        for bit in reversed(range(len(self._starts).bit_length())):
+            further = F.col("_slice") + (1 << bit)
+            reached = F.get(self._start_keys, further) <= F.col("_key")
+            rows = rows.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
+        return compute_once(rows, "_slice", F.col("_slice"))
+
+    def _starts_in_own_group(self, slice_number: Column) -> Column:
+        return self._group.eqNullSafe(F.get(self._start_keys, slice_number)["group"])
 
     def _carried(self, summary: Column, combine: Callable[[Any, Any], Any]) -> Column:
         """``summary`` over the rows that the current row's group has in earlier slices.
 
-        Only the group in which a cut falls continues into the next slice, so there is one value
-        per cut however many groups there are.
+        Only the group in which a slice starts can have such rows, so there is one value per slice
+        however many groups there are.
         """
-        if not self._cuts:
+        if len(self._starts) == 1:
             return F.lit(None)
-        continues = self._group.eqNullSafe(F.get(self._cut_keys, F.col(_SLICE))["group"])
-        summaries = self._rows.filter(continues).groupBy(_SLICE).agg(summary)
+        continuing = self._rows.filter(self._starts_in_own_group(F.col("_slice") + 1))
+        summaries = continuing.groupBy("_slice").agg(summary)
         by_slice = dict(summaries.collect())
-        by_group, carried = {}, []
-        for index, cut in enumerate(self._cuts):
-            by_group[cut["group"]] = combine(by_group.get(cut["group"]), by_slice.get(index))
-            carried.append(by_group[cut["group"]])
-        previous_cut = F.col(_SLICE) - 1
-        return F.when(
-            self._group.eqNullSafe(F.get(self._cut_keys, previous_cut)["group"]),
-            F.get(array_literal(carried, summaries.schema[1].dataType), previous_cut),
-        )
+        by_group, carried = {}, [None]
+        for number, group in enumerate(start["group"] for start in self._starts[1:]):
+            by_group[group] = combine(by_group.get(group), by_slice.get(number))
+            carried.append(by_group[group])
+        values = array_literal(carried, summaries.schema[1].dataType)
+        return F.when(self._starts_in_own_group(F.col("_slice")), F.get(values, "_slice"))
 
 
 def with_row_number(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.domain import EXTRACT_TIME
 from riskloom.portfolio import cascade, changes, creation, premiums
+from riskloom.schemas import PORTFOLIO_TABLES
 from riskloom.sources.tables import open_portfolio, read_table
 
 
@@ -14,23 +15,23 @@ def create_clients(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Add a client for each valid sign-up call; return every call's outcome."""
-    calls = read_table(spark, data_dir, "appels_api")
-    return creation.create_clients(open_portfolio(spark, data_dir, warehouse_dir), calls)
+    warehouse = open_portfolio(spark, data_dir, warehouse_dir, "regions", "assures")
+    return creation.create_clients(warehouse, read_table(spark, data_dir, "appels_api"))
 
 
 def create_contracts(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Add a contract for each valid request of an active client; return every call's outcome."""
-    calls = read_table(spark, data_dir, "appels_api")
-    return creation.create_contracts(open_portfolio(spark, data_dir, warehouse_dir), calls)
+    warehouse = open_portfolio(spark, data_dir, warehouse_dir, "assures", "contrats")
+    return creation.create_contracts(warehouse, read_table(spark, data_dir, "appels_api"))
 
 
 def apply_client_changes(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Merge partial updates and soft deletes into the clients; return the new table."""
-    warehouse = open_portfolio(spark, data_dir, warehouse_dir)
+    warehouse = open_portfolio(spark, data_dir, warehouse_dir, "regions", "assures")
     changes.apply_client_changes(warehouse, read_table(spark, data_dir, "appels_api"))
     return warehouse.read("assures")
 
@@ -39,7 +40,7 @@ def apply_contract_changes(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Merge changes and cancellations into the contracts; return the new table."""
-    warehouse = open_portfolio(spark, data_dir, warehouse_dir)
+    warehouse = open_portfolio(spark, data_dir, warehouse_dir, "contrats")
     changes.apply_contract_changes(warehouse, read_table(spark, data_dir, "appels_api"))
     return warehouse.read("contrats")
 
@@ -51,8 +52,8 @@ def refresh_contract_premiums(
     run_time: datetime = EXTRACT_TIME,
 ) -> DataFrame:
     """Set premiums from the latest stored predictions; return each contract's old and new one."""
-    refreshed = premiums.refresh_premiums(open_portfolio(spark, data_dir, warehouse_dir), run_time)
-    return refreshed.select(
+    warehouse = open_portfolio(spark, data_dir, warehouse_dir, "assures", "predictions", "contrats")
+    return premiums.refresh_premiums(warehouse, run_time).select(
         "contrat_id",
         "client_id",
         "ancienne_prime",
@@ -66,5 +67,5 @@ def cascade_region_delete(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, region: str = "northwest"
 ) -> DataFrame:
     """Remove a region with its clients, their predictions and contracts; return what went."""
-    warehouse = open_portfolio(spark, data_dir, warehouse_dir)
+    warehouse = open_portfolio(spark, data_dir, warehouse_dir, *PORTFOLIO_TABLES)
     return cascade.delete_cascading(warehouse, "regions", F.col("nom_region") == region)

@@ -29,7 +29,8 @@ def purge_deleted_clients(
     dry_run: bool = False,
 ) -> DataFrame:
     """Anonymise long-deleted clients and list their logins for revocation; return all clients."""
-    return privacy.purge(open_portfolio(spark, data_dir, warehouse_dir), run_time, months, dry_run)
+    warehouse = open_portfolio(spark, data_dir, warehouse_dir, "assures")
+    return privacy.purge(warehouse, run_time, months, dry_run)
 
 
 def export_personal_data(

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.domain import EXTRACT_TIME
 from riskloom.portfolio import premiums
+from riskloom.schemas import PORTFOLIO_TABLES
 from riskloom.sources.tables import open_portfolio, read_table, read_tables
 from riskloom.underwriting import repricing, requests, scoring
 from riskloom.underwriting.deployment import load_underwriter
@@ -28,8 +29,8 @@ def score_portfolio(
     registry_dir: str | None = None,
 ) -> DataFrame:
     """Underwrite all active clients with both models; store and return the offers."""
-    underwriter = load_underwriter(spark, data_dir, registry_dir)
-    return scoring.score_clients(open_portfolio(spark, data_dir, warehouse_dir), underwriter)
+    warehouse = open_portfolio(spark, data_dir, warehouse_dir, "regions", "assures")
+    return scoring.score_clients(warehouse, load_underwriter(spark, data_dir, registry_dir))
 
 
 def score_requests(
@@ -39,8 +40,8 @@ def score_requests(
     registry_dir: str | None = None,
 ) -> DataFrame:
     """Answer the scoring calls, storing a prediction only where a client's inputs changed."""
+    warehouse = open_portfolio(spark, data_dir, warehouse_dir, "regions", "assures", "predictions")
     underwriter = load_underwriter(spark, data_dir, registry_dir)
-    warehouse = open_portfolio(spark, data_dir, warehouse_dir)
     calls = read_table(spark, data_dir, "appels_api")
     return requests.answer_requests(warehouse, underwriter, calls).drop("date_appel", "motif")
 
@@ -61,5 +62,5 @@ def reprice_stale_contracts(
     run_time: datetime = EXTRACT_TIME,
 ) -> DataFrame:
     """Score the clients of stale contracts again and update the premiums; return those contracts."""
-    underwriter = load_underwriter(spark, data_dir, registry_dir)
-    return repricing.reprice(open_portfolio(spark, data_dir, warehouse_dir), underwriter, run_time)
+    warehouse = open_portfolio(spark, data_dir, warehouse_dir, *PORTFOLIO_TABLES)
+    return repricing.reprice(warehouse, load_underwriter(spark, data_dir, registry_dir), run_time)

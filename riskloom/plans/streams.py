@@ -50,7 +50,7 @@ def stream_client_changes(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Keep the client table current from updates and soft deletes that come late or twice."""
-    warehouse = open_portfolio(spark, data_dir, warehouse_dir)
+    warehouse = open_portfolio(spark, data_dir, warehouse_dir, "regions", "assures")
     start = partial(portfolio.start_client_changes, warehouse)
     _catch_up(warehouse, data_dir, "appels_api", "appel_id", start)
     return warehouse.read("assures")
@@ -60,7 +60,7 @@ def stream_portfolio_kpis(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Refresh the monitoring page's portfolio figures as predictions arrive."""
-    warehouse = open_portfolio(spark, data_dir, warehouse_dir)
+    warehouse = open_portfolio(spark, data_dir, warehouse_dir, "assures", "contrats")
     start = partial(portfolio.start_headline_figures, warehouse)
     _catch_up(warehouse, data_dir, "predictions", "prediction_id", start)
     return warehouse.read(portfolio.HEADLINE_FIGURES)

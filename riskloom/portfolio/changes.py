@@ -34,8 +34,8 @@ class Assignment(NamedTuple):
 
 
 def _listed(*fields: str) -> str:
-    names = ", ".join(map(repr, fields))
-    return f"(operation = 'modifier_client' AND arrays_overlap(champs, array({names})) IS TRUE)"
+    any_listed = " OR ".join(f"array_contains(champs, '{field}')" for field in fields)
+    return f"(operation = 'modifier_client' AND ({any_listed}) IS TRUE)"
 
 
 _CLIENT_ASSIGNMENTS = {
@@ -138,6 +138,10 @@ def _merge(
         F.col(f"last.{field}").withField("applied", F.lit(True)).dropFields("value").alias(field)
         for field in assignments
     ]
-    merged = warehouse.read(table).join(last_writes, key, "left").withColumns(new_values)
-    warehouse.replace(table, merged)
-    warehouse.replace(versions, last_writes.select(key, *new_versions))
+    merged = (
+        warehouse.read(table)
+        .join(last_writes, key, "left")
+        .withColumns({**new_values, "version": F.when(F.isnotnull("last"), F.struct(*new_versions))})
+    )
+    stored = warehouse.replace(table, merged, extra=["version"]).rows
+    warehouse.replace(versions, stored.filter(F.isnotnull("version")).select(key, "version.*"))

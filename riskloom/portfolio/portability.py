@@ -16,7 +16,7 @@ from riskloom.sources.workspace import materialize
 PROFILE_FIELDS = ("age", "sexe", "imc", "enfants", "fumeur", "region", "email", "telephone")
 CONTRACT_FIELDS = ("type_couverture", "statut", "prime_mensuelle", "prime_annuelle", "date_debut")
 
-ROWS_PER_FOLDER = 250_000
+ROWS_PER_FOLDER = 100_000
 CONTRACTS_PER_DOCUMENT = 50_000
 
 
@@ -79,6 +79,8 @@ def find_export(spark: SparkSession, path: str, client_id: int, section: str) ->
     if section == "documents":
         rows = reader.json(f"{path}/{section}")
     else:
-        rows = reader.options(**CSV_OPTIONS).csv(f"{path}/{section}", header=True, multiLine=True)
+        # With the default null marker, a quoted empty text would come back as null.
+        reader = reader.options(header=True, multiLine=True, nullValue="\0", **CSV_OPTIONS)
+        rows = reader.csv(f"{path}/{section}")
     folder = F.pmod(F.hash(F.lit(client_id).cast("bigint")), F.lit(layout["folders"]))
     return rows.filter((F.col("lot") == folder) & (F.col("client_id") == client_id)).drop("lot")

@@ -25,8 +25,13 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def open_portfolio(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Warehouse:
-    """Open a warehouse; portfolio tables that it lacks start from those in ``data_dir``."""
+def open_portfolio(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None, *required: str
+) -> Warehouse:
+    """Open a warehouse; portfolio tables that it lacks start from those in ``data_dir``.
+
+    A ``required`` table that is in neither place is an error.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     files = Files(spark)
     with warehouse.transaction():
@@ -34,8 +39,8 @@ def open_portfolio(spark: SparkSession, data_dir: str, warehouse_dir: str | None
             path = f"{data_dir}/{name}.parquet"
             if name not in warehouse.tables() and files.exists(path):
                 warehouse.adopt(name, path)
-        if set(PORTFOLIO_TABLES).isdisjoint(warehouse.tables()):
-            raise FileNotFoundError(f"There are no portfolio tables in {data_dir}.")
+        if missing := [name for name in required if name not in warehouse.tables()]:
+            raise FileNotFoundError(f"There is no table {missing[0]} in {data_dir}.")
     return warehouse
 
 
