@@ -36,10 +36,11 @@ def chart_series(profiles: DataFrame) -> DataFrame:
 
     region = region_label(F.col("region"))
     smoking = lookup("fumeur", {True: "Fumeur", False: "Non-fumeur"})
+    smokers = F.col("smokers")
     points = F.array(
         _point("par_region", region, "cost", -F.col("cost")),
         _point("imc_region", region, "bmi", -F.col("bmi")),
-        _point("fumeurs_region", F.when(F.col("smokers") > 0, region), "smokers", -F.col("smokers")),
+        _point("fumeurs_region", F.when(smokers > 0, region), "smokers", -smokers),
         _point("par_fumeur", smoking, "cost", F.col("fumeur")),
         _point("par_age", F.col("age").cast("string"), "cost", F.col("age")),
         _point("distribution", F.expr("cost_bin div 1000 || 'k$'"), "rows", F.col("cost_bin")),
@@ -61,7 +62,9 @@ def _point(chart: str, label: Column, height: str, order: Column) -> Column:
     )
 
 
-def regional_context(profiles: DataFrame, latest_weather: DataFrame, health: DataFrame) -> DataFrame:
+def regional_context(
+    profiles: DataFrame, latest_weather: DataFrame, health: DataFrame
+) -> DataFrame:
     """Each region's profile figures beside its weather and health, if all three sources have it.
 
     Both other tables have one row per ``nom_region``. Profiles are aggregated before the joins.

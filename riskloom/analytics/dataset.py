@@ -42,8 +42,9 @@ def with_derived_columns(profiles: DataFrame) -> DataFrame:
     """The fourteen columns of the analytics table; a derived one is null where its input is."""
     cost = F.col("cout_predit").cast("double")
     percents = {name: int(100 * c) for name, c in domain.PROFILE_PREMIUM_COEFFICIENTS.items()}
-    # A 32-bit float times a whole percentage is exact in a double, so halves are true halves.
-    cents = F.round(cost * by_cost_band(cost, percents))
+    # A 32-bit float times a whole percentage is exact in a double, so the nudge moves true halves
+    # away from zero and nothing else. ``F.round`` would convert every value to a decimal.
+    cents = F.rint(cost * by_cost_band(cost, percents) * (1 + 2.0**-50))
     return profiles.select(
         "age",
         "sexe",

@@ -102,7 +102,7 @@ def cost_percentiles(profiles: DataFrame) -> DataFrame:
 
 
 def approximate_cost_percentiles(profiles: DataFrame, accuracy: int = 5_000) -> DataFrame:
-    """``PERCENTILES`` overall and per region from one scan; ranks err by 1 / ``accuracy`` at most."""
+    """``PERCENTILES`` overall and per region, with a rank error of at most 1 / ``accuracy``."""
     cost = F.col("cout_predit").cast("double")
     overall = F.col("overall")
     return (

@@ -78,15 +78,16 @@ def draw_profiles(distributions: DataFrame, count: int, seed: int) -> DataFrame:
 
     age = fitted["toutes", "age"]
     score_centre = by_cost_band(F.col("cout_predit"), SCORE_CENTRES)
+    bmi = normal("imc", regional("imc", "moyenne"), regional("imc", "ecart_type"))
     columns = {
         "region": choice("region"),
         "sexe": choice("sexe"),
         "enfants": choice("enfants").cast("int"),
         "age": normal("age", age["moyenne"], age["ecart_type"]).cast("int"),
         "fumeur": draws.uniform("id", seed, "fumeur") < regional("fumeur", "part"),
-        "imc": normal("imc", regional("imc", "moyenne"), regional("imc", "ecart_type")).cast("float"),
-        "cout_predit": normal("cout_predit", F.expr(COST_FORMULA), COST_NOISE).cast("float"),
-        "score_risque": normal("score_risque", score_centre, SCORE_NOISE).cast("float"),
+        "imc": _stored(bmi, places=2),
+        "cout_predit": _stored(normal("cout_predit", F.expr(COST_FORMULA), COST_NOISE), places=2),
+        "score_risque": _stored(normal("score_risque", score_centre, SCORE_NOISE), places=4),
     }
     tasks = max(count // ROWS_PER_TASK, spark.sparkContext.defaultParallelism)
     profiles = spark.range(count, numPartitions=tasks)
@@ -95,6 +96,10 @@ def draw_profiles(distributions: DataFrame, count: int, seed: int) -> DataFrame:
     return profiles.drop("id")
 
 
+def _stored(drawn: Column, places: int) -> Column:
+    return (F.rint(drawn * 10**places) / 10**places).cast("float")
+
+
 def _parameters(distributions: DataFrame) -> dict[tuple[str, str], dict[str, float]]:
     """Rounding removes the last bits, which depend on the order in which sums were merged."""
     fitted = defaultdict(dict)

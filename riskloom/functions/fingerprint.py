@@ -46,8 +46,9 @@ def with_decoded_inputs(predictions: DataFrame) -> DataFrame:
         for place, (name, kind) in enumerate(INPUT_TYPES.items(), start=1)
     )
     all_fit = " AND ".join(f"entrees.{name} IS NOT NULL" for name in INPUT_TYPES)
+    fields = F.when(text.rlike(rf"^{_PATTERN}\z"), F.split(text, r"\|"))
     return (
-        predictions.withColumn("entrees", F.when(text.rlike(rf"^{_PATTERN}\z"), F.split(text, r"\|")))
+        predictions.withColumn("entrees", fields)
         .withColumn("entrees", F.expr(f"struct({typed})"))
         .withColumn("entrees", F.expr(f"IF({all_fit}, entrees, NULL)"))
     )

@@ -18,7 +18,8 @@ def rounded_ratio(numerator: Column, denominator: Column, places: int) -> Column
     """
     doubled = numerator.cast("decimal(30,4)") * (2 * 10**places)
     count = F.when(denominator != 0, denominator).cast("decimal(20,0)")
-    units = F.call_function("div", doubled + F.when(doubled < 0, -count).otherwise(count), count * 2)
+    away_from_zero = doubled + F.when(doubled < 0, -count).otherwise(count)
+    units = F.call_function("div", away_from_zero, count * 2)
     return units * F.lit(Decimal(1).scaleb(-places))
 
 

@@ -91,7 +91,8 @@ def reload(warehouse: Warehouse, lines: DataFrame, run_time: datetime) -> LoadRe
     """Replace all clients. Ids restart at 1, so every table that names clients is emptied."""
     with warehouse.transaction():
         report = _replace_clients(warehouse, lines, run_time)
-        for table in sorted({"predictions", "contrats", *warehouse.tables()} - {"assures", ORIGINS}):
+        others = {"predictions", "contrats", *warehouse.tables()} - {"assures", ORIGINS}
+        for table in sorted(others):
             if not {"client_id", "contrat_id"}.isdisjoint(warehouse.read(table).columns):
                 warehouse.clear(table)
     return report
@@ -106,8 +107,10 @@ def _replace_clients(warehouse: Warehouse, lines: DataFrame, run_time: datetime)
     quarantined = quarantine_lines(warehouse, checked)
     good = accepted(checked).drop("texte", "motif").withColumn("a_un_compte", F.lit(False))
     origins = warehouse.replace(ORIGINS, with_row_number(good, "client_id", ["ligne_id"]))
-    unset = dict.fromkeys((*IDENTIFYING_FIELDS, "date_suppression", "date_modification"), F.lit(None))
-    clients = origins.rows.withColumns({**unset, "date_creation": timestamp(run_time)})
+    unset = (*IDENTIFYING_FIELDS, "date_suppression", "date_modification")
+    clients = origins.rows.withColumns(
+        {**dict.fromkeys(unset, F.lit(None)), "date_creation": timestamp(run_time)}
+    )
     inserted = warehouse.replace("assures", clients)
     return report_load(warehouse, "assures", inserted.count, quarantined.count)
 

@@ -29,7 +29,14 @@ ERROR_TITLES = ("page introuvable", "erreur 404")
 
 LINKS_PER_LISTING = 15
 
-RECORD_COLUMNS = ("url_source", "nom_source", "titre", "resume", "image_url", "date_publication_str")
+RECORD_COLUMNS = (
+    "url_source",
+    "nom_source",
+    "titre",
+    "resume",
+    "image_url",
+    "date_publication_str",
+)
 
 _SCHEME = "^[a-zA-Z][a-zA-Z0-9+.-]*://"
 

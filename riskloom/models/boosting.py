@@ -33,10 +33,10 @@ class Settings(NamedTuple):
 
     trees: int
     depth: int
-    min_split: int
-    min_leaf: int
-    learning_rate: float
-    row_share: float
+    min_split: int = 2
+    min_leaf: int = 1
+    learning_rate: float = 0.1
+    row_share: float = 1.0
 
 
 class CellSums(NamedTuple):
@@ -246,7 +246,7 @@ class _Grower:
 
 
 def _best_splits(sums: np.ndarray, settings: Settings):
-    """Per node: the allowed split that removes most squared error, that gain, its children's sums."""
+    """Per node: the allowed split that removes most squared error, its gain, its two sides."""
     right = sums.copy()
     right[0] = 0
     left, rows = sums[0] - right, sums[0].real

@@ -13,7 +13,7 @@ from riskloom.functions.underwriting import risk_category
 from riskloom.models import splits
 from riskloom.models.boosting import Settings
 from riskloom.models.features import FEATURES
-from riskloom.models.fitting import COST, RISK, fitted_model, run_fits
+from riskloom.models.fitting import COST, KINDS, fitted_model, run_fits
 from riskloom.models.linear import Moments
 from riskloom.models.metrics import classification_report, regression_metrics
 from riskloom.models.prediction import with_predictions
@@ -26,7 +26,7 @@ from riskloom.sources.workspace import materialize
 CURVE_STEPS = 10
 
 # The untuned models that the comparison of algorithms starts from.
-PLAIN_BOOSTING = Settings(100, 3, 2, 1, 0.1, 1.0)
+PLAIN_BOOSTING = Settings(trees=100, depth=3, learning_rate=0.1)
 PLAIN_FOREST = {"numTrees": 100, "maxDepth": 5, "maxBins": 64, "featureSubsetStrategy": "all"}
 
 # The forest draws its rows per partition, so a fixed number of them makes it repeatable.
@@ -35,8 +35,7 @@ FOREST_TASKS = 8
 
 def cross_validate(usable: DataFrame) -> DataFrame:
     """Both models' scores on five folds that keep the category shares, against their objectives."""
-    kinds = (COST, RISK)
-    fits = [fit for kind in kinds for fit in fold_fits(kind, kind.settings)]
+    fits = [fit for kind in KINDS for fit in fold_fits(kind, kind.settings)]
     model = Window.partitionBy("modele")
     return (
         run_fits(splits.with_stratified_fold(usable), F.col("fold"), fits)
@@ -48,7 +47,7 @@ def cross_validate(usable: DataFrame) -> DataFrame:
             "score",
             F.round(F.avg("score").over(model), 4).alias("score_moyen"),
             F.round(F.stddev_pop("score").over(model), 4).alias("score_ecart_type"),
-            lookup("modele", {kind.name: kind.objective for kind in kinds}).alias("objectif"),
+            lookup("modele", {kind.name: kind.objective for kind in KINDS}).alias("objectif"),
         )
         .withColumn("atteint", F.col("score_moyen") > F.col("objectif"))
     )
@@ -59,7 +58,7 @@ def learning_curves(usable: DataFrame) -> DataFrame:
     tenth = draws.random_index("dossier_id", SEED, "tenth", CURVE_STEPS)
     fits = [
         fit._replace(train_parts=tuple(part for part in fit.train_parts if part // FOLDS < tenths))
-        for kind in (COST, RISK)
+        for kind in KINDS
         for tenths in range(CURVE_STEPS, 0, -1)
         for fit in fold_fits(kind, kind.settings, range(CURVE_STEPS * FOLDS), variant=tenths)
     ]

@@ -40,8 +40,21 @@ class ModelKind(NamedTuple):
     objective: float
 
 
-COST = ModelKind("cout", False, Settings(100, 2, 5, 1, 0.1, 0.8), "r2", 0.80)
-RISK = ModelKind("risque", True, Settings(100, 3, 5, 1, 0.05, 0.8), "exactitude", 0.85)
+COST = ModelKind(
+    name="cout",
+    classify=False,
+    settings=Settings(trees=100, depth=2, min_split=5, learning_rate=0.1, row_share=0.8),
+    metric="r2",
+    objective=0.80,
+)
+RISK = ModelKind(
+    name="risque",
+    classify=True,
+    settings=Settings(trees=100, depth=3, min_split=5, learning_rate=0.05, row_share=0.8),
+    metric="exactitude",
+    objective=0.85,
+)
+KINDS = (COST, RISK)
 
 
 class Fit(NamedTuple):
@@ -149,8 +162,8 @@ def _fit_family(sums: pa.Table, family: Sequence[Fit], seed: int) -> list[dict]:
         for fit in family
     }
     if train.rows.any():
-        members = [fit.settings for fit in family]
-        for settings, model, predicted in boost(cell_features(cells), train, classify, members, seed):
+        features, members = cell_features(cells), [fit.settings for fit in family]
+        for settings, model, predicted in boost(features, train, classify, members, seed):
             for fit in (fit for fit in family if fit.settings == settings):
                 results[fit].update(
                     train_score=score(train, predicted),

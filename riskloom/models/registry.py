@@ -110,9 +110,9 @@ class ModelRegistry:
         card = self.card(name)
         if card is None:
             return NOT_TRAINED
-        criterion = card["critere"]
-        score = card["metriques"].get(criterion)
-        detail = "" if score is None else f" ({METRIC_LABELS.get(criterion, criterion)}={score:.4f})"
+        score = card["metriques"].get(card["critere"])
+        label = METRIC_LABELS.get(card["critere"], card["critere"])
+        detail = "" if score is None else f" ({label}={score:.4f})"
         return f"{card['algorithme']} v{card['version']}{detail}"
 
     def runs(self, name: str) -> DataFrame:

@@ -10,6 +10,7 @@ from riskloom.models.boosting import Settings
 from riskloom.models.fitting import ModelKind, fitted_model, run_fits
 from riskloom.models.splits import is_test, random_fold, with_holdout
 from riskloom.models.training import fold_fits, held_out_metrics, holdout_fits
+from riskloom.operators.selection import stacked
 
 Grid = Mapping[str, Sequence]
 
@@ -44,7 +45,8 @@ def cross_validated_scores(
     ]
     # Rounding keeps the order of summation from deciding between candidates that are equal.
     mean = F.round(F.avg("macro_f1" if kind.classify else "score"), 12)
-    return run_fits(training_rows, random_fold(), fits).groupBy("variant").agg(mean.alias("score_cv"))
+    results = run_fits(training_rows, random_fold(), fits)
+    return results.groupBy("variant").agg(mean.alias("score_cv"))
 
 
 def search(usable: DataFrame, kind: ModelKind, grid: Grid) -> DataFrame:
@@ -62,16 +64,18 @@ def search(usable: DataFrame, kind: ModelKind, grid: Grid) -> DataFrame:
     refits = holdout_fits(rows, [(kind, candidates[variant]) for variant in choices.values()])
     results = {result["variant"]: result for result in refits.collect()}
     shown = ("exactitude", "f1") if kind.classify else ("r2", "mae")
-    best, current = (
-        held_out_metrics(rows, kind, fitted_model(results.get(place))).select(
-            F.lit(choice).alias("choix"),
-            F.lit(results[place]["nb_train"] + results[place]["nb_validation"])
-            .cast("bigint")
-            .alias("nb"),
-            *(F.lit(value).alias(name) for name, value in zip(_SETTING_COLUMNS, candidates[variant])),
-            F.lit(scored.get(variant)).cast("double").alias("score_cv"),
-            *(F.col(name).alias(f"{name}_test") for name in shown),
+    reports = []
+    for place, (choice, variant) in enumerate(choices.items()):
+        model = fitted_model(results.get(place))
+        count = results[place]["nb_train"] + results[place]["nb_validation"]
+        settings = zip(_SETTING_COLUMNS, candidates[variant])
+        reports.append(
+            held_out_metrics(rows, kind, model).select(
+                F.lit(choice).alias("choix"),
+                F.lit(count).cast("bigint").alias("nb"),
+                *(F.lit(value).alias(name) for name, value in settings),
+                F.lit(scored.get(variant)).cast("double").alias("score_cv"),
+                *(F.col(name).alias(f"{name}_test") for name in shown),
+            )
         )
-        for place, (choice, variant) in enumerate(choices.items())
-    )
-    return best.union(current)
+    return stacked(reports)

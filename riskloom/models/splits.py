@@ -1,4 +1,4 @@
-"""Repeatable random splits of the training rows. They depend on ``dossier_id`` and the seed only."""
+"""Random splits of the training rows that depend only on ``dossier_id`` and the seed."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

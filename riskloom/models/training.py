@@ -6,9 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.literals import small_table
 from riskloom.models.boosting import BoostedTrees, Settings
 from riskloom.models.features import FEATURES
-from riskloom.models.fitting import COST, RISK, Fit, ModelKind, fitted_model, run_fits
+from riskloom.models.fitting import KINDS, Fit, ModelKind, fitted_model, run_fits
 from riskloom.models.metrics import classification_report, regression_metrics
 from riskloom.models.prediction import with_predictions
 from riskloom.models.registry import ModelRegistry, Run
@@ -19,7 +20,8 @@ def train(registry: ModelRegistry, usable: DataFrame, kind: ModelKind) -> DataFr
     """Fit a model, evaluate it and submit the run; return the rows with split and predictions.
 
     The run records the metrics on the held-out fifth and the main metric's mean and deviation over
-    five folds of all rows. Nothing is scaled, since scaling does not change a tree.
+    five folds of all rows. Nothing is scaled, since scaling does not change a tree. If the model
+    is promoted, the predictions come from its saved copy.
     """
     rows = with_holdout(usable)
     parts = tuple(range(2 * FOLDS))
@@ -36,20 +38,38 @@ def train(registry: ModelRegistry, usable: DataFrame, kind: ModelKind) -> DataFr
     if scores := [result["score"] for result in results.values() if result["score"] is not None]:
         metrics[f"{kind.metric}_cv_moyenne"] = round(statistics.fmean(scores), 4)
         metrics[f"{kind.metric}_cv_ecart_type"] = round(statistics.pstdev(scores), 4)
-    registry.submit(kind.name, _run(kind, model, metrics))
+    if registry.submit(kind.name, _run(kind, model, metrics)):
+        model = deployed_model(registry, kind)
     return with_predictions(rows, model)
 
 
 def deploy_both(registry: ModelRegistry, usable: DataFrame) -> None:
     """Fit and submit the same two models as ``train`` in one job, with their main metric only."""
-    kinds = (COST, RISK)
-    results = holdout_fits(with_holdout(usable), [(kind, kind.settings) for kind in kinds]).collect()
-    by_name = {result["modele"]: result for result in results}
-    for kind in kinds:
+    results = holdout_fits(with_holdout(usable), [(kind, kind.settings) for kind in KINDS])
+    by_name = {result["modele"]: result for result in results.collect()}
+    for kind in KINDS:
         model, score = fitted_model(by_name.get(kind.name)), by_name[kind.name]["score"]
         registry.submit(kind.name, _run(kind, model, {kind.metric: score and round(score, 4)}))
 
 
+def deployed_model(registry: ModelRegistry, kind: ModelKind) -> BoostedTrees:
+    """The production model of a kind. A missing one is an error."""
+    return BoostedTrees.from_document(registry.load(kind.name))
+
+
+def deployment_status(registry: ModelRegistry) -> DataFrame:
+    """Per kind of model: the production version, its summary and whether it meets its objective."""
+    rows = []
+    for kind in KINDS:
+        card, score = registry.card(kind.name) or {}, registry.baseline(kind.name, kind.metric)
+        met = score is not None and score > kind.objective
+        summary = registry.summary(kind.name)
+        rows.append((kind.name, card.get("version"), summary, score, kind.objective, met))
+    schema = """
+        modele string, version int, resume string, score double, objectif double, atteint boolean"""
+    return small_table(registry.spark, rows, schema)
+
+
 def holdout_fits(rows: DataFrame, variants: Sequence[tuple[ModelKind, Settings]]) -> DataFrame:
     """Results of fitting each variant on the training rows and validating it on the test rows."""
     fits = [
@@ -62,7 +82,7 @@ def holdout_fits(rows: DataFrame, variants: Sequence[tuple[ModelKind, Settings]]
 def fold_fits(
     kind: ModelKind, settings: Settings, parts: Sequence[int] = range(FOLDS), variant: int = 0
 ) -> list[Fit]:
-    """The fits of a cross-validation, with folds from 1. Part ``p`` is in fold ``p % FOLDS + 1``."""
+    """The fits of a cross-validation. Part ``p`` belongs to fold ``p % FOLDS + 1``."""
     return [
         Fit(
             kind,

@@ -73,7 +73,8 @@ def _wanted_buckets(values: DataFrame, shares) -> DataFrame:
             "maximum": F.max("high").over(group),
         }
     ).withColumn("ecart_type", F.sqrt(F.try_divide(F.sum(squares).over(group), F.col("nb") - 1)))
-    needed = [_holds(f"{side}({_position(share)})") for share in shares for side in ("floor", "ceil")]
+    ranks = (f"{side}({_position(share)})" for share in shares for side in ("floor", "ceil"))
+    needed = map(_holds, ranks)
     return described.filter(" OR ".join(["nb = 0", *needed])).select(
         "group", "bucket", "before", *_SUMMARY
     )

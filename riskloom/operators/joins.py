@@ -7,7 +7,9 @@ from riskloom.operators.sizing import estimated_bytes, is_broadcast_by_spark, is
 
 MAX_BROADCAST_BYTES = 4 << 20
 MAX_BROADCAST_ROWS = 100_000
+
 MIN_HOT_KEY_ROWS = 10_000
+HOT_KEY_SAMPLE = 0.01
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -24,13 +26,18 @@ def broadcast_if_few(rows: DataFrame) -> DataFrame:
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
-    """Values of ``key``, null included, that alone fill half of an average shuffle partition."""
-    limit = 2 * parallelism(rows.sparkSession)
-    tracked = min(max(10_000, 10 * limit), 1_000_000)
-    frequent, total = rows.agg(
-        F.expr(f"approx_top_k(`{key}`, {min(limit, tracked)}, {tracked})"), F.count("*")
-    ).first()
-    return [value for value, count in frequent if count >= max(MIN_HOT_KEY_ROWS, total / limit)]
+    """Values of ``key``, null included, that alone fill half of an average shuffle partition.
+
+    They are estimated from a sample, which affects the balance of a join but never its result.
+    """
+    most = 2 * parallelism(rows.sparkSession)
+    counts = rows.select(key).sample(HOT_KEY_SAMPLE, seed=0).rollup(key).count()
+    largest = counts.orderBy(F.desc("count"), key).limit(1 + most).collect()
+    if not largest:
+        return []
+    (_, total), *by_key = largest
+    threshold = max(MIN_HOT_KEY_ROWS * HOT_KEY_SAMPLE, total / most)
+    return [value for value, count in by_key if count >= threshold]
 
 
 def join_skewed(many: DataFrame, one: DataFrame, key: str, how: str, spread_by: str) -> DataFrame:
@@ -45,7 +52,8 @@ def join_skewed(many: DataFrame, one: DataFrame, key: str, how: str, spread_by:
     hot = [] if is_tiny(many) or is_broadcast_by_spark(one) else hot_keys(many, key)
     if not hot:
         return many.join(one, key, how)
-    salts = F.when(F.col(key).isin(hot) | F.isnull(key), parallelism(many.sparkSession)).otherwise(1)
+    is_hot = F.col(key).isin(hot) | F.isnull(key)
+    salts = F.when(is_hot, 4 * parallelism(many.sparkSession)).otherwise(1)
     salted = many.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     copied = one.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied, [key, "_salt"], how).drop("_salt")

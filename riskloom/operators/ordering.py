@@ -19,6 +19,7 @@ from riskloom.operators.sizing import compute_once, is_tiny, parallelism
 
 MIN_SLICE_ROWS = 50_000
 SAMPLES_PER_SLICE = 100
+MAX_SAMPLES = 500_000
 
 
 def descending(name: str) -> Column:
@@ -114,7 +115,8 @@ def _sample_cuts(keys: DataFrame) -> list[dict]:
     slices = min(math.ceil(count / MIN_SLICE_ROWS), parallelism(keys.sparkSession))
     if slices < 2:
         return []
-    sample = keys.sample(min(1.0, slices * SAMPLES_PER_SLICE / count), seed=0).collect()
+    wanted = min(slices * SAMPLES_PER_SLICE, MAX_SAMPLES, count)
+    sample = keys.sample(wanted / count, seed=0).collect()
     sample.sort(key=lambda key: [(part is not None, part) for part in key])
     step = math.ceil(len(sample) / slices) or 1
     return [key.asDict() for key in sample[step::step]]

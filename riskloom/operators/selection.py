@@ -1,6 +1,7 @@
-"""Choosing rows by order: one per key, the top ranks, or a page."""
+"""Stacking rows, and choosing them by order: one per key, the top ranks, or a page."""
 
-from collections.abc import Sequence
+import functools
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +14,11 @@ MAX_PAGE_SIZE = 100
 SHALLOW_RANK = 1_000
 
 
+def stacked(tables: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all tables, matched by column name; a column that a table lacks is null."""
+    return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Each key's row with the lowest ``order_by``; tasks reduce their share before the shuffle."""
     return _one_per_key(rows, keys, F.min_by, order_by)

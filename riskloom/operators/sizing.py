@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 # One task handles this much in less time than it takes to work out how to split it.
 TINY_BYTES = 1 << 20
 
+ROW_GROUP_BYTES = 128 << 20
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate, which comes from file sizes and runs no job."""
@@ -23,8 +25,16 @@ def is_broadcast_by_spark(rows: DataFrame) -> bool:
 
 def parallelism(spark: SparkSession) -> int:
     """How many tasks a shuffle is meant to have in this session."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    return max(spark._jconf.numShufflePartitions(), spark.sparkContext.defaultParallelism)
+
+
+def spread_if_narrow(scan: DataFrame) -> DataFrame:
+    """Deal out the rows of Parquet files whose row groups are too few to keep the cores busy."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if not TINY_BYTES < estimated_bytes(scan) < cores * ROW_GROUP_BYTES:
+        return scan
+    busy = scan.select(F.spark_partition_id()).distinct().count()
+    return scan.repartition(cores) if busy < cores / 2 else scan
 
 
 def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

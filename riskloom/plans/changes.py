@@ -10,6 +10,9 @@ from riskloom.portfolio import cascade, changes, creation, premiums
 from riskloom.schemas import PORTFOLIO_TABLES
 from riskloom.sources.tables import open_portfolio, read_table
 
+# The region that a trial of the cascading delete, in a new warehouse, removes by default.
+TRIAL_REGION = "northwest"
+
 
 def create_clients(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
@@ -64,8 +67,11 @@ def refresh_contract_premiums(
 
 
 def cascade_region_delete(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, region: str = "northwest"
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, region: str | None = None
 ) -> DataFrame:
     """Remove a region with its clients, their predictions and contracts; return what went."""
+    if region is None and warehouse_dir is not None:
+        raise ValueError("Name the region to delete from the warehouse.")
     warehouse = open_portfolio(spark, data_dir, warehouse_dir, *PORTFOLIO_TABLES)
-    return cascade.delete_cascading(warehouse, "regions", F.col("nom_region") == region)
+    named = F.col("nom_region") == (TRIAL_REGION if region is None else region)
+    return cascade.delete_cascading(warehouse, "regions", named)

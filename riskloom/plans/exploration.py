@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.analytics import exploration
 from riskloom.models import linear
-from riskloom.models.features import REGION_FLAGS, SOURCE_NAMES, usable_rows
+from riskloom.models.features import REGION_FLAGS, SOURCE_NAMES
+from riskloom.plans.inputs import usable_costs
 from riskloom.sources.tables import read_table
 
 EXPLANATORY_MODELS = {
@@ -15,49 +16,45 @@ EXPLANATORY_MODELS = {
 
 def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completeness of every column, and exact summary statistics of the numeric ones."""
-    return exploration.describe(_costs(spark, data_dir))
+    return exploration.describe(read_table(spark, data_dir, "frais_medicaux"))
 
 
 def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and shares of labels and risk categories, with unexpected labels marked."""
-    return exploration.label_counts(_costs(spark, data_dir))
+    return exploration.label_counts(read_table(spark, data_dir, "frais_medicaux"))
 
 
 def numeric_histograms(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
     """An equal-width histogram of each numeric column."""
-    return exploration.histograms(_costs(spark, data_dir), bins)
+    return exploration.histograms(read_table(spark, data_dir, "frais_medicaux"), bins)
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlations among age, sex, body mass, children, smoking and charges."""
-    return exploration.correlations(_costs(spark, data_dir))
+    return exploration.correlations(read_table(spark, data_dir, "frais_medicaux"))
 
 
 def charges_box_plots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles, whiskers and outliers of the charges, overall and by smoking, sex and region."""
-    return exploration.box_plots(usable_rows(_costs(spark, data_dir)))
+    return exploration.box_plots(usable_costs(spark, data_dir))
 
 
 def demographic_breakdowns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smoking by region and by age group and sex, and children by age and sex."""
-    return exploration.demographics(usable_rows(_costs(spark, data_dir)))
+    return exploration.demographics(usable_costs(spark, data_dir))
 
 
 def age_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Straight lines over age for the charges in each region and the body mass of each sex."""
-    return exploration.age_trends(usable_rows(_costs(spark, data_dir)))
+    return exploration.age_trends(usable_costs(spark, data_dir))
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable rows with all nine coded columns centred and scaled."""
-    return exploration.standardized(usable_rows(_costs(spark, data_dir)))
+    return exploration.standardized(usable_costs(spark, data_dir))
 
 
 def least_squares_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two linear explanations of the charges, with each coefficient's error and significance."""
-    rows = usable_rows(_costs(spark, data_dir)).withColumnsRenamed(SOURCE_NAMES)
+    rows = usable_costs(spark, data_dir).withColumnsRenamed(SOURCE_NAMES)
     return linear.coefficient_table(rows, EXPLANATORY_MODELS)
-
-
-def _costs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "frais_medicaux")

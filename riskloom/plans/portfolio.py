@@ -11,8 +11,8 @@ from riskloom.sources.tables import read_table, read_tables
 
 def portfolio_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active clients and contracts, predictions per risk category and the mean predicted cost."""
-    figures = overview.prediction_figures(read_table(spark, data_dir, "predictions"))
-    return overview.headline_figures(*read_tables(spark, data_dir, "assures", "contrats"), figures)
+    tables = read_tables(spark, data_dir, "assures", "contrats", "predictions")
+    return overview.headline_figures(*tables)
 
 
 def clients_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,8 @@ def smokers_by_region(
     spark: SparkSession, data_dir: str, threshold: int = overview.MANY_SMOKERS
 ) -> DataFrame:
     """Smokers and non-smokers among each region's active clients, marking regions with many."""
-    return overview.smokers_by_region(*read_tables(spark, data_dir, "regions", "assures"), threshold)
+    tables = read_tables(spark, data_dir, "regions", "assures")
+    return overview.smokers_by_region(*tables, threshold)
 
 
 def premiums_by_risk_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +126,8 @@ def contract_report(
     size: int = MAX_PAGE_SIZE,
 ) -> DataFrame:
     """The contracts with monthly and yearly premiums, formatted for French readers."""
-    return contracts.contract_report(read_table(spark, data_dir, "contrats"), client_id, offset, size)
+    rows = read_table(spark, data_dir, "contrats")
+    return contracts.contract_report(rows, client_id, offset, size)
 
 
 def stale_premiums(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from riskloom.analytics import dashboard, dataset, profiles, synthesis
 from riskloom.ingest import weather
-from riskloom.models.features import usable_rows
+from riskloom.plans.inputs import usable_costs
 from riskloom.sources.tables import read_table, read_tables
 from riskloom.sources.warehouse import Warehouse
 
@@ -103,7 +103,7 @@ def check_profile_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_profile_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overall and regional distributions of the billed sample that drawn profiles follow."""
-    return synthesis.fit_distributions(usable_rows(read_table(spark, data_dir, "frais_medicaux")))
+    return synthesis.fit_distributions(usable_costs(spark, data_dir))
 
 
 def expand_profiles(

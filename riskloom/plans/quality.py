@@ -1,8 +1,11 @@
 """Jobs that audit the stored tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from riskloom.functions.literals import small_table
 from riskloom.functions.text import strip
+from riskloom.operators.selection import stacked
 from riskloom.portfolio import quality
 from riskloom.schemas import PORTFOLIO_TABLES
 from riskloom.sources.tables import read_table
@@ -22,17 +25,25 @@ def constraint_violations(
 
 def key_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids that point to a missing parent, and article URLs that would break the unique key."""
-    records = read_table(spark, data_dir, "articles_bruts")
+    records, url = read_table(spark, data_dir, "articles_bruts"), strip("url_source")
     return quality.missing_parents(_by_name(spark, data_dir, PORTFOLIO_TABLES)).union(
-        quality.repeated_values(records, "articles_bruts.url_source", strip("url_source"), "brut_id")
+        quality.repeated_values(records, "articles_bruts.url_source", url, "brut_id")
     )
 
 
 def table_row_counts(
     spark: SparkSession, data_dir: str, tables: tuple[str, ...] = PORTFOLIO_TABLES
 ) -> DataFrame:
-    """The number of rows in each table, to check an installation or a load."""
-    return quality.row_counts(_by_name(spark, data_dir, tables))
+    """The number of rows in each table, or null for a missing one, to check an installation."""
+
+    def counted(name: str) -> DataFrame:
+        try:
+            rows = read_table(spark, data_dir, name)
+        except FileNotFoundError:
+            return small_table(spark, [(name, None)], "nom_table string, nb bigint")
+        return rows.agg(F.lit(name).alias("nom_table"), F.count("*").alias("nb"))
+
+    return stacked(map(counted, tables))
 
 
 def _by_name(spark: SparkSession, data_dir: str, tables: tuple[str, ...]) -> dict[str, DataFrame]:

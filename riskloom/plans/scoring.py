@@ -9,11 +9,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.domain import EXTRACT_TIME
+from riskloom.plans.inputs import production_registry
 from riskloom.portfolio import premiums
 from riskloom.schemas import PORTFOLIO_TABLES
 from riskloom.sources.tables import open_portfolio, read_table, read_tables
 from riskloom.underwriting import repricing, requests, scoring
-from riskloom.underwriting.deployment import load_underwriter
 
 
 def price_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,8 @@ def score_portfolio(
 ) -> DataFrame:
     """Underwrite all active clients with both models; store and return the offers."""
     warehouse = open_portfolio(spark, data_dir, warehouse_dir, "regions", "assures")
-    return scoring.score_clients(warehouse, load_underwriter(spark, data_dir, registry_dir))
+    underwriter = scoring.Underwriter(production_registry(spark, data_dir, registry_dir))
+    return scoring.score_clients(warehouse, underwriter)
 
 
 def score_requests(
@@ -41,7 +42,7 @@ def score_requests(
 ) -> DataFrame:
     """Answer the scoring calls, storing a prediction only where a client's inputs changed."""
     warehouse = open_portfolio(spark, data_dir, warehouse_dir, "regions", "assures", "predictions")
-    underwriter = load_underwriter(spark, data_dir, registry_dir)
+    underwriter = scoring.Underwriter(production_registry(spark, data_dir, registry_dir))
     calls = read_table(spark, data_dir, "appels_api")
     return requests.answer_requests(warehouse, underwriter, calls).drop("date_appel", "motif")
 
@@ -51,7 +52,8 @@ def quote_premiums(
 ) -> DataFrame:
     """Premiums for the calls of the self-service form, from weight and height; stores nothing."""
     tables = read_tables(spark, data_dir, "appels_api", "assures", "regions")
-    return scoring.quote(load_underwriter(spark, data_dir, registry_dir), *tables)
+    underwriter = scoring.Underwriter(production_registry(spark, data_dir, registry_dir))
+    return scoring.quote(underwriter, *tables)
 
 
 def reprice_stale_contracts(
@@ -61,6 +63,7 @@ def reprice_stale_contracts(
     registry_dir: str | None = None,
     run_time: datetime = EXTRACT_TIME,
 ) -> DataFrame:
-    """Score the clients of stale contracts again and update the premiums; return those contracts."""
+    """Score the clients of stale contracts again, then update and return those contracts."""
     warehouse = open_portfolio(spark, data_dir, warehouse_dir, *PORTFOLIO_TABLES)
-    return repricing.reprice(warehouse, load_underwriter(spark, data_dir, registry_dir), run_time)
+    underwriter = scoring.Underwriter(production_registry(spark, data_dir, registry_dir))
+    return repricing.reprice(warehouse, underwriter, run_time)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.models import evaluation, features, linear, search, splits, training
 from riskloom.models.fitting import COST, RISK
 from riskloom.models.registry import ModelRegistry
+from riskloom.plans.inputs import production_registry, usable_costs
 from riskloom.sources.tables import read_table
 from riskloom.sources.warehouse import Warehouse
 
@@ -38,7 +39,7 @@ def stratified_split(
     seed: int = splits.SEED,
 ) -> DataFrame:
     """A random split into train and test rows in which every risk category keeps its share."""
-    rows = _usable(spark, data_dir).select("dossier_id", "categorie_risque")
+    rows = usable_costs(spark, data_dir).select("dossier_id", "categorie_risque")
     return splits.with_stratified_holdout(rows, test_share, seed)
 
 
@@ -46,7 +47,8 @@ def train_cost_model(
     spark: SparkSession, data_dir: str, registry_dir: str | None = None
 ) -> DataFrame:
     """Train the yearly cost model and deploy it if it is better; return its predictions."""
-    predicted = training.train(ModelRegistry(spark, registry_dir), _usable(spark, data_dir), COST)
+    registry = ModelRegistry(spark, registry_dir)
+    predicted = training.train(registry, usable_costs(spark, data_dir), COST)
     return predicted.select("dossier_id", "ensemble", "charges", "cout_predit")
 
 
@@ -54,7 +56,8 @@ def train_risk_model(
     spark: SparkSession, data_dir: str, registry_dir: str | None = None
 ) -> DataFrame:
     """Train the risk classifier and deploy it if it is better; return its predictions."""
-    predicted = training.train(ModelRegistry(spark, registry_dir), _usable(spark, data_dir), RISK)
+    registry = ModelRegistry(spark, registry_dir)
+    predicted = training.train(registry, usable_costs(spark, data_dir), RISK)
     return predicted.selectExpr(
         "dossier_id",
         "ensemble",
@@ -72,7 +75,7 @@ def promote_models(
 ) -> DataFrame:
     """Put a series of linear cost models to the promotion gate; return the registry's log."""
     registry = ModelRegistry(spark, registry_dir)
-    linear.submit_candidates(registry, LINEAR_MODEL, _usable(spark, data_dir), candidates)
+    linear.submit_candidates(registry, LINEAR_MODEL, usable_costs(spark, data_dir), candidates)
     production = registry.card(LINEAR_MODEL) or {"version": 0}
     return registry.runs(LINEAR_MODEL).select(
         "essai",
@@ -85,54 +88,57 @@ def promote_models(
     )
 
 
+def deployed_models(
+    spark: SparkSession, data_dir: str, registry_dir: str | None = None
+) -> DataFrame:
+    """The version and summary of both production models, for the monitoring page."""
+    return training.deployment_status(production_registry(spark, data_dir, registry_dir))
+
+
 def cross_validate_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold scores of both production models, checked against their quality objectives."""
-    return evaluation.cross_validate(_usable(spark, data_dir))
+    return evaluation.cross_validate(usable_costs(spark, data_dir))
 
 
 def search_cost_model(
     spark: SparkSession, data_dir: str, grid: search.Grid = search.COST_GRID
 ) -> DataFrame:
     """The cost model's best settings by cross-validated R², beside the current ones."""
-    return search.search(_usable(spark, data_dir), COST, grid)
+    return search.search(usable_costs(spark, data_dir), COST, grid)
 
 
 def search_risk_model(
     spark: SparkSession, data_dir: str, grid: search.Grid = search.RISK_GRID
 ) -> DataFrame:
     """The classifier's best settings by cross-validated macro F1, beside the current ones."""
-    return search.search(_usable(spark, data_dir), RISK, grid)
+    return search.search(usable_costs(spark, data_dir), RISK, grid)
 
 
 def compare_cost_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """A linear model, a random forest and boosted trees, ranked on held-out charges."""
-    return evaluation.compare_algorithms(_usable(spark, data_dir))
+    return evaluation.compare_algorithms(usable_costs(spark, data_dir))
 
 
 def smoker_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the held-out charges smoking alone explains."""
-    return evaluation.smoker_baseline(_usable(spark, data_dir))
+    return evaluation.smoker_baseline(usable_costs(spark, data_dir))
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight features ranked by how much the cost model relies on them."""
-    return evaluation.feature_importance(_usable(spark, data_dir))
+    return evaluation.feature_importance(usable_costs(spark, data_dir))
 
 
 def residual_histogram(spark: SparkSession, data_dir: str, bins: int = 40) -> DataFrame:
     """The distribution of the cost model's errors on held-out rows."""
-    return evaluation.residual_histogram(_usable(spark, data_dir), bins)
+    return evaluation.residual_histogram(usable_costs(spark, data_dir), bins)
 
 
 def learning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both models' training and validation scores as the training data grows."""
-    return evaluation.learning_curves(_usable(spark, data_dir))
+    return evaluation.learning_curves(usable_costs(spark, data_dir))
 
 
 def risk_category_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the stored risk categories agree with those that the stored costs imply."""
     return evaluation.category_agreement(read_table(spark, data_dir, "predictions"))
-
-
-def _usable(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.usable_rows(read_table(spark, data_dir, "frais_medicaux"))

@@ -1,11 +1,10 @@
 """Hard deletes that follow the foreign keys down to the last child."""
 
-import functools
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.joins import join_skewed
+from riskloom.operators.selection import stacked
 from riskloom.schemas import FOREIGN_KEYS, PRIMARY_KEYS
 from riskloom.sources.warehouse import Warehouse
 
@@ -28,10 +27,11 @@ def delete_cascading(warehouse: Warehouse, table: str, condition: Column) -> Dat
             if parent not in removed or child not in warehouse.tables():
                 continue
             parents = removed[parent].selectExpr(f"cle AS {column}", "true AS doomed")
-            marked = join_skewed(warehouse.read(child), parents, column, "left", PRIMARY_KEYS[child])
+            children = warehouse.read(child)
+            marked = join_skewed(children, parents, column, "left", spread_by=PRIMARY_KEYS[child])
             removed[child] = _record(warehouse, child, marked.filter("doomed"), F.col(column))
             warehouse.replace(child, marked.filter(F.isnull("doomed")))
-    return functools.reduce(DataFrame.union, removed.values())
+    return stacked(removed.values())
 
 
 def _record(warehouse: Warehouse, table: str, rows: DataFrame, parent_id: Column) -> DataFrame:

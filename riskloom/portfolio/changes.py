@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.joins import join_skewed
+from riskloom.operators.selection import stacked
 from riskloom.operators.validation import accepted, first_broken, rejected
 from riskloom.portfolio.calls import CALL_ORDER, distinct_calls
 from riskloom.portfolio.clients import with_region
@@ -90,7 +91,7 @@ def apply_client_changes(warehouse: Warehouse, calls: DataFrame) -> None:
 
 
 def apply_contract_changes(warehouse: Warehouse, calls: DataFrame) -> None:
-    """Merge changes of status, premium and cover, and holders' cancellations, into the contracts."""
+    """Merge changes of status, premium and cover, and holders' cancellations, into contracts."""
     operations = ["resilier", *_CONTRACT_OPERATIONS]
     with warehouse.transaction():
         changes = _open_calls(warehouse, calls, operations, *_CONTRACT_OPERATIONS.values())
@@ -111,6 +112,7 @@ def _open_calls(
 def _merge(
     warehouse: Warehouse, table: str, checked: DataFrame, assignments: Mapping[str, Assignment]
 ) -> None:
+    """Quarantine the rejected calls, and store the rows that the others change and only those."""
     key, versions = PRIMARY_KEYS[table], f"{table}_versions"
     checked = materialize(checked)
     warehouse.append(QUARANTINE, rejected(checked).select(*CALL_ORDER, *_TARGET_COLUMNS, "motif"))
@@ -120,28 +122,31 @@ def _merge(
     writes = accepted(checked).selectExpr(
         key,
         *(
-            f"IF({condition}, struct({stamp}, false AS applied, {value} AS value), NULL) AS {field}"
-            for field, (condition, value) in assignments.items()
+            f"IF({sets}, struct({stamp}, false AS applied, {value} AS value), NULL) AS {field}"
+            for field, (sets, value) in assignments.items()
         ),
     )
     if versions in warehouse.tables():
-        writes = writes.unionByName(warehouse.read(versions), allowMissingColumns=True)
-    last_writes = writes.groupBy(key).agg(
-        F.struct(*(F.max(field).alias(field) for field in assignments)).alias("last")
+        targets = writes.select(key).distinct()
+        writes = stacked([writes, warehouse.read(versions).join(targets, key)])
+    last_writes = (
+        writes.groupBy(key)
+        .agg(F.struct(*(F.max(field).alias(field) for field in assignments)).alias("last"))
+        .filter(" OR ".join(f"NOT last.{field}.applied" for field in assignments))
     )
 
     new_values = {
         field: F.expr(f"IF(NOT last.{field}.applied, last.{field}.value, {field})")
         for field in assignments
     }
-    new_versions = [
+    new_versions = (
         F.col(f"last.{field}").withField("applied", F.lit(True)).dropFields("value").alias(field)
         for field in assignments
-    ]
-    merged = (
+    )
+    changed = (
         warehouse.read(table)
-        .join(last_writes, key, "left")
-        .withColumns({**new_values, "version": F.when(F.isnotnull("last"), F.struct(*new_versions))})
+        .join(last_writes, key)
+        .withColumns({**new_values, "version": F.struct(*new_versions)})
     )
-    stored = warehouse.replace(table, merged, extra=["version"]).rows
-    warehouse.replace(versions, stored.filter(F.isnotnull("version")).select(key, "version.*"))
+    stored = warehouse.update(table, changed, extra=["version"]).rows
+    warehouse.append(versions, stored.select(key, "version.*"))

@@ -47,7 +47,7 @@ def contract_report(
     offset: int | None = None,
     size: int = MAX_PAGE_SIZE,
 ) -> DataFrame:
-    """Contracts formatted for French readers: all of them, or the page at ``offset`` in id order."""
+    """Contracts formatted for French readers: all, or the page at ``offset`` in id order."""
     if client_id is not None:
         contracts = contracts.filter(F.col("client_id") == client_id)
     if offset is not None:

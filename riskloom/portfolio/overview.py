@@ -4,14 +4,13 @@ Predictions are reduced to one row per client before they meet the client table,
 very many of them weighs no more in a shuffle than any other.
 """
 
-import functools
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom import domain
 from riskloom.functions.numbers import exact_mean, percentage, rounded_ratio
 from riskloom.functions.underwriting import MONEY
+from riskloom.operators.selection import stacked
 from riskloom.portfolio.clients import active, with_region
 from riskloom.portfolio.contracts import in_force
 
@@ -28,18 +27,22 @@ def prediction_figures(predictions: DataFrame) -> DataFrame:
     )
 
 
-def headline_figures(clients: DataFrame, contracts: DataFrame, figures: DataFrame) -> DataFrame:
-    """One row: the numbers of active clients and contracts beside ``prediction_figures``.
-
-    Contracts and predictions count even if their client is deleted or unknown.
-    """
-    parts = [
+def portfolio_size(clients: DataFrame, contracts: DataFrame) -> DataFrame:
+    """One row: active clients, and contracts in force whether or not their client is active."""
+    return _side_by_side(
         active(clients).agg(F.count("*").alias("nb_clients_actifs")),
         in_force(contracts).agg(F.count("*").alias("nb_contrats_actifs")),
-        figures,
-    ]
-    stacked = functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
+    )
+
+
+def headline_figures(clients: DataFrame, contracts: DataFrame, predictions: DataFrame) -> DataFrame:
+    """One row with the columns of ``portfolio_size`` and of ``prediction_figures``."""
+    return _side_by_side(portfolio_size(clients, contracts), prediction_figures(predictions))
+
+
+def _side_by_side(*single_rows: DataFrame) -> DataFrame:
+    rows = stacked(single_rows)
+    return rows.agg(*(F.max(name).alias(name) for name in rows.columns))
 
 
 def clients_by_region(regions: DataFrame, clients: DataFrame, predictions: DataFrame) -> DataFrame:

@@ -1,12 +1,11 @@
 """Data portability: each account holder's own profile and contracts, as JSON and as CSV."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.underwriting import yearly
 from riskloom.operators.ordering import with_row_number
+from riskloom.operators.sizing import parallelism
 from riskloom.portfolio.clients import active, with_region_or_id
 from riskloom.portfolio.contracts import with_holder
 from riskloom.sources.csv_files import CSV_OPTIONS, write_csv
@@ -46,7 +45,7 @@ def write_export(data: DataFrame, path: str) -> None:
     gather, the list continues in further documents, numbered by ``partie``. Clients are hashed to
     sub-folders, so that ``find_export`` reads only one of them.
     """
-    folders = max(math.ceil(data.count() / ROWS_PER_FOLDER), 1)
+    folders = min(data.count() // ROWS_PER_FOLDER + 1, 4 * parallelism(data.sparkSession))
     placed = data.selectExpr(
         "*",
         f"pmod(hash(client_id), {folders}) AS lot",
@@ -55,13 +54,14 @@ def write_export(data: DataFrame, path: str) -> None:
 
     contract = F.struct("rang", F.struct(*CONTRACT_FIELDS).alias("terms"))
     contract_list = F.sort_array(F.collect_list(F.when(F.col("rang") > 0, contract)))["terms"]
+    profiles, contracts = placed.filter("rang <= 1"), placed.filter("rang > 0")
     sections = {
         "documents": placed.groupBy("lot", "client_id", "partie").agg(
             F.first(F.struct(*PROFILE_FIELDS)).alias("mes_informations"),
             contract_list.alias("mon_contrat"),
         ),
-        "mes_informations": placed.filter("rang <= 1").select("lot", "client_id", *PROFILE_FIELDS),
-        "mon_contrat": placed.filter("rang > 0").select("lot", "client_id", "rang", *CONTRACT_FIELDS),
+        "mes_informations": profiles.select("lot", "client_id", *PROFILE_FIELDS),
+        "mon_contrat": contracts.select("lot", "client_id", "rang", *CONTRACT_FIELDS),
     }
     sections["documents"].write.partitionBy("lot").json(f"{path}/documents", ignoreNullFields=False)
     for name in ("mes_informations", "mon_contrat"):

@@ -50,7 +50,7 @@ def review_clients(
 def stale_contracts(
     contracts: DataFrame, clients: DataFrame, predictions: DataFrame, regions: DataFrame
 ) -> DataFrame:
-    """Contracts in force whose active client has no prediction that still holds, with the reason."""
+    """Contracts in force whose active client has no prediction that still holds, and why."""
     stale = review_clients(clients, predictions, regions).filter(F.isnotnull("motif"))
     return with_holder(
         in_force(contracts).select("contrat_id", "client_id"),
@@ -71,29 +71,28 @@ def suggested_premiums(
     )
 
 
-def with_new_premiums(contracts: DataFrame, offers: DataFrame, run_time: datetime) -> DataFrame:
-    """All contracts, those in force taking a twelfth of their client's ``prime`` in ``offers``.
+def with_new_premiums(contracts: DataFrame, run_time: datetime) -> DataFrame:
+    """Let contracts in force take a twelfth of the yearly ``prime`` that they were joined to.
 
     An amount that isn't above zero changes nothing. ``mis_a_jour`` says whether a contract was
     updated, and ``ancienne_prime`` is its premium before.
     """
-    amounts = offers.withColumn("amount", monthly(F.col("prime")))
-    updated = F.expr("(statut = 'actif' AND amount > 0) IS TRUE")
+    amount, updated = monthly(F.col("prime")), F.col("mis_a_jour")
     old_premium, old_date = F.col("prime_mensuelle"), F.col("date_maj_prime")
+    applies = ((F.col("statut") == "actif") & (amount > 0)).eqNullSafe(True)
     return (
-        with_holder(contracts, amounts, "left")
-        .withColumns({"ancienne_prime": old_premium, "mis_a_jour": updated})
-        .withColumn("prime_mensuelle", F.when(updated, F.col("amount")).otherwise(old_premium))
+        contracts.withColumns({"ancienne_prime": old_premium, "mis_a_jour": applies})
+        .withColumn("prime_mensuelle", F.when(updated, amount).otherwise(old_premium))
         .withColumn("date_maj_prime", F.when(updated, timestamp(run_time)).otherwise(old_date))
-        .drop("amount")
     )
 
 
 def refresh_premiums(warehouse: Warehouse, run_time: datetime) -> DataFrame:
-    """Store the premiums that active clients' latest predictions give; see ``with_new_premiums``."""
+    """Store and return all contracts, with the premiums of active clients' latest predictions."""
     with warehouse.transaction():
         offers = latest(warehouse.read("predictions"), "prime").join(
             active(warehouse.read("assures")).select("client_id"), "client_id"
         )
-        refreshed = with_new_premiums(warehouse.read("contrats"), offers, run_time)
+        offered = with_holder(warehouse.read("contrats"), offers, "left")
+        refreshed = with_new_premiums(offered, run_time)
         return warehouse.replace("contrats", refreshed, extra=["ancienne_prime", "mis_a_jour"]).rows

@@ -1,13 +1,13 @@
 """Checks of stored tables against the constraints that a database would enforce."""
 
-import functools
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom import domain
 from riskloom.ingest import regional, weather
+from riskloom.operators.selection import stacked
 from riskloom.operators.validation import one_of, violations
 from riskloom.portfolio import rules
 from riskloom.schemas import FOREIGN_KEYS, PRIMARY_KEYS
@@ -24,7 +24,7 @@ TABLE_CONSTRAINTS = {
 
 def constraint_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per stored row and range, label or date rule that it breaks. Nulls pass."""
-    return _stacked(
+    return stacked(
         violations(rows, PRIMARY_KEYS[name], TABLE_CONSTRAINTS[name]).select(
             F.lit(name).alias("nom_table"), "*"
         )
@@ -34,7 +34,7 @@ def constraint_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def missing_parents(tables: Mapping[str, DataFrame]) -> DataFrame:
     """For each foreign key among the tables, the values without a parent and their row counts."""
-    return _stacked(
+    return stacked(
         tables[child]
         .groupBy(F.col(column).alias("valeur"))
         .agg(F.count("*").alias("nb"))
@@ -55,15 +55,3 @@ def repeated_values(rows: DataFrame, check: str, value: Column, row_id: str) ->
         .filter(F.col("nb") > 1)
         .select(F.lit(check).alias("controle"), "valeur", "nb")
     )
-
-
-def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The number of rows in each table."""
-    return _stacked(
-        rows.agg(F.lit(name).alias("nom_table"), F.count("*").alias("nb"))
-        for name, rows in tables.items()
-    )
-
-
-def _stacked(frames: Iterable[DataFrame]) -> DataFrame:
-    return functools.reduce(DataFrame.union, frames)

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections.abc import Callable
 from contextlib import closing
 from typing import Any
 
@@ -69,13 +70,16 @@ class Files:
         if system.exists(location) or not system.rename(self._path_class(source), location):
             raise FileExistsError(target)
 
-    def new_scratch_folder(self, parent: str) -> str:
-        """Create a folder with a unique name that is removed when the application ends."""
+    def new_scratch_folder(self, parent: str) -> tuple[str, Callable[[], object]]:
+        """Create a folder with a unique name that is removed when the application ends.
+
+        Returns its path and a function that removes it sooner.
+        """
         path = f"{parent}/scratch-{uuid.uuid4().hex}"
         system, location = self._locate(path)
         system.mkdirs(location)
         system.deleteOnExit(location)
-        return path
+        return path, lambda: system.delete(location, True) and system.cancelDeleteOnExit(location)
 
 
 class Journal:

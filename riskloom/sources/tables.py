@@ -1,20 +1,28 @@
-"""Input tables: ``<data_dir>/<name>.parquet``, or the current tables of a warehouse."""
+"""Input tables: ``<name>.parquet`` or ``<name>.csv`` in a folder, or the tables of a warehouse."""
 
 from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.operators.sizing import spread_if_narrow
 from riskloom.schemas import PORTFOLIO_TABLES, SCHEMAS
+from riskloom.sources.csv_files import read_csv
 from riskloom.sources.files import Files
 from riskloom.sources.warehouse import Warehouse
 
+# Tables of raw text, on which parsing a row costs far more than moving it.
+_UNPARSED_TABLES = ("pages_web", "articles_bruts", "meteo_brute", "lignes_csv")
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema. A missing table is an error."""
-    path = f"{data_dir}/{name}.parquet"
-    if Files(spark).exists(path):
-        return spark.read.schema(SCHEMAS[name]).parquet(path)
+    files, path = Files(spark), f"{data_dir}/{name}"
+    if files.exists(f"{path}.parquet"):
+        rows = spark.read.schema(SCHEMAS[name]).parquet(f"{path}.parquet")
+        return spread_if_narrow(rows) if name in _UNPARSED_TABLES else rows
+    if files.exists(f"{path}.csv"):
+        return read_csv(spark, f"{path}.csv", name)
     warehouse = Warehouse(spark, str(data_dir))
     if name not in warehouse.tables():
         raise FileNotFoundError(f"There is no table {name} in {data_dir}.")

@@ -5,6 +5,7 @@ table, so readers never see half a job, and a failed job leaves the previous tab
 is overwritten or deleted.
 """
 
+import copy
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -15,10 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.operators.joins import absent_from
+from riskloom.operators.selection import last_per_key, stacked
 from riskloom.schemas import PRIMARY_KEYS, SCHEMAS
 from riskloom.sources.files import Files, Journal
 from riskloom.sources.workspace import new_folder
 
+# Readers lay updated rows over the stored ones. Beyond these limits the table is rewritten.
+MAX_PENDING_UPDATES = 20
+MAX_UPDATED_SHARE = 0.25
+
 
 @dataclass(frozen=True)
 class Written:
@@ -30,7 +36,11 @@ class Written:
 
 
 class Warehouse:
-    """The tables under ``root``; without a root, a new and empty set in the shared folder."""
+    """The tables under ``root``; without a root, a new and empty set in the shared folder.
+
+    Rows written to a table of ``SCHEMAS`` are cut down to its columns. ``extra`` columns are kept
+    in the files and returned all the same, so that a job can report on what it stored.
+    """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
@@ -43,27 +53,38 @@ class Warehouse:
 
     def read(self, table: str) -> DataFrame:
         """The current rows of a table. A declared table that was never written is empty."""
-        entry = self._manifest()["tables"].get(table)
-        reader = self.spark.read.schema(entry["schema"] if entry else SCHEMAS[table])
-        return reader.parquet(*entry["parts"]) if entry else reader.parquet().limit(0)
+        entry = self._entry(table)
+        rows = self._scan(table, *entry["parts"])
+        if not entry["updates"]:
+            return rows
+        key = PRIMARY_KEYS[table]
+        updates = stacked(
+            self._scan(table, path).withColumn("sequence", F.lit(sequence))
+            for sequence, path in enumerate(entry["updates"])
+        )
+        newest = last_per_key(updates, [key], ["sequence"]).drop("sequence")
+        return rows.join(updates, key, "left_anti").unionByName(newest)
 
     def count(self, table: str) -> int:
-        """Rows in a table, from the counts noted at write time where they are known."""
-        counts = self._parts(table).values()
-        return self.read(table).count() if None in counts else sum(counts)
+        """Rows in a table; only adopted files have to be counted."""
+        parts = self._entry(table)["parts"]
+        if None in parts.values():
+            return self._scan(table, *parts).count()
+        return sum(part["rows"] for part in parts.values())
 
     def next_id(self, table: str) -> int:
-        """One more than the table's highest primary key."""
-        if not self._parts(table):
-            return 1
-        return (self.read(table).agg(F.max(PRIMARY_KEYS[table])).first()[0] or 0) + 1
+        """One more than the table's highest primary key; only adopted files have to be read."""
+        highest = F.max(PRIMARY_KEYS[table])
+        last_ids = [
+            part["last_id"] if part else self._scan(table, path).agg(highest).first()[0]
+            for path, part in self._entry(table)["parts"].items()
+        ]
+        return 1 + max((last for last in last_ids if last is not None), default=0)
 
     def unseen(self, rows: DataFrame, key: str, *tables: str) -> DataFrame:
         """The rows whose ``key`` is in none of the tables yet."""
-        for table in tables:
-            if self._parts(table):
-                rows = absent_from(rows, self.read(table), key)
-        return rows
+        known = [self.read(table).select(key) for table in tables if table in self.tables()]
+        return absent_from(rows, stacked(known), key) if known else rows
 
     def progress(self, name: str) -> int:
         """The position that ``set_progress`` last stored under this name, else -1."""
@@ -71,11 +92,12 @@ class Warehouse:
 
     def superseded_paths(self) -> list[str]:
         """Folders that only earlier versions of the tables use, for a retention policy."""
-        used = [
-            {path for entry in self._load(number)["tables"].values() for path in entry["parts"]}
-            for number in range(self._manifests.last_number() + 1)
-        ]
-        return sorted(set().union(*used) - used[-1])
+        ever, current = set(), set()
+        for number in range(self._manifests.last_number() + 1):
+            entries = self._load(number)["tables"].values()
+            current = {path for entry in entries for path in (*entry["parts"], *entry["updates"])}
+            ever |= current
+        return sorted(ever - current)
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
@@ -89,7 +111,7 @@ class Warehouse:
             return
         number = self._manifests.last_number()
         before = self._load(number)
-        self._draft = {section: dict(entries) for section, entries in before.items()}
+        self._draft = copy.deepcopy(before)
         try:
             yield
             if self._draft != before:
@@ -99,30 +121,36 @@ class Warehouse:
 
     def adopt(self, table: str, path: str) -> None:
         """Start a table from existing Parquet files, which are neither copied nor changed."""
-        self._set_parts(table, SCHEMAS[table], {Files(self.spark).absolute(path): None})
+        self._change(table, parts={Files(self.spark).absolute(path): None}, updates={})
 
     def append(self, table: str, rows: DataFrame) -> Written:
         with self.transaction():
-            written, parts = self._write(table, rows), self._parts(table)
-            if written.count or not parts:
-                parts = {**parts, written.path: written.count}
-                self._set_parts(table, written.rows.schema.toDDL(), parts)
+            written, part = self._write(table, rows)
+            if written.count or table not in self.tables():
+                self._change(table, written.rows, parts=self._entry(table)["parts"] | part)
         return written
 
     def replace(self, table: str, rows: DataFrame, extra: Sequence[str] = ()) -> Written:
-        """Make the rows the table's content.
+        with self.transaction():
+            written, part = self._write(table, rows, extra)
+            self._change(table, written.rows, parts=part, updates={})
+        return written
 
-        ``extra`` columns are written to the files and returned, but are no part of a declared
-        table. A job can thus report on what it stored without a second copy of the rows.
-        """
+    def update(self, table: str, rows: DataFrame, extra: Sequence[str] = ()) -> Written:
+        """Store new versions of some of a table's rows, mostly without rewriting the others."""
         with self.transaction():
-            written = self._write(table, rows, extra)
-            self._set_parts(table, written.rows.schema.toDDL(), {written.path: written.count})
+            written, part = self._write(table, rows, extra)
+            if written.count:
+                updates = self._entry(table)["updates"] | part
+                self._change(table, updates=updates)
+                share = sum(update["rows"] for update in updates.values()) / self.count(table)
+                if len(updates) > MAX_PENDING_UPDATES or share > MAX_UPDATED_SHARE:
+                    self.replace(table, self.read(table))
         return written
 
     def clear(self, table: str) -> None:
         """Leave a table without rows but with its schema."""
-        self.replace(table, self.read(table).limit(0))
+        self.replace(table, self._scan(table))
 
     def compact(self, table: str) -> None:
         """Rewrite a table that many small appends have fragmented."""
@@ -134,22 +162,31 @@ class Warehouse:
         with self.transaction():
             self._draft["progress"][name] = position
 
-    def _write(self, table: str, rows: DataFrame, extra: Sequence[str] = ()) -> Written:
+    def _scan(self, table: str, *paths: str) -> DataFrame:
+        schema = self._entry(table)["schema"] or SCHEMAS[table]
+        rows = self.spark.read.schema(schema).parquet(*paths)
+        return rows if paths else rows.limit(0)
+
+    def _write(self, table: str, rows: DataFrame, extra: Sequence[str] = ()):
+        """Write a new folder; return the outcome and the folder's entry for the manifest."""
         if table in SCHEMAS:
             declared = StructType.fromDDL(SCHEMAS[table]).fields
             typed = (f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in declared)
             rows = rows.selectExpr(*typed, *extra)
-        path = f"{self.root}/{table}/{uuid.uuid4().hex}"
-        written = Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.parquet(path)
-        return Written(self.spark.read.schema(rows.schema).parquet(path), written.get["rows"], path)
-
-    def _parts(self, table: str) -> dict[str, int | None]:
-        return self._manifest()["tables"].get(table, {}).get("parts", {})
-
-    def _set_parts(self, table: str, schema: str, parts: dict[str, int | None]) -> None:
+        path, noted = f"{self.root}/{table}/{uuid.uuid4().hex}", Observation()
+        last_id = F.max(PRIMARY_KEYS.get(table, F.lit(0))).alias("last_id")
+        rows.observe(noted, F.count("*").alias("rows"), last_id).write.parquet(path)
+        stored = self.spark.read.schema(rows.schema).parquet(path)
+        return Written(stored, noted.get["rows"], path), {path: noted.get}
+
+    def _entry(self, table: str) -> dict:
+        return self._manifest()["tables"].get(table, {"schema": None, "parts": {}, "updates": {}})
+
+    def _change(self, table: str, rows: DataFrame | None = None, **fields) -> None:
+        if rows is not None and table not in SCHEMAS:
+            fields["schema"] = rows.schema.toDDL()
         with self.transaction():
-            self._draft["tables"][table] = {"schema": SCHEMAS.get(table, schema), "parts": parts}
+            self._draft["tables"][table] = self._entry(table) | fields
 
     def _manifest(self) -> dict:
         return self._draft or self._load(self._manifests.last_number())

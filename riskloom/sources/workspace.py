@@ -3,11 +3,16 @@
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.sources.files import Files
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without one."""
@@ -35,9 +40,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Write an intermediate result as Parquet in the shared folder and read it back.
 
     Unlike a cache it survives the loss of executors, and each later pass reads only the columns
-    it needs. The files are removed when the application ends.
+    it needs. The files are removed when the application ends, or with ``short_lived_results``.
     """
     spark = rows.sparkSession
-    path = Files(spark).new_scratch_folder(shared_root(spark))
+    path, remove = Files(spark).new_scratch_folder(shared_root(spark))
+    if cleanup := _cleanup.get():
+        cleanup.callback(remove)
     rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def short_lived_results() -> Iterator[None]:
+    """Remove what the block materializes when it ends, so that a stream leaves nothing behind."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield

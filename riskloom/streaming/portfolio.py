@@ -30,11 +30,15 @@ def start_client_changes(
 def start_headline_figures(
     warehouse: Warehouse, predictions: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Publish the portfolio's figures after each batch of new predictions. The state is one row."""
+    """Publish the portfolio's figures after each batch of new predictions.
+
+    The state is one row. Clients and contracts are counted once, when the stream starts.
+    """
+    size = overview.portfolio_size(warehouse.read("assures"), warehouse.read("contrats")).first()
+    counts = [F.lit(count).cast("bigint").alias(name) for name, count in size.asDict().items()]
 
     def store(figures: DataFrame) -> None:
-        clients, contracts = warehouse.read("assures"), warehouse.read("contrats")
-        warehouse.replace(HEADLINE_FIGURES, overview.headline_figures(clients, contracts, figures))
+        warehouse.replace(HEADLINE_FIGURES, figures.select(*counts, "*"))
 
     running = overview.prediction_figures(predictions)
     return start(warehouse, "headline_figures", running, store, interval, "complete")
@@ -51,7 +55,8 @@ def start_scoring(
 
     def store(batch: DataFrame) -> None:
         requests = distinct_calls(batch, ["scorer"], *SCORING_RULES)
-        checked = materialize(check_inputs(warehouse.unseen(requests, "appel_id", ANSWERS), regions))
+        new = warehouse.unseen(requests, "appel_id", ANSWERS)
+        checked = materialize(check_inputs(new, regions))
         answers = underwriter.score(checked).select(
             "appel_id", F.isnull("motif").alias("valide"), "version_modele", *RESULT_COLUMNS
         )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.sources.warehouse import Warehouse
+from riskloom.sources.workspace import short_lived_results
 
 
 def start(
@@ -25,7 +26,7 @@ def start(
     """
 
     def store_once(batch: DataFrame, number: int) -> None:
-        with warehouse.transaction():
+        with short_lived_results(), warehouse.transaction():
             if number > warehouse.progress(name):
                 store(batch)
                 warehouse.set_progress(name, number)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.dates import timestamp
 from riskloom.operators.ordering import with_row_number
 from riskloom.operators.validation import accepted
-from riskloom.portfolio.contracts import in_force
+from riskloom.portfolio.contracts import in_force, with_holder
 from riskloom.portfolio.premiums import review_clients, with_new_premiums
 from riskloom.portfolio.rules import SCORING_RULES
 from riskloom.sources.warehouse import Warehouse
@@ -35,15 +35,11 @@ def reprice(warehouse: Warehouse, underwriter: Underwriter, run_time: datetime)
         )
         due = materialize(accepted(check_inputs(stale, regions)))
         first_id = warehouse.next_id("predictions")
-        scored = underwriter.score(with_row_number(due, "prediction_id", ["client_id"], start=first_id))
-        dated = scored.withColumn("date_prediction", timestamp(run_time))
+        numbered = with_row_number(due, "prediction_id", ["client_id"], start=first_id)
+        dated = underwriter.score(numbered).withColumn("date_prediction", timestamp(run_time))
         offers = warehouse.append("predictions", dated).rows
 
         shown = ["version_modele", "ancienne_prime", "cout_predit", "categorie_risque", "prime"]
-        repriced = with_new_premiums(contracts, offers, run_time)
-        stored = warehouse.replace("contrats", repriced, extra=shown).rows
-    return (
-        in_force(stored)
-        .filter(F.isnotnull("version_modele"))
-        .selectExpr("contrat_id", "client_id", *shown, "prime_mensuelle AS nouvelle_prime")
-    )
+        repriced = with_new_premiums(with_holder(in_force(contracts), offers), run_time)
+        stored = warehouse.update("contrats", repriced, extra=shown).rows
+    return stored.selectExpr("contrat_id", "client_id", *shown, "prime_mensuelle AS nouvelle_prime")

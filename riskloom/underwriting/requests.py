@@ -44,9 +44,10 @@ def answer_requests(warehouse: Warehouse, underwriter: Underwriter, calls: DataF
 
 
 def _checked_requests(warehouse: Warehouse, calls: DataFrame) -> DataFrame:
-    """New calls with their client's latest stored prediction; ``resultat`` is null if it matters."""
+    """New calls beside their client's latest prediction; a null ``resultat`` depends on it."""
     distinct = distinct_calls(calls, ["scorer"], "client_id", *SCORING_RULES)
-    checked = check_inputs(warehouse.unseen(distinct, "appel_id", OUTCOMES), warehouse.read("regions"))
+    new = warehouse.unseen(distinct, "appel_id", OUTCOMES)
+    checked = check_inputs(new, warehouse.read("regions"))
     latest = predictions.latest(
         warehouse.read("predictions"), "version_modele", order=predictions.BY_DATE
     )
@@ -78,8 +79,7 @@ def _match_predictions(requests: DataFrame, first_id: int) -> DataFrame:
     After any such call the client's latest prediction has that call's fingerprint. So a call
     creates one exactly if it differs from the call before it, and no sequential replay is needed.
     """
-    calls = requests.select("client_id", *CALL_ORDER, "version_modele", "stored_id", "stored_version")
-    by_client = OrderedRows(calls, CALL_ORDER, within="client_id")
+    by_client = OrderedRows(requests, CALL_ORDER, within="client_id")
     latest_version = F.coalesce(by_client.previous("version_modele"), "stored_version")
     compared = materialize(
         by_client.with_columns(is_new=~F.col("version_modele").eqNullSafe(latest_version)).select(

@@ -10,10 +10,10 @@ from riskloom.functions.underwriting import (
     pricing,
     weight_at_standard_height,
 )
-from riskloom.models.boosting import BoostedTrees
 from riskloom.models.fitting import COST, RISK
 from riskloom.models.prediction import predicted_cost, predicted_risk, with_rate_card
 from riskloom.models.registry import ModelRegistry
+from riskloom.models.training import deployed_model
 from riskloom.operators.joins import join_skewed
 from riskloom.operators.validation import Rules, accepted, first_broken, rejected
 from riskloom.portfolio.calls import distinct_calls
@@ -36,8 +36,8 @@ class Underwriter:
     """The production models of a registry, loaded once. A missing one is an error."""
 
     def __init__(self, registry: ModelRegistry):
-        self._cost_model = BoostedTrees.from_document(registry.load(COST.name))
-        self._risk_model = BoostedTrees.from_document(registry.load(RISK.name))
+        self._cost_model = deployed_model(registry, COST)
+        self._risk_model = deployed_model(registry, RISK)
 
     def score(self, checked: DataFrame) -> DataFrame:
         """Add the offer to rows of ``check_inputs``; it is null where there is a ``motif``.

@@ -79,6 +79,7 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(sizing, "TINY_BYTES", -1)
     monkeypatch.setattr(ordering, "MIN_SLICE_ROWS", 2)
     monkeypatch.setattr(joins, "MIN_HOT_KEY_ROWS", 2)
+    monkeypatch.setattr(joins, "HOT_KEY_SAMPLE", 1.0)
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 1)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)

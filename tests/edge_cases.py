@@ -143,8 +143,8 @@ CALLS = [
 
 PROFILES = [
     *30 * [profile(age=18, cout_predit=1_121.0)],
-    *(profile(age=age, fumeur=True, cout_predit=age * 320.5) for age in (30, 31, 45, 46, 55, 56, 65)),
-    *(profile(imc=imc, region="northeast") for imc in (15.95, 15.96, 18.5, 25, 30, 53.13, 53.14, -1)),
+    *(profile(age=n, fumeur=True, cout_predit=n * 320.5) for n in (30, 31, 45, 46, 55, 56, 65)),
+    *(profile(imc=x, region="northeast") for x in (15.95, 15.96, 18.5, 25, 30, 53.13, 53.14, -1)),
     *(
         profile(region=" NorthWest", cout_predit=cost, score_risque=None, age=50)
         for cost in (-5_000.5, -1, -0.0, 0, 4_999.99, 5_000, 5_000.5, 15_000, 30_000, 63_770.01)
@@ -237,7 +237,10 @@ BODIES = [
 ]
 
 ANSWERS = [
-    *(answer(n, donnees=body, date_collecte=JANUARY + n % 3 * TICK) for n, body in enumerate(BODIES)),
+    *(
+        answer(number, donnees=body, date_collecte=JANUARY + number % 3 * TICK)
+        for number, body in enumerate(BODIES)
+    ),
     *(
         answer(40 + month, nom_region="northwest", date_collecte=datetime(2025, month, 9, 2, 30))
         for month in range(1, 13)

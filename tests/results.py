@@ -17,7 +17,7 @@ def by_key(result, key):
 
 def values(result, *columns):
     """The sorted values of one column, or the sorted tuples of several."""
-    rows = sorted((tuple(row.values()) for row in dicts(result.select(*columns))), key=_order)
+    rows = _sorted_tuples(dicts(result.select(*columns)))
     return rows if len(columns) > 1 else [value for (value,) in rows]
 
 
@@ -26,13 +26,15 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     if actual:
         assert list(actual[0]) == list(expected[0]), f"{list(actual[0])} != {list(expected[0])}"
-    ordered = (sorted((tuple(row.values()) for row in rows), key=_order) for rows in (actual, expected))
-    for got, wanted in zip(*ordered):
+    for got, wanted in zip(_sorted_tuples(actual), _sorted_tuples(expected)):
         assert all(map(_same, got, wanted)), f"{got} != {wanted}"
 
 
-def _order(row):
-    return [(value is not None, round(value, 5) if type(value) is float else value) for value in row]
+def _sorted_tuples(rows):
+    def order(row):
+        return [(v is not None, round(v, 5) if isinstance(v, float) else v) for v in row]
+
+    return sorted((tuple(row.values()) for row in rows), key=order)
 
 
 def _same(got, wanted):

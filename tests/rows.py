@@ -92,7 +92,8 @@ def update(appel_id, client_id, minute=None, **fields):
 
 
 def profile(**changes):
-    return {**PERSON, "region": "southwest", "cout_predit": 9_000.0, "score_risque": 0.375, **changes}
+    priced = {"region": "southwest", "cout_predit": 9_000.0, "score_risque": 0.375}
+    return {**PERSON, **priced, **changes}
 
 
 def bill(dossier_id, **changes):

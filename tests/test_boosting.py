@@ -68,9 +68,9 @@ def fit_all(rows, kind, variants):
 def test_cell_sums_give_the_same_model_as_single_rows(usable, kind):
     rows = dicts(usable)
     x = np.array([[int(row[name]) for row in rows] for name in FEATURES], np.uint8)
-    settings = Settings(trees=4, depth=3, min_split=400, min_leaf=60, learning_rate=0.3, row_share=1)
+    settings = Settings(trees=4, depth=3, min_split=400, min_leaf=60, learning_rate=0.3)
     if kind.classify:
-        members = np.array([[row["categorie_risque"] == c for row in rows] for c in RISK_CATEGORIES])
+        members = np.array(RISK_CATEGORIES)[:, None] == [row["categorie_risque"] for row in rows]
         expected = boost_classes(x, members, settings)
     else:
         expected = boost_costs(x, np.array([float(row["charges"]) for row in rows]), settings)
@@ -89,16 +89,18 @@ def test_sharing_trees_within_a_family_changes_no_model(usable):
 
 
 def test_model_does_not_depend_on_partitioning(usable):
-    assert fit_all(usable, COST, [COST.settings]) == fit_all(usable.repartition(7), COST, [COST.settings])
+    models = [fit_all(rows, COST, [COST.settings]) for rows in (usable, usable.repartition(7))]
+    assert models[0] == models[1]
 
 
 def test_scores_from_cell_sums_equal_those_from_rows(usable):
     rows = with_holdout(usable)
     results = by_key(holdout_fits(rows, [(COST, COST.settings), (RISK, RISK.settings)]), "modele")
     cost, risk = (
-        held_out_metrics(rows, kind, fitted_model(results[kind.name])).first() for kind in (COST, RISK)
+        held_out_metrics(rows, kind, fitted_model(results[kind.name])).first()
+        for kind in (COST, RISK)
     )
-    from_cells = [results["cout"]["score"], results["risque"]["score"], results["risque"]["macro_f1"]]
+    from_cells = [results["cout"]["score"], *map(results["risque"].get, ("score", "macro_f1"))]
     assert from_cells == pytest.approx([cost["r2"], risk["exactitude"], risk["f1"]], abs=5e-5)
 
 
@@ -115,7 +117,7 @@ def test_as_accurate_as_sparks_own_boosted_trees(usable):
 def test_cells_are_bounded_and_decode_to_their_features(spark):
     extremes = [
         bill(0, age=-5, bmi=0, children=-1, region=REGIONS[0]),
-        bill(1, age=2**31 - 1, bmi=999, children=99, sex="female", smoker="yes", region=REGIONS[-1]),
+        bill(1, age=2**31 - 1, bmi=999, children=99, sex="femme", smoker="yes", region=REGIONS[-1]),
         bill(2, age=45, bmi=29.999, children=2, region="southeast"),
     ]
     rows = usable_rows(frame(spark, "frais_medicaux", extremes))

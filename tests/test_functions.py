@@ -91,7 +91,8 @@ def test_french_numbers(check):
 
 def test_both_definitions_of_white_space_agree(spark):
     characters = [chr(point) for point in range(sys.maxunicode) if chr(point).isspace()]
-    candidates = small_table(spark, [(c,) for c in [*characters, "\N{ZERO WIDTH SPACE}"]], "c string")
+    characters.append("\N{ZERO WIDTH SPACE}")
+    candidates = small_table(spark, [(character,) for character in characters], "c string")
     matching = candidates.filter(F.col("c").rlike(text.WHITE_SPACE_PATTERN))
     assert {row["c"] for row in dicts(matching)} == set(text.WHITE_SPACE)
 
@@ -111,14 +112,17 @@ def test_labels(check):
 
 def test_seasons_and_weeks(check):
     seasons = 2 * ["hiver"] + 3 * ["printemps"] + 3 * ["ete"] + 3 * ["automne"] + ["hiver"]
-    check(dates.season, "timestamp_ntz", {datetime(2025, m + 1, 1): s for m, s in enumerate(seasons)})
-    weeks = {datetime(2025, 1, 5, 23, 59): date(2024, 12, 30), datetime(2025, 1, 6): date(2025, 1, 6)}
+    months = (datetime(2025, month, 1) for month in range(1, 13))
+    check(dates.season, "timestamp_ntz", dict(zip(months, seasons)))
+    sunday, monday = datetime(2025, 1, 5, 23, 59), datetime(2025, 1, 6)
+    weeks = {sunday: date(2024, 12, 30), monday: monday.date()}
     check(dates.week_start, "timestamp_ntz", weeks)
 
 
 def test_publication_dates_in_the_accepted_forms(check):
     day, moment = datetime(2026, 4, 5), datetime(2026, 4, 5, 1, 2, 3)
-    days = ["2026-04-05", "\xa02026-4-5\n", "5/4/2026", "05 AVRIL\t2026", "5 avr 2026", "5 Apr 2026"]
+    days = ["2026-04-05", "\xa02026-4-5\n", "5/4/2026"]
+    days += ["05 AVRIL\t2026", "5 avr 2026", "5 Apr 2026"]
     zones = ["", "Z", "z", "+02:00", "-0500"]
     cases = {
         **dict.fromkeys(days, day),

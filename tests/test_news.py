@@ -63,7 +63,8 @@ AWKWARD_PAGES = [
         21,
         f"""<meta property="og:image"><meta property="og:image" content="second">
         <META CONTENT=" Fall  back " PROPERTY='og:title'><h1>&nbsp;<!-- x --></h1><h1>Second</h1>
-        <meta property="og:description" content=" Summary "><time datetime="">3 <b>mai</b>\n2026</time>
+        <meta property="og:description" content=" Summary ">
+        <time datetime="">3 <b>mai</b>\n2026</time>
         <meta property="article:published_time" content="">
         <section class="article-content"><p>{PROSE}</p></section>
         <div class="article-content"/><p>{PROSE}</p>""",
@@ -87,7 +88,11 @@ AWKWARD_RECORDS = [
     record(6, url_source="U", titre="😀" * 499 + " cut here", image_url="", nom_source=None),
     record(7, url_source=None),
     record(8, titre=None),
-    record(9, titre='<a title="a > b">IMC</a> < 25 <3 &amp;lt; &eacute &#x2026; &nope;', nom_source=""),
+    record(
+        9,
+        titre='<a title="a > b">IMC</a> < 25 <3 &amp;lt; &eacute &#x2026; &nope;',
+        nom_source="",
+    ),
     record(10, resume="<p>One</p>\n\n\n<br>\n\nTwo&#10;&#10;lines\n \nmore\n\n", image_url=" "),
     record(11, resume="<script>gone</script>", date_publication_str="3 déc 2025"),
     record(12, resume="é" * 120),
@@ -128,7 +133,8 @@ def test_load(spark, data_dir):
 
 
 def test_publication_dates(spark, data_dir):
-    texts = {r["brut_id"]: r["date_publication_str"] for r in stored_rows(data_dir, "articles_bruts")}
+    records = stored_rows(data_dir, "articles_bruts")
+    texts = {row["brut_id"]: row["date_publication_str"] for row in records}
     expected = sorted((key, plain_news.publication_date(text)) for key, text in texts.items())
     parsed = news.parse_publication_dates(spark, data_dir)
     assert values(parsed, "brut_id", "date_publication") == expected
@@ -163,7 +169,8 @@ def test_weekly_counts(spark, data_dir):
     records, answers = (stored_rows(data_dir, name) for name in ("articles_bruts", "meteo_brute"))
     earliest = plain_news.stored(records, order=lambda row: row["date_collecte"])
     new_articles = Counter(monday(row["date_scraping"]) for row in earliest)
-    readings = Counter(map(monday, values(weather_jobs.load_weather(spark, data_dir), "date_collecte")))
+    history = weather_jobs.load_weather(spark, data_dir)
+    readings = Counter(map(monday, values(history, "date_collecte")))
     expected = [
         {
             "semaine": week,
@@ -222,7 +229,10 @@ class TestWeeklyRefresh:
                 record(2, url_source="u", date_collecte=first),
                 record(3, date_collecte=third),
             ],
-            meteo_brute=[answer(1, date_collecte=second), answer(2, date_collecte=third, donnees="")],
+            meteo_brute=[
+                answer(1, date_collecte=second),
+                answer(2, date_collecte=third, donnees=""),
+            ],
         )
 
     def test_catching_up_equals_one_run_per_week(self, spark, data_dir, warehouse, tmp_path):
@@ -241,6 +251,7 @@ class TestWeeklyRefresh:
         errors = warehouse.read(weekly.RUN_LOG).dropna(subset=["erreur"])
         assert "injected" in by_key(errors, "chargement")["articles"]["erreur"]
 
-        last = by_key(news.weekly_refresh(spark, data_dir, warehouse.root), "semaine")[self.WEEKS[-1]]
+        counts = news.weekly_refresh(spark, data_dir, warehouse.root)
+        last = by_key(counts, "semaine")[self.WEEKS[-1]]
         assert (last["articles_total"], last["meteo_total"]) == (2, 1)
         assert (warehouse.count("articles"), warehouse.count(weather.HISTORY)) == (2, 1)

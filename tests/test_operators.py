@@ -105,7 +105,8 @@ def test_one_row_per_key_keeps_its_nulls(table, events):
 
 
 def test_ties_share_a_rank_and_leave_gaps(spark):
-    scores = small_table(spark, list(enumerate([9, 9, 8, *500 * [7], 6, None])), "id int, score int")
+    rows = list(enumerate([9, 9, 8, *500 * [7], 6, None]))
+    scores = small_table(spark, rows, "id int, score int")
     ranks = Counter(values(selection.top_with_ties(scores, "score", 5), "rang"))
     assert ranks == {1: 2, 3: 1, 4: 500}
 

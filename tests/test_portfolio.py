@@ -8,7 +8,7 @@ from riskloom.portfolio.changes import QUARANTINE
 from riskloom.portfolio.quality import missing_parents
 from riskloom.schemas import PORTFOLIO_TABLES, PRIMARY_KEYS
 from tests.edge_cases import EDGE_CASES
-from tests.results import assert_same_rows, by_key, dicts, values
+from tests.results import assert_same_rows, dicts, values
 from tests.rows import client, contract, june, person_call, prediction, stored_rows, update
 
 
@@ -100,7 +100,8 @@ def test_ids_continue_from_one_run_to_the_next(spark, tables, warehouse):
     later = [person_call(1, "creer_client", nom="b"), person_call(2, "creer_client", nom="a")]
     changes.create_clients(spark, first, warehouse.root)
     changes.create_clients(spark, tables(appels_api=later), warehouse.root)
-    assert values(warehouse.read("assures"), "client_id", "nom") == [(7, "Quillon"), (8, "A"), (9, "B")]
+    names = values(warehouse.read("assures"), "client_id", "nom")
+    assert names == [(7, "Quillon"), (8, "A"), (9, "B")]
 
 
 def test_late_call_sets_only_fields_that_no_newer_call_set(spark, tables, warehouse):
@@ -129,7 +130,9 @@ def test_rejected_changes_are_kept_with_their_reason(spark, edge_dir, warehouse)
 
 
 def test_refresh_changes_only_premium_and_its_date(spark, tables, warehouse):
-    data_dir = tables(assures=[client(1)], predictions=[prediction(1, 1)], contrats=[contract(1, 1)])
+    data_dir = tables(
+        assures=[client(1)], predictions=[prediction(1, 1)], contrats=[contract(1, 1)]
+    )
     changes.refresh_contract_premiums(spark, data_dir, warehouse.root, run_time=june(30))
     [before] = stored_rows(data_dir, "contrats")
     after = {**before, "prime_mensuelle": 1_125, "date_maj_prime": june(30)}
@@ -145,21 +148,25 @@ def test_cascade_removes_exactly_what_it_reports_or_nothing(spark, edge_dir, war
 
     weather_jobs.load_weather(spark, edge_dir, warehouse.root)
     fail_once("contrats")
-    with pytest.raises(OSError):
+    with pytest.raises(ValueError, match="Name the region"):
         changes.cascade_region_delete(spark, edge_dir, warehouse.root)
+    with pytest.raises(OSError):
+        changes.cascade_region_delete(spark, edge_dir, warehouse.root, "northwest")
     ids, orphans = state()
     assert warehouse.count("assures") == len(EDGE_CASES["assures"])
 
-    removed = values(changes.cascade_region_delete(spark, edge_dir, warehouse.root), "nom_table", "cle")
+    report = changes.cascade_region_delete(spark, edge_dir, warehouse.root, "northwest")
+    removed = values(report, "nom_table", "cle")
     assert {table for table, _ in removed} == {*PORTFOLIO_TABLES, "donnees_meteo"}
     assert state() == (ids - set(removed), orphans)
 
 
 def test_reports_and_audits_read_a_warehouse(spark, edge_dir, warehouse):
-    created = changes.create_clients(spark, edge_dir, warehouse.root).filter("motif IS NULL").count()
+    outcomes = changes.create_clients(spark, edge_dir, warehouse.root)
+    created = outcomes.filter("motif IS NULL").count()
     weather_jobs.load_weather(spark, edge_dir, warehouse.root)
-    counts = by_key(quality.table_row_counts(spark, warehouse.root), "nom_table")
-    assert counts["assures"]["nb"] == len(EDGE_CASES["assures"]) + created
+    counts = quality.table_row_counts(spark, warehouse.root, ("articles", "assures"))
+    assert values(counts, "nb") == [None, len(EDGE_CASES["assures"]) + created]
 
     audited = ("regions", "donnees_meteo")
     assert dicts(quality.constraint_violations(spark, warehouse.root, tables=audited)) == []

@@ -32,7 +32,7 @@ def test_dry_run_and_retention_period(spark, edge_dir, warehouse):
     assert values(privacy.purge_candidates(spark, edge_dir, months=12), "client_id") == [213]
 
 
-def test_no_current_file_keeps_a_purged_value_even_if_the_calls_come_again(spark, tables, warehouse):
+def test_no_current_file_keeps_a_purged_value_even_if_calls_come_again(spark, tables, warehouse):
     calls = [
         person_call(1, "creer_client", nom="Secretname"),
         update(2, 1, email="secret@mail.example"),
@@ -52,7 +52,7 @@ def test_no_current_file_keeps_a_purged_value_even_if_the_calls_come_again(spark
             assert "secret" not in str(pq.read_table(file).to_pylist()).lower()
 
 
-def test_export_of_each_client_can_be_found_and_holds_only_theirs(spark, tables, tmp_path, monkeypatch):
+def test_each_clients_export_is_found_and_holds_only_theirs(spark, tables, tmp_path, monkeypatch):
     monkeypatch.setattr(portability, "ROWS_PER_FOLDER", 1)
     phone = ' 0,"1"\n2 '
     data_dir = tables(
@@ -75,7 +75,8 @@ def test_export_of_each_client_can_be_found_and_holds_only_theirs(spark, tables,
     assert dicts(find(2, "mon_contrat")) == dicts(find(3, "documents")) == []
 
     files = Path(folder, "documents").rglob("*.json")
-    written = {d["client_id"]: d for f in files for d in map(json.loads, f.read_text().splitlines())}
+    documents = [json.loads(line) for file in files for line in file.read_text().splitlines()]
+    written = {document["client_id"]: document for document in documents}
     assert written[2]["mon_contrat"] == []
     assert list(written[2]["mes_informations"]) == list(portability.PROFILE_FIELDS)
 

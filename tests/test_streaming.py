@@ -45,7 +45,8 @@ def test_later_record_never_replaces_an_article(spark, empty_dir, warehouse, lan
     streams.stream_article_load(spark, empty_dir, warehouse.root)
     forget_last_batch(warehouse)
     land("articles_bruts", [record(2, url_source=" u"), record(3)])
-    assert values(streams.stream_article_load(spark, empty_dir, warehouse.root), "brut_id") == [1, 3]
+    stored = streams.stream_article_load(spark, empty_dir, warehouse.root)
+    assert values(stored, "brut_id") == [1, 3]
 
 
 def test_weather_is_stored_once_and_bad_batches_pass(spark, empty_dir, warehouse, land, caplog):
@@ -91,7 +92,8 @@ def test_redelivered_call_is_answered_once(spark, empty_dir, registry_dir, wareh
     for numbers in ([5, 5], [5, 1]):
         land("appels_api", [person_call(number, "scorer") for number in numbers])
         answers = streams.stream_scoring(spark, empty_dir, warehouse.root, registry_dir)
-    assert values(answers, "appel_id") == [1, 5] and answers.drop("appel_id").distinct().count() == 1
+    assert values(answers, "appel_id") == [1, 5]
+    assert answers.drop("appel_id").distinct().count() == 1
 
 
 def test_stream_with_an_interval_keeps_running(spark, empty_dir, warehouse, land):

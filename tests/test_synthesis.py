@@ -18,10 +18,11 @@ def test_regional_means_match_a_numpy_simulation(spark, sample_dir, usable, ware
         age = draw.normal(sample["age"].mean(), sample["age"].std(), count).clip(18, 64).astype(int)
         bmi = draw.normal(bmi.mean(), bmi.std(), count).clip(15.96, 53.13)
         smoker = draw.choice(rows["fumeur"], count)
-        family = 475 * draw.choice(sample["enfants"], count) - 130 * draw.choice(sample["sexe"], count)
-        cost = 256 * age + 339 * bmi + 23_800 * smoker + family + draw.normal(-12_500, 4_500, count)
+        children, female = (draw.choice(sample[name], count) for name in ("enfants", "sexe"))
+        cost = 256 * age + 339 * bmi + 475 * children + 23_800 * smoker - 130 * female - 12_500
+        cost = draw.normal(cost, 4_500).clip(1_121, 63_770)
         centre = np.take([0.15, 0.37, 0.63, 0.85], np.digitize(cost, [5_000, 15_000, 30_000]))
-        simulated = [age, bmi, smoker, cost.clip(1_121, 63_770), draw.normal(centre, 0.05).clip(0, 1)]
+        simulated = [age, bmi, smoker, cost, draw.normal(centre, 0.05).clip(0, 1)]
         expected = [count * len(rows) / len(sample), *map(np.mean, simulated)]
         assert list(result[region].values())[1:] == pytest.approx(expected, rel=0.03)
 

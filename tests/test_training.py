@@ -56,7 +56,8 @@ def test_feature_set_is_saved_as_csv_and_the_rest_is_quarantined(spark, edge_dir
 
 def test_stratified_split(spark, sample_dir, usable, request):
     rows = dicts(training.stratified_split(spark, sample_dir))
-    sizes, tests = (Counter(row["categorie_risque"] for row in part) for part in (rows, held_out(rows)))
+    sizes = Counter(row["categorie_risque"] for row in rows)
+    tests = Counter(row["categorie_risque"] for row in held_out(rows))
     assert all(abs(tests[category] - sizes[category] / 5) <= 0.5 for category in RISK_CATEGORIES)
 
     ages = dict(values(usable, "dossier_id", "age"))
@@ -80,23 +81,32 @@ def test_cost_model_is_accurate_recorded_and_promoted_once(spark, sample_dir, us
     assert recorded["r2_cv_moyenne"] > COST.objective and 0 < recorded["r2_cv_ecart_type"] < 0.05
 
     reloaded = with_predictions(usable, BoostedTrees.from_document(registry.load("cout")))
-    assert values(reloaded, "dossier_id", "cout_predit") == values(predicted, "dossier_id", "cout_predit")
+    compared = ("dossier_id", "cout_predit")
+    assert values(reloaded, *compared) == values(predicted, *compared)
 
     training.train_cost_model(spark, sample_dir, registry.root)
     assert values(registry.runs("cout"), "essai", "version") == [(1, 1), (2, None)]
 
 
-def test_risk_model_is_accurate_and_is_the_one_that_scores(spark, sample_dir, registry_dir, tmp_path):
+def test_risk_model_is_accurate_and_used_for_scoring(spark, sample_dir, registry_dir, tmp_path):
     registry = ModelRegistry(spark, str(tmp_path))
     rows = dicts(training.train_risk_model(spark, sample_dir, registry.root))
     accuracy = fmean(row["categorie_reelle"] == row["categorie_predite"] for row in held_out(rows))
     recorded = registry.card("risque")["metriques"]
     assert recorded["exactitude"] == round(accuracy, 4) > RISK.objective
-    assert min(recorded[name] for name in ("f1", "precision", "rappel", "exactitude_cv_moyenne")) > 0.8
+    for name in ("f1", "precision", "rappel", "exactitude_cv_moyenne"):
+        assert recorded[name] > 0.8
     assert all(0.25 <= row["score_risque"] <= 1 for row in rows)
     assert registry.load("risque") == ModelRegistry(spark, registry_dir).load("risque")
 
 
+def test_deployment_status(spark, sample_dir, tmp_path):
+    trained = training.deployed_models(spark, sample_dir)
+    assert values(trained, "version", "atteint") == 2 * [(1, True)]
+    untrained = training.deployed_models(spark, sample_dir, str(tmp_path))
+    assert values(untrained, "version", "resume", "atteint") == 2 * [(None, "Non entraîné", False)]
+
+
 def test_held_out_rows_have_no_influence(spark, sample_dir, tables):
     before = by_key(training.train_cost_model(spark, sample_dir), "dossier_id")
     test_ids = {row["dossier_id"] for row in held_out(before.values())}
@@ -223,7 +233,9 @@ def test_least_squares_summary(spark, sample_dir, usable):
 
 
 def test_least_squares_without_a_unique_fit(spark, tables, empty_dir):
-    people = [bill(n, age=20 + n, bmi=20 + n * n % 7, children=n % 3, charges=n**3) for n in range(20)]
+    people = [
+        bill(n, age=20 + n, bmi=20 + n * n % 7, children=n % 3, charges=n**3) for n in range(20)
+    ]
     summary = exploration.least_squares_summary(spark, tables(frais_medicaux=people))
     assert set(values(summary.dropna(), "modele", "nb")) == {("reduit", 20)}
     nothing = exploration.least_squares_summary(spark, empty_dir)
@@ -243,7 +255,8 @@ def test_promotion_series(spark, sample_dir, usable):
     deployed, version = None, 0
     for run, predictors in zip(log, training.LINEAR_CANDIDATES, strict=True):
         assert float(run["r2"]) == round(least_squares(rows, predictors)[2], 4)
-        assert (run["r2_avant"], run["promu"]) == (deployed, deployed is None or run["r2"] > deployed)
+        assert run["r2_avant"] == deployed
+        assert run["promu"] == (deployed is None or run["r2"] > deployed)
         if run["promu"]:
             deployed, version = run["r2"], version + 1
         assert run["version"] == (version if run["promu"] else None)

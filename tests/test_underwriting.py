@@ -30,7 +30,8 @@ def within(row, **ranges):
 def fingerprint(person):
     """The person's fingerprint, or None if they can't be scored."""
     labelled = person["sexe"] in domain.SEXES and person["region_id"] in REGIONS
-    if not (labelled and within(person, age=(18, 120), imc=(10, 80), enfants=(0, 10), fumeur=(0, 1))):
+    in_range = within(person, age=(18, 120), imc=(10, 80), enfants=(0, 10), fumeur=(0, 1))
+    if not (labelled and in_range):
         return None
     sex, region = domain.SEXES.index(person["sexe"]), REGIONS[person["region_id"]]
     return "v1|{age}|{}|{imc}|{enfants}|{fumeur:d}|{}".format(sex, region, **person)
@@ -127,7 +128,8 @@ def test_portfolio_scores(spark, data_dir, registry_dir, warehouse, offer):
 def test_mean_scores_are_close_to_the_mean_charges(spark, sample_dir, usable):
     scores, bills = dicts(scoring.score_portfolio(spark, sample_dir)), dicts(usable)
     for smoker in (0, 1):
-        predicted = [r["cout_predit"] for r in scores if r["version_modele"].split("|")[5] == str(smoker)]
+        group = [row for row in scores if row["version_modele"].split("|")[5] == str(smoker)]
+        predicted = [row["cout_predit"] for row in group]
         billed = [row["charges"] for row in bills if row["fumeur"] == smoker]
         assert fmean(predicted) == pytest.approx(fmean(billed), rel=0.15)
 
@@ -157,7 +159,7 @@ def test_requests(spark, data_dir, registry_dir, warehouse, offer):
                 "client_id": client_id,
                 "resultat": outcome,
                 "version_modele": text,
-                "prediction_id": latest[client_id][1] if outcome in ("existante", "creee") else None,
+                "prediction_id": latest[client_id][1] if text and client_id in active else None,
                 **offer(None if outcome == "client_refuse" else text, RESULT_COLUMNS),
             }
         )
@@ -213,7 +215,8 @@ def test_repricing(spark, data_dir, registry_dir, warehouse, offer, fail_once):
         )
 
     def reprice():
-        return scoring.reprice_stale_contracts(spark, data_dir, warehouse.root, registry_dir, june(5))
+        folders = (data_dir, warehouse.root, registry_dir)
+        return scoring.reprice_stale_contracts(spark, *folders, run_time=june(5))
 
     fail_once("contrats")
     with pytest.raises(OSError):
