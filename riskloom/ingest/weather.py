@@ -4,7 +4,7 @@ A reading is an answer with status 200, a known region and well-formed JSON whos
 numbers, quoted or not, that are plausible once rounded to two decimals.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions import dates
@@ -50,16 +50,20 @@ def check_answers(answers: DataFrame, regions: DataFrame) -> DataFrame:
     # only if the body is neither cut short nor followed by anything else.
     envelope = F.concat(F.lit('{"body":'), "donnees", F.lit(',"complete":true}'))
     parsed = compute_once(answers, "parsed", F.from_json(envelope, _ENVELOPE, _STRICT_JSON))
-    body = F.col("parsed.body")
-    measures = F.struct(
-        F.col("parsed.complete"),
-        _measure(body["main"]["temp"]).alias("temperature_moy"),
-        _measure(body["main"]["humidity"]).alias("humidite_moy"),
-        _measure(body["rain"]["1h"], absent="0").alias("precipitations"),
+    # A variant keeps a number's digits as written, so that it is rounded once and in decimal.
+    written = parsed.selectExpr(
+        "*",
+        "string(parsed.body.main.temp) AS temperature_moy",
+        "string(parsed.body.main.humidity) AS humidite_moy",
+        "coalesce(string(parsed.body.rain.`1h`), '0') AS precipitations",
+    )
+    measures = (
+        parse_number(F.col(name), SCIENTIFIC_PATTERN, "decimal(5,2)").alias(name)
+        for name in MEASURES
     )
     return (
-        compute_once(parsed, "measures", measures)
-        .select(*answers.columns, "measures.*")
+        compute_once(written, "measures", F.struct(*measures))
+        .select(*answers.columns, "parsed.complete", "measures.*")
         .join(broadcast_if_small(regions), "nom_region", "left")
         .withColumns(
             {"saison": dates.season(F.col("date_collecte")), "motif": first_broken(_ANSWER_RULES)}
@@ -68,15 +72,10 @@ def check_answers(answers: DataFrame, regions: DataFrame) -> DataFrame:
     )
 
 
-def _measure(value: Column, absent: str | None = None) -> Column:
-    """A variant keeps a number's digits as written, so it is rounded once and in decimal."""
-    text = F.coalesce(value.cast("string"), F.lit(absent))
-    return parse_number(text, SCIENTIFIC_PATTERN, "decimal(5,2)")
-
-
 def readings(answers: DataFrame, regions: DataFrame) -> DataFrame:
     """The readings among the answers, with ``nom_region``; copies of an answer are still there."""
-    return accepted(check_answers(answers, regions)).select("nom_region", *READING_COLUMNS)
+    checked = check_answers(answers.filter(_ANSWER_RULES["http"]), regions)
+    return accepted(checked).select("nom_region", *READING_COLUMNS)
 
 
 def store_readings(

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable
-from datetime import date
+from datetime import date, timedelta
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -29,9 +29,10 @@ def refresh(
     records: DataFrame,
     answers: DataFrame,
     regions: DataFrame,
+    first_week: date | None = None,
     last_week: date | None = None,
 ) -> None:
-    """Load all that was collected up to the week that starts on ``last_week`` and isn't stored.
+    """Load what isn't stored yet, from all weeks or from those between two given Mondays.
 
     Any number of outstanding weeks is caught up in one pass over the data, which leaves the same
     articles, readings and weekly counts as one run per week, oldest first. Each load is published
@@ -39,8 +40,11 @@ def refresh(
     """
 
     def due(rows: DataFrame) -> DataFrame:
-        week = week_start(F.col("date_collecte"))
-        return rows.filter(week <= last_week) if last_week else rows
+        if first_week:
+            rows = rows.filter(F.col("date_collecte") >= first_week)
+        if last_week:
+            rows = rows.filter(F.col("date_collecte") < last_week + timedelta(weeks=1))
+        return rows
 
     def load_articles(rows: DataFrame) -> DataFrame:
         week = week_start(F.col("date_scraping"))

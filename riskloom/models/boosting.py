@@ -14,6 +14,8 @@ from typing import NamedTuple
 import numpy as np
 from pyspark import cloudpickle
 
+from riskloom.models.cells import CellSums
+
 # Tasks get this module with the job, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -39,18 +41,6 @@ class Settings(NamedTuple):
     row_share: float = 1.0
 
 
-class CellSums(NamedTuple):
-    """Per cell: the rows of each risk category, and the sums of charges and of their squares."""
-
-    by_category: np.ndarray
-    charges: np.ndarray
-    squares: np.ndarray
-
-    @property
-    def rows(self) -> np.ndarray:
-        return self.by_category.sum(axis=0)
-
-
 class Stage(NamedTuple):
     """One tree per output. Node ``n`` of a level has the children ``2n`` and ``2n + 1``."""
 
@@ -107,7 +97,7 @@ def boost(
     if classify:
         start = np.log(np.maximum(_shares(sums.by_category.sum(axis=1)), 1e-9)).tolist()
     else:
-        start = [float(sums.charges.sum() / sums.rows.sum())]
+        start = [float(sums.charges.sum() / sums.count)]
     grower = _Grower(features, classify)
     draws = _draw_rows(sums, classify, family[0].row_share, seed)
     loosest_first = sorted(set(family), key=lambda member: (member.min_leaf, member.min_split))

@@ -8,6 +8,7 @@ training reads the rows once to add up those sums, and scoring predicts each cel
 
 import math
 import sys
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark import cloudpickle
@@ -48,3 +49,42 @@ def cell_features(cells: np.ndarray) -> np.ndarray:
     *measures, region = (place + steps[0] for place, steps in zip(places, AXES.values()))
     flags = (region == flagged for flagged in AXES["region"][1:])
     return np.array([*measures, *flags], np.uint8)
+
+
+@dataclass(frozen=True)
+class CellSums:
+    """Per cell: the rows of each risk category, and the sums of charges and of their squares.
+
+    The measures take a model's predictions per cell and equal those over the single rows. They
+    are None where they are undefined.
+    """
+
+    by_category: np.ndarray
+    charges: np.ndarray
+    squares: np.ndarray
+
+    @property
+    def rows(self) -> np.ndarray:
+        return self.by_category.sum(axis=0)
+
+    @property
+    def count(self) -> int:
+        return int(self.by_category.sum())
+
+    def r_squared(self, cost: np.ndarray) -> float | None:
+        error = (self.squares - cost * (2 * self.charges - self.rows * cost)).sum()
+        spread = self.squares.sum() - self.charges.sum() ** 2 / max(self.count, 1)
+        return 1 - max(error, 0) / spread if spread > 1e-12 * self.squares.sum() else None
+
+    def accuracy(self, chances: np.ndarray) -> float | None:
+        return self._confusion(chances).trace() / self.count if self.count else None
+
+    def macro_f1(self, chances: np.ndarray) -> float | None:
+        confusion = self._confusion(chances)
+        mentions = confusion.sum(axis=0) + confusion.sum(axis=1)
+        seen = mentions > 0
+        return np.mean(2 * confusion.diagonal()[seen] / mentions[seen]) if self.count else None
+
+    def _confusion(self, chances: np.ndarray) -> np.ndarray:
+        guess = chances.argmax(axis=0)
+        return np.array([np.bincount(guess, rows, len(chances)) for rows in self.by_category])

@@ -15,15 +15,15 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, IntegerType, StructType
+from pyspark.sql.types import StructType
 
 from riskloom.domain import RISK_CATEGORIES
-from riskloom.functions.literals import array_literal
-from riskloom.models.boosting import BoostedTrees, CellSums, Settings, boost
-from riskloom.models.cells import AXES, cell_features, cell_of
+from riskloom.functions.literals import small_table
+from riskloom.models.boosting import BoostedTrees, Settings, boost
+from riskloom.models.cells import AXES, CellSums, cell_features, cell_of
 from riskloom.models.splits import SEED
 
 # Tasks get this module with the job, so executors need not have the library installed.
@@ -68,6 +68,10 @@ class Fit(NamedTuple):
     fold: int = 0
     keep_model: bool = False
 
+    @property
+    def sample(self) -> tuple[tuple[int, ...], tuple[int, ...]]:
+        return self.train_parts, self.validation_parts
+
 
 _RESULT_SCHEMA = """
     modele string, variant int, pli int, nb_train bigint, nb_validation bigint,
@@ -80,49 +84,49 @@ def run_fits(rows: DataFrame, part: Column, fits: Sequence[Fit], seed: int = SEE
     ``train_score`` and ``score`` are R² or accuracy on the training and the validation parts.
     ``model`` is the fitted model as JSON, if the fit asked for it; see ``fitted_model``.
     """
-    families = defaultdict(list)
-    for fit in sorted(fits, key=lambda fit: (fit.kind.classify, fit.settings.depth), reverse=True):
-        shared = fit.settings._replace(trees=0, min_split=0, min_leaf=0)
-        families[(fit.train_parts, fit.validation_parts), fit.kind, shared].append(fit)
-    tasks = list(families.values())
-
-    # Side 2s of sample s is its training data and side 2s + 1 its validation data.
-    tasks_of_sample, sides_of_part = defaultdict(list), defaultdict(list)
-    for task, (sample, _, _) in enumerate(families):
-        tasks_of_sample[sample].append(task)
-    for side, parts in enumerate(parts for sample in tasks_of_sample for parts in sample):
-        for number in parts:
-            sides_of_part[number].append(side)
-    sides = _lists([sides_of_part[number] for number in range(max(sides_of_part) + 1)])
-
+    spark, families = rows.sparkSession, _families(fits)
+    # A sample is a choice of training parts (side 0) and validation parts (side 1).
+    samples = list(dict.fromkeys(family[0].sample for family in families))
+    uses = [
+        (part_number, number, side)
+        for number, sample in enumerate(samples)
+        for side, parts in enumerate(sample)
+        for part_number in parts
+    ]
+    tasks = [(samples.index(family[0].sample), task) for task, family in enumerate(families)]
     schema = StructType.fromDDL(_RESULT_SCHEMA)
     arrow_schema = to_arrow_schema(schema)
 
     def fit_family(sums: pa.Table) -> pa.Table:
-        family = tasks[sums["task"][0].as_py()]
+        family = families[sums["task"][0].as_py()]
         return pa.Table.from_pylist(_fit_family(sums, family, seed), arrow_schema)
 
     return (
         _cell_sums(rows, part)
-        .withColumn("side", F.explode(F.get(sides, "part")))
-        .groupBy("side", "cell")
+        .join(F.broadcast(small_table(spark, uses, "part int, sample int, side int")), "part")
+        .groupBy("sample", "side", "cell")
         .agg(*(F.sum(name).alias(name) for name in (*RISK_CATEGORIES, "cents", "squares")))
-        .withColumn("task", F.explode(_lists(tasks_of_sample.values())[F.shiftright("side", 1)]))
+        .join(F.broadcast(small_table(spark, tasks, "sample int, task int")), "sample")
         .repartitionById(len(tasks), "task")
         .groupBy("task")
         .applyInArrow(fit_family, schema)
     )
 
 
-def fitted_model(result) -> BoostedTrees:
+def fitted_model(result: Row | None) -> BoostedTrees:
     """The model in a result row of ``run_fits``."""
     if result is None or result["model"] is None:
         raise ValueError("There are no usable rows to train on.")
     return BoostedTrees.from_document(json.loads(result["model"]))
 
 
-def _lists(lists) -> Column:
-    return array_literal(list(lists), ArrayType(IntegerType()))
+def _families(fits: Sequence[Fit]) -> list[list[Fit]]:
+    """The fits grouped by what they must have in common to share trees, slowest first."""
+    families = defaultdict(list)
+    for fit in sorted(fits, key=lambda fit: (fit.kind.classify, fit.settings.depth), reverse=True):
+        common = fit.settings._replace(trees=0, min_split=0, min_leaf=0)
+        families[fit.kind, fit.sample, common].append(fit)
+    return list(families.values())
 
 
 def _cell_sums(rows: DataFrame, part: Column) -> DataFrame:
@@ -137,62 +141,39 @@ def _cell_sums(rows: DataFrame, part: Column) -> DataFrame:
 
 
 def _fit_family(sums: pa.Table, family: Sequence[Fit], seed: int) -> list[dict]:
-    cells, places = np.unique(sums["cell"].to_numpy(), return_inverse=True)
-    sides = sums["side"].to_numpy() % 2
-
-    def spread(name: str) -> np.ndarray:
-        values = sums[name].to_numpy()
-        by_side = np.zeros((2, len(cells)), values.dtype)
-        by_side[sides, places] = values
-        return by_side
-
-    by_category = np.stack([spread(name) for name in RISK_CATEGORIES], axis=1)
-    train, validation = map(CellSums, by_category, spread("cents") / 1e2, spread("squares") / 1e4)
-
-    classify = family[0].kind.classify
-    score = _accuracy if classify else _r_squared
+    """The work of one task. Without training rows a fit's result has only its counts."""
+    cells, train, validation = _by_side(sums)
+    kind, counts = family[0].kind, {"nb_train": train.count, "nb_validation": validation.count}
     results = {
-        fit: {
-            "modele": fit.kind.name,
-            "variant": fit.variant,
-            "pli": fit.fold,
-            "nb_train": train.rows.sum(),
-            "nb_validation": validation.rows.sum(),
-        }
+        fit: {"modele": kind.name, "variant": fit.variant, "pli": fit.fold, **counts}
         for fit in family
     }
-    if train.rows.any():
-        features, members = cell_features(cells), [fit.settings for fit in family]
-        for settings, model, predicted in boost(features, train, classify, members, seed):
-            for fit in (fit for fit in family if fit.settings == settings):
-                results[fit].update(
-                    train_score=score(train, predicted),
-                    score=score(validation, predicted),
-                    macro_f1=_macro_f1(validation, predicted) if classify else None,
-                    importances=model.importances(),
-                    model=json.dumps(model.to_document()) if fit.keep_model else None,
-                )
+    if not train.count:
+        return list(results.values())
+
+    score = CellSums.accuracy if kind.classify else CellSums.r_squared
+    features, members = cell_features(cells), [fit.settings for fit in family]
+    for settings, model, predicted in boost(features, train, kind.classify, members, seed):
+        for fit in (fit for fit in family if fit.settings == settings):
+            results[fit].update(
+                train_score=score(train, predicted),
+                score=score(validation, predicted),
+                macro_f1=validation.macro_f1(predicted) if kind.classify else None,
+                importances=model.importances(),
+                model=json.dumps(model.to_document()) if fit.keep_model else None,
+            )
     return list(results.values())
 
 
-def _r_squared(sums: CellSums, predicted: np.ndarray) -> float | None:
-    error = (sums.squares - predicted * (2 * sums.charges - sums.rows * predicted)).sum()
-    spread = sums.squares.sum() - sums.charges.sum() ** 2 / max(sums.rows.sum(), 1)
-    return 1 - max(error, 0) / spread if spread > 1e-12 * sums.squares.sum() else None
-
-
-def _confusion(sums: CellSums, predicted: np.ndarray) -> np.ndarray:
-    guess = predicted.argmax(axis=0)
-    return np.array([np.bincount(guess, rows, len(predicted)) for rows in sums.by_category])
-
-
-def _accuracy(sums: CellSums, predicted: np.ndarray) -> float | None:
-    confusion = _confusion(sums, predicted)
-    return confusion.trace() / confusion.sum() if confusion.any() else None
+def _by_side(sums: pa.Table) -> tuple[np.ndarray, CellSums, CellSums]:
+    """The cells that occur on either side, and each side's sums in that order."""
+    cells, places = np.unique(sums["cell"].to_numpy(), return_inverse=True)
 
+    def spread(name: str) -> np.ndarray:
+        values = sums[name].to_numpy()
+        by_side = np.zeros((2, len(cells)), values.dtype)
+        by_side[sums["side"].to_numpy(), places] = values
+        return by_side
 
-def _macro_f1(sums: CellSums, predicted: np.ndarray) -> float | None:
-    confusion = _confusion(sums, predicted)
-    mentions = confusion.sum(axis=0) + confusion.sum(axis=1)
-    seen = mentions > 0
-    return np.mean(2 * confusion.diagonal()[seen] / mentions[seen]) if seen.any() else None
+    by_category = np.stack([spread(name) for name in RISK_CATEGORIES], axis=1)
+    return cells, *map(CellSums, by_category, spread("cents") / 1e2, spread("squares") / 1e4)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.literals import array_literal
 from riskloom.operators.sizing import compute_once, is_tiny, parallelism
 
-MIN_SLICE_ROWS = 50_000
+MIN_SLICE_ROWS = 5_000
 SAMPLES_PER_SLICE = 100
 MAX_SAMPLES = 500_000
 

@@ -63,10 +63,11 @@ def weekly_refresh(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
+    first_week: date | None = None,
     last_week: date | None = None,
 ) -> DataFrame:
     """Run the article load and then the weather load; return what each added per week."""
     warehouse = Warehouse(spark, warehouse_dir)
     tables = read_tables(spark, data_dir, "articles_bruts", "meteo_brute", "regions")
-    weekly.refresh(warehouse, *tables, last_week)
+    weekly.refresh(warehouse, *tables, first_week, last_week)
     return weekly.weekly_counts(warehouse.read(weekly.RUN_LOG))

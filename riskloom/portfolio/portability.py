@@ -15,7 +15,7 @@ from riskloom.sources.workspace import materialize
 PROFILE_FIELDS = ("age", "sexe", "imc", "enfants", "fumeur", "region", "email", "telephone")
 CONTRACT_FIELDS = ("type_couverture", "statut", "prime_mensuelle", "prime_annuelle", "date_debut")
 
-ROWS_PER_FOLDER = 100_000
+ROWS_PER_FOLDER = 10_000
 CONTRACTS_PER_DOCUMENT = 50_000
 
 

@@ -1,6 +1,7 @@
 """Small-file access through Hadoop, so that every path Spark can read works here too."""
 
 import json
+import threading
 import uuid
 from collections.abc import Callable
 from contextlib import closing
@@ -9,6 +10,9 @@ from typing import Any
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# HDFS refuses to rename onto an existing file, but a local disk would replace it.
+_RENAMING = threading.Lock()
+
 
 class Files:
     """The few file operations that the jobs need besides Spark's readers and writers."""
@@ -67,8 +71,9 @@ class Files:
         system, location = self._locate(target)
         if not system.exists(location.getParent()):
             system.mkdirs(location.getParent())
-        if system.exists(location) or not system.rename(self._path_class(source), location):
-            raise FileExistsError(target)
+        with _RENAMING:
+            if system.exists(location) or not system.rename(self._path_class(source), location):
+                raise FileExistsError(target)
 
     def new_scratch_folder(self, parent: str) -> tuple[str, Callable[[], object]]:
         """Create a folder with a unique name that is removed when the application ends.

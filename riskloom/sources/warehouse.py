@@ -6,6 +6,7 @@ is overwritten or deleted.
 """
 
 import copy
+import threading
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -35,6 +36,18 @@ class Written:
     path: str
 
 
+class ConcurrentChange(RuntimeError):
+    """Another job changed a table that this one used. Nothing was published; run it again."""
+
+
+class _OpenTransaction(threading.local):
+    """The thread's unpublished manifest, if it has one, and the tables that it has looked at."""
+
+    def __init__(self):
+        self.draft: dict | None = None
+        self.used: set[str] = set()
+
+
 class Warehouse:
     """The tables under ``root``; without a root, a new and empty set in the shared folder.
 
@@ -46,7 +59,7 @@ class Warehouse:
         self.spark = spark
         self.root = Files(spark).absolute(root or new_folder(spark, "warehouse"))
         self._manifests = Journal(spark, f"{self.root}/manifests")
-        self._draft: dict | None = None
+        self._open = _OpenTransaction()
 
     def tables(self) -> list[str]:
         return list(self._manifest()["tables"])
@@ -103,21 +116,21 @@ class Warehouse:
     def transaction(self) -> Iterator[None]:
         """Publish all writes of the block at once, or none if it raises.
 
-        Reads inside the block see its writes, and a nested block joins the outer one. If another
-        job published in the meantime, ``FileExistsError`` is raised and the job can be rerun.
+        Reads inside the block see its writes, and a nested block joins the outer one. Jobs may
+        run side by side as long as none changes a table that another uses.
         """
-        if self._draft is not None:
+        if self._open.draft is not None:
             yield
             return
         number = self._manifests.last_number()
         before = self._load(number)
-        self._draft = copy.deepcopy(before)
+        self._open.draft, self._open.used = copy.deepcopy(before), set()
         try:
             yield
-            if self._draft != before:
-                self._manifests.write(number + 1, self._draft)
+            if self._open.draft != before:
+                self._publish(before, number)
         finally:
-            self._draft = None
+            self._open.draft = None
 
     def adopt(self, table: str, path: str) -> None:
         """Start a table from existing Parquet files, which are neither copied nor changed."""
@@ -160,7 +173,23 @@ class Warehouse:
     def set_progress(self, name: str, position: int) -> None:
         """Note how far an incremental job got, together with the tables that it wrote."""
         with self.transaction():
-            self._draft["progress"][name] = position
+            self._open.draft["progress"][name] = position
+
+    def _publish(self, before: dict, number: int) -> None:
+        """Add the transaction's changes to the newest manifest, which at first is ``before``."""
+        changes = {
+            section: {key: new for key, new in entries.items() if new != before[section].get(key)}
+            for section, entries in self._open.draft.items()
+        }
+        newest = before
+        while all(newest["tables"].get(t) == before["tables"].get(t) for t in self._open.used):
+            number += 1
+            try:
+                self._manifests.write(number, {s: newest[s] | changes[s] for s in changes})
+                return
+            except FileExistsError:
+                newest = self._load(number)
+        raise ConcurrentChange(f"Another job changed the same tables in {self.root}.")
 
     def _scan(self, table: str, *paths: str) -> DataFrame:
         schema = self._entry(table)["schema"] or SCHEMAS[table]
@@ -180,16 +209,17 @@ class Warehouse:
         return Written(stored, noted.get["rows"], path), {path: noted.get}
 
     def _entry(self, table: str) -> dict:
+        self._open.used.add(table)
         return self._manifest()["tables"].get(table, {"schema": None, "parts": {}, "updates": {}})
 
     def _change(self, table: str, rows: DataFrame | None = None, **fields) -> None:
         if rows is not None and table not in SCHEMAS:
             fields["schema"] = rows.schema.toDDL()
         with self.transaction():
-            self._draft["tables"][table] = self._entry(table) | fields
+            self._open.draft["tables"][table] = self._entry(table) | fields
 
     def _manifest(self) -> dict:
-        return self._draft or self._load(self._manifests.last_number())
+        return self._open.draft or self._load(self._manifests.last_number())
 
     def _load(self, number: int) -> dict:
         return self._manifests.read(number) if number else {"tables": {}, "progress": {}}

@@ -235,9 +235,9 @@ class TestWeeklyRefresh:
             ],
         )
 
-    def test_catching_up_equals_one_run_per_week(self, spark, data_dir, warehouse, tmp_path):
+    def test_catching_up_equals_one_run_per_week(self, spark, data_dir, warehouse):
         for week in self.WEEKS:
-            stepwise = news.weekly_refresh(spark, data_dir, warehouse.root, last_week=week)
+            stepwise = news.weekly_refresh(spark, data_dir, warehouse.root, week, week)
         assert_same_rows(dicts(stepwise), dicts(news.weekly_refresh(spark, data_dir)))
         assert values(warehouse.read("articles"), "article_id", "brut_id") == [(1, 2), (2, 3)]
 
