@@ -12,7 +12,8 @@ from riskloom.functions.labels import lookup
 
 # The yearly cost of a drawn profile, in dollars, and the deviation of the noise added to it.
 COST_FORMULA = """
-    256 * age + 339 * imc + 475 * enfants + 23800 * int(fumeur) - 130 * int(sexe = 'femme') - 12500
+    256 * age + 339 * double(imc) + 475 * double(enfants) + 23800 * int(fumeur)
+    - 130 * int(sexe = 'femme') - 12500
 """
 COST_NOISE = 4_500
 

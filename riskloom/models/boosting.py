@@ -19,8 +19,8 @@ from riskloom.models.cells import CellSums
 # Tasks get this module with the job, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Two groups of features with a few hundred value combinations each. One histogram per group
-# serves all the splits on its features.
+# Age, sex and the region flags; body mass, children and smoking. Each group has a few hundred
+# combinations of values, and one histogram over them serves all the splits on its features.
 _FEATURE_GROUPS = ([0, 3, 5, 6, 7], [1, 2, 4])
 
 # No feature exceeds this threshold, so a node that has it is left whole.
@@ -108,14 +108,15 @@ def boost(
         growing, branches = branches, []
         for members, stages, before in growing:
             while members:
-                stage, predicted, sharing = grower.grow(rows, target, before, members)
+                grown = grower.grow(rows, target, before, members[0])
+                sharing = list(filter(grown.suits, members))
                 members = [member for member in members if member not in sharing]
-                model = BoostedTrees(start, [*stages, stage])
+                model = BoostedTrees(start, [*stages, grown.stage])
                 for member in sharing:
                     if member.trees == len(model.stages):
-                        yield member, model, predicted
+                        yield member, model, grown.predicted
                 if unfinished := [member for member in sharing if member.trees > len(model.stages)]:
-                    branches.append((unfinished, model.stages, predicted))
+                    branches.append((unfinished, model.stages, grown.predicted))
 
 
 def _draw_rows(sums: CellSums, classify: bool, share: float, seed: int) -> Iterator[tuple]:
@@ -139,6 +140,31 @@ def _shares(amounts: np.ndarray) -> np.ndarray:
     return amounts / amounts.sum(axis=0)
 
 
+class _Level(NamedTuple):
+    """Per node of a level: its split, the error that this removes, and the sums of its sides."""
+
+    splits: np.ndarray
+    gains: np.ndarray
+    sides: np.ndarray
+
+
+class _Grown(NamedTuple):
+    """A new stage, the predictions after it, and the fewest rows in a split node and in a leaf."""
+
+    stage: Stage
+    predicted: np.ndarray
+    settings: Settings
+    smallest_split: float
+    smallest_leaf: float
+
+    def suits(self, member: Settings) -> bool:
+        """Whether a member of the same family would have grown the very same trees."""
+        return (
+            self.settings.min_split <= member.min_split <= self.smallest_split
+            and self.settings.min_leaf <= member.min_leaf <= self.smallest_leaf
+        )
+
+
 class _Grower:
     """Grows the trees of a stage level by level.
 
@@ -158,46 +184,40 @@ class _Grower:
             splits += own
         self.split_features, self.thresholds = np.array(splits, features.dtype).T
 
-    def grow(self, rows, target, predicted, members: Sequence[Settings]):
-        """The first member's next stage, the predictions after it, and the members who share it."""
-        settings = members[0]
+    def grow(self, rows, target, predicted, settings: Settings) -> _Grown:
+        """Fit a tree per output to the residuals of the drawn ``rows`` and their ``target``."""
         residuals = np.empty(predicted.shape, complex)
         residuals.real, residuals.imag = rows, target - rows * predicted
-        masks, leaf = np.ones(predicted.shape, bool), np.zeros(predicted.shape, np.uint16)
-        sums = np.hstack([self._split_sums(slice(None), 0, 1, output) for output in residuals])
-        chosen, gains = [], np.zeros(len(self.features))
-        smallest_split = smallest_leaf = np.inf
-
-        for level in range(settings.depth):
-            best, gain, children = _best_splits(sums, settings)
-            chosen.append(best)
-            np.add.at(gains, self.split_features[best], gain)
-            sizes = children.real[best > 0]
-            smallest_split = sizes.sum(axis=1).min(initial=smallest_split)
-            smallest_leaf = sizes.min(initial=smallest_leaf)
-
-            right = self.features[self.split_features[best]] > self.thresholds[best, None]
-            right &= masks
-            leaf += leaf + right.reshape(len(leaf), -1, leaf.shape[1]).any(axis=1)
-            if level + 1 < settings.depth:
-                masks = np.stack([masks ^ right, right], axis=1).reshape(2 * len(best), -1)
-                sums = self._child_sums(sums, children, masks, residuals)
-
-        leaf = leaf + (np.arange(len(leaf))[:, None] << settings.depth)
-        steps, predicted = self._step(children.ravel(), leaf, rows, predicted, settings)
+        levels, leaf = self._split_levels(residuals, settings)
+        steps, predicted = self._step(levels[-1].sides.ravel(), leaf, rows, predicted, settings)
+
+        splits, gains, sides = map(np.concatenate, zip(*levels))
         stage = Stage(
-            [self.split_features[best].tolist() for best in chosen],
-            [self.thresholds[best].tolist() for best in chosen],
-            steps.tolist(),
-            gains.tolist(),
+            features=[self.split_features[level.splits].tolist() for level in levels],
+            thresholds=[self.thresholds[level.splits].tolist() for level in levels],
+            leaves=steps.tolist(),
+            gains=np.bincount(self.split_features[splits], gains, len(self.features)).tolist(),
         )
-        sharing = [
-            member
-            for member in members
-            if settings.min_split <= member.min_split <= smallest_split
-            and settings.min_leaf <= member.min_leaf <= smallest_leaf
-        ]
-        return stage, predicted, sharing
+        sizes = sides.real[splits > 0]
+        smallest_split, smallest_leaf = (n.min(initial=np.inf) for n in (sizes.sum(axis=1), sizes))
+        return _Grown(stage, predicted, settings, smallest_split, smallest_leaf)
+
+    def _split_levels(self, residuals, settings: Settings) -> tuple[list[_Level], np.ndarray]:
+        """The splits of each level, and for each output the leaf in which each cell ends."""
+        outputs, cell_count = residuals.shape
+        masks, leaf = np.ones(residuals.shape, bool), np.zeros(residuals.shape, np.uint16)
+        sums = np.hstack([self._split_sums(slice(None), 0, 1, output) for output in residuals])
+        levels = []
+        for remaining in reversed(range(settings.depth)):
+            level = _best_splits(sums, settings)
+            levels.append(level)
+            values = self.features[self.split_features[level.splits]]
+            right = masks & (values > self.thresholds[level.splits, None])
+            leaf = 2 * leaf + right.reshape(outputs, -1, cell_count).any(axis=1)
+            if remaining:
+                masks = np.stack([masks ^ right, right], axis=1).reshape(-1, cell_count)
+                sums = self._child_sums(sums, level.sides, masks, residuals)
+        return levels, leaf + (np.arange(outputs)[:, None] << settings.depth)
 
     def _split_sums(self, cells, nodes, node_count: int, residuals: np.ndarray) -> np.ndarray:
         """For each candidate split and node, the sum that goes right; row 0 has the whole node."""
@@ -235,8 +255,8 @@ class _Grower:
         return steps, _shares(predicted * np.exp(steps).take(leaf))
 
 
-def _best_splits(sums: np.ndarray, settings: Settings):
-    """Per node: the allowed split that removes most squared error, its gain, its two sides."""
+def _best_splits(sums: np.ndarray, settings: Settings) -> _Level:
+    """Per node, the allowed split that removes most squared error; split 0 leaves it whole."""
     right = sums.copy()
     right[0] = 0
     left, rows = sums[0] - right, sums[0].real
@@ -245,4 +265,4 @@ def _best_splits(sums: np.ndarray, settings: Settings):
     contrast = left.imag * right.real - right.imag * left.real
     gain = allowed * contrast**2 / np.maximum(left.real * right.real * rows, 1)
     best = gain.argmax(axis=0), np.arange(len(rows))
-    return best[0], gain[best], np.stack([left[best], right[best]], axis=1)
+    return _Level(best[0], gain[best], np.stack([left[best], right[best]], axis=1))

@@ -4,7 +4,7 @@ A window function sends each of its partitions to a single task, which fails for
 order and for a client who holds a third of the rows. Here the order is cut into slices of similar
 size at sampled keys. The window runs within each slice, and one value per slice carries the
 state across the cuts. The cuts are constants of the plan, so a task that is run again after the
-loss of an executor gives the same rows.
+loss of an executor gives the same rows. A tiny input is a single slice.
 """
 
 import math
@@ -63,8 +63,10 @@ class OrderedRows:
 
     def with_columns(self, **columns: Column) -> DataFrame:
         """The rows with the given columns added, at the cost of one shuffle."""
-        sliced = self._rows.drop("_key").repartitionById(len(self._starts), "_slice")
-        return sliced.withColumns(columns).drop("_slice")
+        rows = self._rows.drop("_key")
+        if len(self._starts) > 1:
+            rows = rows.repartitionById(len(self._starts), "_slice")
+        return rows.withColumns(columns).drop("_slice")
 
     def _with_slice(self, keyed: DataFrame) -> DataFrame:
         """Add ``_slice``, the last one that starts at or below the row's key, by binary search."""

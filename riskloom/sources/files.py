@@ -38,10 +38,10 @@ class Files:
         system, location = self._locate(path)
         return system.getContentSummary(location).getLength()
 
-    def names(self, pattern: str) -> list[str]:
-        """Names of the files and folders that match a glob pattern, in alphabetical order."""
+    def paths(self, pattern: str) -> list[str]:
+        """The files and folders that match a glob pattern, in alphabetical order."""
         system, location = self._locate(pattern)
-        return [match.getPath().getName() for match in system.globStatus(location) or []]
+        return [match.getPath().toString() for match in system.globStatus(location) or []]
 
     def last_name(self, pattern: str) -> str | None:
         """Name of the alphabetically last file that matches a glob pattern."""

@@ -3,6 +3,9 @@
 Every write goes to a new folder. A small numbered manifest then says which folders make up each
 table, so readers never see half a job, and a failed job leaves the previous tables whole. Nothing
 is overwritten or deleted.
+
+In a manifest, a table's ``parts`` are the folders of its rows and its ``updates`` those of newer
+versions of some rows, each with its row count and highest id.
 """
 
 import copy
@@ -104,13 +107,10 @@ class Warehouse:
         return self._manifest()["progress"].get(name, -1)
 
     def superseded_paths(self) -> list[str]:
-        """Folders that only earlier versions of the tables use, for a retention policy."""
-        ever, current = set(), set()
-        for number in range(self._manifests.last_number() + 1):
-            entries = self._load(number)["tables"].values()
-            current = {path for entry in entries for path in (*entry["parts"], *entry["updates"])}
-            ever |= current
-        return sorted(ever - current)
+        """Folders of earlier versions and of failed jobs, to be erased while no job is running."""
+        entries = self._manifest()["tables"].values()
+        current = {path for entry in entries for path in (*entry["parts"], *entry["updates"])}
+        return sorted(set(Files(self.spark).paths(f"{self.root}/tables/*/*")) - current)
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
@@ -202,7 +202,7 @@ class Warehouse:
             declared = StructType.fromDDL(SCHEMAS[table]).fields
             typed = (f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in declared)
             rows = rows.selectExpr(*typed, *extra)
-        path, noted = f"{self.root}/{table}/{uuid.uuid4().hex}", Observation()
+        path, noted = f"{self.root}/tables/{table}/{uuid.uuid4().hex}", Observation()
         last_id = F.max(PRIMARY_KEYS.get(table, F.lit(0))).alias("last_id")
         rows.observe(noted, F.count("*").alias("rows"), last_id).write.parquet(path)
         stored = self.spark.read.schema(rows.schema).parquet(path)

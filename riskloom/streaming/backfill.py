@@ -32,9 +32,11 @@ def catch_up(
         _write_deliveries(history, order_by, deliveries, draft)
         files.move(draft, waiting)
 
-    for name in files.names(f"{waiting}/delivery=*") or [None]:
-        if name:
-            files.move(f"{waiting}/{name}", landing.new_delivery())
+    outstanding = files.paths(f"{waiting}/delivery=*")
+    for delivery in outstanding:
+        files.move(delivery, landing.new_delivery())
+        start_stream(landing.stream()).awaitTermination()
+    if not outstanding:
         start_stream(landing.stream()).awaitTermination()
 
 

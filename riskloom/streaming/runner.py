@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from riskloom.sources.files import Files
 from riskloom.sources.warehouse import Warehouse
 from riskloom.sources.workspace import short_lived_results
 
@@ -24,12 +25,15 @@ def start(
     has landed and ends. Spark repeats a batch whose end it did not record. The batch number is
     therefore published together with the batch's writes, and a repeated batch is skipped.
     """
+    checkpoint = f"{warehouse.root}/checkpoints/{name}"
 
     def store_once(batch: DataFrame, number: int) -> None:
+        # Batches are numbered per checkpoint, and a new checkpoint gives the query a new id.
+        query_id = Files(warehouse.spark).read_json(f"{checkpoint}/metadata")["id"]
         with short_lived_results(), warehouse.transaction():
-            if number > warehouse.progress(name):
+            if number > warehouse.progress(query_id):
                 store(batch)
-                warehouse.set_progress(name, number)
+                warehouse.set_progress(query_id, number)
             else:
                 # A stateful stream saves its state only while the batch is being computed.
                 batch.write.format("noop").mode("append").save()
@@ -38,7 +42,7 @@ def start(
     return (
         stream.writeStream.foreachBatch(store_once)
         .outputMode(output_mode)
-        .option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}")
+        .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()
     )

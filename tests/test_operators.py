@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -43,6 +44,11 @@ def largest_task_share(result):
     return max(tasks.values()) / tasks.total()
 
 
+def shuffle_files(spark):
+    folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirs()
+    return {file for folder in folders for file in Path(folder.getPath()).rglob("shuffle_*.data")}
+
+
 def test_table_wide_numbers_are_consecutive(table, events, as_if_large):
     numbered = with_row_number(table, "number", ["id"], start=10)
     assert values(numbered, "number", "id") == list(enumerate(sorted(e[0] for e in events), 10))
@@ -63,6 +69,16 @@ def test_numbers_and_previous_values_carry_across_slices(table, events, as_if_la
     assert largest_task_share(result) < 0.2
 
 
+def test_numbers_stay_the_same_when_part_of_the_shuffle_is_lost(spark, table, as_if_large):
+    numbered = with_row_number(table, "number", ["id"], within="key")
+    earlier_files = shuffle_files(spark)
+    first = numbered.collect()
+    lost = sorted(shuffle_files(spark) - earlier_files)[::2]
+    for file in lost:
+        file.unlink()
+    assert lost and numbered.collect() == first
+
+
 def test_numbering_no_rows(table, as_if_large):
     assert dicts(with_row_number(table.limit(0), "number", ["id"], within="key")) == []
 

@@ -1,6 +1,7 @@
 """Streams across restarts, repeated batches, and rows that come late or twice."""
 
 import random
+import shutil
 from pathlib import Path
 
 import pytest
@@ -37,7 +38,7 @@ def test_article_backfill_survives_a_failure(spark, sample_dir, warehouse, fail_
     stored = dicts(streams.stream_article_load(spark, sample_dir, warehouse.root))
     assert_same_rows(stored, plain_news.stored(stored_rows(sample_dir, "articles_bruts")))
     assert values(warehouse.read("articles"), "article_id") == list(range(1, len(stored) + 1))
-    assert warehouse.progress("article_load") == 2
+    assert len({Path(file).parent for file in warehouse.read("articles").inputFiles()}) == 3
 
 
 def test_later_record_never_replaces_an_article(spark, empty_dir, warehouse, land):
@@ -79,6 +80,14 @@ def test_repeated_batch_of_predictions_counts_once(spark, empty_dir, warehouse,
     assert values(first.union(second), "nb_moyen", "cout_moyen_predit") == [(1, 100), (2, 150)]
 
 
+def test_stream_that_lost_its_checkpoint_misses_nothing(spark, empty_dir, warehouse, land):
+    for number in (1, 2):
+        land("meteo_brute", [answer(number)])
+        history = streams.stream_weather_load(spark, empty_dir, warehouse.root)
+        shutil.rmtree(Path(warehouse.root.removeprefix("file:"), "checkpoints"))
+    assert values(history, "reponse_id") == [1, 2]
+
+
 def test_client_changes_in_any_order_equal_the_batch_job(spark, edge_dir, warehouse, land):
     shuffled = random.Random(5).sample(CALLS, len(CALLS))
     for delivery in (shuffled[:40], shuffled[30:70], shuffled[60:] + shuffled[:10]):
