@@ -9,7 +9,7 @@ from riskloom.functions.dates import parse_publication_date
 from riskloom.functions.markup import clean_paragraphs, clean_text
 from riskloom.functions.text import null_if_empty, shorten, strip
 from riskloom.ingest.reports import LoadReport, report_load
-from riskloom.operators.ordering import with_row_number
+from riskloom.operators.ordering import with_unique_id
 from riskloom.operators.selection import MAX_PAGE_SIZE, first_per_key, page
 from riskloom.operators.sizing import compute_once
 from riskloom.sources.landing import Landing
@@ -63,7 +63,7 @@ def store_articles(
     with warehouse.transaction():
         first = first_articles(cleaned, precedence)
         new = materialize(warehouse.unseen(first, "url_source", ARTICLES))
-        numbered = with_row_number(new, "article_id", precedence, start=warehouse.next_id(ARTICLES))
+        numbered = with_unique_id(new, "article_id", start=warehouse.next_id(ARTICLES))
         return warehouse.append(ARTICLES, numbered)
 
 

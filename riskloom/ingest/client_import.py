@@ -20,6 +20,7 @@ from riskloom.sources.csv_files import CSV_OPTIONS
 from riskloom.sources.warehouse import Warehouse, Written
 from riskloom.sources.workspace import materialize
 
+# The clients as imported, each with the line that they came from.
 ORIGINS = "assures_origines"
 QUARANTINE = "lignes_rejets"
 
@@ -106,12 +107,12 @@ def _replace_clients(warehouse: Warehouse, lines: DataFrame, run_time: datetime)
     )
     quarantined = quarantine_lines(warehouse, checked)
     good = accepted(checked).drop("texte", "motif").withColumn("a_un_compte", F.lit(False))
-    origins = warehouse.replace(ORIGINS, with_row_number(good, "client_id", ["ligne_id"]))
     unset = (*IDENTIFYING_FIELDS, "date_suppression", "date_modification")
-    clients = origins.rows.withColumns(
+    clients = with_row_number(good, "client_id", ["ligne_id"]).withColumns(
         {**dict.fromkeys(unset, F.lit(None)), "date_creation": timestamp(run_time)}
     )
-    inserted = warehouse.replace("assures", clients)
+    inserted = warehouse.replace("assures", clients, extra=["ligne_id"])
+    warehouse.adopt(ORIGINS, inserted.path)
     return report_load(warehouse, "assures", inserted.count, quarantined.count)
 
 

@@ -12,7 +12,7 @@ from riskloom.functions.numbers import SCIENTIFIC_PATTERN, parse_number
 from riskloom.functions.text import capitalize
 from riskloom.ingest.reports import LoadReport, NothingToLoad, report_load
 from riskloom.operators.joins import broadcast_if_small
-from riskloom.operators.ordering import descending, with_row_number
+from riskloom.operators.ordering import descending, with_unique_id
 from riskloom.operators.selection import MAX_PAGE_SIZE, last_per_key, page
 from riskloom.operators.sizing import compute_once
 from riskloom.operators.validation import accepted, first_broken, rejected
@@ -88,9 +88,7 @@ def store_readings(
     with warehouse.transaction():
         distinct = checked.dropDuplicates(["reponse_id"])
         new = materialize(warehouse.unseen(distinct, "reponse_id", HISTORY, QUARANTINE))
-        numbered = with_row_number(
-            accepted(new), "meteo_id", ["reponse_id"], start=warehouse.next_id(HISTORY)
-        )
+        numbered = with_unique_id(accepted(new), "meteo_id", start=warehouse.next_id(HISTORY))
         return (
             warehouse.append(HISTORY, numbered),
             warehouse.append(QUARANTINE, rejected(new).select(*answers.columns, "motif")),

@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 
 from riskloom.domain import RISK_CATEGORIES
 from riskloom.models.boosting import BoostedTrees
-from riskloom.models.cells import AXES, cell_features, cell_of
+from riskloom.models.cells import AXES, MAX_CELLS, cell_features, cell_of
+from riskloom.operators.sizing import input_bytes
+
+# Beyond this size, rating every possible cell is cheaper than a scan for those that occur.
+RATE_ALL_CELLS_ABOVE_BYTES = 2 << 30
 
 
 def predicted_cost(model: BoostedTrees, cell: Column) -> Column:
@@ -34,14 +38,17 @@ def predicted_risk(model: BoostedTrees, cell: Column) -> Column:
 def with_rate_card(
     rows: DataFrame, inputs: Column, rate: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Add the columns that ``rate`` adds to a table of the distinct values of ``cell``.
+    """Add the columns that ``rate`` adds to a table with one row per ``cell``.
 
-    Only those cells visit Python, and the rows are not shuffled: the rated cells, of which there
-    are at most ``cells.MAX_CELLS``, are broadcast to them. Null inputs get nulls.
+    Only cells visit Python, and the rows are not shuffled: the rated cells, of which there are at
+    most ``MAX_CELLS``, are broadcast to them. Null inputs get nulls.
     """
     placed = rows.withColumn("cell", cell_of(inputs))
-    card = rate(placed.select("cell").distinct().dropna())
-    return placed.join(F.broadcast(card), "cell", "left").drop("cell")
+    if input_bytes(rows) > RATE_ALL_CELLS_ABOVE_BYTES:
+        cells = rows.sparkSession.range(MAX_CELLS).selectExpr("int(id) AS cell")
+    else:
+        cells = placed.select("cell").distinct().dropna()
+    return placed.join(F.broadcast(rate(cells)), "cell", "left").drop("cell")
 
 
 def with_predictions(rows: DataFrame, model: BoostedTrees) -> DataFrame:

@@ -13,7 +13,7 @@ HOT_KEY_SAMPLE = 0.01
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark a stored table for broadcasting if its files are small, else leave it to a shuffle."""
+    """Broadcast a stored or constant table if it is small, else leave it to a shuffle."""
     return F.broadcast(rows) if estimated_bytes(rows) <= MAX_BROADCAST_BYTES else rows
 
 

@@ -7,6 +7,7 @@ state across the cuts. The cuts are constants of the plan, so a task that is run
 loss of an executor gives the same rows. A tiny input is a single slice.
 """
 
+import itertools
 import math
 from collections.abc import Callable, Sequence
 from typing import Any
@@ -14,7 +15,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.literals import array_literal
+from riskloom.functions.literals import array_literal, small_table
+from riskloom.operators.joins import broadcast_if_small
 from riskloom.operators.sizing import compute_once, is_tiny, parallelism
 
 MIN_SLICE_ROWS = 5_000
@@ -111,6 +113,25 @@ def with_row_number(
     return ordered.with_columns(**{name: ordered.row_number() + (start - 1)})
 
 
+def with_unique_id(stored: DataFrame, name: str, start: int = 1) -> DataFrame:
+    """Give the rows of one Parquet folder distinct ids from ``start`` without shuffling them.
+
+    An id follows from a row's place in its file, so a task that is run again gives the same ones.
+    Rows that were filtered out leave gaps.
+    """
+    placed = stored.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _place")
+    if len(stored.inputFiles()) <= 1:
+        return placed.withColumn(name, F.col("_place") + start).drop("_file", "_place")
+    sizes = dict(sorted(placed.groupBy("_file").agg(F.max("_place") + 1).collect()))
+    firsts = list(zip(sizes, itertools.accumulate(sizes.values(), initial=start)))
+    first_ids = small_table(stored.sparkSession, firsts, "_file string, _first bigint")
+    return (
+        placed.join(broadcast_if_small(first_ids), "_file")
+        .withColumn(name, F.col("_first") + F.col("_place"))
+        .drop("_file", "_place", "_first")
+    )
+
+
 def _sample_cuts(keys: DataFrame) -> list[dict]:
     """Keys that cut the order evenly. They affect the balance of the work, never the result."""
     count = keys.count()

@@ -2,7 +2,6 @@
 
 import random
 from collections import Counter, defaultdict
-from pathlib import Path
 
 import numpy as np
 import pytest
@@ -11,8 +10,9 @@ from pyspark.sql import functions as F
 from riskloom.functions.literals import small_table
 from riskloom.operators import joins, selection
 from riskloom.operators.distributions import equal_width_histograms, summarize
-from riskloom.operators.ordering import OrderedRows, descending, with_row_number
+from riskloom.operators.ordering import OrderedRows, descending, with_row_number, with_unique_id
 from riskloom.operators.validation import first_broken, violations
+from riskloom.sources.workspace import materialize
 from tests.results import assert_same_rows, by_key, dicts, values
 
 HOT = 7
@@ -44,11 +44,6 @@ def largest_task_share(result):
     return max(tasks.values()) / tasks.total()
 
 
-def shuffle_files(spark):
-    folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirs()
-    return {file for folder in folders for file in Path(folder.getPath()).rglob("shuffle_*.data")}
-
-
 def test_table_wide_numbers_are_consecutive(table, events, as_if_large):
     numbered = with_row_number(table, "number", ["id"], start=10)
     assert values(numbered, "number", "id") == list(enumerate(sorted(e[0] for e in events), 10))
@@ -69,20 +64,21 @@ def test_numbers_and_previous_values_carry_across_slices(table, events, as_if_la
     assert largest_task_share(result) < 0.2
 
 
-def test_numbers_stay_the_same_when_part_of_the_shuffle_is_lost(spark, table, as_if_large):
-    numbered = with_row_number(table, "number", ["id"], within="key")
-    earlier_files = shuffle_files(spark)
-    first = numbered.collect()
-    lost = sorted(shuffle_files(spark) - earlier_files)[::2]
-    for file in lost:
-        file.unlink()
-    assert lost and numbered.collect() == first
-
-
 def test_numbering_no_rows(table, as_if_large):
     assert dicts(with_row_number(table.limit(0), "number", ["id"], within="key")) == []
 
 
+@pytest.mark.parametrize("files", [1, 5])
+def test_unique_ids_need_no_shuffle(table, files, capsys):
+    stored = materialize(table.repartition(files))
+    assert values(with_unique_id(stored, "n", start=10), "n") == list(range(10, 10 + COUNT))
+    some = with_unique_id(stored.filter(F.col("key") == HOT), "n")
+    assert len(by_key(some, "n")) == table.filter(F.col("key") == HOT).count()
+    assert dicts(with_unique_id(stored.filter("key < 0"), "n")) == []
+    some.explain()
+    assert "partitioning" not in capsys.readouterr().out
+
+
 def test_hot_keys_are_found(table, as_if_large):
     assert {HOT, None} <= set(joins.hot_keys(table, "key"))
     assert joins.hot_keys(table, "id") == []

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from riskloom import domain
+from riskloom.models import prediction
 from riskloom.models.boosting import BoostedTrees
 from riskloom.models.registry import ModelNotDeployed, ModelRegistry
 from riskloom.plans import portfolio, scoring, streams
@@ -125,6 +126,13 @@ def test_portfolio_scores(spark, data_dir, registry_dir, warehouse, offer):
     assert warehouse.count(UNSCORABLE_CLIENTS) == len(active) - len(expected)
 
 
+def test_rating_every_cell_gives_the_same_scores(spark, edge_dir, registry_dir, monkeypatch):
+    expected = dicts(scoring.score_portfolio(spark, edge_dir, registry_dir=registry_dir))
+    monkeypatch.setattr(prediction, "RATE_ALL_CELLS_ABOVE_BYTES", 0)
+    scored = scoring.score_portfolio(spark, edge_dir, registry_dir=registry_dir)
+    assert_same_rows(dicts(scored), expected)
+
+
 def test_mean_scores_are_close_to_the_mean_charges(spark, sample_dir, usable):
     scores, bills = dicts(scoring.score_portfolio(spark, sample_dir)), dicts(usable)
     for smoker in (0, 1):
