@@ -127,7 +127,7 @@ def run_report(answers: DataFrame, regions: DataFrame) -> DataFrame:
 def latest_readings(
     rows: DataFrame, region: str | None = None, season: str | None = None
 ) -> DataFrame:
-    """Each region's most recent reading among those that pass the filters. Works on streams."""
+    """Each region's most recent reading among those that pass the filters."""
     matching = _matching(rows, region, season)
     latest = last_per_key(matching, ["region_id"], ["date_collecte", "reponse_id"])
     return latest.select("region_id", "nom_region", "reponse_id", *READING_COLUMNS[2:])

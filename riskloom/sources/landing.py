@@ -39,7 +39,8 @@ class Landing:
 
     def stream(self, max_bytes_per_batch: int | None = None) -> DataFrame:
         """All deliveries, past and future, as a stream that takes each file once."""
-        reader = self.spark.readStream.schema(self._schema)
+        # By default Spark would ignore a file that lands over a week after it was written.
+        reader = self.spark.readStream.schema(self._schema).option("maxFileAge", "36500d")
         if max_bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
         return reader.json(f"{self.folder}/*")

@@ -7,11 +7,10 @@ remember every key ever seen.
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from riskloom import domain
 from riskloom.ingest import articles, weather
 from riskloom.ingest.reports import report_load
 from riskloom.sources.warehouse import Warehouse
-from riskloom.streaming.runner import start, state_partitions
+from riskloom.streaming.runner import start
 
 CURRENT_WEATHER = "meteo_actuelle"
 
@@ -43,11 +42,12 @@ def start_weather_load(
 def start_current_weather(
     warehouse: Warehouse, answers: DataFrame, regions: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep each region's most recent reading in a table. The state is one row per region."""
+    """Keep each region's most recent reading in a table, which is also the stream's only state."""
 
     def store(batch: DataFrame) -> None:
-        warehouse.replace(CURRENT_WEATHER, batch)
+        candidates = weather.readings(batch, regions)
+        if CURRENT_WEATHER in warehouse.tables():
+            candidates = candidates.unionByName(warehouse.read(CURRENT_WEATHER))
+        warehouse.replace(CURRENT_WEATHER, weather.latest_readings(candidates))
 
-    latest = weather.latest_readings(weather.readings(answers, regions))
-    with state_partitions(warehouse.spark, len(domain.REGIONS)):
-        return start(warehouse, "current_weather", latest, store, interval, "complete")
+    return start(warehouse, "current_weather", answers, store, interval)

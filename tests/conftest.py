@@ -18,9 +18,10 @@ from tests.rows import write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    # The zone has daylight saving time and is far from UTC, to show that no result depends on it.
     settings = {
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
+        # The zone has daylight saving time and is far from UTC; no result may depend on it.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
     session = build_session("local[*]", settings)

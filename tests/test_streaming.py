@@ -1,7 +1,9 @@
 """Streams across restarts, repeated batches, and rows that come late or twice."""
 
+import os
 import random
 import shutil
+import time
 from pathlib import Path
 
 import pytest
@@ -88,6 +90,15 @@ def test_stream_that_lost_its_checkpoint_misses_nothing(spark, empty_dir, wareho
     assert values(history, "reponse_id") == [1, 2]
 
 
+def test_file_written_long_before_it_lands_is_still_loaded(spark, empty_dir, warehouse, land):
+    for number, age_in_days in ((1, 0), (2, 400)):
+        written_at = time.time() - age_in_days * 86_400
+        for file in land("meteo_brute", [answer(number)]).inputFiles():
+            os.utime(file.removeprefix("file:"), (written_at, written_at))
+        history = streams.stream_weather_load(spark, empty_dir, warehouse.root)
+    assert values(history, "reponse_id") == [1, 2]
+
+
 def test_client_changes_in_any_order_equal_the_batch_job(spark, edge_dir, warehouse, land):
     shuffled = random.Random(5).sample(CALLS, len(CALLS))
     for delivery in (shuffled[:40], shuffled[30:70], shuffled[60:] + shuffled[:10]):
@@ -106,7 +117,7 @@ def test_redelivered_call_is_answered_once(spark, empty_dir, registry_dir, wareh
 
 
 def test_stream_with_an_interval_keeps_running(spark, empty_dir, warehouse, land):
-    answers = Landing(spark, warehouse.root, "meteo_brute").stream()
+    answers = Landing(spark, warehouse.root, "meteo_brute").stream(max_bytes_per_batch=1 << 20)
     regions = read_table(spark, empty_dir, "regions")
     query = loads.start_weather_load(warehouse, answers, regions, interval="100 milliseconds")
     try:
