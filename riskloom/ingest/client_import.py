@@ -100,6 +100,7 @@ def reload(warehouse: Warehouse, lines: DataFrame, run_time: datetime) -> LoadRe
 
 
 def _replace_clients(warehouse: Warehouse, lines: DataFrame, run_time: datetime) -> LoadReport:
+    # Only the quarantine keeps the raw text.
     checked = materialize(
         check_lines(lines, warehouse.read("regions")).withColumn(
             "texte", F.when(F.isnotnull("motif"), F.col("texte"))

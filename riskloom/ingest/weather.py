@@ -82,6 +82,7 @@ def store_readings(
     warehouse: Warehouse, answers: DataFrame, regions: DataFrame
 ) -> tuple[Written, Written]:
     """Append the answers not seen before to the history or the quarantine; return both writes."""
+    # Only the quarantine keeps the raw body, so that of a reading need not be shuffled.
     checked = check_answers(answers, regions).withColumn(
         "donnees", F.when(F.isnotnull("motif"), F.col("donnees"))
     )
@@ -142,7 +143,7 @@ def history_page(
 ) -> DataFrame:
     """One page of the distinct readings that pass the filters, newest first."""
     matching = _matching(rows, region, season).select(*READING_COLUMNS).distinct()
-    age = F.expr("timestampdiff(MICROSECOND, date_collecte, TIMESTAMP_NTZ '1970-01-01')")
+    age = F.expr("CAST(TIMESTAMP_NTZ '1970-01-01' - date_collecte AS decimal(18,6))")
     shown = page(matching, [age, descending("reponse_id")], offset, size)
     return shown.withColumn("rang", F.col("rang").cast("int"))
 

@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators.sizing import estimated_bytes, is_broadcast_by_spark, is_tiny, parallelism
+from riskloom.operators.sizing import (
+    broadcast_threshold,
+    estimated_bytes,
+    input_bytes,
+    is_tiny,
+    parallelism,
+)
 
 MAX_BROADCAST_BYTES = 4 << 20
 MAX_BROADCAST_ROWS = 100_000
@@ -49,7 +55,10 @@ def join_skewed(many: DataFrame, one: DataFrame, key: str, how: str, spread_by:
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A salted join cannot be of type {how}.")
-    hot = [] if is_tiny(many) or is_broadcast_by_spark(one) else hot_keys(many, key)
+    if estimated_bytes(one) <= broadcast_threshold(one.sparkSession):
+        return many.join(one, key, how)
+    one = narrowed_for(many, one, key)
+    hot = [] if is_tiny(many) else hot_keys(many, key)
     if not hot:
         return many.join(one, key, how)
     is_hot = F.col(key).isin(hot) | F.isnull(key)
@@ -60,12 +69,18 @@ def join_skewed(many: DataFrame, one: DataFrame, key: str, how: str, spread_by:
 
 
 def absent_from(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` is not in ``stored``.
+    """The rows whose ``key`` is not in ``stored``."""
+    known = narrowed_for(rows, stored.select(key), key)
+    return rows.join(known, key, "left_anti").select(*rows.columns)
+
 
-    A small batch first narrows a large table to the keys they share, so that the table's key
-    column is scanned but never shuffled.
+def narrowed_for(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """What a join with the batch needs of the table.
+
+    If the table is large and the batch small, the batch's keys are broadcast to filter it. The
+    table is then scanned but never shuffled. Otherwise it is returned as it is.
     """
-    known = stored.select(key)
-    if not is_broadcast_by_spark(known) and is_broadcast_by_spark(rows.select(key)):
-        known = known.join(rows.select(key), key, "left_semi")
-    return rows.join(known, key, "left_anti").select(*rows.columns)
+    keys = batch.select(key)
+    if input_bytes(table) > broadcast_threshold(table.sparkSession) >= estimated_bytes(keys):
+        return table.join(keys, key, "left_semi")
+    return table

@@ -21,12 +21,13 @@ def input_bytes(rows: DataFrame) -> int:
 
 
 def is_tiny(rows: DataFrame) -> bool:
-    return estimated_bytes(rows) <= TINY_BYTES
+    """Whether the rows, or all that they are made from, are too few to be worth splitting."""
+    return input_bytes(rows) <= TINY_BYTES or estimated_bytes(rows) <= TINY_BYTES
 
 
-def is_broadcast_by_spark(rows: DataFrame) -> bool:
-    """Whether the rows are below the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The estimated size up to which this session broadcasts a side of a join by itself."""
+    return spark._jconf.autoBroadcastJoinThreshold()
 
 
 def parallelism(spark: SparkSession) -> int:

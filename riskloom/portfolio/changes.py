@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators.joins import join_skewed
+from riskloom.operators.joins import join_skewed, narrowed_for
 from riskloom.operators.selection import stacked
 from riskloom.operators.validation import accepted, first_broken, rejected
 from riskloom.portfolio.calls import CALL_ORDER, distinct_calls
@@ -127,8 +127,7 @@ def _merge(
         ),
     )
     if versions in warehouse.tables():
-        targets = writes.select(key).distinct()
-        writes = stacked([writes, warehouse.read(versions).join(targets, key)])
+        writes = stacked([writes, narrowed_for(checked, warehouse.read(versions), key)])
     last_writes = (
         writes.groupBy(key)
         .agg(F.struct(*(F.max(field).alias(field) for field in assignments)).alias("last"))
@@ -144,7 +143,7 @@ def _merge(
         for field in assignments
     )
     changed = (
-        warehouse.read(table)
+        narrowed_for(checked, warehouse.read(table), key)
         .join(last_writes, key)
         .withColumns({**new_values, "version": F.struct(*new_versions)})
     )

@@ -93,11 +93,16 @@ class Journal:
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
         self._files = Files(spark)
+        newest = self._files.last_name(f"{folder}/[0-9]*.json")
+        self._seen = int(newest.removesuffix(".json")) if newest else 0
 
     def last_number(self) -> int:
-        """Number of the newest document, 0 if there is none."""
-        name = self._files.last_name(f"{self.folder}/[0-9]*.json")
-        return int(name.removesuffix(".json")) if name else 0
+        """Number of the newest document, 0 if there is none. The folder is not listed again."""
+        number = self._seen
+        while self._files.exists(self._path(number + 1)):
+            number += 1
+        self._seen = number
+        return number
 
     def read(self, number: int) -> Any:
         return self._files.read_json(self._path(number))

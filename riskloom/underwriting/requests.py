@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators.joins import join_skewed
+from riskloom.operators.joins import join_skewed, narrowed_for
 from riskloom.operators.ordering import OrderedRows, with_row_number
 from riskloom.portfolio import predictions
 from riskloom.portfolio.calls import CALL_ORDER, distinct_calls
@@ -47,10 +47,8 @@ def _checked_requests(warehouse: Warehouse, calls: DataFrame) -> DataFrame:
     """New calls beside their client's latest prediction; a null ``resultat`` depends on it."""
     distinct = distinct_calls(calls, ["scorer"], "client_id", *SCORING_RULES)
     new = warehouse.unseen(distinct, "appel_id", OUTCOMES)
-    checked = check_inputs(new, warehouse.read("regions"))
-    latest = predictions.latest(
-        warehouse.read("predictions"), "version_modele", order=predictions.BY_DATE
-    )
+    history = narrowed_for(new, warehouse.read("predictions"), "client_id")
+    latest = predictions.latest(history, "version_modele", order=predictions.BY_DATE)
     clients = (
         active(warehouse.read("assures"))
         .join(latest, "client_id", "left")
@@ -66,8 +64,9 @@ def _checked_requests(warehouse: Warehouse, calls: DataFrame) -> DataFrame:
         .when(F.isnull("client_id"), "simule")
         .when(F.isnull("client_actif"), "client_refuse")
     )
+    matched = join_skewed(new, clients, "client_id", "left", spread_by="appel_id")
     return (
-        join_skewed(checked, clients, "client_id", "left", spread_by="appel_id")
+        check_inputs(matched, warehouse.read("regions"))
         .withColumn("resultat", outcome)
         .withColumn("motif", F.expr("IF(resultat = 'client_refuse', 'client', motif)"))
     )

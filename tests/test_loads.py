@@ -1,5 +1,7 @@
 """What the weather, health and client loads store, refuse and report."""
 
+from datetime import datetime, timedelta
+
 import pytest
 
 from riskloom.domain import EXTRACT_TIME
@@ -65,6 +67,14 @@ def test_weather_filters_apply_before_the_latest_is_chosen(spark, tables):
     assert values(unfiltered, "rang", "reponse_id") == [(2, 3), (3, 1)]
 
 
+def test_deep_history_page_keeps_its_order_over_a_clock_change(spark, tables, as_if_large):
+    night = datetime(2025, 3, 9, 1)
+    answers = [answer(-n, date_collecte=night + timedelta(seconds=8.5 * n)) for n in range(1_900)]
+    data_dir = tables(meteo_brute=answers)
+    shown = weather_jobs.weather_history_page(spark, data_dir, season=None, offset=1_000)
+    assert values(shown, "rang", "reponse_id") == [(n, n - 1_900) for n in range(1_001, 1_101)]
+
+
 def test_health_figures_are_loaded_once(spark, tables, edge_dir, warehouse):
     def load(data_dir):
         inputs = read_tables(spark, data_dir, "stats_externes", "regions")

@@ -107,6 +107,13 @@ def test_absent_rows_whichever_side_is_small(spark):
         assert values(joins.absent_from(batch, stored, "id"), "id") == [-3, -2, -1]
 
 
+def test_only_a_small_batch_narrows_only_a_large_table(spark):
+    small, medium, large = spark.range(3), spark.range(10), spark.range(3_000_000)
+    assert joins.narrowed_for(small, large, "id").count() == 3
+    assert joins.narrowed_for(small, medium, "id") is medium
+    assert joins.narrowed_for(large, large, "id") is large
+
+
 def test_one_row_per_key_keeps_its_nulls(table, events):
     groups = defaultdict(list)
     for event in events:
