@@ -19,6 +19,9 @@ from riskloom.models.cells import CellSums
 # Tasks get this module with the job, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A task keeps a mask over the cells for every node of a level.
+MAX_DEPTH = 8
+
 # Age, sex and the region flags; body mass, children and smoking. Each group has a few hundred
 # combinations of values, and one histogram over them serves all the splits on its features.
 _FEATURE_GROUPS = ([0, 3, 5, 6, 7], [1, 2, 4])
@@ -40,6 +43,10 @@ class Settings(NamedTuple):
     learning_rate: float = 0.1
     row_share: float = 1.0
 
+    def check(self) -> None:
+        if not (self.trees >= 1 and 1 <= self.depth <= MAX_DEPTH and 0 < self.row_share <= 1):
+            raise ValueError(f"{self} needs a tree, a depth of 1 to {MAX_DEPTH} and some rows.")
+
 
 class Stage(NamedTuple):
     """One tree per output. Node ``n`` of a level has the children ``2n`` and ``2n + 1``."""
@@ -101,6 +108,7 @@ def boost(
     grower = _Grower(features, classify)
     draws = _draw_rows(sums, classify, family[0].row_share, seed)
     loosest_first = sorted(set(family), key=lambda member: (member.min_leaf, member.min_split))
+    # A branch is a set of members, the stages that they share and the predictions after those.
     branches = [(loosest_first, [], BoostedTrees(start, []).predict(features))]
 
     while branches:
@@ -229,17 +237,17 @@ class _Grower:
             sides.append((goes_right @ histogram.view(float)).view(complex))
         return np.concatenate([histogram.sum(axis=0, keepdims=True), *sides])
 
-    def _child_sums(self, parent_sums, children, masks, residuals) -> np.ndarray:
-        """Only the smaller child of each node is added up; the other is what remains."""
-        parents = np.arange(len(children))
-        smaller = 2 * parents + children.real.argmin(axis=1)
+    def _child_sums(self, parent_sums, sides, masks, residuals) -> np.ndarray:
+        """Only the smaller child of each node is added up; its sibling is what remains."""
+        (outputs, cell_count), parent_count = residuals.shape, len(sides)
+        smaller = 2 * np.arange(parent_count) + sides.real.argmin(axis=1)
         places = np.flatnonzero(masks[smaller])
-        nodes = places // masks.shape[1]
-        cells = places - nodes * masks.shape[1]
-        outputs = nodes // (len(parents) // len(residuals))
-        sums = np.empty((len(parent_sums), len(masks)), complex)
-        own = residuals.take(outputs * masks.shape[1] + cells)
-        sums[:, smaller] = self._split_sums(cells, nodes, len(parents), own)
+        parent = places // cell_count
+        cell, output = places - parent * cell_count, parent // (parent_count // outputs)
+
+        sums = np.empty((len(parent_sums), 2 * parent_count), complex)
+        own_residuals = residuals.take(output * cell_count + cell)
+        sums[:, smaller] = self._split_sums(cell, parent, parent_count, own_residuals)
         sums[:, smaller ^ 1] = parent_sums - sums[:, smaller]
         return sums
 

@@ -124,6 +124,7 @@ def _families(fits: Sequence[Fit]) -> list[list[Fit]]:
     """The fits grouped by what they must have in common to share trees, slowest first."""
     families = defaultdict(list)
     for fit in sorted(fits, key=lambda fit: (fit.kind.classify, fit.settings.depth), reverse=True):
+        fit.settings.check()
         common = fit.settings._replace(trees=0, min_split=0, min_leaf=0)
         families[fit.kind, fit.sample, common].append(fit)
     return list(families.values())

@@ -1,14 +1,14 @@
 """Exact quantiles and histograms of columns with any number of distinct values."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators.joins import broadcast_if_few
 
-# A bucket spans 0.3% of its values' magnitude, which is at most 46,000 distinct 32-bit floats.
-BUCKETS_PER_DOUBLING = 256
+# A bucket spans this share of its values' magnitude: at most 42,000 distinct 32-bit floats.
+BUCKET_WIDTH = 0.0025
 
 _SUMMARY = ("nb_lignes", "nb", "moyenne", "ecart_type", "minimum", "maximum")
 
@@ -46,12 +46,12 @@ def summarize(
 
 def _bucket(value: Column) -> Column:
     """A whole number that never falls as the value rises; 0 for zero and for null."""
-    lowest_exponent = -1075
-    magnitude = F.floor((F.log2(F.abs(value)) - lowest_exponent) * BUCKETS_PER_DOUBLING)
+    below_any_logarithm = -750
+    magnitude = F.floor((F.log(F.abs(value)) - below_any_logarithm) / BUCKET_WIDTH)
     return F.when(value > 0, magnitude).when(value < 0, -magnitude).otherwise(0)
 
 
-def _wanted_buckets(values: DataFrame, shares) -> DataFrame:
+def _wanted_buckets(values: DataFrame, shares: Iterable[float]) -> DataFrame:
     """The buckets next to a quantile, with their group's summary and the count ``before`` them."""
     group = Window.partitionBy("group")
     buckets = values.groupBy("group", "bucket").agg(
@@ -81,14 +81,17 @@ def _wanted_buckets(values: DataFrame, shares) -> DataFrame:
 
 
 def _position(share: float) -> str:
+    """SQL for a quantile's place among its group's sorted values, counted from 0."""
     return f"({share}D * (nb - 1))"
 
 
 def _holds(rank: str) -> str:
+    """SQL for whether the row's bucket, or its run of equal values, holds the rank."""
     return f"({rank} >= before AND {rank} < before + size)"
 
 
 def _interpolated(share: float) -> str:
+    """SQL that aggregates a group's runs of equal values to the quantile."""
     position = _position(share)
     lower = f"max(value) FILTER (WHERE {_holds(f'floor({position})')})"
     upper = f"max(value) FILTER (WHERE {_holds(f'ceil({position})')})"

@@ -17,7 +17,8 @@ UNION ALL
 SELECT 'fumeurs_region', row_number() OVER (ORDER BY smokers DESC, region), label, smokers
 FROM regional WHERE smokers > 0
 UNION ALL
-SELECT 'par_fumeur', row_number() OVER (ORDER BY fumeur), if(fumeur, 'Fumeur', 'Non-fumeur'), cout_moy
+SELECT 'par_fumeur', row_number() OVER (ORDER BY fumeur), if(fumeur, 'Fumeur', 'Non-fumeur'),
+    cout_moy
 FROM ${cost_by_smoker} WHERE fumeur IS NOT NULL
 UNION ALL
 SELECT 'par_age', row_number() OVER (ORDER BY age), age::VARCHAR, cout_moy FROM ${cost_by_age}

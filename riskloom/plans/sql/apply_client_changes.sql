@@ -18,7 +18,8 @@ WITH updates AS (
         max(date_appel) AS modified
     FROM updates
     WHERE champ IN (
-        'nom', 'prenom', 'email', 'telephone', 'age', 'sexe', 'imc', 'enfants', 'fumeur', 'region_id'
+        'nom', 'prenom', 'email', 'telephone', 'age', 'sexe', 'imc', 'enfants', 'fumeur',
+        'region_id'
     )
     GROUP BY client_id
 ), deletions AS (

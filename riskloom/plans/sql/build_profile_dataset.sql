@@ -1,4 +1,5 @@
-SELECT age, sexe, imc, enfants, fumeur, region, cout_predit, categorie AS categorie_risque, decision,
+SELECT age, sexe, imc, enfants, fumeur, region, cout_predit, categorie AS categorie_risque,
+    decision,
     round(cout_predit::DOUBLE * (profile_coefficient * 100)::INT) / 100 AS prime, score_risque,
     CASE WHEN cout_predit > -1 THEN ln(1 + cout_predit::DOUBLE) END AS cout_log,
     CASE

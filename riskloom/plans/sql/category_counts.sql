@@ -5,7 +5,8 @@ WITH counts(colonne, valeur, nb, attendu) AS (
     SELECT 'smoker', smoker, count(*), smoker IN ('yes', 'no', 'oui', 'non')
     FROM frais_medicaux GROUP BY smoker
     UNION ALL
-    SELECT 'region', region, count(*), region IN ('northeast', 'northwest', 'southeast', 'southwest')
+    SELECT 'region', region, count(*),
+    region IN ('northeast', 'northwest', 'southeast', 'southwest')
     FROM frais_medicaux GROUP BY region
     UNION ALL
     SELECT 'categorie_risque', categorie, count(charges), true

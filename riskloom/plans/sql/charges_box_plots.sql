@@ -1,10 +1,12 @@
 WITH grouped AS (
     SELECT unnest(['tous', 'smoker', 'sex', 'region']) AS dimension,
-        unnest(['tous', if(smoker = 1, 'yes', 'no'), if(sex = 1, 'female', 'male'), region]) AS groupe,
+        unnest(['tous', if(smoker = 1, 'yes', 'no'), if(sex = 1, 'female', 'male'), region])
+            AS groupe,
         (charges * 100)::DOUBLE AS cents
     FROM ${usable_costs}
 ), fenced AS (
-    SELECT *, quantile_cont(cents, 0.25) OVER box AS low, quantile_cont(cents, 0.75) OVER box AS high,
+    SELECT *, quantile_cont(cents, 0.25) OVER box AS low,
+    quantile_cont(cents, 0.75) OVER box AS high,
         cents BETWEEN low - 1.5 * (high - low) AND high + 1.5 * (high - low) AS inside
     FROM grouped WINDOW box AS (PARTITION BY dimension, groupe)
 )

@@ -2,7 +2,8 @@ WITH elements(client_id, place, section, element_id, date_element, libelle, mont
     SELECT client_id, [0, 0], 'profil', client_id, date_creation, region, NULL, NULL
     FROM ${active_clients}
     UNION ALL
-    SELECT client_id, [1, contrat_id], 'contrat', contrat_id, date_creation, statut, prime_mensuelle,
+    SELECT client_id, [1, contrat_id], 'contrat', contrat_id, date_creation, statut,
+    prime_mensuelle,
         12 * prime_mensuelle
     FROM contrats
     UNION ALL

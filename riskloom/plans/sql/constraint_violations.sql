@@ -1,6 +1,7 @@
 SELECT 'assures' AS nom_table, client_id AS cle, 'age' AS colonne, age::VARCHAR AS valeur
 FROM assures WHERE age < 18 OR age > 120
-UNION ALL SELECT 'assures', client_id, 'sexe', sexe FROM assures WHERE sexe NOT IN ('homme', 'femme')
+UNION ALL SELECT 'assures', client_id, 'sexe', sexe
+FROM assures WHERE sexe NOT IN ('homme', 'femme')
 UNION ALL SELECT 'assures', client_id, 'imc', imc::VARCHAR FROM assures WHERE imc < 10 OR imc > 80
 UNION ALL SELECT 'assures', client_id, 'enfants', enfants::VARCHAR FROM assures WHERE enfants < 0
 UNION ALL SELECT 'predictions', prediction_id, 'score_risque', score_risque::VARCHAR

@@ -1,7 +1,8 @@
 WITH checked AS (
     SELECT DISTINCT *, CASE
         WHEN (prime_mensuelle > 0) IS NOT TRUE THEN 'prime'
-        WHEN (type_couverture IN ('basique', 'standard', 'premium', 'famille')) IS NOT TRUE THEN 'type'
+        WHEN (type_couverture IN ('basique', 'standard', 'premium', 'famille')) IS NOT TRUE
+            THEN 'type'
         WHEN date_debut IS NULL OR date_fin <= date_debut THEN 'dates'
         WHEN (client_id IN (SELECT client_id FROM ${active_clients})) IS NOT TRUE THEN 'client'
     END AS motif

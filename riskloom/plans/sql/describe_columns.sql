@@ -1,6 +1,7 @@
 WITH cells AS (
     SELECT unnest(['age', 'sex', 'bmi', 'children', 'smoker', 'region', 'charges']) AS colonne,
-        unnest([age::VARCHAR, sex, bmi::VARCHAR, children::VARCHAR, smoker, region, charges::VARCHAR])
+        unnest([age::VARCHAR, sex, bmi::VARCHAR, children::VARCHAR, smoker, region,
+        charges::VARCHAR])
             AS written,
         unnest([age::DOUBLE, NULL, bmi::DOUBLE, children::DOUBLE, NULL, NULL, charges::DOUBLE]) AS x
     FROM frais_medicaux

@@ -1,4 +1,5 @@
-SELECT region, count(*) AS nb, round(avg(cout_predit), 2) AS cout_moy, round(avg(imc), 2) AS imc_moy,
+SELECT region, count(*) AS nb, round(avg(cout_predit), 2) AS cout_moy,
+    round(avg(imc), 2) AS imc_moy,
     round(10000 * sum(fumeur::INT) / count(fumeur)) / 100 AS taux_fumeurs,
     temperature_moy, humidite_moy, precipitations, saison, health.* EXCLUDE (nom_region)
 FROM profils

@@ -10,9 +10,11 @@ WITH pairs AS (
     FROM ${risk_classes} JOIN pairs ON categorie IN (truth, guess)
     GROUP BY categorie
 )
-SELECT categorie, actual::BIGINT AS nb_reels, guessed::BIGINT AS nb_predits, hits::BIGINT AS nb_justes,
+SELECT categorie, actual::BIGINT AS nb_reels, guessed::BIGINT AS nb_predits,
+    hits::BIGINT AS nb_justes,
     round(p) / 10000 AS precision, round(r) / 10000 AS rappel, round(f) / 10000 AS f1,
-    (SELECT round(10000 * count(*) FILTER (truth = guess) / count(*)) / 10000 FROM pairs) AS exactitude
+    (SELECT round(10000 * count(*) FILTER (truth = guess) / count(*)) / 10000 FROM pairs)
+        AS exactitude
 FROM (
     FROM classes
     UNION ALL

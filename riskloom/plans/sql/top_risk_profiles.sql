@@ -1,4 +1,5 @@
-SELECT row_number() OVER (ORDER BY score_risque_moy DESC, tranche_age, categorie_imc, fumeur) AS rang, *
+SELECT row_number() OVER (ORDER BY score_risque_moy DESC, tranche_age, categorie_imc, fumeur)
+    AS rang, *
 FROM (
     SELECT tranche_age, categorie_imc, fumeur, round(avg(score_risque), 4) AS score_risque_moy,
         count(*) AS nb

@@ -83,7 +83,7 @@ def apply_client_changes(warehouse: Warehouse, calls: DataFrame) -> None:
     operations = ["modifier_client", "supprimer_client"]
     with warehouse.transaction():
         changes = _open_calls(warehouse, calls, operations, "champs", *CLIENT_FIELD_RULES)
-        known = warehouse.read("assures").selectExpr("client_id", "true AS client_connu")
+        known = warehouse.ids("assures").withColumn("client_connu", F.lit(True))
         matched = join_skewed(changes, known, "client_id", "left", spread_by="appel_id")
         located = with_region(matched, warehouse.read("regions"))
         checked = located.withColumn("motif", first_broken(_CLIENT_RULES))

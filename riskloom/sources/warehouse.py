@@ -81,6 +81,10 @@ class Warehouse:
         newest = last_per_key(updates, [key], ["sequence"]).drop("sequence")
         return rows.join(updates, key, "left_anti").unionByName(newest)
 
+    def ids(self, table: str) -> DataFrame:
+        """The table's primary keys, which no update changes."""
+        return self._scan(table, *self._entry(table)["parts"]).select(PRIMARY_KEYS[table])
+
     def count(self, table: str) -> int:
         """Rows in a table; only adopted files have to be counted."""
         parts = self._entry(table)["parts"]

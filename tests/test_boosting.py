@@ -88,6 +88,21 @@ def test_sharing_trees_within_a_family_changes_no_model(usable):
     assert len({str(model) for model in together}) > 4
 
 
+def test_each_tree_sees_its_share_of_the_rows(usable):
+    def splits_root(share_needed):
+        settings = Settings(20, 1, min_split=int(share_needed * usable.count()), row_share=0.8)
+        [model] = fit_all(usable, COST, [settings])
+        return {sum(stage.gains) > 0 for stage in model.stages}
+
+    assert [splits_root(share) for share in (0.77, 0.8, 0.83)] == [{True}, {True, False}, {False}]
+
+
+@pytest.mark.parametrize("change", [{"trees": 0}, {"depth": 0}, {"depth": 30}, {"row_share": 0}])
+def test_impossible_settings_are_refused(usable, change):
+    with pytest.raises(ValueError, match="needs a tree"):
+        fit_all(usable, COST, [COST.settings._replace(**change)])
+
+
 def test_model_does_not_depend_on_partitioning(usable):
     models = [fit_all(rows, COST, [COST.settings]) for rows in (usable, usable.repartition(7))]
     assert models[0] == models[1]
