@@ -6,7 +6,7 @@ Functions with a ``costs`` argument describe the table as delivered, dirt includ
 
 import itertools
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom import domain
@@ -78,12 +78,12 @@ def label_counts(costs: DataFrame) -> DataFrame:
     zeros = [("categorie_risque", name, 0) for name in domain.RISK_CATEGORIES]
     every_category = small_table(costs.sparkSession, zeros, "colonne string, valeur string, nb int")
     known = lookup("colonne", {name: list(values) for name, values in expected.items()})
-    return (
-        labels.union(every_category)
-        .groupBy("colonne", "valeur")
-        .agg(F.sum("nb").alias("nb"))
-        .withColumn("part", F.try_divide("nb", F.sum("nb").over(Window.partitionBy("colonne"))))
-        .withColumn("attendu", F.array_contains(known, F.col("valeur")))
+    counts = labels.union(every_category).groupBy("colonne", "valeur").agg(F.sum("nb").alias("nb"))
+    column_totals = counts.groupBy("colonne").agg(F.sum("nb").alias("total"))
+    return counts.join(F.broadcast(column_totals), "colonne").select(
+        *counts.columns,
+        F.try_divide("nb", "total").alias("part"),
+        F.array_contains(known, F.col("valeur")).alias("attendu"),
     )
 
 

@@ -22,6 +22,7 @@ SCORE_CENTRES = {"faible": 0.15, "moyen": 0.37, "eleve": 0.63, "critique": 0.85}
 SCORE_NOISE = 0.05
 
 ROWS_PER_TASK = 4_000_000
+MAX_PARAMETERS = 10_000
 
 
 def fit_distributions(sample: DataFrame) -> DataFrame:
@@ -62,8 +63,6 @@ def draw_profiles(distributions: DataFrame, count: int, seed: int) -> DataFrame:
     """
     spark = distributions.sparkSession
     fitted = _parameters(distributions)
-    if not fitted:
-        raise ValueError("There are no usable billed rows to learn the distributions from.")
     regions = fitted["toutes", "region"]
 
     def choice(variable: str) -> Column:
@@ -103,7 +102,11 @@ def _stored(drawn: Column, places: int) -> Column:
 
 def _parameters(distributions: DataFrame) -> dict[tuple[str, str], dict[str, float]]:
     """Rounding removes the last bits, which depend on the order in which sums were merged."""
-    fitted = defaultdict(dict)
-    for scope, variable, measure, value in distributions.collect():
+    fitted, rows = defaultdict(dict), distributions.take(MAX_PARAMETERS + 1)
+    if not rows:
+        raise ValueError("There are no usable billed rows to learn the distributions from.")
+    if len(rows) > MAX_PARAMETERS:
+        raise ValueError("The billed rows have implausibly many different numbers of children.")
+    for scope, variable, measure, value in rows:
         fitted[scope, variable][measure] = round(value or 0.0, 8)
     return fitted
