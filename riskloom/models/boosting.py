@@ -98,8 +98,9 @@ def boost(
 ) -> Iterator[tuple[Settings, BoostedTrees, np.ndarray]]:
     """Yield the model and its predictions for each of the settings in a family.
 
-    The members of a family differ only in the number of trees and the minimum node sizes. They
-    share their trees until a minimum makes a difference, which in a grid search saves most work.
+    The members of a family have the same depth and row share, and see the same draws of rows.
+    Those with the same learning rate also share their trees until a minimum node size makes a
+    difference, which in a grid search saves most of the work.
     """
     if classify:
         start = np.log(np.maximum(_shares(sums.by_category.sum(axis=1)), 1e-9)).tolist()
@@ -168,7 +169,8 @@ class _Grown(NamedTuple):
     def suits(self, member: Settings) -> bool:
         """Whether a member of the same family would have grown the very same trees."""
         return (
-            self.settings.min_split <= member.min_split <= self.smallest_split
+            member.learning_rate == self.settings.learning_rate
+            and self.settings.min_split <= member.min_split <= self.smallest_split
             and self.settings.min_leaf <= member.min_leaf <= self.smallest_leaf
         )
 

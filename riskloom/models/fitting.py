@@ -2,7 +2,7 @@
 
 Rows are assigned to numbered parts (folds, a held-out share, tenths) and summed per part and
 rating cell. Each fit names the parts it trains and validates on. Spark adds up those parts and
-shuffles the sums to one task per fit, or per family of fits that share trees. A task receives at
+shuffles the sums to one task per fit, or per family of fits that share work. A task receives at
 most two rows per cell, whatever the size of the table.
 """
 
@@ -121,12 +121,11 @@ def fitted_model(result: Row | None) -> BoostedTrees:
 
 
 def _families(fits: Sequence[Fit]) -> list[list[Fit]]:
-    """The fits grouped by what they must have in common to share trees, slowest first."""
+    """The fits grouped by what they must have in common to share work, slowest first."""
     families = defaultdict(list)
     for fit in sorted(fits, key=lambda fit: (fit.kind.classify, fit.settings.depth), reverse=True):
         fit.settings.check()
-        common = fit.settings._replace(trees=0, min_split=0, min_leaf=0)
-        families[fit.kind, fit.sample, common].append(fit)
+        families[fit.kind, fit.sample, fit.settings.depth, fit.settings.row_share].append(fit)
     return list(families.values())
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.joins import join_skewed
 from riskloom.operators.selection import stacked
+from riskloom.portfolio.privacy import forget_sign_ups
 from riskloom.schemas import FOREIGN_KEYS, PRIMARY_KEYS
 from riskloom.sources.warehouse import Warehouse
 
@@ -31,6 +32,8 @@ def delete_cascading(warehouse: Warehouse, table: str, condition: Column) -> Dat
             marked = join_skewed(children, parents, column, "left", spread_by=PRIMARY_KEYS[child])
             removed[child] = _record(warehouse, child, marked.filter("doomed"), F.col(column))
             warehouse.replace(child, marked.filter(F.isnull("doomed")))
+        if "assures" in removed:
+            forget_sign_ups(warehouse, removed["assures"].selectExpr("cle AS client_id"))
     return stacked(removed.values())
 
 

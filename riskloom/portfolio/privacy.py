@@ -46,13 +46,16 @@ def purge(
         stored = warehouse.replace("assures", purged, extra=["anonymise"]).rows
         forgotten = stored.filter("anonymise")
         warehouse.append(LOGINS_TO_REVOKE, forgotten.filter("a_un_compte").select("client_id"))
-        if CLIENT_OUTCOMES in warehouse.tables():
-            _purge_sign_ups(warehouse, forgotten.select("client_id", "anonymise"))
+        forget_sign_ups(warehouse, forgotten)
     return stored
 
 
-def _purge_sign_ups(warehouse: Warehouse, forgotten: DataFrame) -> None:
+def forget_sign_ups(warehouse: Warehouse, clients: DataFrame) -> None:
+    """Clear these clients' identifying fields from the stored outcomes of their sign-up calls."""
+    if CLIENT_OUTCOMES not in warehouse.tables():
+        return
     sign_ups = warehouse.read(CLIENT_OUTCOMES)
+    forgotten = clients.selectExpr("client_id", "true AS anonymise")
     marked = join_skewed(sign_ups, forgotten, "client_id", "left", spread_by="appel_id")
     warehouse.replace(CLIENT_OUTCOMES, _anonymised(marked).select(*sign_ups.columns))
 

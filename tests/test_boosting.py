@@ -83,6 +83,7 @@ def test_sharing_trees_within_a_family_changes_no_model(usable):
         Settings(trees, 4, min_split, min_leaf, 0.2, 0.8)
         for trees, min_split, min_leaf in itertools.product((5, 20), (2, 150), (1, 20))
     ]
+    family.append(family[0]._replace(learning_rate=0.1))
     together = fit_all(usable, COST, family)
     assert together == [fit_all(usable, COST, [member])[0] for member in family]
     assert len({str(model) for model in together}) > 4

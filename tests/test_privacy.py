@@ -52,6 +52,16 @@ def test_no_current_file_keeps_a_purged_value_even_if_calls_come_again(spark, ta
             assert "secret" not in str(pq.read_table(file).to_pylist()).lower()
 
 
+def test_hard_delete_also_clears_the_names_in_sign_ups(spark, tables, warehouse):
+    calls = [person_call(n, "creer_client", nom="Quillon", region_id=n) for n in (1, 3)]
+    data_dir = tables(appels_api=calls)
+    changes.create_clients(spark, data_dir, warehouse.root)
+    changes.cascade_region_delete(spark, data_dir, warehouse.root, "northwest")
+    outcomes = changes.create_clients(spark, data_dir, warehouse.root)
+    assert values(outcomes, "appel_id", "nom") == [(1, "Quillon"), (3, None)]
+    assert warehouse.count("assures") == 1
+
+
 def test_each_clients_export_is_found_and_holds_only_theirs(spark, tables, tmp_path, monkeypatch):
     monkeypatch.setattr(portability, "ROWS_PER_FOLDER", 1)
     phone = ' 0,"1"\n2 '
