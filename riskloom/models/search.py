@@ -14,6 +14,7 @@ from riskloom.operators.selection import stacked
 
 Grid = Mapping[str, Sequence]
 
+# The values that the searches try for each field of ``Settings``: 432 combinations per model.
 COST_GRID = {
     "trees": (100, 150, 200),
     "depth": (2, 3, 4, 5),
