@@ -4,8 +4,6 @@ import logging
 from collections.abc import Callable
 from datetime import date, timedelta
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,56 +19,65 @@ LOADS = ("articles", "meteo")
 
 
 class RefreshFailed(RuntimeError):
-    """At least one load failed. The other was completed, and the run log holds the errors."""
+    """At least one load failed. Both were attempted, and the run log holds the errors."""
 
 
 def refresh(
     warehouse: Warehouse,
-    records: DataFrame,
-    answers: DataFrame,
-    regions: DataFrame,
+    read: Callable[[str], DataFrame],
     first_week: date | None = None,
     last_week: date | None = None,
 ) -> None:
     """Load what isn't stored yet, from all weeks or from those between two given Mondays.
 
+    ``read`` gives an input table by name. Each load reads its own, so that even a missing table
+    stops only one of them.
+
     Any number of outstanding weeks is caught up in one pass over the data, which leaves the same
     articles, readings and weekly counts as one run per week, oldest first. Each load is published
     together with its log rows, so a run that was stopped can simply be started again.
     """
 
-    def due(rows: DataFrame) -> DataFrame:
+    def due(table: str) -> DataFrame:
+        rows = read(table)
         if first_week:
             rows = rows.filter(F.col("date_collecte") >= first_week)
         if last_week:
             rows = rows.filter(F.col("date_collecte") < last_week + timedelta(weeks=1))
         return rows
 
-    def load_articles(rows: DataFrame) -> DataFrame:
-        week = week_start(F.col("date_scraping"))
-        cleaned = articles.clean_records(rows).withColumn("semaine", week)
-        inserted = articles.store_articles(warehouse, cleaned, precedence=["semaine", "brut_id"])
-        report_load(warehouse, articles.ARTICLES, inserted.count, rejected=0)
-        return inserted.rows.selectExpr("date_scraping AS date_collecte")
-
-    def load_weather(rows: DataFrame) -> DataFrame:
-        inserted, quarantined = weather.store_readings(warehouse, rows, regions)
-        report_load(warehouse, weather.HISTORY, inserted.count, quarantined.count)
-        return inserted.rows
-
-    succeeded = {
-        "articles": _run_logged(warehouse, "articles", load_articles, due(records)),
-        "meteo": _run_logged(warehouse, "meteo", load_weather, due(answers)),
+    loads = {
+        "articles": lambda: _load_articles(warehouse, due("articles_bruts")),
+        "meteo": lambda: _load_weather(warehouse, due("meteo_brute"), read("regions")),
     }
-    if failed := [name for name in LOADS if not succeeded[name]]:
+    if failed := [name for name in LOADS if not _run_logged(warehouse, name, loads[name])]:
         raise RefreshFailed(f"Failed loads: {', '.join(failed)}; see the table {RUN_LOG}.")
 
 
-def _run_logged(
-    warehouse: Warehouse, name: str, load: Callable[[DataFrame], DataFrame], rows: DataFrame
-) -> bool:
-    """Run a load and log the rows that it inserted for each week, or else its error."""
+def _load_articles(warehouse: Warehouse, records: DataFrame) -> DataFrame:
+    week = week_start(F.col("date_scraping"))
+    cleaned = articles.clean_records(records).withColumn("semaine", week)
+    inserted = articles.store_articles(warehouse, cleaned, precedence=["semaine", "brut_id"])
+    report_load(warehouse, articles.ARTICLES, inserted.count, rejected=0)
+    return _per_week(records, inserted.rows.selectExpr("date_scraping AS date_collecte"))
+
+
+def _load_weather(warehouse: Warehouse, answers: DataFrame, regions: DataFrame) -> DataFrame:
+    inserted, quarantined = weather.store_readings(warehouse, answers, regions)
+    report_load(warehouse, weather.HISTORY, inserted.count, quarantined.count)
+    return _per_week(answers, inserted.rows)
+
+
+def _per_week(offered: DataFrame, inserted: DataFrame) -> DataFrame:
+    """The number of inserted rows for every week in which any were offered."""
     week = week_start(F.col("date_collecte")).alias("semaine")
+    ones = inserted.select(week, F.lit(1).alias("inseres"))
+    zeros = offered.select(week, F.lit(0).alias("inseres"))
+    return ones.union(zeros).groupBy("semaine").agg(F.sum("inseres").alias("inseres"))
+
+
+def _run_logged(warehouse: Warehouse, name: str, load: Callable[[], DataFrame]) -> bool:
+    """Run a load and log its counts per week, or else its error, whatever that is."""
 
     def log(weeks: DataFrame, error: str | None) -> None:
         outcome = {"chargement": F.lit(name), "erreur": F.lit(error).cast("string")}
@@ -78,11 +85,8 @@ def _run_logged(
 
     try:
         with warehouse.transaction():
-            inserted = load(rows).select(week, F.lit(1).alias("inseres"))
-            offered = rows.select(week, F.lit(0).alias("inseres"))
-            counts = inserted.union(offered).groupBy("semaine")
-            log(counts.agg(F.sum("inseres").alias("inseres")), None)
-    except (PySparkException, Py4JJavaError, OSError) as error:
+            log(load(), None)
+    except Exception as error:
         logger.exception("The %s load failed", name)
         log(warehouse.spark.sql("SELECT date(NULL) AS semaine, 0L AS inseres"), str(error))
         return False

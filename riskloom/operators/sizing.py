@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 # One task handles this much in less time than it takes to work out how to split it.
 TINY_BYTES = 1 << 20
 
+# The usual size of a Parquet row group, which only one task can read.
 ROW_GROUP_BYTES = 128 << 20
 
 

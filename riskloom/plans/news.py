@@ -1,12 +1,13 @@
 """Jobs on the pages and article records of health news sites."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.ingest import articles, scraping, weekly
 from riskloom.operators.selection import MAX_PAGE_SIZE
-from riskloom.sources.tables import read_table, read_tables
+from riskloom.sources.tables import read_table
 from riskloom.sources.warehouse import Warehouse
 
 
@@ -68,6 +69,5 @@ def weekly_refresh(
 ) -> DataFrame:
     """Run the article load and then the weather load; return what each added per week."""
     warehouse = Warehouse(spark, warehouse_dir)
-    tables = read_tables(spark, data_dir, "articles_bruts", "meteo_brute", "regions")
-    weekly.refresh(warehouse, *tables, first_week, last_week)
+    weekly.refresh(warehouse, partial(read_table, spark, data_dir), first_week, last_week)
     return weekly.weekly_counts(warehouse.read(weekly.RUN_LOG))

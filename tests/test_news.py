@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -241,6 +242,12 @@ class TestWeeklyRefresh:
         assert_same_rows(dicts(stepwise), dicts(news.weekly_refresh(spark, data_dir)))
         assert values(warehouse.read("articles"), "article_id", "brut_id") == [(1, 2), (2, 3)]
 
+    def test_missing_input_stops_only_its_own_load(self, spark, data_dir, warehouse):
+        Path(data_dir, "articles_bruts.parquet").unlink()
+        with pytest.raises(weekly.RefreshFailed, match="articles"):
+            news.weekly_refresh(spark, data_dir, warehouse.root)
+        assert warehouse.count(weather.HISTORY) == 1
+
     def test_failed_load_stops_neither_the_other_nor_a_restart(
         self, spark, data_dir, warehouse, fail_once
     ):
