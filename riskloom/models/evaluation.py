@@ -1,24 +1,37 @@
 """Studies of the models' quality. They take ``features.usable_rows`` and deploy nothing."""
 
+import itertools
+from collections.abc import Sequence
+
+import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom import domain
 from riskloom.functions import draws
-from riskloom.functions.labels import lookup
+from riskloom.functions.literals import small_table
 from riskloom.functions.underwriting import risk_category
 from riskloom.models import splits
-from riskloom.models.boosting import Settings
 from riskloom.models.features import FEATURES
-from riskloom.models.fitting import COST, KINDS, fitted_model, run_fits
+from riskloom.models.fitting import (
+    COST,
+    KINDS,
+    SPLIT_CANDIDATES,
+    ModelKind,
+    NoTrainingRows,
+    Settings,
+    cached_for_fitting,
+    fit_boosted,
+    fit_pipeline,
+    side_by_side,
+)
 from riskloom.models.linear import Moments
 from riskloom.models.metrics import classification_report, regression_metrics
-from riskloom.models.prediction import with_predictions
+from riskloom.models.prediction import measure, with_predictions
 from riskloom.models.splits import FOLDS, SEED, is_test, with_holdout
-from riskloom.models.training import fold_fits, holdout_fits
+from riskloom.models.training import holdout_model, validate_fold
 from riskloom.operators.distributions import equal_width_histograms
 from riskloom.operators.selection import top_rows
 from riskloom.sources.workspace import materialize
@@ -27,46 +40,54 @@ CURVE_STEPS = 10
 
 # The untuned models that the comparison of algorithms starts from.
 PLAIN_BOOSTING = Settings(trees=100, depth=3, learning_rate=0.1)
-PLAIN_FOREST = {"numTrees": 100, "maxDepth": 5, "maxBins": 64, "featureSubsetStrategy": "all"}
-
-# The forest draws its rows per partition, so a fixed number of them makes it repeatable.
-FOREST_TASKS = 8
-
-
-def cross_validate(usable: DataFrame) -> DataFrame:
-    """Both models' scores on five folds that keep the category shares, against their objectives."""
-    fits = [fit for kind in KINDS for fit in fold_fits(kind, kind.settings)]
-    model = Window.partitionBy("modele")
-    return (
-        run_fits(splits.with_stratified_fold(usable), F.col("fold"), fits)
-        .select(
-            "modele",
-            "pli",
-            (F.col("nb_train") + F.col("nb_validation")).alias("nb"),
-            "nb_validation",
-            "score",
-            F.round(F.avg("score").over(model), 4).alias("score_moyen"),
-            F.round(F.stddev_pop("score").over(model), 4).alias("score_ecart_type"),
-            lookup("modele", {kind.name: kind.objective for kind in KINDS}).alias("objectif"),
-        )
-        .withColumn("atteint", F.col("score_moyen") > F.col("objectif"))
-    )
-
-
-def learning_curves(usable: DataFrame) -> DataFrame:
-    """Both models' scores over five folds when fitted on growing, nested tenths of the rows."""
-    tenth = draws.random_index("dossier_id", SEED, "tenth", CURVE_STEPS)
-    fits = [
-        fit._replace(train_parts=tuple(part for part in fit.train_parts if part // FOLDS < tenths))
-        for kind in KINDS
-        for tenths in range(CURVE_STEPS, 0, -1)
-        for fit in fold_fits(kind, kind.settings, range(CURVE_STEPS * FOLDS), variant=tenths)
+FOREST_TREES = 100
+FOREST_DEPTH = 10
+
+
+def cross_validate(usable: DataFrame, kinds: Sequence[ModelKind] = KINDS) -> DataFrame:
+    """Each model's scores on five folds that keep the category shares, against its objective."""
+    tasks = list(itertools.product(kinds, range(FOLDS)))
+    with cached_for_fitting(splits.with_stratified_fold(usable)) as rows:
+        count, results = rows.count(), side_by_side(lambda task: validate_fold(rows, *task), tasks)
+    folds = [
+        (kind.name, fold + 1, count, scores.rows, scores.main, kind.objective)
+        for (kind, fold), scores in zip(tasks, results)
     ]
+    schema = "modele string, pli int, nb long, nb_validation long, score double, objectif double"
+    table, model = small_table(usable.sparkSession, folds, schema), Window.partitionBy("modele")
+    return table.select(
+        *table.columns[:-1],
+        F.round(F.avg("score").over(model), 4).alias("score_moyen"),
+        F.round(F.stddev_pop("score").over(model), 4).alias("score_ecart_type"),
+        "objectif",
+    ).withColumn("atteint", F.col("score_moyen") > F.col("objectif"))
+
+
+def learning_curves(usable: DataFrame, kinds: Sequence[ModelKind] = KINDS) -> DataFrame:
+    """Each model's scores over five folds when fitted on growing, nested tenths of the rows."""
+    tenth = draws.random_index("dossier_id", SEED, "tenth", CURVE_STEPS)
+    with cached_for_fitting(
+        usable.withColumns({"fold": splits.random_fold(), "tenth": tenth})
+    ) as rows:
+
+        def point(task: tuple[ModelKind, int, int]) -> tuple:
+            kind, tenths, fold = task
+            subset = rows.filter((F.col("fold") != fold) & (F.col("tenth") < tenths))
+            try:
+                model = fit_boosted(subset, kind)
+            except NoTrainingRows:
+                return kind.name, tenths, 0, None, None
+            seen, unseen = (measure(part, model) for part in (subset, rows.filter(f"fold = {fold}")))
+            return kind.name, tenths, seen.rows, seen.main, unseen.main
+
+        tasks = itertools.product(kinds, range(1, CURVE_STEPS + 1), range(FOLDS))
+        count, points = rows.count(), side_by_side(point, tasks)
+    schema = "modele string, dixieme int, nb_train bigint, train_score double, score double"
     return (
-        run_fits(usable, tenth * FOLDS + splits.random_fold(), fits)
-        .groupBy("modele", F.col("variant").alias("dixieme"))
+        small_table(usable.sparkSession, points, schema)
+        .groupBy("modele", "dixieme")
         .agg(
-            F.sum("nb_validation").alias("nb"),
+            F.lit(count).cast("bigint").alias("nb"),
             F.round(F.avg("nb_train")).cast("bigint").alias("nb_train"),
             F.avg("train_score").alias("train_moyen"),
             F.stddev_pop("train_score").alias("train_ecart_type"),
@@ -77,21 +98,29 @@ def learning_curves(usable: DataFrame) -> DataFrame:
 
 
 def feature_importance(usable: DataFrame) -> DataFrame:
-    """The features ranked by their share of the squared error that the cost model removes."""
-    shares = holdout_fits(with_holdout(usable), [(COST, COST.settings)]).select(
-        F.explode(F.map_from_arrays(F.lit(list(FEATURES)), "importances")).alias(
-            "variable", "importance"
-        )
-    )
-    ranked = top_rows(shares, [F.desc("importance"), "variable"], len(FEATURES))
+    """The features ranked by their share of the squared error that the cost model removes.
+
+    What each tree takes off the training error is shared among its splits by their gains. MLlib's
+    own importances would count every tree's gains in full, although only a step of them is taken.
+    """
+    with cached_for_fitting(with_holdout(usable)) as rows:
+        training = rows.filter(~is_test())
+        *preparation, ensemble = fit_boosted(training, COST).stages
+        prepared = PipelineModel(preparation).transform(training)
+        variance = training.agg(F.var_pop("charges")).first()[0]
+        errors = [variance, *ensemble.evaluateEachIteration(prepared, "squared")]
+    by_tree = [tree.featureImportances.toArray() for tree in ensemble.trees]
+    removed = np.maximum(-np.diff(errors), 0) @ by_tree
+    shares = zip(FEATURES, (removed / (removed.sum() or 1)).tolist())
+    table = small_table(usable.sparkSession, list(shares), "variable string, importance double")
+    ranked = top_rows(table, [F.desc("importance"), "variable"], len(FEATURES))
     return ranked.selectExpr("variable", "importance", "rang", "rang <= 3 AS top3")
 
 
 def residual_histogram(usable: DataFrame, bins: int = 40) -> DataFrame:
     """The histogram, mean and sample deviation of the cost model's errors on held-out rows."""
     rows = with_holdout(usable)
-    model = fitted_model(holdout_fits(rows, [(COST, COST.settings)]).first())
-    predicted = with_predictions(rows.filter(is_test()), model)
+    predicted = with_predictions(rows.filter(is_test()), holdout_model(rows, COST))
     residuals = materialize(predicted.selectExpr("charges - cout_predit AS residu"))
     mean, deviation = residuals.agg(F.avg("residu"), F.stddev_samp("residu")).first()
     return (
@@ -111,19 +140,29 @@ def smoker_baseline(usable: DataFrame, test_share: float = 0.3) -> DataFrame:
     return predicted.withColumns({name: F.lit(v).cast("double") for name, v in metrics.items()})
 
 
-def compare_algorithms(usable: DataFrame) -> DataFrame:
+def compare_algorithms(usable: DataFrame, forest_depth: int = FOREST_DEPTH) -> DataFrame:
     """A linear model, a random forest and boosted trees, ranked by R² on the same held-out rows."""
+    forest = RandomForestRegressor(
+        labelCol="charges",
+        predictionCol="foret",
+        numTrees=FOREST_TREES,
+        maxDepth=forest_depth,
+        maxBins=SPLIT_CANDIDATES,
+        featureSubsetStrategy="all",
+        seed=SEED,
+    )
+    boosting = GBTRegressor(
+        labelCol="charges", predictionCol="boosting", **PLAIN_BOOSTING.as_parameters()
+    )
     rows = with_holdout(usable)
-    training = rows.filter(~is_test())
-    boosting = fitted_model(holdout_fits(rows, [(COST, PLAIN_BOOSTING)]).first())
-    line = Moments(training, FEATURES).fit(FEATURES)
-    forest = _fit_forest(training)
+    with cached_for_fitting(rows.filter(~is_test())) as training:
+        trees = fit_pipeline(training, forest, boosting)
+        line = Moments(training, FEATURES).fit(FEATURES)
 
     algorithms = ["lineaire", "foret", "boosting"]
-    tested = with_predictions(rows.filter(is_test()), boosting)
     measured = (
-        forest.transform(tested)
-        .withColumns({"lineaire": line.prediction(), "boosting": F.col("cout_predit")})
+        trees.transform(rows.filter(is_test()))
+        .withColumn("lineaire", line.prediction())
         .unpivot("charges", algorithms, "algorithme", "cout_predit")
         .groupBy("algorithme")
         .agg(
@@ -136,24 +175,6 @@ def compare_algorithms(usable: DataFrame) -> DataFrame:
     return ranked.select("algorithme", "rang", *measured.columns[1:])
 
 
-def _fit_forest(training: DataFrame) -> PipelineModel:
-    """Like the boosted trees, the forest sees whole points of body mass and one row per cell."""
-    inputs = ["whole_imc" if name == "imc" else name for name in FEATURES]
-    coarsen = SQLTransformer(statement="SELECT *, int(imc) AS whole_imc FROM __THIS__")
-    assemble = VectorAssembler(inputCols=inputs, outputCol="features")
-    cells = (
-        coarsen.transform(training)
-        .groupBy(*inputs)
-        .agg(F.count("*").alias("rows"), F.avg("charges").alias("charges"))
-        .repartition(FOREST_TASKS, *inputs)
-        .sortWithinPartitions(*inputs)
-    )
-    forest = RandomForestRegressor(
-        labelCol="charges", weightCol="rows", predictionCol="foret", seed=SEED, **PLAIN_FOREST
-    )
-    return PipelineModel([coarsen, assemble, forest.fit(assemble.transform(cells))])
-
-
 def category_agreement(predictions: DataFrame) -> DataFrame:
     """How well stored categories agree with those that the rules give the stored costs."""
     cost, category = F.col("cout_predit"), F.col("categorie_risque")

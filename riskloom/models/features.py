@@ -15,6 +15,7 @@ from riskloom.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+FEATURE_SET = "features"
 QUARANTINE = "frais_rejets"
 
 # The first region has no flag: it is the one whose flags are all 0.
@@ -58,7 +59,7 @@ def unusable_rows(costs: DataFrame) -> DataFrame:
 
 
 def save_feature_set(warehouse: Warehouse, costs: DataFrame) -> DataFrame:
-    """Write the training set as CSV, quarantine the rest, and return the set as read back.
+    """Write the training set as CSV, quarantine the rest, and publish the set as read back.
 
     The saved files must have the declared columns, every usable row and no nulls. A risk category
     without rows is reported, since the classifier could never predict it.
@@ -67,7 +68,7 @@ def save_feature_set(warehouse: Warehouse, costs: DataFrame) -> DataFrame:
     written = Observation()
     write_csv(usable_rows(costs).drop("region").observe(written, F.count("*").alias("rows")), path)
 
-    saved = read_csv(warehouse.spark, path, "features")
+    saved = read_csv(warehouse.spark, path, FEATURE_SET)
     rows, complete, categories = saved.selectExpr(
         "count(*)", f"count({', '.join(saved.columns)})", "collect_set(categorie_risque)"
     ).first()
@@ -76,6 +77,8 @@ def save_feature_set(warehouse: Warehouse, costs: DataFrame) -> DataFrame:
     if missing := [name for name in domain.RISK_CATEGORIES if name not in categories]:
         logger.warning("The training set has no row of category %s", ", ".join(missing))
 
-    quarantined = warehouse.replace(QUARANTINE, unusable_rows(costs))
+    with warehouse.transaction():
+        quarantined = warehouse.replace(QUARANTINE, unusable_rows(costs))
+        published = warehouse.replace(FEATURE_SET, saved)
     logger.info("Saved %d training rows to %s, quarantined %d", rows, path, quarantined.count)
-    return saved
+    return published.rows

@@ -1,33 +1,63 @@
-"""Fitting any number of boosted models in one Spark job that reads the rows once.
+"""Fitting MLlib's distributed tree ensembles on the true features.
 
-Rows are assigned to numbered parts (folds, a held-out share, tenths) and summed per part and
-rating cell. Each fit names the parts it trains and validates on. Spark adds up those parts and
-shuffles the sums to one task per fit, or per family of fits that share work. A task receives at
-most two rows per cell, whatever the size of the table.
+A model is a ``PipelineModel`` of the scaler, the feature vector and the trees. MLlib boosts two
+classes only, so the risk model has one classifier per category, each against the other three. A
+fit is a long chain of short Spark jobs, so several fits run side by side.
 """
 
-import json
-import sys
-from collections import defaultdict
-from collections.abc import Sequence
+import math
+import threading
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Row
+from pyspark import inheritable_thread_target
+from pyspark.ml import Estimator, Model, PipelineModel
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from riskloom.domain import RISK_CATEGORIES
-from riskloom.functions.literals import small_table
-from riskloom.models.boosting import BoostedTrees, Settings, boost
-from riskloom.models.cells import AXES, CellSums, cell_features, cell_of
+from riskloom.models.features import FEATURES
+from riskloom.models.scaling import SCALED, fit_scaler
 from riskloom.models.splits import SEED
+from riskloom.sources.workspace import shared_root
 
-# Tasks get this module with the job, so executors need not have the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ROWS_PER_TASK = 100_000
+CONCURRENT_FITS = 8
+
+# Split points are quantiles of each feature's training values; rows keep their exact values.
+SPLIT_CANDIDATES = 256
+
+CHANCES = tuple(f"chance_{category}" for category in RISK_CATEGORIES)
+
+_fit_slots = threading.Semaphore(CONCURRENT_FITS)
+
+
+class Settings(NamedTuple):
+    """``min_split`` rows are needed to split a node; each tree sees ``row_share`` of the rows."""
+
+    trees: int
+    depth: int
+    min_split: int = 2
+    min_leaf: int = 1
+    learning_rate: float = 0.1
+    row_share: float = 1.0
+
+    def as_parameters(self) -> dict:
+        """MLlib limits only leaves. Leaves of half ``min_split`` keep smaller nodes whole."""
+        return {
+            "maxIter": self.trees,
+            "maxDepth": self.depth,
+            "minInstancesPerNode": max(self.min_leaf, math.ceil(self.min_split / 2)),
+            "stepSize": self.learning_rate,
+            "subsamplingRate": self.row_share,
+            "maxBins": SPLIT_CANDIDATES,
+            "seed": SEED,
+        }
 
 
 class ModelKind(NamedTuple):
@@ -57,123 +87,78 @@ RISK = ModelKind(
 KINDS = (COST, RISK)
 
 
-class Fit(NamedTuple):
-    """One model to fit. ``variant`` and ``fold`` only label its result."""
+class NoTrainingRows(ValueError):
+    """A fit was given no usable rows."""
 
-    kind: ModelKind
-    settings: Settings
-    train_parts: tuple[int, ...]
-    validation_parts: tuple[int, ...]
-    variant: int = 0
-    fold: int = 0
-    keep_model: bool = False
 
-    @property
-    def sample(self) -> tuple[tuple[int, ...], tuple[int, ...]]:
-        return self.train_parts, self.validation_parts
+@contextmanager
+def cached_for_fitting(rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows, cached for the fits of the block.
 
-
-_RESULT_SCHEMA = """
-    modele string, variant int, pli int, nb_train bigint, nb_validation bigint,
-    train_score double, score double, macro_f1 double, importances array<double>, model string"""
-
-
-def run_fits(rows: DataFrame, part: Column, fits: Sequence[Fit], seed: int = SEED) -> DataFrame:
-    """One result row per fit that has any rows; ``rows`` come from ``features.usable_rows``.
-
-    ``train_score`` and ``score`` are R² or accuracy on the training and the validation parts.
-    ``model`` is the fitted model as JSON, if the fit asked for it; see ``fitted_model``.
+    Trees draw their rows per partition. The partitions here depend on the rows alone, so a fit
+    gives the same model on any cluster and after the loss of an executor.
     """
-    spark, families = rows.sparkSession, _families(fits)
-    # A sample is a choice of training parts (side 0) and validation parts (side 1).
-    samples = list(dict.fromkeys(family[0].sample for family in families))
-    uses = [
-        (part_number, number, side)
-        for number, sample in enumerate(samples)
-        for side, parts in enumerate(sample)
-        for part_number in parts
-    ]
-    tasks = [(samples.index(family[0].sample), task) for task, family in enumerate(families)]
-    schema = StructType.fromDDL(_RESULT_SCHEMA)
-    arrow_schema = to_arrow_schema(schema)
-
-    def fit_family(sums: pa.Table) -> pa.Table:
-        family = families[sums["task"][0].as_py()]
-        return pa.Table.from_pylist(_fit_family(sums, family, seed), arrow_schema)
-
-    return (
-        _cell_sums(rows, part)
-        .join(F.broadcast(small_table(spark, uses, "part int, sample int, side int")), "part")
-        .groupBy("sample", "side", "cell")
-        .agg(*(F.sum(name).alias(name) for name in (*RISK_CATEGORIES, "cents", "squares")))
-        .join(F.broadcast(small_table(spark, tasks, "sample int, task int")), "sample")
-        .repartitionById(len(tasks), "task")
-        .groupBy("task")
-        .applyInArrow(fit_family, schema)
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_root(rows.sparkSession))
+    tasks = math.ceil(rows.count() / ROWS_PER_TASK) or 1
+    dealt = rows.repartition(tasks, "dossier_id").sortWithinPartitions("dossier_id").persist()
+    try:
+        yield dealt
+    finally:
+        dealt.unpersist()
+
+
+def fit_boosted(training: DataFrame, kind: ModelKind) -> PipelineModel:
+    """Boosted trees with the kind's settings, on rows of ``features.usable_rows``."""
+    parameters = kind.settings.as_parameters()
+    if not kind.classify:
+        regressor = GBTRegressor(labelCol="charges", predictionCol="cout_predit", **parameters)
+        return fit_pipeline(training, regressor)
+    classifiers = (
+        GBTClassifier(labelCol=category, predictionCol="", **parameters)
+        .setRawPredictionCol("")
+        .setProbabilityCol(chance)
+        for category, chance in zip(RISK_CATEGORIES, CHANCES)
     )
+    labels = {name: (F.col("categorie_risque") == name).cast("int") for name in RISK_CATEGORIES}
+    return fit_pipeline(training.withColumns(labels), *classifiers)
 
 
-def fitted_model(result: Row | None) -> BoostedTrees:
-    """The model in a result row of ``run_fits``."""
-    if result is None or result["model"] is None:
-        raise ValueError("There are no usable rows to train on.")
-    return BoostedTrees.from_document(json.loads(result["model"]))
+def fit_pipeline(training: DataFrame, *estimators: Estimator) -> PipelineModel:
+    """Learn the scaling, then fit the estimators side by side on the scaled features."""
+    if training.isEmpty():
+        raise NoTrainingRows("There are no usable rows to train on.")
+    inputs = [SCALED.get(name, name) for name in FEATURES]
+    preparation = [fit_scaler(training), VectorAssembler(inputCols=inputs, outputCol="features")]
+    prepared = PipelineModel(preparation).transform(training)
 
+    def fit(estimator: Estimator) -> Model:
+        with _fit_slots:
+            return estimator.fit(prepared)
 
-def _families(fits: Sequence[Fit]) -> list[list[Fit]]:
-    """The fits grouped by what they must have in common to share work, slowest first."""
-    families = defaultdict(list)
-    for fit in sorted(fits, key=lambda fit: (fit.kind.classify, fit.settings.depth), reverse=True):
-        fit.settings.check()
-        families[fit.kind, fit.sample, fit.settings.depth, fit.settings.row_share].append(fit)
-    return list(families.values())
+    return PipelineModel([*preparation, *side_by_side(fit, estimators)])
 
 
-def _cell_sums(rows: DataFrame, part: Column) -> DataFrame:
-    # Whole cents add up exactly, so the trees do not depend on how the rows are partitioned.
-    cents = (F.col("charges") * 100).cast("double")
-    category = F.col("categorie_risque")
-    return rows.groupBy(cell_of(F.struct(*AXES)).alias("cell"), part.alias("part")).agg(
-        *(F.count_if(category == name).alias(name) for name in RISK_CATEGORIES),
-        F.sum(cents).alias("cents"),
-        F.sum(cents * cents).alias("squares"),
-    )
+def first_trees(model: PipelineModel, count: int) -> PipelineModel:
+    """The model that boosting had reached after ``count`` trees, without fitting it again."""
+    scaler, assembler, *ensembles = model.stages
+
+    def shortened(ensemble: Model) -> Model:
+        # Only the Scala API has the constructor that takes trees.
+        whole = ensemble._java_obj
+        build = getattr(SparkSession.active()._jvm, whole.getClass().getName())
+        parts = whole.trees()[:count], whole.treeWeights()[:count]
+        short = type(ensemble)(build(whole.uid(), *parts))
+        return short.copy(ensemble.extractParamMap())
+
+    return PipelineModel([scaler, assembler, *map(shortened, ensembles)])
 
 
-def _fit_family(sums: pa.Table, family: Sequence[Fit], seed: int) -> list[dict]:
-    """The work of one task. Without training rows a fit's result has only its counts."""
-    cells, train, validation = _by_side(sums)
-    kind, counts = family[0].kind, {"nb_train": train.count, "nb_validation": validation.count}
-    results = {
-        fit: {"modele": kind.name, "variant": fit.variant, "pli": fit.fold, **counts}
-        for fit in family
-    }
-    if not train.count:
-        return list(results.values())
-
-    score = CellSums.accuracy if kind.classify else CellSums.r_squared
-    features, members = cell_features(cells), [fit.settings for fit in family]
-    for settings, model, predicted in boost(features, train, kind.classify, members, seed):
-        for fit in (fit for fit in family if fit.settings == settings):
-            results[fit].update(
-                train_score=score(train, predicted),
-                score=score(validation, predicted),
-                macro_f1=validation.macro_f1(predicted) if kind.classify else None,
-                importances=model.importances(),
-                model=json.dumps(model.to_document()) if fit.keep_model else None,
-            )
-    return list(results.values())
-
-
-def _by_side(sums: pa.Table) -> tuple[np.ndarray, CellSums, CellSums]:
-    """The cells that occur on either side, and each side's sums in that order."""
-    cells, places = np.unique(sums["cell"].to_numpy(), return_inverse=True)
-
-    def spread(name: str) -> np.ndarray:
-        values = sums[name].to_numpy()
-        by_side = np.zeros((2, len(cells)), values.dtype)
-        by_side[sums["side"].to_numpy(), places] = values
-        return by_side
-
-    by_category = np.stack([spread(name) for name in RISK_CATEGORIES], axis=1)
-    return cells, *map(CellSums, by_category, spread("cents") / 1e2, spread("squares") / 1e4)
+def side_by_side(work: Callable, items: Iterable) -> list:
+    """``work`` for each item, in threads whose Spark jobs belong to the caller's job group."""
+    # Each item is wrapped anew, since threads must not share one copy of the job properties.
+    inheriting = inheritable_thread_target(SparkSession.active())
+    with ThreadPoolExecutor(CONCURRENT_FITS) as threads:
+        started = [threads.submit(inheriting(work), item) for item in items]
+        return [each.result() for each in started]

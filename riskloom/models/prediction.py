@@ -1,64 +1,60 @@
-"""Applying boosted models to tables of any size."""
+"""Applying the models, and measuring them. The trees run in the JVM and shuffle nothing."""
 
-from collections.abc import Callable
+import statistics
+from collections import Counter
+from typing import NamedTuple
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.domain import RISK_CATEGORIES
-from riskloom.models.boosting import BoostedTrees
-from riskloom.models.cells import AXES, MAX_CELLS, cell_features, cell_of
-from riskloom.operators.sizing import input_bytes
+from riskloom.models.fitting import CHANCES
+from riskloom.models.scaling import SCALED
 
-# Beyond this size, rating every possible cell is cheaper than a scan for those that occur.
-RATE_ALL_CELLS_ABOVE_BYTES = 2 << 30
 
+class Scores(NamedTuple):
+    """``main`` is R² or accuracy. It is None where it is undefined, as is a regression's F1."""
 
-def predicted_cost(model: BoostedTrees, cell: Column) -> Column:
-    @F.arrow_udf("double")
-    def cost(cells: pa.Array) -> pa.Array:
-        return pa.array(model.predict(cell_features(cells.to_numpy()))[0])
+    rows: int
+    main: float | None = None
+    macro_f1: float | None = None
 
-    return cost(cell)
 
+def with_predictions(rows: DataFrame, model: PipelineModel) -> DataFrame:
+    """Add ``cout_predit``, or ``categorie_predite`` and ``score_risque``, to rows of features.
 
-def predicted_risk(model: BoostedTrees, cell: Column) -> Column:
-    """A struct of the most probable ``categorie`` and its probability, ``score``."""
-
-    @F.arrow_udf("categorie string, score double")
-    def risk(cells: pa.Array) -> pa.Array:
-        chances = model.predict(cell_features(cells.to_numpy()))
-        fields = [pa.array(RISK_CATEGORIES).take(chances.argmax(axis=0)), chances.max(axis=0)]
-        return pa.StructArray.from_arrays(fields, ["categorie", "score"])
-
-    return risk(cell)
-
-
-def with_rate_card(
-    rows: DataFrame, inputs: Column, rate: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Add the columns that ``rate`` adds to a table with one row per ``cell``.
-
-    Only cells visit Python, and the rows are not shuffled: the rated cells, of which there are at
-    most ``MAX_CELLS``, are broadcast to them. Null inputs get nulls.
+    The four classifiers' probabilities are scaled to add up to 1.
     """
-    placed = rows.withColumn("cell", cell_of(inputs))
-    if input_bytes(rows) > RATE_ALL_CELLS_ABOVE_BYTES:
-        cells = rows.sparkSession.range(MAX_CELLS).selectExpr("int(id) AS cell")
-    else:
-        cells = placed.select("cell").distinct().dropna()
-    return placed.join(F.broadcast(rate(cells)), "cell", "left").drop("cell")
-
-
-def with_predictions(rows: DataFrame, model: BoostedTrees) -> DataFrame:
-    """Add ``cout_predit``, or ``categorie_predite`` and ``score_risque``, to training rows."""
-
-    def rate(cells: DataFrame) -> DataFrame:
-        if not model.classifies:
-            return cells.withColumn("cout_predit", predicted_cost(model, F.col("cell")))
-        return cells.withColumn("risk", predicted_risk(model, F.col("cell"))).selectExpr(
-            "cell", "risk.categorie AS categorie_predite", "risk.score AS score_risque"
-        )
-
-    return with_rate_card(rows, F.struct(*AXES), rate)
+    predicted = model.transform(rows).drop(*SCALED.values(), "features")
+    if CHANCES[0] not in predicted.columns:
+        return predicted
+    chances = F.array(*(vector_to_array(F.col(name))[1] for name in CHANCES))
+    best = F.array_max("chances")
+    place = F.array_position("chances", best).cast("int")
+    total = sum(F.col("chances")[at] for at in range(len(CHANCES)))
+    return (
+        predicted.withColumn("chances", chances)
+        .withColumn("categorie_predite", F.element_at(F.lit(list(RISK_CATEGORIES)), place))
+        .withColumn("score_risque", best / total)
+        .drop("chances", *CHANCES)
+    )
+
+
+def measure(rows: DataFrame, model: PipelineModel) -> Scores:
+    """How well the model predicts the rows' charges or categories."""
+    predicted = with_predictions(rows, model)
+    if "categorie_predite" not in predicted.columns:
+        r2 = "1 - try_divide(avg(pow(charges - cout_predit, 2)), var_pop(charges))"
+        return Scores(*predicted.selectExpr("count(*)", r2).first())
+    hits, mentions = Counter(), Counter()
+    confusion = predicted.groupBy("categorie_risque", "categorie_predite").count()
+    for truth, guess, count in sorted(confusion.collect()):
+        hits[truth] += count * (truth == guess)
+        mentions[truth] += count
+        mentions[guess] += count
+    if not (total := mentions.total() // 2):
+        return Scores(0)
+    f1 = statistics.fmean(2 * hits[category] / count for category, count in mentions.items())
+    return Scores(total, hits.total() / total, f1)

@@ -10,6 +10,7 @@ import uuid
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.sources.files import Files, Journal
@@ -32,13 +33,13 @@ class ModelNotDeployed(LookupError):
 
 @dataclass(frozen=True)
 class Run:
-    """A trained model as a JSON document, and what is known about it.
+    """A trained model, as an MLlib pipeline or a JSON document, and what is known about it.
 
     ``criterion`` names the metric on which it must beat the production model.
     """
 
     algorithm: str
-    model: dict
+    model: PipelineModel | dict
     criterion: str
     metrics: dict[str, float | None]
     parameters: dict = field(default_factory=dict)
@@ -70,8 +71,12 @@ class ModelRegistry:
         if baseline is None or (score is not None and score > baseline):
             cards = self._journal(name, "cards")
             version = cards.last_number() + 1
-            file = f"models/v{version}-{uuid.uuid4().hex[:8]}.json"
-            self._files.publish_json(f"{self.root}/{name}/{file}", run.model)
+            file = f"models/v{version}-{uuid.uuid4().hex[:8]}"
+            if isinstance(run.model, PipelineModel):
+                run.model.save(f"{self.root}/{name}/{file}")
+            else:
+                file += ".json"
+                self._files.publish_json(f"{self.root}/{name}/{file}", run.model)
             cards.write(version, {**entry, "version": version, "fichier": file})
 
         runs = self._journal(name, "runs")
@@ -91,19 +96,21 @@ class ModelRegistry:
         required = {"version", "algorithme", "critere", "metriques", "fichier"}
         return card if isinstance(card, dict) and required <= card.keys() else None
 
+    def is_deployed(self, name: str, version: int | None = None) -> bool:
+        """Whether both the card and the model of a version, by default of production, are there."""
+        card = self.card(name, version)
+        return card is not None and self._files.exists(f"{self.root}/{name}/{card['fichier']}")
+
     def baseline(self, name: str, metric: str) -> float | None:
-        """The production model's value of a metric; None unless both card and model are there."""
-        card = self.card(name)
-        if card is None or not self._files.exists(f"{self.root}/{name}/{card['fichier']}"):
-            return None
-        return card["metriques"].get(metric)
+        """The production model's value of a metric; None unless it is deployed."""
+        return self.card(name)["metriques"].get(metric) if self.is_deployed(name) else None
 
-    def load(self, name: str, version: int | None = None) -> dict:
-        """The saved document of a version, by default of production."""
-        card = self.card(name, version)
-        if card is None or not self._files.exists(path := f"{self.root}/{name}/{card['fichier']}"):
+    def load(self, name: str, version: int | None = None) -> PipelineModel | dict:
+        """The saved model of a version, by default of production."""
+        if not self.is_deployed(name, version):
             raise ModelNotDeployed(f"{self.root} holds no such model {name}; train it first.")
-        return self._files.read_json(path)
+        path = f"{self.root}/{name}/{self.card(name, version)['fichier']}"
+        return self._files.read_json(path) if path.endswith(".json") else PipelineModel.load(path)
 
     def summary(self, name: str) -> str:
         """One line on the production model, such as ``boosting v2 (R²=0.8806)``."""

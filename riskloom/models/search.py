@@ -1,15 +1,24 @@
 """Searching a grid of settings by cross-validation. The deployed models are never touched."""
 
 import itertools
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.models.boosting import Settings
-from riskloom.models.fitting import ModelKind, fitted_model, run_fits
-from riskloom.models.splits import is_test, random_fold, with_holdout
-from riskloom.models.training import fold_fits, held_out_metrics, holdout_fits
+from riskloom.models.fitting import (
+    ModelKind,
+    NoTrainingRows,
+    Settings,
+    cached_for_fitting,
+    first_trees,
+    fit_boosted,
+    side_by_side,
+)
+from riskloom.models.prediction import measure
+from riskloom.models.splits import FOLDS, is_test, random_fold, with_holdout
+from riskloom.models.training import held_out_metrics, mean_and_deviation
 from riskloom.operators.selection import stacked
 
 Grid = Mapping[str, Sequence]
@@ -36,18 +45,33 @@ def combinations(kind: ModelKind, grid: Grid) -> list[Settings]:
 
 
 def cross_validated_scores(
-    training_rows: DataFrame, kind: ModelKind, candidates: Sequence[Settings]
-) -> DataFrame:
-    """Mean R² or macro F1 over the same five folds, as ``score_cv`` per candidate ``variant``."""
-    fits = [
-        fit
-        for variant, settings in enumerate(candidates)
-        for fit in fold_fits(kind, settings, variant=variant)
-    ]
-    # Rounding keeps the order of summation from deciding between candidates that are equal.
-    mean = F.round(F.avg("macro_f1" if kind.classify else "score"), 12)
-    results = run_fits(training_rows, random_fold(), fits)
-    return results.groupBy("variant").agg(mean.alias("score_cv"))
+    training: DataFrame, kind: ModelKind, candidates: Sequence[Settings]
+) -> dict[Settings, float | None]:
+    """Each candidate's mean R² or macro F1 over the rows' five values of ``fold``.
+
+    Candidates that differ only in their number of trees share one fit, of which they are prefixes.
+    """
+    families = defaultdict(list)
+    for settings in candidates:
+        families[tuple(settings._replace(trees=0).as_parameters().values())].append(settings)
+
+    def validate(task: tuple[list[Settings], int]) -> dict[Settings, float | None]:
+        family, own = task[0], F.col("fold") == task[1]
+        try:
+            model = fit_boosted(training.filter(~own), kind._replace(settings=max(family)))
+        except NoTrainingRows:
+            return {}
+        by_trees = {}
+        for trees in {settings.trees for settings in family}:
+            scores = measure(training.filter(own), first_trees(model, trees))
+            by_trees[trees] = scores.macro_f1 if kind.classify else scores.main
+        return {settings: by_trees[settings.trees] for settings in family}
+
+    results = side_by_side(validate, itertools.product(families.values(), range(FOLDS)))
+    return {
+        settings: mean_and_deviation(result.get(settings) for result in results)[0]
+        for settings in candidates
+    }
 
 
 def search(usable: DataFrame, kind: ModelKind, grid: Grid) -> DataFrame:
@@ -57,26 +81,24 @@ def search(usable: DataFrame, kind: ModelKind, grid: Grid) -> DataFrame:
     measured on the held-out rows. The current settings win a tie.
     """
     rows = with_holdout(usable)
-    candidates = combinations(kind, grid)
-    scores = cross_validated_scores(rows.filter(~is_test()), kind, candidates).collect()
-    scored = {variant: score for variant, score in sorted(scores) if score is not None}
-    choices = {"candidat": max(scored, key=scored.get, default=0), "actuel": 0}
-
-    refits = holdout_fits(rows, [(kind, candidates[variant]) for variant in choices.values()])
-    results = {result["variant"]: result for result in refits.collect()}
+    with cached_for_fitting(rows.withColumn("fold", random_fold())) as cached:
+        training, count = cached.filter(~is_test()), cached.count()
+        scores = cross_validated_scores(training, kind, combinations(kind, grid))
+        scored = (settings for settings, score in scores.items() if score is not None)
+        best = max(scored, key=scores.get, default=kind.settings)
+        choices = {"candidat": best, "actuel": kind.settings}
+        refits = side_by_side(
+            lambda settings: fit_boosted(training, kind._replace(settings=settings)),
+            choices.values(),
+        )
     shown = ("exactitude", "f1") if kind.classify else ("r2", "mae")
-    reports = []
-    for place, (choice, variant) in enumerate(choices.items()):
-        model = fitted_model(results.get(place))
-        count = results[place]["nb_train"] + results[place]["nb_validation"]
-        settings = zip(_SETTING_COLUMNS, candidates[variant])
-        reports.append(
-            held_out_metrics(rows, kind, model).select(
-                F.lit(choice).alias("choix"),
-                F.lit(count).cast("bigint").alias("nb"),
-                *(F.lit(value).alias(name) for name, value in settings),
-                F.lit(scored.get(variant)).cast("double").alias("score_cv"),
-                *(F.col(name).alias(f"{name}_test") for name in shown),
-            )
+    return stacked(
+        held_out_metrics(rows, kind, model).select(
+            F.lit(choice).alias("choix"),
+            F.lit(count).cast("bigint").alias("nb"),
+            *(F.lit(value).alias(name) for name, value in zip(_SETTING_COLUMNS, settings)),
+            F.lit(scores[settings]).cast("double").alias("score_cv"),
+            *(F.col(name).alias(f"{name}_test") for name in shown),
         )
-    return stacked(reports)
+        for (choice, settings), model in zip(choices.items(), refits)
+    )

@@ -1,17 +1,24 @@
 """Training the two production models and passing them through the promotion gate."""
 
 import statistics
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.literals import small_table
-from riskloom.models.boosting import BoostedTrees, Settings
 from riskloom.models.features import FEATURES
-from riskloom.models.fitting import KINDS, Fit, ModelKind, fitted_model, run_fits
+from riskloom.models.fitting import (
+    KINDS,
+    ModelKind,
+    NoTrainingRows,
+    cached_for_fitting,
+    fit_boosted,
+    side_by_side,
+)
 from riskloom.models.metrics import classification_report, regression_metrics
-from riskloom.models.prediction import with_predictions
+from riskloom.models.prediction import Scores, measure, with_predictions
 from riskloom.models.registry import ModelRegistry, Run
 from riskloom.models.splits import FOLDS, SEED, TEST_SHARE, is_test, random_fold, with_holdout
 
@@ -20,83 +27,82 @@ def train(registry: ModelRegistry, usable: DataFrame, kind: ModelKind) -> DataFr
     """Fit a model, evaluate it and submit the run; return the rows with split and predictions.
 
     The run records the metrics on the held-out fifth and the main metric's mean and deviation over
-    five folds of all rows. Nothing is scaled, since scaling does not change a tree. If the model
-    is promoted, the predictions come from its saved copy.
+    five folds of all rows. If the model is promoted, the predictions come from its saved copy.
     """
     rows = with_holdout(usable)
-    parts = tuple(range(2 * FOLDS))
-    fits = [
-        Fit(kind, kind.settings, parts[:FOLDS], parts[FOLDS:], keep_model=True),
-        *fold_fits(kind, kind.settings, parts),
-    ]
-    part = is_test().cast("int") * FOLDS + random_fold()
-    results = {result["pli"]: result for result in run_fits(rows, part, fits).collect()}
-    model = fitted_model(results.pop(0, None))
-
-    held_out = held_out_metrics(rows, kind, model)
-    metrics = dict(zip(held_out.columns, held_out.first()))
-    if scores := [result["score"] for result in results.values() if result["score"] is not None]:
-        metrics[f"{kind.metric}_cv_moyenne"] = round(statistics.fmean(scores), 4)
-        metrics[f"{kind.metric}_cv_ecart_type"] = round(statistics.pstdev(scores), 4)
-    if registry.submit(kind.name, _run(kind, model, metrics)):
-        model = deployed_model(registry, kind)
+    with cached_for_fitting(rows.withColumn("fold", random_fold())) as cached:
+
+        def fit(fold: int | None) -> PipelineModel | Scores:
+            if fold is None:
+                return fit_boosted(cached.filter(~is_test()), kind)
+            return validate_fold(cached, kind, fold)
+
+        model, *folds = side_by_side(fit, [None, *range(FOLDS)])
+        metrics = held_out_metrics(cached, kind, model).first().asDict()
+
+    spread = mean_and_deviation(fold.main for fold in folds)
+    for name, value in zip(("moyenne", "ecart_type"), spread):
+        metrics[f"{kind.metric}_cv_{name}"] = value and round(value, 4)
+    split = {"features": FEATURES, "test_share": TEST_SHARE, "seed": SEED}
+    run = Run("boosting", model, kind.metric, metrics, kind.settings._asdict() | split)
+    if registry.submit(kind.name, run):
+        model = registry.load(kind.name)
     return with_predictions(rows, model)
 
 
-def deploy_both(registry: ModelRegistry, usable: DataFrame) -> None:
-    """Fit and submit the same two models as ``train`` in one job, with their main metric only."""
-    results = holdout_fits(with_holdout(usable), [(kind, kind.settings) for kind in KINDS])
-    by_name = {result["modele"]: result for result in results.collect()}
-    for kind in KINDS:
-        model, score = fitted_model(by_name.get(kind.name)), by_name[kind.name]["score"]
-        registry.submit(kind.name, _run(kind, model, {kind.metric: score and round(score, 4)}))
+def deploy_missing(
+    registry: ModelRegistry, usable: DataFrame, kinds: Sequence[ModelKind] = KINDS
+) -> None:
+    """Train the models of which the registry has no production version."""
+    for kind in kinds:
+        if not registry.is_deployed(kind.name):
+            train(registry, usable, kind)
 
 
-def deployed_model(registry: ModelRegistry, kind: ModelKind) -> BoostedTrees:
-    """The production model of a kind. A missing one is an error."""
-    return BoostedTrees.from_document(registry.load(kind.name))
+def deployment_status(registry: ModelRegistry, usable: DataFrame) -> DataFrame:
+    """Per kind of model: its production card, and how it does on the rows that are held out now.
 
+    ``atteint`` says whether it still meets its objective there.
+    """
+    held_out = with_holdout(usable).filter(is_test())
+
+    def status(kind: ModelKind) -> tuple:
+        version, now = None, Scores(0)
+        if registry.is_deployed(kind.name):
+            version = registry.card(kind.name)["version"]
+            now = measure(held_out, registry.load(kind.name))
+        recorded = (version, registry.summary(kind.name), registry.baseline(kind.name, kind.metric))
+        met = now.main is not None and now.main > kind.objective
+        return kind.name, *recorded, now.rows, now.main and round(now.main, 4), kind.objective, met
 
-def deployment_status(registry: ModelRegistry) -> DataFrame:
-    """Per kind of model: the production version, its summary and whether it meets its objective."""
-    rows = []
-    for kind in KINDS:
-        card, score = registry.card(kind.name) or {}, registry.baseline(kind.name, kind.metric)
-        met = score is not None and score > kind.objective
-        summary = registry.summary(kind.name)
-        rows.append((kind.name, card.get("version"), summary, score, kind.objective, met))
     schema = """
-        modele string, version int, resume string, score double, objectif double, atteint boolean"""
-    return small_table(registry.spark, rows, schema)
-
-
-def holdout_fits(rows: DataFrame, variants: Sequence[tuple[ModelKind, Settings]]) -> DataFrame:
-    """Results of fitting each variant on the training rows and validating it on the test rows."""
-    fits = [
-        Fit(kind, settings, (0,), (1,), variant, keep_model=True)
-        for variant, (kind, settings) in enumerate(variants)
-    ]
-    return run_fits(rows, is_test().cast("int"), fits)
-
-
-def fold_fits(
-    kind: ModelKind, settings: Settings, parts: Sequence[int] = range(FOLDS), variant: int = 0
-) -> list[Fit]:
-    """The fits of a cross-validation. Part ``p`` belongs to fold ``p % FOLDS + 1``."""
-    return [
-        Fit(
-            kind,
-            settings,
-            train_parts=tuple(part for part in parts if part % FOLDS != fold),
-            validation_parts=tuple(part for part in parts if part % FOLDS == fold),
-            variant=variant,
-            fold=fold + 1,
-        )
-        for fold in range(FOLDS)
-    ]
-
-
-def held_out_metrics(rows: DataFrame, kind: ModelKind, model: BoostedTrees) -> DataFrame:
+        modele string, version int, resume string, score double,
+        nb_test bigint, score_actuel double, objectif double, atteint boolean"""
+    return small_table(registry.spark, side_by_side(status, KINDS), schema)
+
+
+def holdout_model(rows: DataFrame, kind: ModelKind) -> PipelineModel:
+    """The model that ``train`` fits to rows of ``with_holdout``."""
+    with cached_for_fitting(rows) as cached:
+        return fit_boosted(cached.filter(~is_test()), kind)
+
+
+def validate_fold(rows: DataFrame, kind: ModelKind, fold: int) -> Scores:
+    """The scores on one ``fold`` of a model fitted on the others."""
+    own = F.col("fold") == fold
+    try:
+        return measure(rows.filter(own), fit_boosted(rows.filter(~own), kind))
+    except NoTrainingRows:
+        return Scores(rows.filter(own).count())
+
+
+def mean_and_deviation(scores: Iterable[float | None]) -> tuple[float | None, float | None]:
+    """The mean and the population deviation of the scores that are defined."""
+    known = [score for score in scores if score is not None]
+    return (statistics.fmean(known), statistics.pstdev(known)) if known else (None, None)
+
+
+def held_out_metrics(rows: DataFrame, kind: ModelKind, model: PipelineModel) -> DataFrame:
     """One row: R², MAE and RMSE, or accuracy and macro F1, precision and recall, on test rows."""
     predicted = with_predictions(rows.filter(is_test()), model)
     if not kind.classify:
@@ -104,13 +110,3 @@ def held_out_metrics(rows: DataFrame, kind: ModelKind, model: BoostedTrees) -> D
     report = classification_report(predicted, F.col("categorie_risque"), F.col("categorie_predite"))
     names = ("exactitude", "f1", "precision", "rappel")
     return report.filter("categorie = 'macro'").agg(*(F.max(name).alias(name) for name in names))
-
-
-def _run(kind: ModelKind, model: BoostedTrees, metrics: dict) -> Run:
-    parameters = {
-        **kind.settings._asdict(),
-        "features": FEATURES,
-        "test_share": TEST_SHARE,
-        "seed": SEED,
-    }
-    return Run("boosting", model.to_document(), kind.metric, metrics, parameters)

@@ -1,11 +1,13 @@
 """Inputs that several jobs prepare in the same way."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.models.features import usable_rows
 from riskloom.models.registry import ModelRegistry
-from riskloom.models.training import deploy_both
+from riskloom.models.training import deploy_missing
 from riskloom.sources.tables import read_table
+from riskloom.sources.workspace import shared_root
 
 
 def usable_costs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,11 +15,19 @@ def usable_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_rows(read_table(spark, data_dir, "frais_medicaux"))
 
 
+def open_registry(spark: SparkSession, data_dir: str, registry_dir: str | None) -> ModelRegistry:
+    """The given registry, or else this application's own one for exactly these training rows."""
+    if registry_dir is None:
+        digest = usable_costs(spark, data_dir).agg(F.hex(F.bit_xor(F.xxhash64("*")))).first()[0]
+        registry_dir = f"{shared_root(spark)}/models-{spark.sparkContext.applicationId}-{digest}"
+    return ModelRegistry(spark, registry_dir)
+
+
 def production_registry(
     spark: SparkSession, data_dir: str, registry_dir: str | None
 ) -> ModelRegistry:
-    """The given registry as it is, or else a new one with both models trained on ``data_dir``."""
-    registry = ModelRegistry(spark, registry_dir)
+    """The given registry as it is, or else the application's own with both models deployed."""
+    registry = open_registry(spark, data_dir, registry_dir)
     if registry_dir is None:
-        deploy_both(registry, usable_costs(spark, data_dir))
+        deploy_missing(registry, usable_costs(spark, data_dir))
     return registry

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.models import evaluation, features, linear, search, splits, training
+from riskloom.models import evaluation, features, linear, scaling, search, splits, training
 from riskloom.models.fitting import COST, RISK
 from riskloom.models.registry import ModelRegistry
-from riskloom.plans.inputs import production_registry, usable_costs
+from riskloom.plans.inputs import open_registry, production_registry, usable_costs
 from riskloom.sources.tables import read_table
 from riskloom.sources.warehouse import Warehouse
 
@@ -43,11 +43,19 @@ def stratified_split(
     return splits.with_stratified_holdout(rows, test_share, seed)
 
 
+def scale_training_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The models' inputs, with age, body mass and children scaled as the training rows suggest."""
+    rows = splits.with_holdout(usable_costs(spark, data_dir))
+    scaled = scaling.fit_scaler(rows.filter(~splits.is_test())).transform(rows)
+    inputs = (F.col(scaling.SCALED.get(name, name)).alias(name) for name in features.FEATURES)
+    return scaled.select("dossier_id", "ensemble", *inputs)
+
+
 def train_cost_model(
     spark: SparkSession, data_dir: str, registry_dir: str | None = None
 ) -> DataFrame:
     """Train the yearly cost model and deploy it if it is better; return its predictions."""
-    registry = ModelRegistry(spark, registry_dir)
+    registry = open_registry(spark, data_dir, registry_dir)
     predicted = training.train(registry, usable_costs(spark, data_dir), COST)
     return predicted.select("dossier_id", "ensemble", "charges", "cout_predit")
 
@@ -56,7 +64,7 @@ def train_risk_model(
     spark: SparkSession, data_dir: str, registry_dir: str | None = None
 ) -> DataFrame:
     """Train the risk classifier and deploy it if it is better; return its predictions."""
-    registry = ModelRegistry(spark, registry_dir)
+    registry = open_registry(spark, data_dir, registry_dir)
     predicted = training.train(registry, usable_costs(spark, data_dir), RISK)
     return predicted.selectExpr(
         "dossier_id",
@@ -91,8 +99,9 @@ def promote_models(
 def deployed_models(
     spark: SparkSession, data_dir: str, registry_dir: str | None = None
 ) -> DataFrame:
-    """The version and summary of both production models, for the monitoring page."""
-    return training.deployment_status(production_registry(spark, data_dir, registry_dir))
+    """Both production models' versions, and how they do on today's held-out billed costs."""
+    registry = production_registry(spark, data_dir, registry_dir)
+    return training.deployment_status(registry, usable_costs(spark, data_dir))
 
 
 def cross_validate_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,9 +123,11 @@ def search_risk_model(
     return search.search(usable_costs(spark, data_dir), RISK, grid)
 
 
-def compare_cost_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_cost_models(
+    spark: SparkSession, data_dir: str, forest_depth: int = evaluation.FOREST_DEPTH
+) -> DataFrame:
     """A linear model, a random forest and boosted trees, ranked on held-out charges."""
-    return evaluation.compare_algorithms(usable_costs(spark, data_dir))
+    return evaluation.compare_algorithms(usable_costs(spark, data_dir), forest_depth)
 
 
 def smoker_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

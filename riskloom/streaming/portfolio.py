@@ -8,7 +8,6 @@ from riskloom.portfolio import changes, overview
 from riskloom.portfolio.calls import distinct_calls
 from riskloom.portfolio.rules import SCORING_RULES
 from riskloom.sources.warehouse import Warehouse
-from riskloom.sources.workspace import materialize
 from riskloom.streaming.runner import start
 from riskloom.underwriting.scoring import RESULT_COLUMNS, Underwriter, check_inputs
 
@@ -56,8 +55,7 @@ def start_scoring(
     def store(batch: DataFrame) -> None:
         requests = distinct_calls(batch, ["scorer"], *SCORING_RULES)
         new = warehouse.unseen(requests, "appel_id", ANSWERS)
-        checked = materialize(check_inputs(new, regions))
-        answers = underwriter.score(checked).select(
+        answers = underwriter.score(check_inputs(new, regions)).select(
             "appel_id", F.isnull("motif").alias("valide"), "version_modele", *RESULT_COLUMNS
         )
         warehouse.append(ANSWERS, answers)

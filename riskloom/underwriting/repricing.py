@@ -33,10 +33,10 @@ def reprice(warehouse: Warehouse, underwriter: Underwriter, run_time: datetime)
             .join(in_force(contracts).select("client_id").distinct(), "client_id")
             .select("client_id", *SCORING_RULES)
         )
-        due = materialize(accepted(check_inputs(stale, regions)))
+        due = accepted(materialize(underwriter.score(check_inputs(stale, regions))))
         first_id = warehouse.next_id("predictions")
         numbered = with_row_number(due, "prediction_id", ["client_id"], start=first_id)
-        dated = underwriter.score(numbered).withColumn("date_prediction", timestamp(run_time))
+        dated = numbered.withColumn("date_prediction", timestamp(run_time))
         offers = warehouse.append("predictions", dated).rows
 
         shown = ["version_modele", "ancienne_prime", "cout_predit", "categorie_risque", "prime"]

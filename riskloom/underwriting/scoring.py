@@ -1,5 +1,7 @@
 """Offers for people: cost, risk category, confidence, premium, margin and decision."""
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,13 +9,14 @@ from riskloom.functions.fingerprint import fingerprint, model_inputs
 from riskloom.functions.underwriting import (
     MONEY,
     body_mass_index,
+    premium,
     pricing,
     weight_at_standard_height,
 )
-from riskloom.models.fitting import COST, RISK
-from riskloom.models.prediction import predicted_cost, predicted_risk, with_rate_card
+from riskloom.models.features import FEATURES, REGION_FLAGS
+from riskloom.models.fitting import COST, RISK, side_by_side
+from riskloom.models.prediction import with_predictions
 from riskloom.models.registry import ModelRegistry
-from riskloom.models.training import deployed_model
 from riskloom.operators.joins import join_skewed
 from riskloom.operators.validation import Rules, accepted, first_broken, rejected
 from riskloom.portfolio.calls import distinct_calls
@@ -28,38 +31,45 @@ UNSCORABLE_CLIENTS = "scores_rejets"
 # The part of an offer that a stored prediction keeps.
 RESULT_COLUMNS = ("cout_predit", "categorie_risque", "score_risque", "prime", "decision")
 
-# The highest cost whose premium still fits a money column.
-MAX_COST = 55_000_000
+_CHECKED_COLUMNS = (*SCORING_RULES, "nom_region", "motif", "version_modele")
 
 
 class Underwriter:
     """The production models of a registry, loaded once. A missing one is an error."""
 
     def __init__(self, registry: ModelRegistry):
-        self._cost_model = deployed_model(registry, COST)
-        self._risk_model = deployed_model(registry, RISK)
+        self._models = side_by_side(registry.load, [COST.name, RISK.name])
 
     def score(self, checked: DataFrame) -> DataFrame:
         """Add the offer to rows of ``check_inputs``; it is null where there is a ``motif``.
 
-        The category comes from the classifier, not from the cost limits of the rules.
+        The category comes from the classifier, not from the cost limits of the rules. A row whose
+        cost or premium would not fit a money column gets the motif ``cout``.
         """
-        return with_rate_card(checked, F.when(F.isnull("motif"), model_inputs()), self._rate)
-
-    def _rate(self, cells: DataFrame) -> DataFrame:
-        cell = F.col("cell")
-        predicted = cells.select(
-            cell,
-            predicted_cost(self._cost_model, cell).alias("cost"),
-            predicted_risk(self._risk_model, cell).alias("risk"),
-        ).selectExpr(
-            "cell",
-            f"CAST(greatest(least(cost, {MAX_COST}), -{MAX_COST}) AS {MONEY}) AS cout_predit",
-            "risk.categorie AS categorie_risque",
-            "CAST(risk.score AS decimal(5,4)) AS score_risque",
+        inputs = F.when(F.isnull("motif"), model_inputs())
+        features = (
+            inputs["region"] == REGION_FLAGS[name] if name in REGION_FLAGS else inputs[name]
+            for name in FEATURES
+        )
+        rows = checked.select(
+            F.struct("*").alias("person"),
+            *(F.zeroifnull(v.cast("double")).alias(name) for name, v in zip(FEATURES, features)),
+        )
+        predicted = functools.reduce(with_predictions, self._models, rows).select(
+            "person.*",
+            F.col("cout_predit").try_cast(MONEY).alias("cout_predit"),
+            F.col("categorie_predite").alias("categorie_risque"),
+            F.col("score_risque").cast("decimal(5,4)"),
+        )
+        cost, category = F.col("cout_predit"), F.col("categorie_risque")
+        too_large = F.when(F.isnull(premium(cost, category).try_cast(MONEY)), "cout")
+        results = ("cout_predit", "categorie_risque", "score_risque")
+        offer = pricing(cost, category)
+        return (
+            predicted.withColumn("motif", F.coalesce("motif", too_large))
+            .withColumns({name: F.when(F.isnull("motif"), F.col(name)) for name in results})
+            .withColumns({**offer, "prime": offer["prime"].cast(MONEY)})
         )
-        offer = pricing(F.col("cout_predit"), F.col("categorie_risque"))
-        return predicted.withColumns({**offer, "prime": offer["prime"].cast(MONEY)})
 
 
 def check_inputs(people: DataFrame, regions: DataFrame, rules: Rules = SCORING_RULES) -> DataFrame:
@@ -75,9 +85,10 @@ def score_clients(warehouse: Warehouse, underwriter: Underwriter) -> DataFrame:
     """Store and return the offer for every active client; those with bad inputs are quarantined."""
     with warehouse.transaction():
         checked = check_inputs(active(warehouse.read("assures")), warehouse.read("regions"))
-        unscorable = rejected(checked).select("client_id", *SCORING_RULES, "motif")
+        scored = materialize(underwriter.score(checked.select("client_id", *_CHECKED_COLUMNS)))
+        unscorable = rejected(scored).select("client_id", *SCORING_RULES, "motif")
         warehouse.replace(UNSCORABLE_CLIENTS, unscorable)
-        offers = underwriter.score(accepted(checked)).select(
+        offers = accepted(scored).select(
             "client_id",
             "version_modele",
             "cout_predit",
@@ -110,7 +121,7 @@ def quote(
     completed = join_skewed(forms, known, "client_id", "left", spread_by="appel_id").withColumns(
         {"imc": bmi, "fumeur": F.coalesce("fumeur", F.lit(False))}
     )
-    checked = materialize(check_inputs(completed, regions, QUOTE_FORM_RULES).drop("version_modele"))
+    checked = check_inputs(completed, regions, QUOTE_FORM_RULES).drop("version_modele")
     valid_bmi = F.when(F.isnull("motif"), F.col("imc"))
     return underwriter.score(checked).select(
         "appel_id",

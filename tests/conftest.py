@@ -6,8 +6,9 @@ import os
 import pytest
 
 from riskloom.models.features import usable_rows
+from riskloom.models.fitting import KINDS, Settings
 from riskloom.models.registry import ModelRegistry
-from riskloom.models.training import deploy_both
+from riskloom.models.training import deploy_missing
 from riskloom.operators import joins, ordering, sizing
 from riskloom.session import build_session
 from riskloom.sources.tables import read_table
@@ -30,13 +31,20 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def samples():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables.")
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def small_sample_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def sample_dir(samples):
+    return f"{samples}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def small_sample_dir(samples):
+    return f"{samples}/sf0.001"
 
 
 @pytest.fixture(scope="session")
@@ -56,12 +64,20 @@ def usable(spark, sample_dir):
 
 @pytest.fixture(scope="session")
 def registry_dir(spark, usable, tmp_path_factory):
-    """A registry in which both models are deployed."""
+    """A registry in which both models are deployed, with a few trees each."""
     registry = ModelRegistry(spark, str(tmp_path_factory.mktemp("registry")))
-    deploy_both(registry, usable)
+    quick = Settings(trees=4, depth=3, learning_rate=0.4)
+    deploy_missing(registry, usable, [kind._replace(settings=quick) for kind in KINDS])
     return registry.root
 
 
+@pytest.fixture
+def two_trees(monkeypatch):
+    """Ends every boosted fit after two trees, for tests that are not about accuracy."""
+    parameters = Settings.as_parameters
+    monkeypatch.setattr(Settings, "as_parameters", lambda self: parameters(self._replace(trees=2)))
+
+
 @pytest.fixture
 def tables(spark, tmp_path):
     """Writes the given rows, by table name, to a new folder of tables and returns it."""

@@ -7,19 +7,29 @@ from statistics import fmean, median, pstdev
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.domain import RISK_CATEGORIES
-from riskloom.models import features, search, splits
-from riskloom.models.boosting import BoostedTrees
-from riskloom.models.fitting import COST, RISK
+from riskloom.models import evaluation, features, fitting, search, splits
+from riskloom.models.fitting import COST, KINDS, RISK, Settings, cached_for_fitting, fit_boosted
 from riskloom.models.linear import two_sided_p_value
 from riskloom.models.prediction import with_predictions
 from riskloom.models.registry import ModelRegistry
+from riskloom.models.training import holdout_model
 from riskloom.plans import exploration, training
+from riskloom.plans.inputs import open_registry, usable_costs
 from tests.results import assert_same_rows, by_key, dicts, values
 from tests.rows import bill, stored_rows
 
-SMALL_GRID = {"trees": (10, 40), "depth": (1, 3), "min_leaf": (1, 30), "learning_rate": (0.2,)}
+SMALL_GRID = {"trees": (1, 3), "depth": (1, 2)}
+
+
+@pytest.fixture(scope="module")
+def production(spark, sample_dir):
+    """The registry and each model's predictions after training with the production settings."""
+    costs = training.train_cost_model(spark, sample_dir)
+    risks = training.train_risk_model(spark, sample_dir)
+    return open_registry(spark, sample_dir, None), dicts(costs), dicts(risks)
 
 
 def held_out(rows):
@@ -71,51 +81,76 @@ def test_stratified_split(spark, sample_dir, usable, request):
     assert_same_rows(dicts(splits.with_stratified_holdout(reshuffled)), rows)
 
 
-def test_cost_model_is_accurate_recorded_and_promoted_once(spark, sample_dir, usable, tmp_path):
-    registry = ModelRegistry(spark, str(tmp_path))
-    predicted = training.train_cost_model(spark, sample_dir, registry.root)
-    rows = dicts(predicted)
+def test_scaling_is_learned_from_the_training_rows(spark, sample_dir, usable):
+    scaled = by_key(training.scale_training_features(spark, sample_dir), "dossier_id")
+    given = by_key(usable, "dossier_id")
+    is_train = np.array([scaled[key]["ensemble"] == "train" for key in given])
+    assert scaled.keys() == given.keys() and 0.77 < is_train.mean() < 0.83
+    for name in features.FEATURES:
+        raw = np.array([float(row[name]) for row in given.values()])
+        if name in ("age", "imc", "enfants"):
+            raw = (raw - raw[is_train].mean()) / raw[is_train].std()
+        assert [scaled[key][name] for key in given] == pytest.approx(raw)
+
+
+def test_constant_feature_is_only_centred(spark, tables):
+    data_dir = tables(frais_medicaux=[bill(number, age=50) for number in range(20)])
+    assert set(values(training.scale_training_features(spark, data_dir), "age")) == {0}
+
+
+def test_cost_model_is_accurate_and_recorded(production, usable):
+    registry, rows, _ = production
     figures, recorded = error_figures(held_out(rows)), registry.card("cout")["metriques"]
     assert len(rows) == usable.count() and 0.17 < len(held_out(rows)) / len(rows) < 0.23
     assert figures["r2"] > COST.objective and figures.items() <= recorded.items()
     assert recorded["r2_cv_moyenne"] > COST.objective and 0 < recorded["r2_cv_ecart_type"] < 0.05
 
-    reloaded = with_predictions(usable, BoostedTrees.from_document(registry.load("cout")))
-    compared = ("dossier_id", "cout_predit")
-    assert values(reloaded, *compared) == values(predicted, *compared)
 
-    training.train_cost_model(spark, sample_dir, registry.root)
-    assert values(registry.runs("cout"), "essai", "version") == [(1, 1), (2, None)]
-
-
-def test_risk_model_is_accurate_and_used_for_scoring(spark, sample_dir, registry_dir, tmp_path):
-    registry = ModelRegistry(spark, str(tmp_path))
-    rows = dicts(training.train_risk_model(spark, sample_dir, registry.root))
+def test_risk_model_is_accurate_and_recorded(production):
+    registry, _, rows = production
     accuracy = fmean(row["categorie_reelle"] == row["categorie_predite"] for row in held_out(rows))
     recorded = registry.card("risque")["metriques"]
     assert recorded["exactitude"] == round(accuracy, 4) > RISK.objective
-    for name in ("f1", "precision", "rappel", "exactitude_cv_moyenne"):
-        assert recorded[name] > 0.8
+    assert recorded["exactitude_cv_moyenne"] > RISK.objective
+    assert min(recorded[name] for name in ("f1", "precision", "rappel")) > 0.8
     assert all(0.25 <= row["score_risque"] <= 1 for row in rows)
-    assert registry.load("risque") == ModelRegistry(spark, registry_dir).load("risque")
 
 
-def test_deployment_status(spark, sample_dir, tmp_path):
+def test_saved_model_predicts_the_same_and_is_promoted_once(spark, sample_dir, tmp_path, two_trees):
+    registry = ModelRegistry(spark, str(tmp_path))
+    reloaded, unsaved = (training.train_cost_model(spark, sample_dir, registry.root) for _ in "12")
+    assert values(reloaded, *reloaded.columns) == values(unsaved, *unsaved.columns)
+    assert values(registry.runs("cout"), "essai", "version") == [(1, 1), (2, None)]
+
+
+def test_deployment_status(spark, sample_dir, production, tmp_path):
     trained = training.deployed_models(spark, sample_dir)
     assert values(trained, "version", "atteint") == 2 * [(1, True)]
+    assert values(trained, "score") == values(trained, "score_actuel")
     untrained = training.deployed_models(spark, sample_dir, str(tmp_path))
     assert values(untrained, "version", "resume", "atteint") == 2 * [(None, "Non entraîné", False)]
 
 
-def test_held_out_rows_have_no_influence(spark, sample_dir, tables):
-    before = by_key(training.train_cost_model(spark, sample_dir), "dossier_id")
-    test_ids = {row["dossier_id"] for row in held_out(before.values())}
-    distorted = [
-        {**row, "charges": 1} if row["dossier_id"] in test_ids else row
-        for row in stored_rows(sample_dir, "frais_medicaux")
-    ]
-    after = by_key(training.train_cost_model(spark, tables(frais_medicaux=distorted)), "dossier_id")
-    assert all(after[key]["cout_predit"] == row["cout_predit"] for key, row in before.items())
+def test_fit_ignores_held_out_rows_and_the_input_order(usable, two_trees, monkeypatch):
+    monkeypatch.setattr(fitting, "ROWS_PER_TASK", 2_000)
+    rows = splits.with_holdout(usable)
+    changed = {name: F.expr(f"IF(ensemble = 'test', 1, {name})") for name in ("charges", "imc")}
+    before, after = (
+        values(with_predictions(rows, holdout_model(seen, COST)), "dossier_id", "cout_predit")
+        for seen in (rows, rows.withColumns(changed).repartition(7))
+    )
+    assert [cost for _, cost in after] == pytest.approx([cost for _, cost in before], rel=1e-12)
+
+
+def test_models_tell_close_body_masses_apart(spark, tables, two_trees):
+    groups = [{"bmi": 27.1, "charges": 2_000}, {"bmi": 27.9, "charges": 40_000}]
+    rows = usable_costs(spark, tables(frais_medicaux=[bill(n, **groups[n % 2]) for n in range(200)]))
+    costs, risks = (with_predictions(rows, fit_boosted(rows, kind)) for kind in KINDS)
+    assert set(values(costs, "charges", "cout_predit")) == {(2_000, 2_000), (40_000, 40_000)}
+    assert set(values(risks, "charges", "categorie_predite")) == {
+        (2_000, "faible"),
+        (40_000, "critique"),
+    }
 
 
 def test_training_without_usable_rows_is_an_error(spark, empty_dir):
@@ -131,18 +166,17 @@ def test_training_without_usable_rows_is_an_error(spark, empty_dir):
         training.cross_validate_models,
         training.compare_cost_models,
         training.feature_importance,
-        training.learning_curves,
         training.promote_models,
         training.residual_histogram,
         training.smoker_baseline,
     ],
 )
-def test_few_and_extreme_rows_give_finite_results(spark, edge_dir, job):
+def test_few_and_extreme_rows_give_finite_results(spark, edge_dir, job, two_trees):
     figures = [value for row in dicts(job(spark, edge_dir)) for value in row.values()]
     assert figures and all(math.isfinite(value) for value in figures if type(value) is float)
 
 
-def test_cross_validation(spark, sample_dir, usable):
+def test_cross_validation(spark, sample_dir, usable, two_trees):
     rows = dicts(training.cross_validate_models(spark, sample_dir))
     for kind in (COST, RISK):
         folds = [row for row in rows if row["modele"] == kind.name]
@@ -151,7 +185,8 @@ def test_cross_validation(spark, sample_dir, usable):
         assert sum(sizes) == folds[0]["nb"] == usable.count() and max(sizes) - min(sizes) <= 4
         assert folds[0]["score_moyen"] == round(fmean(scores), 4)
         assert folds[0]["score_ecart_type"] == round(pstdev(scores), 4)
-        assert folds[0]["atteint"] and folds[0]["objectif"] == kind.objective
+        assert folds[0]["objectif"] == kind.objective
+        assert folds[0]["atteint"] == (folds[0]["score_moyen"] > kind.objective)
 
 
 def test_full_grids_contain_the_current_settings():
@@ -159,29 +194,53 @@ def test_full_grids_contain_the_current_settings():
     assert len(search.combinations(RISK, search.RISK_GRID)) == 432
 
 
-@pytest.mark.parametrize(
-    ("job", "kind"), [(training.search_cost_model, COST), (training.search_risk_model, RISK)]
-)
-def test_search_finds_the_best_combination(spark, sample_dir, usable, registry_dir, job, kind):
-    result = by_key(job(spark, sample_dir, SMALL_GRID), "choix")
-    candidates = search.combinations(kind, SMALL_GRID)
-    training_rows = splits.with_holdout(usable).filter(~splits.is_test())
-    scores = dict(search.cross_validated_scores(training_rows, kind, candidates).collect())
+def plain_score(rows, kind):
+    """R² or macro F1 of predicted rows."""
+    if not kind.classify:
+        actual, predicted = np.array([(row["charges"], row["cout_predit"]) for row in rows], float).T
+        return 1 - ((actual - predicted) ** 2).mean() / actual.var()
+    pairs = [(row["categorie_risque"], row["categorie_predite"]) for row in rows]
+    mentions = Counter(category for pair in pairs for category in pair)
+    return fmean(2 * pairs.count((name, name)) / count for name, count in mentions.items())
 
-    best, current = (list(result[choice].values()) for choice in ("candidat", "actuel"))
-    assert best[2:9] == [*candidates[max(scores, key=scores.get)], max(scores.values())]
-    deployed = ModelRegistry(spark, registry_dir).baseline(kind.name, kind.metric)
-    assert current[1:10] == [usable.count(), *kind.settings, scores[0], deployed]
 
+@pytest.mark.parametrize("kind", KINDS, ids=lambda kind: kind.name)
+def test_search_scores_equal_those_of_separate_fits(usable, kind):
+    kind = kind._replace(settings=Settings(trees=2, depth=1, learning_rate=0.4, row_share=0.8))
+    result = by_key(search.search(usable, kind, SMALL_GRID), "choix")
 
-def test_learning_curves(spark, sample_dir, usable):
-    rows = dicts(training.learning_curves(spark, sample_dir).orderBy("dixieme"))
-    for kind in (COST, RISK):
-        curve = [row for row in rows if row["modele"] == kind.name]
-        expected_sizes = [0.08 * tenths * usable.count() for tenths in range(1, 11)]
-        assert [row["nb_train"] for row in curve] == pytest.approx(expected_sizes, rel=0.1)
-        assert curve[-1]["validation_moyen"] > max(kind.objective, curve[0]["validation_moyen"])
-        assert curve[0]["train_moyen"] > curve[0]["validation_moyen"]
+    folded = splits.with_holdout(usable).withColumn("fold", splits.random_fold())
+    with cached_for_fitting(folded) as rows:
+
+        def score(fold):
+            known = rows.filter(~splits.is_test())
+            seen, unseen = known.filter(f"fold != {fold}"), known.filter(f"fold = {fold}")
+            return plain_score(dicts(with_predictions(unseen, fit_boosted(seen, kind))), kind)
+
+        scores = fitting.side_by_side(score, range(splits.FOLDS))
+
+    best, current = result["candidat"], result["actuel"]
+    assert list(current.values())[1:8] == [usable.count(), *kind.settings]
+    assert current["score_cv"] == pytest.approx(fmean(scores), rel=1e-9)
+    assert (best["arbres"], best["profondeur"]) == (3, 2) and best["score_cv"] > current["score_cv"]
+
+
+def test_learning_curves(usable):
+    deep = COST._replace(settings=Settings(trees=1, depth=6))
+    curve = dicts(evaluation.learning_curves(usable, [deep]).orderBy("dixieme"))
+    expected_sizes = [0.08 * tenths * usable.count() for tenths in range(1, 11)]
+    assert [row["nb_train"] for row in curve] == pytest.approx(expected_sizes, rel=0.1)
+    assert curve[-1]["validation_moyen"] > max(COST.objective, curve[0]["validation_moyen"])
+    assert curve[0]["train_moyen"] > curve[0]["validation_moyen"]
+
+
+def test_learning_curves_of_very_few_rows(spark, tables, two_trees, monkeypatch):
+    monkeypatch.setattr(evaluation, "CURVE_STEPS", 1)
+    curves = training.learning_curves(spark, tables(frais_medicaux=[bill(1)]))
+    assert values(curves, "modele", "nb", "train_moyen", "validation_moyen") == [
+        ("cout", 1, None, None),
+        ("risque", 1, 1.0, None),
+    ]
 
 
 def test_trees_beat_the_linear_model(spark, sample_dir, usable):
@@ -199,8 +258,8 @@ def test_smoking_matters_most(spark, sample_dir):
     assert sum(row["importance"] for row in ranked) == pytest.approx(1)
 
 
-def test_residual_histogram(spark, sample_dir):
-    tested = held_out(dicts(training.train_cost_model(spark, sample_dir)))
+def test_residual_histogram(spark, sample_dir, production):
+    tested = held_out(production[1])
     residuals = np.array([float(row["charges"]) - row["cout_predit"] for row in tested])
     counts, edges = np.histogram(residuals, 40)
     bins = dicts(training.residual_histogram(spark, sample_dir).orderBy("classe"))

@@ -9,15 +9,20 @@ import numpy as np
 import pytest
 
 from riskloom import domain
-from riskloom.models import prediction
-from riskloom.models.boosting import BoostedTrees
 from riskloom.models.registry import ModelNotDeployed, ModelRegistry
 from riskloom.plans import portfolio, scoring, streams
+from riskloom.sources.tables import read_tables
 from riskloom.underwriting import requests
-from riskloom.underwriting.scoring import RESULT_COLUMNS, UNSCORABLE_CLIENTS
+from riskloom.underwriting.scoring import (
+    RESULT_COLUMNS,
+    UNSCORABLE_CLIENTS,
+    Underwriter,
+    check_inputs,
+)
 from tests.edge_cases import EDGE_CASES
+from tests.plain_trees import saved_model
 from tests.results import assert_same_rows, by_key, dicts, values
-from tests.rows import REGIONS, june, person_call, stored_rows, write_tables
+from tests.rows import REGIONS, bill, client, june, person_call, stored_rows, write_tables
 
 
 def rounded(number, places=2):
@@ -48,15 +53,16 @@ def calls_in_order(data_dir, operation):
 def offer(spark, registry_dir):
     """Gives the named parts of the offer for a fingerprint; all are None without one."""
     registry = ModelRegistry(spark, registry_dir)
-    costs, risks = (BoostedTrees.from_document(registry.load(name)) for name in ("cout", "risque"))
+    costs, risks = (saved_model(registry, name) for name in ("cout", "risque"))
 
     @cache
     def whole_offer(text):
         _, age, sex, bmi, children, smoker, region = text.split("|")
-        numbers = [int(float(field)) for field in (age, bmi, children, sex, smoker)]
+        numbers = [float(field) for field in (age, bmi, children, sex, smoker)]
         flags = [region == name for name in ("northwest", "southeast", "southwest")]
-        features = np.array([*numbers, *flags], np.uint8)[:, None]
-        cost, chances = rounded(costs.predict(features).item()), risks.predict(features)
+        cost = rounded(*costs([*numbers, *flags]))
+        chances = 1 / (1 + np.exp(-2 * np.array(risks([*numbers, *flags]))))
+        chances /= chances.sum()
         category = domain.RISK_CATEGORIES[chances.argmax()]
         premium = rounded(cost * domain.PREMIUM_COEFFICIENTS[category])
         return {
@@ -126,11 +132,22 @@ def test_portfolio_scores(spark, data_dir, registry_dir, warehouse, offer):
     assert warehouse.count(UNSCORABLE_CLIENTS) == len(active) - len(expected)
 
 
-def test_rating_every_cell_gives_the_same_scores(spark, edge_dir, registry_dir, monkeypatch):
-    expected = dicts(scoring.score_portfolio(spark, edge_dir, registry_dir=registry_dir))
-    monkeypatch.setattr(prediction, "RATE_ALL_CELLS_ABOVE_BYTES", 0)
-    scored = scoring.score_portfolio(spark, edge_dir, registry_dir=registry_dir)
-    assert_same_rows(dicts(scored), expected)
+def test_scoring_runs_no_python_and_shuffles_nothing(spark, edge_dir, registry_dir, capsys):
+    checked = check_inputs(*read_tables(spark, edge_dir, "assures", "regions"))
+    Underwriter(ModelRegistry(spark, registry_dir)).score(checked).explain()
+    plan = capsys.readouterr().out
+    assert "Python" not in plan and "hashpartitioning" not in plan
+
+
+def test_cost_beyond_the_money_columns_is_quarantined(spark, tables, warehouse, two_trees):
+    groups = [{"smoker": "no", "charges": 2_000}, {"smoker": "yes", "charges": 90_000_000}]
+    data_dir = tables(
+        frais_medicaux=[bill(number, **groups[number % 2]) for number in range(100)],
+        assures=[client(1, fumeur=False), client(2, fumeur=True)],
+    )
+    scored = scoring.score_portfolio(spark, data_dir, warehouse.root)
+    assert values(scored, "client_id", "prime") == [(1, 2_400)]
+    assert values(warehouse.read(UNSCORABLE_CLIENTS), "client_id", "motif") == [(2, "cout")]
 
 
 def test_mean_scores_are_close_to_the_mean_charges(spark, sample_dir, usable):
