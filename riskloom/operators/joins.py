@@ -13,10 +13,13 @@ from riskloom.operators.sizing import (
 
 MAX_BROADCAST_BYTES = 4 << 20
 MAX_BROADCAST_ROWS = 100_000
+MAX_COMPUTED_BYTES = 16 << 20
 
 MIN_HOT_KEY_ROWS = 10_000
 HOT_KEY_SAMPLE = 0.01
 
+MAX_PUSHED_KEYS = 500
+
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Broadcast a stored or constant table if it is small, else leave it to a shuffle."""
@@ -24,9 +27,9 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
-    """Compute an aggregate now and broadcast it if it has few rows, else leave it to a shuffle."""
+    """Compute an aggregate now and broadcast it if it is small, else leave it to a shuffle."""
     head = rows.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > MAX_BROADCAST_ROWS:
+    if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_COMPUTED_BYTES:
         return rows
     return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
 
@@ -77,10 +80,15 @@ def absent_from(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
 def narrowed_for(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """What a join with the batch needs of the table.
 
-    If the table is large and the batch small, the batch's keys are broadcast to filter it. The
-    table is then scanned but never shuffled. Otherwise it is returned as it is.
+    If the table is large and the batch small, the batch's keys, or their range if they are many, are
+    pushed down to the scan. Parquet then skips the row groups that cannot hold one, and the table
+    is not shuffled. Otherwise it is returned as it is.
     """
     keys = batch.select(key)
-    if input_bytes(table) > broadcast_threshold(table.sparkSession) >= estimated_bytes(keys):
-        return table.join(keys, key, "left_semi")
-    return table
+    if not input_bytes(table) > broadcast_threshold(table.sparkSession) >= estimated_bytes(keys):
+        return table
+    listed = F.slice(F.collect_set(key), 1, MAX_PUSHED_KEYS + 1)
+    some, lowest, highest = keys.agg(listed, F.min(key), F.max(key)).first()
+    few = len(some) <= MAX_PUSHED_KEYS
+    pushed = F.col(key).isin(some) if few else F.col(key).between(lowest, highest)
+    return table.filter(pushed).join(keys, key, "left_semi")

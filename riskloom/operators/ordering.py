@@ -7,7 +7,6 @@ state across the cuts. The cuts are constants of the plan, so a task that is run
 loss of an executor gives the same rows. A tiny input is a single slice.
 """
 
-import itertools
 import math
 from collections.abc import Callable, Sequence
 from typing import Any
@@ -15,9 +14,10 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.literals import array_literal, small_table
+from riskloom.functions.literals import array_literal
 from riskloom.operators.joins import broadcast_if_small
 from riskloom.operators.sizing import compute_once, is_tiny, parallelism
+from riskloom.sources.workspace import materialize
 
 MIN_SLICE_ROWS = 5_000
 SAMPLES_PER_SLICE = 100
@@ -53,15 +53,23 @@ class OrderedRows:
 
     def row_number(self) -> Column:
         """The row's place in its group, from 1, for use in ``with_columns``."""
-        earlier = self._carried(F.count("*"), lambda before, here: (before or 0) + (here or 0))
-        return F.row_number().over(self._window).cast("bigint") + F.coalesce(earlier, F.lit(0))
+        return self.row_number_and_previous()[0]
 
     def previous(self, name: str) -> Column:
         """The last non-null ``name`` among the group's earlier rows, for ``with_columns``."""
-        last = F.max_by(name, F.when(F.isnotnull(name), F.col("_key")))
-        earlier = self._carried(last, lambda before, here: before if here is None else here)
+        return self.row_number_and_previous(name)[1]
+
+    def row_number_and_previous(self, *names: str) -> list[Column]:
+        """``row_number`` and ``previous`` for each name, from a single pass over the rows."""
+        last = (F.max_by(name, F.when(F.isnotnull(name), F.col("_key"))) for name in names)
+        rows_before, *earlier = self._carried(
+            (F.count("*"), lambda before, here: (before or 0) + here),
+            *((value, lambda before, here: before if here is None else here) for value in last),
+        )
         preceding = self._window.rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.last(name, ignorenulls=True).over(preceding), earlier)
+        in_slice = (F.last(name, ignorenulls=True).over(preceding) for name in names)
+        place = F.row_number().over(self._window).cast("bigint") + F.zeroifnull(rows_before)
+        return [place, *map(F.coalesce, in_slice, earlier)]
 
     def with_columns(self, **columns: Column) -> DataFrame:
         """The rows with the given columns added, at the cost of one shuffle."""
@@ -82,23 +90,27 @@ class OrderedRows:
     def _starts_in_own_group(self, slice_number: Column) -> Column:
         return self._group.eqNullSafe(F.get(self._start_keys, slice_number)["group"])
 
-    def _carried(self, summary: Column, combine: Callable[[Any, Any], Any]) -> Column:
-        """``summary`` over the rows that the current row's group has in earlier slices.
+    def _carried(self, *summaries: tuple[Column, Callable[[Any, Any], Any]]) -> list[Column]:
+        """Each aggregate over the rows that the current row's group has in earlier slices.
 
-        Only the group in which a slice starts can have such rows, so there is one value per slice
-        however many groups there are.
+        An aggregate comes with a function that combines its values for two slices. Only the group
+        in which a slice starts can have earlier rows, so there is one value per slice however many
+        groups there are.
         """
         if len(self._starts) == 1:
-            return F.lit(None)
+            return [F.lit(None)] * len(summaries)
         continuing = self._rows.filter(self._starts_in_own_group(F.col("_slice") + 1))
-        summaries = continuing.groupBy("_slice").agg(summary)
-        by_slice = dict(summaries.collect())
-        by_group, carried = {}, [None]
-        for number, group in enumerate(start["group"] for start in self._starts[1:]):
-            by_group[group] = combine(by_group.get(group), by_slice.get(number))
-            carried.append(by_group[group])
-        values = array_literal(carried, summaries.schema[1].dataType)
-        return F.when(self._starts_in_own_group(F.col("_slice")), F.get(values, "_slice"))
+        totals = continuing.groupBy("_slice").agg(*(summary for summary, _ in summaries))
+        by_slice, columns = {row[0]: row for row in totals.collect()}, []
+        for place, (_, combine) in enumerate(summaries, 1):
+            by_group, carried = {}, [None]
+            for number, group in enumerate(start["group"] for start in self._starts[1:]):
+                if number in by_slice:
+                    by_group[group] = combine(by_group.get(group), by_slice[number][place])
+                carried.append(by_group.get(group))
+            value = F.get(array_literal(carried, totals.schema[place].dataType), "_slice")
+            columns.append(F.when(self._starts_in_own_group(F.col("_slice")), value))
+        return columns
 
 
 def with_row_number(
@@ -122,9 +134,9 @@ def with_unique_id(stored: DataFrame, name: str, start: int = 1) -> DataFrame:
     placed = stored.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _place")
     if len(stored.inputFiles()) <= 1:
         return placed.withColumn(name, F.col("_place") + start).drop("_file", "_place")
-    sizes = dict(sorted(placed.groupBy("_file").agg(F.max("_place") + 1).collect()))
-    firsts = list(zip(sizes, itertools.accumulate(sizes.values(), initial=start)))
-    first_ids = small_table(stored.sparkSession, firsts, "_file string, _first bigint")
+    sizes = placed.groupBy("_file").agg((F.max("_place") + 1).alias("size"))
+    first = F.sum("size").over(Window.orderBy("_file")) - F.col("size") + start
+    first_ids = materialize(sizes.select("_file", first.alias("_first")))
     return (
         placed.join(broadcast_if_small(first_ids), "_file")
         .withColumn(name, F.col("_first") + F.col("_place"))

@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 # Calls take effect in this order, whatever order they arrive in.
 CALL_ORDER = ("date_appel", "appel_id")
 
+# Marks a call whose client or contract does not exist yet, or no longer takes it, at its time.
+UNTIMELY = "hors_delai"
+
 
 def distinct_calls(calls: DataFrame, operations: Sequence[str], *columns: str) -> DataFrame:
-    """Each call of the given operations once, with its id, its time and ``columns``."""
+    """Each call of the given operations once, with id, time, ``columns`` and ``UNTIMELY``."""
     wanted = calls.filter(F.col("operation").isin(*operations))
-    return wanted.select("appel_id", "date_appel", *columns).dropDuplicates(["appel_id"])
+    untimely = F.col(UNTIMELY) if UNTIMELY in calls.columns else F.lit(False).alias(UNTIMELY)
+    return wanted.select("appel_id", "date_appel", *columns, untimely).dropDuplicates(["appel_id"])

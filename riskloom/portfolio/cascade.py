@@ -30,8 +30,8 @@ def delete_cascading(warehouse: Warehouse, table: str, condition: Column) -> Dat
             parents = removed[parent].selectExpr(f"cle AS {column}", "true AS doomed")
             children = warehouse.read(child)
             marked = join_skewed(children, parents, column, "left", spread_by=PRIMARY_KEYS[child])
-            removed[child] = _record(warehouse, child, marked.filter("doomed"), F.col(column))
-            warehouse.replace(child, marked.filter(F.isnull("doomed")))
+            gone = warehouse.remove(child, marked, "doomed", PRIMARY_KEYS[child], column)
+            removed[child] = _record(warehouse, child, gone, F.col(column))
         if "assures" in removed:
             forget_sign_ups(warehouse, removed["assures"].selectExpr("cle AS client_id"))
     return stacked(removed.values())

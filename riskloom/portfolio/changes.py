@@ -2,8 +2,8 @@
 
 No call depends on the state that another leaves, so applying them in order comes down to this:
 each field takes the value of the last call that sets it. That is an aggregate, which tasks reduce
-before the shuffle however busy one target is. A side table remembers which call last set each
-field, so a call that comes late or twice never undoes a newer one.
+before the shuffle however busy one target is. A side table of one row per target remembers which
+call last set each field, so a call that comes late or twice never undoes a newer one.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from riskloom.operators.joins import join_skewed, narrowed_for
 from riskloom.operators.selection import stacked
 from riskloom.operators.validation import accepted, first_broken, rejected
-from riskloom.portfolio.calls import CALL_ORDER, distinct_calls
+from riskloom.portfolio.calls import CALL_ORDER, UNTIMELY, distinct_calls
 from riskloom.portfolio.clients import with_region
 from riskloom.portfolio.rules import CLIENT_FIELD_RULES, CONTRACT_CONSTRAINTS
 from riskloom.schemas import PRIMARY_KEYS
@@ -39,22 +39,24 @@ def _listed(*fields: str) -> str:
     return f"(operation = 'modifier_client' AND ({any_listed}) IS TRUE)"
 
 
+CLIENT_OPERATIONS = ("modifier_client", "supprimer_client")
 _CLIENT_ASSIGNMENTS = {
     **{field: Assignment(_listed(field), field) for field in CLIENT_FIELD_RULES},
     "date_modification": Assignment(_listed(*CLIENT_FIELD_RULES), "date_appel"),
     "date_suppression": Assignment("operation = 'supprimer_client'", "date_appel"),
 }
 _CLIENT_RULES = {
-    "client": "client_connu",
+    "client": f"client_connu AND NOT {UNTIMELY}",
     **{field: f"NOT {_listed(field)} OR {rule}" for field, rule in CLIENT_FIELD_RULES.items()},
 }
 
 # The contract field that each operation takes from the call.
-_CONTRACT_OPERATIONS = {
+_CONTRACT_FIELDS = {
     "modifier_statut": "statut",
     "modifier_prime": "prime_mensuelle",
     "modifier_type": "type_couverture",
 }
+CONTRACT_OPERATIONS = ("resilier", *_CONTRACT_FIELDS)
 _CONTRACT_ASSIGNMENTS = {
     "statut": Assignment(
         "operation IN ('modifier_statut', 'resilier')",
@@ -65,11 +67,11 @@ _CONTRACT_ASSIGNMENTS = {
     "type_couverture": Assignment("operation = 'modifier_type'", "type_couverture"),
 }
 _CONTRACT_RULES = {
-    "contrat": "titulaire IS NOT NULL",
+    "contrat": f"titulaire IS NOT NULL AND NOT {UNTIMELY}",
     "titulaire": "operation != 'resilier' OR client_id = titulaire",
     **{
         field: f"operation != '{operation}' OR {CONTRACT_CONSTRAINTS[field]}"
-        for operation, field in _CONTRACT_OPERATIONS.items()
+        for operation, field in _CONTRACT_FIELDS.items()
     },
 }
 
@@ -80,10 +82,9 @@ def apply_client_changes(warehouse: Warehouse, calls: DataFrame) -> None:
     An update sets the fields that ``champs`` lists, a listed null clearing a name or contact. One
     broken rule rejects the whole call. A deleted client can still be updated or deleted again.
     """
-    operations = ["modifier_client", "supprimer_client"]
     with warehouse.transaction():
-        changes = _open_calls(warehouse, calls, operations, "champs", *CLIENT_FIELD_RULES)
-        known = warehouse.ids("assures").withColumn("client_connu", F.lit(True))
+        changes = _open_calls(warehouse, calls, CLIENT_OPERATIONS, "champs", *CLIENT_FIELD_RULES)
+        known = warehouse.read("assures").selectExpr("client_id", "true AS client_connu")
         matched = join_skewed(changes, known, "client_id", "left", spread_by="appel_id")
         located = with_region(matched, warehouse.read("regions"))
         checked = located.withColumn("motif", first_broken(_CLIENT_RULES))
@@ -92,9 +93,8 @@ def apply_client_changes(warehouse: Warehouse, calls: DataFrame) -> None:
 
 def apply_contract_changes(warehouse: Warehouse, calls: DataFrame) -> None:
     """Merge changes of status, premium and cover, and holders' cancellations, into contracts."""
-    operations = ["resilier", *_CONTRACT_OPERATIONS]
     with warehouse.transaction():
-        changes = _open_calls(warehouse, calls, operations, *_CONTRACT_OPERATIONS.values())
+        changes = _open_calls(warehouse, calls, CONTRACT_OPERATIONS, *_CONTRACT_FIELDS.values())
         holders = warehouse.read("contrats").selectExpr("contrat_id", "client_id AS titulaire")
         matched = join_skewed(changes, holders, "contrat_id", "left", spread_by="appel_id")
         checked = matched.withColumn("motif", first_broken(_CONTRACT_RULES))
@@ -148,4 +148,4 @@ def _merge(
         .withColumns({**new_values, "version": F.struct(*new_versions)})
     )
     stored = warehouse.update(table, changed, extra=["version"]).rows
-    warehouse.append(versions, stored.select(key, "version.*"))
+    warehouse.update(versions, stored.select(key, "version.*"), key=key)

@@ -119,8 +119,9 @@ def client_files(
         [position("section", FILE_SECTIONS), in_section],
         within="client_id",
     )
+    place, has_profile = ordered.row_number_and_previous("is_profile")
     return (
-        ordered.with_columns(rang=ordered.row_number(), has_profile=ordered.previous("is_profile"))
+        ordered.with_columns(rang=place, has_profile=has_profile)
         .filter("is_profile OR has_profile")
         .select("client_id", "rang", *held.columns[1:])
     )

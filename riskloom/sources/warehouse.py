@@ -1,11 +1,8 @@
 """Parquet tables that a job changes together or not at all.
 
-Every write goes to a new folder. A small numbered manifest then says which folders make up each
+Every write goes to a new folder. A small numbered manifest then says which paths make up each
 table, so readers never see half a job, and a failed job leaves the previous tables whole. Nothing
-is overwritten or deleted.
-
-In a manifest, a table's ``parts`` are the folders of its rows and its ``updates`` those of newer
-versions of some rows, each with its row count and highest id.
+is overwritten or deleted, and one job writes at a time.
 """
 
 import copy
@@ -14,41 +11,48 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskloom.operators.joins import absent_from
-from riskloom.operators.selection import last_per_key, stacked
+from riskloom.operators.joins import absent_from, narrowed_for
+from riskloom.operators.selection import stacked
 from riskloom.schemas import PRIMARY_KEYS, SCHEMAS
 from riskloom.sources.files import Files, Journal
 from riskloom.sources.workspace import new_folder
 
-# Readers lay updated rows over the stored ones. Beyond these limits the table is rewritten.
-MAX_PENDING_UPDATES = 20
-MAX_UPDATED_SHARE = 0.25
+# Parquet skips row groups by their lowest and highest ids. URLs have no useful order, so they get
+# Bloom filters for the same purpose.
+_WRITE_OPTIONS = {
+    "parquet.bloom.filter.enabled#url_source": "true",
+    "parquet.bloom.filter.fpp#url_source": "0.0001",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+}
+
+# ``rows`` and ``last_id`` are None while a table holds files that were not counted when written.
+_NEW_TABLE = {"schema": None, "paths": [], "rows": 0, "last_id": None}
 
 
 @dataclass(frozen=True)
 class Written:
-    """The outcome of one write: the rows as stored, their number and their folder."""
+    """The outcome of one write: the rows as stored, their number, their folder and highest id."""
 
     rows: DataFrame
     count: int
     path: str
+    last_id: int | None
 
 
 class ConcurrentChange(RuntimeError):
-    """Another job changed a table that this one used. Nothing was published; run it again."""
+    """Another job published while this one ran. Nothing was changed; run it again."""
 
 
 class _OpenTransaction(threading.local):
-    """The thread's unpublished manifest, if it has one, and the tables that it has looked at."""
+    """The thread's unpublished manifest, if it has one."""
 
-    def __init__(self):
-        self.draft: dict | None = None
-        self.used: set[str] = set()
+    draft: dict | None = None
 
 
 class Warehouse:
@@ -60,7 +64,8 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = Files(spark).absolute(root or new_folder(spark, "warehouse"))
+        self._files = Files(spark)
+        self.root = self._files.absolute(root or new_folder(spark, "warehouse"))
         self._manifests = Journal(spark, f"{self.root}/manifests")
         self._open = _OpenTransaction()
 
@@ -69,37 +74,18 @@ class Warehouse:
 
     def read(self, table: str) -> DataFrame:
         """The current rows of a table. A declared table that was never written is empty."""
-        entry = self._entry(table)
-        rows = self._scan(table, *entry["parts"])
-        if not entry["updates"]:
-            return rows
-        key = PRIMARY_KEYS[table]
-        updates = stacked(
-            self._scan(table, path).withColumn("sequence", F.lit(sequence))
-            for sequence, path in enumerate(entry["updates"])
-        )
-        newest = last_per_key(updates, [key], ["sequence"]).drop("sequence")
-        return rows.join(updates, key, "left_anti").unionByName(newest)
-
-    def ids(self, table: str) -> DataFrame:
-        """The table's primary keys, which no update changes."""
-        return self._scan(table, *self._entry(table)["parts"]).select(PRIMARY_KEYS[table])
+        return self._scan(table, *self._entry(table)["paths"])
 
     def count(self, table: str) -> int:
-        """Rows in a table; only adopted files have to be counted."""
-        parts = self._entry(table)["parts"]
-        if None in parts.values():
-            return self._scan(table, *parts).count()
-        return sum(part["rows"] for part in parts.values())
+        rows = self._entry(table)["rows"]
+        return self.read(table).count() if rows is None else rows
 
     def next_id(self, table: str) -> int:
-        """One more than the table's highest primary key; only adopted files have to be read."""
-        highest = F.max(PRIMARY_KEYS[table])
-        last_ids = [
-            part["last_id"] if part else self._scan(table, path).agg(highest).first()[0]
-            for path, part in self._entry(table)["parts"].items()
-        ]
-        return 1 + max((last for last in last_ids if last is not None), default=0)
+        """One more than the table's highest primary key."""
+        entry = self._entry(table)
+        if entry["rows"] is None:
+            return 1 + (self.read(table).agg(F.max(PRIMARY_KEYS[table])).first()[0] or 0)
+        return 1 + (entry["last_id"] or 0)
 
     def unseen(self, rows: DataFrame, key: str, *tables: str) -> DataFrame:
         """The rows whose ``key`` is in none of the tables yet."""
@@ -111,114 +97,139 @@ class Warehouse:
         return self._manifest()["progress"].get(name, -1)
 
     def superseded_paths(self) -> list[str]:
-        """Folders of earlier versions and of failed jobs, to be erased while no job is running."""
-        entries = self._manifest()["tables"].values()
-        current = {path for entry in entries for path in (*entry["parts"], *entry["updates"])}
-        return sorted(set(Files(self.spark).paths(f"{self.root}/tables/*/*")) - current)
+        """Files of earlier versions and of failed jobs, to be erased while no job is running."""
+        if not self._files.exists(folder := f"{self.root}/tables"):
+            return []
+        written = self.spark.read.load(folder, "binaryFile", recursiveFileLookup=True).inputFiles()
+        current = (file for table in self.tables() for file in self.read(table).inputFiles())
+        return sorted(map(unquote, set(written).difference(current)))
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
         """Publish all writes of the block at once, or none if it raises.
 
-        Reads inside the block see its writes, and a nested block joins the outer one. Jobs may
-        run side by side as long as none changes a table that another uses.
+        Reads inside the block see its writes, and a nested block joins the outer one.
         """
         if self._open.draft is not None:
             yield
             return
         number = self._manifests.last_number()
         before = self._load(number)
-        self._open.draft, self._open.used = copy.deepcopy(before), set()
+        draft = self._open.draft = copy.deepcopy(before)
         try:
             yield
-            if self._open.draft != before:
-                self._publish(before, number)
         finally:
             self._open.draft = None
+        try:
+            if draft != before:
+                self._manifests.write(number + 1, draft)
+        except FileExistsError as error:
+            raise ConcurrentChange(f"Another job changed {self.root} meanwhile.") from error
 
     def adopt(self, table: str, path: str) -> None:
-        """Start a table from existing Parquet files, which are neither copied nor changed."""
-        self._change(table, parts={Files(self.spark).absolute(path): None}, updates={})
+        """Make existing Parquet files a table's rows. They are neither copied nor changed."""
+        self._change(table, paths=[self._files.absolute(path)], rows=None, last_id=None)
 
-    def append(self, table: str, rows: DataFrame) -> Written:
+    def append(self, table: str, rows: DataFrame, extra: Sequence[str] = ()) -> Written:
         with self.transaction():
-            written, part = self._write(table, rows)
-            if written.count or table not in self.tables():
-                self._change(table, written.rows, parts=self._entry(table)["parts"] | part)
+            written, entry = self._write(table, rows, extra), self._entry(table)
+            if table not in SCHEMAS:
+                self._change(table, schema=written.rows.drop(*extra).schema.toDDL())
+            if written.count or not entry["paths"]:
+                self._change(table, paths=[*entry["paths"], written.path])
+            if entry["rows"] is not None:
+                last_id = max({entry["last_id"], written.last_id} - {None}, default=None)
+                self._change(table, rows=entry["rows"] + written.count, last_id=last_id)
         return written
 
     def replace(self, table: str, rows: DataFrame, extra: Sequence[str] = ()) -> Written:
         with self.transaction():
-            written, part = self._write(table, rows, extra)
-            self._change(table, written.rows, parts=part, updates={})
-        return written
+            self._change(table, **_NEW_TABLE)
+            return self.append(table, rows, extra)
+
+    def update(
+        self, table: str, rows: DataFrame, extra: Sequence[str] = (), key: str | None = None
+    ) -> Written:
+        """Store rows in place of any with the same ``key``, by default the primary key.
 
-    def update(self, table: str, rows: DataFrame, extra: Sequence[str] = ()) -> Written:
-        """Store new versions of some of a table's rows, mostly without rewriting the others."""
+        Only the files that hold such a row are written again.
+        """
+        key = key or PRIMARY_KEYS[table]
         with self.transaction():
-            written, part = self._write(table, rows, extra)
-            if written.count:
-                updates = self._entry(table)["updates"] | part
-                self._change(table, updates=updates)
-                share = sum(update["rows"] for update in updates.values()) / self.count(table)
-                if len(updates) > MAX_PENDING_UPDATES or share > MAX_UPDATED_SHARE:
-                    self.replace(table, self.read(table))
+            paths = self._entry(table)["paths"]
+            written = self.append(table, rows, extra)
+            if not (paths and written.count):
+                return written
+            stored = self._scan(table, *paths).select(key, "_metadata.file_path")
+            hit = narrowed_for(written.rows, stored, key).join(written.rows, key, "left_semi")
+            files = hit.select("file_path").distinct().toLocalIterator()
+            if touched := {self._files.absolute(unquote(file)) for (file,) in files}:
+                self._change(table, paths=[*self._without(table, paths, touched), written.path])
+                self._change(table, rows=None, last_id=None)
+                self.append(table, absent_from(self._scan(table, *touched), written.rows, key))
         return written
 
+    def remove(self, table: str, marked: DataFrame, flag: str, *kept: str) -> DataFrame:
+        """Replace a table by the rows whose ``flag`` is not true; return ``kept`` of the others.
+
+        Both parts come from one pass over ``marked``, and of a removed row nothing else is written.
+        """
+        gone, path = F.col(flag).eqNullSafe(True), self._new_path(table)
+        columns = (
+            F.when(~gone | F.lit(name in kept), F.col(name)).alias(name)
+            for name in self.read(table).columns
+        )
+        parts = marked.select(*columns, gone.alias("removed"))
+        parts.write.partitionBy("removed").parquet(path)
+        if self._files.exists(remaining := f"{path}/removed=false"):
+            self.adopt(table, remaining)
+        else:
+            self.clear(table)
+        return self.spark.read.schema(parts.schema).parquet(path).filter("removed").select(*kept)
+
     def clear(self, table: str) -> None:
         """Leave a table without rows but with its schema."""
         self.replace(table, self._scan(table))
 
-    def compact(self, table: str) -> None:
-        """Rewrite a table that many small appends have fragmented."""
-        with self.transaction():
-            self.replace(table, self.read(table).hint("rebalance"))
-
     def set_progress(self, name: str, position: int) -> None:
         """Note how far an incremental job got, together with the tables that it wrote."""
         with self.transaction():
             self._open.draft["progress"][name] = position
 
-    def _publish(self, before: dict, number: int) -> None:
-        """Add the transaction's changes to the newest manifest, which at first is ``before``."""
-        changes = {
-            section: {key: new for key, new in entries.items() if new != before[section].get(key)}
-            for section, entries in self._open.draft.items()
-        }
-        newest = before
-        while all(newest["tables"].get(t) == before["tables"].get(t) for t in self._open.used):
-            number += 1
-            try:
-                self._manifests.write(number, {s: newest[s] | changes[s] for s in changes})
-                return
-            except FileExistsError:
-                newest = self._load(number)
-        raise ConcurrentChange(f"Another job changed the same tables in {self.root}.")
+    def _without(self, table: str, paths: Sequence[str], files: set[str]) -> Iterator[str]:
+        """The paths less some files. A folder that loses one gives way to its other files."""
+        folders = {file.rpartition("/")[0] for file in files}
+        for path in paths:
+            if path in folders:
+                held = (unquote(file) for file in self._scan(table, path).inputFiles())
+                yield from sorted(set(map(self._files.absolute, held)) - files)
+            elif path not in files:
+                yield path
 
     def _scan(self, table: str, *paths: str) -> DataFrame:
         schema = self._entry(table)["schema"] or SCHEMAS[table]
         rows = self.spark.read.schema(schema).parquet(*paths)
         return rows if paths else rows.limit(0)
 
-    def _write(self, table: str, rows: DataFrame, extra: Sequence[str] = ()):
-        """Write a new folder; return the outcome and the folder's entry for the manifest."""
+    def _write(self, table: str, rows: DataFrame, extra: Sequence[str] = ()) -> Written:
         if table in SCHEMAS:
             declared = StructType.fromDDL(SCHEMAS[table]).fields
             typed = (f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in declared)
             rows = rows.selectExpr(*typed, *extra)
-        path, noted = f"{self.root}/tables/{table}/{uuid.uuid4().hex}", Observation()
+        path, noted = self._new_path(table), Observation()
         last_id = F.max(PRIMARY_KEYS.get(table, F.lit(0))).alias("last_id")
-        rows.observe(noted, F.count("*").alias("rows"), last_id).write.parquet(path)
+        observed = rows.observe(noted, F.count("*").alias("rows"), last_id)
+        observed.write.options(**_WRITE_OPTIONS).parquet(path)
         stored = self.spark.read.schema(rows.schema).parquet(path)
-        return Written(stored, noted.get["rows"], path), {path: noted.get}
+        return Written(stored, noted.get["rows"], path, noted.get["last_id"])
+
+    def _new_path(self, table: str) -> str:
+        return f"{self.root}/tables/{table}/{uuid.uuid4().hex}"
 
     def _entry(self, table: str) -> dict:
-        self._open.used.add(table)
-        return self._manifest()["tables"].get(table, {"schema": None, "parts": {}, "updates": {}})
+        return self._manifest()["tables"].get(table, _NEW_TABLE)
 
-    def _change(self, table: str, rows: DataFrame | None = None, **fields) -> None:
-        if rows is not None and table not in SCHEMAS:
-            fields["schema"] = rows.schema.toDDL()
+    def _change(self, table: str, **fields) -> None:
         with self.transaction():
             self._open.draft["tables"][table] = self._entry(table) | fields
 
