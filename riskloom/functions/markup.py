@@ -1,57 +1,68 @@
 """Plain text from text that still holds HTML.
 
-Spark has no table of HTML entities, so the text goes through Python in Arrow batches. Once it is
-there, removing the markup in the same step is faster than further passes in the JVM.
+Markup and white space are handled by built-in functions. Spark has no table of HTML entities, so
+the pieces of text that hold an ampersand, and only those, go through Python in Arrow batches.
 """
 
 import html
 import re
 import sys
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from riskloom.functions.text import collapse_white_space
+
 # Tasks get this module with the job, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PARAGRAPH_BREAK = "\n\n"
 
-# A comment, a whole script or style element, a tag or a declaration. The groups are the script
-# or style's name, and a tag's closing slash, name and attributes. Only quoted values may hold '<'
-# or '>', so a '<' that starts no tag is passed over quickly and stays in the text.
+# A comment, a whole script or style element, a tag or a declaration, in Python and in Java. The
+# groups are the script or style's name, and a tag's closing slash, name and attributes. Only quoted
+# values may hold '<' or '>', so a '<' that starts no tag is passed over quickly and stays text.
 _ATTRIBUTES = r"""(?:[^<>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 MARKUP = re.compile(
-    r"<(?:!--.*?(?:-->|\Z)"
-    rf"|(script|style)(?=[\s/>]){_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
+    r"(?is)<(?:!--.*?(?:-->|(?!.))"
+    rf"|(script|style)(?=[\s/>]){_ATTRIBUTES}>.*?(?:</\1\s*>|(?!.))"
     rf"|(/?)([a-z][^\s/<>]*+)(?!<)({_ATTRIBUTES})>"
     r"|[!?][^<>]*+>)",
-    re.ASCII | re.DOTALL | re.IGNORECASE,
+    re.ASCII,
 )
 
 
 def clean_text(text: Column) -> Column:
     """One line of plain text: markup becomes a space and entities are decoded once."""
-    return _per_text(_plain_line)(text)
+    return _plain_lines(F.array(F.coalesce(text, F.lit(""))))[0]
 
 
 def clean_paragraphs(text: Column) -> Column:
     """Like ``clean_text`` for each paragraph, keeping a blank line between the non-empty ones."""
-    return _per_text(_plain_paragraphs)(text)
+    lines = _plain_lines(F.split(F.coalesce(text, F.lit("")), PARAGRAPH_BREAK))
+    return F.array_join(F.array_remove(lines, ""), PARAGRAPH_BREAK)
 
 
-def _per_text(clean):
-    @F.arrow_udf("string")
-    def clean_texts(texts: pa.Array) -> pa.Array:
-        return pa.array([clean(text or "") for text in texts.to_pylist()], pa.string())
+def decode_entities(
+    pieces: Column, prepare: Callable[[Column], Column], decode: Callable[[str], str]
+) -> Column:
+    """``prepare`` for each string of an array, then ``decode`` for those with an ampersand."""
 
-    return clean_texts
+    @F.arrow_udf("array<string>")
+    def decoded(lists: pa.Array) -> pa.Array:
+        distinct = lists.values.dictionary_encode()
+        plain = pa.array(list(map(decode, distinct.dictionary.to_pylist())), pa.string())
+        return pa.ListArray.from_arrays(lists.offsets, plain.take(distinct.indices))
 
+    coded = F.transform(pieces, lambda piece: F.when(piece.contains("&"), prepare(piece)))
+    return F.zip_with(decoded(coded), pieces, lambda done, piece: F.coalesce(done, prepare(piece)))
 
-def _plain_line(text: str) -> str:
-    return " ".join(html.unescape(MARKUP.sub(" ", text)).split())
 
+def _plain_lines(pieces: Column) -> Column:
+    def without_markup(piece: Column) -> Column:
+        stripped = F.regexp_replace(piece, MARKUP.pattern, " ")
+        return F.when(piece.contains("<"), stripped).otherwise(piece)
 
-def _plain_paragraphs(text: str) -> str:
-    return PARAGRAPH_BREAK.join(filter(None, map(_plain_line, text.split(PARAGRAPH_BREAK))))
+    return F.transform(decode_entities(pieces, without_markup, html.unescape), collapse_white_space)

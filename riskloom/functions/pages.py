@@ -1,7 +1,7 @@
 """Links and article parts of whole HTML pages.
 
-Finding where a nested element ends takes a counter, which Spark's string functions lack, so pages
-go through Python in Arrow batches. Everything that follows from the parts is left to Spark.
+Links are found by built-in functions. Finding where a nested element ends takes a counter, which
+those lack, so article pages go through Python in Arrow batches.
 """
 
 import html
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from riskloom.functions.markup import MARKUP
+from riskloom.functions.markup import MARKUP, decode_entities
 from riskloom.functions.text import WHITE_SPACE
 
 # Tasks get this module with the job, so executors need not have the library installed.
@@ -39,6 +39,12 @@ SIDE_CONTENT = ("aside", "nav", "figure")
 SHORT_PARAGRAPH = 30
 
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+# In a whole ``a`` tag: any other attributes, then the value of ``href`` with its quotes.
+_VALUE = r"""'[^']*'|"[^"]*"|[^\s>]*"""
+_FIRST_HREF = (
+    rf"(?i)^<a(?:[\s/=]*+(?!href[\s/=>])[^\s/=]++(?:\s*=\s*(?:{_VALUE}))?+)*+"
+    rf"[\s/=]*+href\s*=\s*({_VALUE})"
+)
 _ATTRIBUTE_ENTITY = re.compile(r"&(#\w+;?|\w+[;=]?)", re.ASCII)
 
 
@@ -50,9 +56,20 @@ class _Tag(NamedTuple):
     text: str
 
 
-def link_targets(page: Column) -> Column:
-    """The array of the ``href`` values of a page's ``a`` elements, in page order."""
-    return _per_page(_link_targets, "array<string>")(page)
+def anchor_tags(page: Column) -> Column:
+    """The array of a page's ``a`` tags outside comments, scripts and styles, in page order."""
+    tags = F.regexp_extract_all(F.coalesce(page, F.lit("")), F.lit(MARKUP.pattern), 0)
+    return F.filter(tags, lambda tag: tag.rlike(r"^<[aA][\s/]"))
+
+
+def link_targets(anchors: Column) -> Column:
+    """The array of the ``href`` values of ``anchor_tags``, with entities decoded."""
+
+    def href(tag: Column) -> Column:
+        value = F.regexp_extract(tag, _FIRST_HREF, 1)
+        return F.regexp_replace(value, r"""(?s)^(["'])(.*)\1\z""", "$2")
+
+    return decode_entities(anchors, href, _decoded_attribute)
 
 
 def article_parts(page: Column, body_class: str) -> Column:
@@ -64,22 +81,15 @@ def article_parts(page: Column, body_class: str) -> Column:
     """
     texts = ("heading", "time_value", "time_text", *META_PROPERTIES)
     fields = ", ".join([*(f"{name} string" for name in texts), "paragraphs array<string>"])
-    return _per_page(lambda tags: _article_parts(tags, body_class), fields)(page)
-
-
-def _per_page(extract, ddl: str):
-    result_type = DataType.fromDDL(ddl)
+    result_type = DataType.fromDDL(fields)
     arrow_type = to_arrow_type(result_type)
 
     @F.arrow_udf(result_type)
     def read_pages(pages: pa.Array) -> pa.Array:
-        return pa.array([extract(_tags(page.as_py() or "")) for page in pages], arrow_type)
-
-    return read_pages
-
+        parts = [_article_parts(_tags(each.as_py() or ""), body_class) for each in pages]
+        return pa.array(parts, arrow_type)
 
-def _link_targets(tags: list[_Tag]) -> list[str]:
-    return [_attribute(tag, "href") for tag in tags if tag.name == "a"]
+    return read_pages(page)
 
 
 def _article_parts(tags: list[_Tag], body_class: str) -> dict:
@@ -112,10 +122,14 @@ def _tags(page: str) -> list[_Tag]:
 def _attribute(tag: _Tag, wanted: str) -> str:
     for name, *values in _ATTRIBUTE.findall(tag.attributes):
         if name.lower() == wanted:
-            return _ATTRIBUTE_ENTITY.sub(_decode_whole_entity, "".join(values))
+            return _decoded_attribute("".join(values))
     return ""
 
 
+def _decoded_attribute(value: str) -> str:
+    return _ATTRIBUTE_ENTITY.sub(_decode_whole_entity, value)
+
+
 def _decode_whole_entity(match: re.Match) -> str:
     """In an attribute, ``&region=4`` is a query parameter and not ``&reg`` followed by text."""
     whole = match[1].startswith("#") or match[1] in html.entities.html5

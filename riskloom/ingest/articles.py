@@ -9,6 +9,7 @@ from riskloom.functions.dates import parse_publication_date
 from riskloom.functions.markup import clean_paragraphs, clean_text
 from riskloom.functions.text import null_if_empty, shorten, strip
 from riskloom.ingest.reports import LoadReport, report_load
+from riskloom.operators.joins import broadcast_if_small
 from riskloom.operators.ordering import with_unique_id
 from riskloom.operators.selection import MAX_PAGE_SIZE, first_per_key, page
 from riskloom.operators.sizing import compute_once
@@ -22,26 +23,15 @@ MAX_TITLE_LENGTH = 500
 EXCERPT_LENGTH = 120
 
 
-def clean_records(records: DataFrame) -> DataFrame:
-    """The records that have a URL and still have a title as plain text, in stored form."""
-    with_url = records.withColumn("url_source", strip("url_source")).filter("url_source != ''")
-    texts = F.struct(
-        clean_text(F.col("titre")).alias("titre"),
-        clean_paragraphs(F.col("resume")).alias("resume"),
-    )
-    return (
-        compute_once(with_url, "texts", texts)
-        .filter("texts.titre != ''")
-        .select(
-            "url_source",
-            "brut_id",
-            F.substring("texts.titre", 1, MAX_TITLE_LENGTH).alias("titre"),
-            F.coalesce("nom_source", F.lit("")).alias("nom_source"),
-            null_if_empty("texts.resume").alias("resume"),
-            null_if_empty("image_url").alias("image_url"),
-            parse_publication_date(F.col("date_publication_str")).alias("date_publication"),
-            F.col("date_collecte").alias("date_scraping"),
-        )
+def valid_records(records: DataFrame) -> DataFrame:
+    """The records that have a URL and still have a title as plain text, with both tidied."""
+    with_url = _with_trimmed_url(records).filter("url_source != ''")
+    titled = compute_once(with_url, "titre", clean_text(F.col("titre"))).filter("titre != ''")
+    return titled.withColumns(
+        {
+            "titre": F.substring("titre", 1, MAX_TITLE_LENGTH),
+            "nom_source": F.coalesce("nom_source", F.lit("")),
+        }
     )
 
 
@@ -51,18 +41,24 @@ def publication_dates(records: DataFrame) -> DataFrame:
     return records.select("brut_id", parsed.alias("date_publication")).distinct()
 
 
-def first_articles(cleaned: DataFrame, precedence: Sequence[str] = ("brut_id",)) -> DataFrame:
-    """One cleaned record per URL: the one that arrived first."""
-    return first_per_key(cleaned, ["url_source"], precedence)
-
-
 def store_articles(
-    warehouse: Warehouse, cleaned: DataFrame, precedence: Sequence[str] = ("brut_id",)
+    warehouse: Warehouse, records: DataFrame, precedence: Sequence[str] = ("brut_id",)
 ) -> Written:
-    """Append the first cleaned record of each URL that is not stored yet, with a new id."""
+    """Append the first valid record of each URL that is not stored yet, cleaned and with a new id.
+
+    Stored URLs are dropped before any cleaning, and only the bodies of the winners are cleaned.
+    """
     with warehouse.transaction():
-        first = first_articles(cleaned, precedence)
-        new = materialize(warehouse.unseen(first, "url_source", ARTICLES))
+        unseen = warehouse.unseen(_with_trimmed_url(records), "url_source", ARTICLES)
+        first = first_per_key(valid_records(unseen), ["url_source"], precedence)
+        stored_form = {
+            "resume": null_if_empty("resume"),
+            "image_url": null_if_empty("image_url"),
+            "date_publication": parse_publication_date(F.col("date_publication_str")),
+            "date_scraping": F.col("date_collecte"),
+        }
+        cleaned = compute_once(first, "resume", clean_paragraphs(F.col("resume")))
+        new = materialize(cleaned.withColumns(stored_form))
         numbered = with_unique_id(new, "article_id", start=warehouse.next_id(ARTICLES))
         return warehouse.append(ARTICLES, numbered)
 
@@ -70,40 +66,38 @@ def store_articles(
 def load_records(warehouse: Warehouse, records: DataFrame) -> LoadReport:
     """Land a delivery of scraped records, then store its new articles."""
     landed = Landing(warehouse.spark, warehouse.root, "articles_bruts").land(records)
-    inserted = store_articles(warehouse, clean_records(landed))
+    inserted = store_articles(warehouse, landed)
     return report_load(warehouse, ARTICLES, inserted.count, rejected=0)
 
 
 def feed(
-    articles: DataFrame, source: str | None = None, offset: int = 0, size: int = MAX_PAGE_SIZE
+    records: DataFrame, source: str | None = None, offset: int = 0, size: int = MAX_PAGE_SIZE
 ) -> DataFrame:
     """One page of each source's articles in order of arrival, with the source's ``total``.
 
-    It takes stored articles or cleaned records, of which the first per URL counts. Bodies are
-    shortened before any shuffle.
+    The first valid record of each URL counts. The page is chosen without the bodies, and only
+    those that it shows are cleaned.
     """
-    shortened = articles.select(
+    headings = valid_records(records.drop("resume", "image_url"))
+    entries = materialize(first_per_key(headings, ["url_source"], ["brut_id"]))
+    if source is not None:
+        entries = entries.filter(F.col("nom_source") == source)
+    totals = entries.groupBy("nom_source").agg(F.count("*").alias("total"))
+    paged = page(entries, ["brut_id"], offset, size, within="nom_source")
+    shown = materialize(paged.join(totals, "nom_source"))
+    bodies = records.select("brut_id", "resume").join(broadcast_if_small(shown), "brut_id")
+    text = clean_paragraphs(F.col("resume"))
+    published = parse_publication_date(F.col("date_publication_str"))
+    return compute_once(bodies.dropDuplicates(["brut_id"]), "resume", text).select(
         "nom_source",
-        "brut_id",
+        F.col("rang").cast("int"),
+        "total",
         "url_source",
         "titre",
-        F.coalesce(shorten(F.col("resume"), EXCERPT_LENGTH), F.lit("")).alias("extrait"),
-        F.col("date_publication").cast("date").alias("jour_publication"),
-    )
-    entries = materialize(first_articles(shortened))
-    if source is not None:
-        entries = entries.filter(F.col("nom_source") == source)
-    totals = entries.groupBy(F.col("nom_source").alias("source")).agg(F.count("*").alias("total"))
-    return (
-        page(entries, ["brut_id"], offset, size, within="nom_source")
-        .join(totals, F.col("nom_source").eqNullSafe(F.col("source")))
-        .select(
-            "nom_source",
-            F.col("rang").cast("int"),
-            "total",
-            "url_source",
-            "titre",
-            "extrait",
-            "jour_publication",
-        )
+        shorten(F.col("resume"), EXCERPT_LENGTH).alias("extrait"),
+        published.cast("date").alias("jour_publication"),
     )
+
+
+def _with_trimmed_url(records: DataFrame) -> DataFrame:
+    return records.withColumn("url_source", strip("url_source"))

@@ -3,14 +3,14 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.markup import PARAGRAPH_BREAK
-from riskloom.functions.pages import article_parts, link_targets
+from riskloom.functions.pages import anchor_tags, article_parts, link_targets
 from riskloom.functions.text import collapse_white_space, null_if_empty, strip
-from riskloom.ingest.articles import clean_records, store_articles
-from riskloom.operators.selection import first_per_key
+from riskloom.ingest.articles import store_articles, valid_records
+from riskloom.operators.joins import broadcast_if_small
 from riskloom.operators.sizing import compute_once
 from riskloom.sources.landing import Landing
 from riskloom.sources.warehouse import Warehouse
@@ -53,8 +53,8 @@ class ScrapeReport:
 
 def article_links(pages: DataFrame, path_pattern: str = ARTICLE_PATH_PATTERN) -> DataFrame:
     """Each listing page's distinct article links as absolute URLs, ranked by first appearance."""
-    paths = F.filter(link_targets(F.col("html")), lambda target: target.rlike(path_pattern))
-    listings = _fetched(pages, "liste").select(
+    paths = F.filter(link_targets(F.col("anchors")), lambda target: target.rlike(path_pattern))
+    listings = compute_once(_fetched(pages, "liste"), "anchors", anchor_tags(F.col("html"))).select(
         "page_id",
         "visite_id",
         F.regexp_extract("url", f"{_SCHEME}[^/?#]+", 0).alias("site"),
@@ -76,14 +76,18 @@ def extract_articles(pages: DataFrame, body_class: str = BODY_CLASS) -> DataFram
 def linked_articles(pages: DataFrame, links: DataFrame, body_class: str = BODY_CLASS) -> DataFrame:
     """The raw record behind each link: that of the first fetch of its URL in the same visit.
 
-    Pages are reduced to records where they are read, so their HTML is never shuffled.
+    The pages are chosen on their key columns, and only the chosen ones are parsed.
     """
-    fetch = ["visite_id", "url_source"]
+    fetch = ["visite_id", "url"]
+    wanted = links.selectExpr("visite_id", "url_article AS url").distinct()
+    firsts = _fetched(pages, "article").groupBy(*fetch).agg(F.min("page_id").alias("page_id"))
+    chosen = materialize(firsts.join(wanted, fetch).select("page_id"))
+    answers = pages.join(broadcast_if_small(chosen), "page_id", "left_semi")
     return (
-        first_per_key(_page_records(pages, body_class), fetch, ["page_id"])
-        .join(links.selectExpr("visite_id", "url_article AS url_source").distinct(), fetch)
+        _page_records(answers, body_class)
         .filter(_shows_article())
         .select(F.col("page_id").alias("brut_id"), "date_collecte", *RECORD_COLUMNS)
+        .dropDuplicates(["brut_id"])
     )
 
 
@@ -94,10 +98,8 @@ def scrape(
     links = materialize(article_links(pages))
     records = linked_articles(pages, links.filter(F.col("rang") <= links_per_listing))
     landed = Landing(warehouse.spark, warehouse.root, "articles_bruts").land(records)
-    valid = Observation()
-    cleaned = materialize(clean_records(landed).observe(valid, F.count("*").alias("rows")))
-    inserted = store_articles(warehouse, cleaned)
-    report = ScrapeReport(links.count(), landed.count(), valid.get["rows"], inserted.count)
+    inserted = store_articles(warehouse, landed).count
+    report = ScrapeReport(links.count(), landed.count(), valid_records(landed).count(), inserted)
     logger.info("%s", report)
     return report
 

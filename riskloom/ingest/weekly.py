@@ -55,9 +55,8 @@ def refresh(
 
 
 def _load_articles(warehouse: Warehouse, records: DataFrame) -> DataFrame:
-    week = week_start(F.col("date_scraping"))
-    cleaned = articles.clean_records(records).withColumn("semaine", week)
-    inserted = articles.store_articles(warehouse, cleaned, precedence=["semaine", "brut_id"])
+    by_week = records.withColumn("semaine", week_start(F.col("date_collecte")))
+    inserted = articles.store_articles(warehouse, by_week, precedence=["semaine", "brut_id"])
     report_load(warehouse, articles.ARTICLES, inserted.count, rejected=0)
     return _per_week(records, inserted.rows.selectExpr("date_scraping AS date_collecte"))
 

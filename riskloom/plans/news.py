@@ -56,8 +56,7 @@ def article_feed(
     size: int = MAX_PAGE_SIZE,
 ) -> DataFrame:
     """A page of each source's news feed, with short excerpts and the total before paging."""
-    cleaned = articles.clean_records(read_table(spark, data_dir, "articles_bruts"))
-    return articles.feed(cleaned, source, offset, size)
+    return articles.feed(read_table(spark, data_dir, "articles_bruts"), source, offset, size)
 
 
 def weekly_refresh(

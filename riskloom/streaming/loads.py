@@ -21,7 +21,7 @@ def start_article_load(
     """Insert each URL once, from the first valid record that arrives for it."""
 
     def store(batch: DataFrame) -> None:
-        inserted = articles.store_articles(warehouse, articles.clean_records(batch))
+        inserted = articles.store_articles(warehouse, batch)
         report_load(warehouse, articles.ARTICLES, inserted.count, rejected=0)
 
     return start(warehouse, "article_load", records, store, interval)
