@@ -35,7 +35,8 @@ READING_COLUMNS = ("reponse_id", "region_id", *MEASURES, "saison", "date_collect
 _ANSWER_RULES = {
     "http": "statut_http = 200",
     "region": "region_id IS NOT NULL",
-    "json": "complete",
+    # A body could close the envelope itself, but it cannot also be the one element of an array.
+    "json": "complete AND json_array_length('[' || donnees || ']') = 1",
     **MEASURE_RULES,
 }
 _ENVELOPE = """
