@@ -39,5 +39,16 @@ def export_personal_data(
     """Write each account holder's profile and contracts as JSON and CSV; return the same data."""
     tables = read_tables(spark, data_dir, "assures", "contrats", "regions")
     data = materialize(portability.personal_data(*tables))
-    portability.write_export(data, export_dir or new_folder(spark, "export"))
+    folder = export_dir or new_folder(spark, "export")
+    portability.write_documents(portability.json_records(data), folder, "json")
+    portability.write_documents(portability.csv_records(data), folder, "csv")
     return data
+
+
+def personal_data_csv(
+    spark: SparkSession, data_dir: str, export_dir: str | None = None
+) -> DataFrame:
+    """Write one CSV document of profile and contracts per account holder; return its records."""
+    tables = read_tables(spark, data_dir, "assures", "contrats", "regions")
+    records = portability.csv_records(portability.personal_data(*tables))
+    return portability.write_documents(records, export_dir or new_folder(spark, "export"), "csv")

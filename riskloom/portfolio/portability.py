@@ -1,22 +1,27 @@
-"""Data portability: each account holder's own profile and contracts, as JSON and as CSV."""
+"""Data portability: each account holder's own profile and contracts, as JSON and as CSV.
 
-from pyspark.sql import DataFrame, SparkSession
+A document is stored as its numbered records, in client order. No task therefore gathers a
+document, however many contracts it lists, and Parquet's statistics lead straight to a client's.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DecimalType, StructType
 
 from riskloom.functions.underwriting import yearly
 from riskloom.operators.ordering import with_row_number
-from riskloom.operators.sizing import parallelism
 from riskloom.portfolio.clients import active, with_region_or_id
 from riskloom.portfolio.contracts import with_holder
-from riskloom.sources.csv_files import CSV_OPTIONS, write_csv
 from riskloom.sources.files import Files
 from riskloom.sources.workspace import materialize
 
 PROFILE_FIELDS = ("age", "sexe", "imc", "enfants", "fumeur", "region", "email", "telephone")
 CONTRACT_FIELDS = ("type_couverture", "statut", "prime_mensuelle", "prime_annuelle", "date_debut")
 
-ROWS_PER_FOLDER = 10_000
-CONTRACTS_PER_DOCUMENT = 50_000
+# The titles of a CSV document's two sections, and what ends a record in each format.
+PROFILE_TITLE = "Mes informations"
+CONTRACTS_TITLE = "Mon contrat"
+LINE_ENDS = {"json": "\n", "csv": "\r\n"}
 
 
 def personal_data(clients: DataFrame, contracts: DataFrame, regions: DataFrame) -> DataFrame:
@@ -38,49 +43,79 @@ def personal_data(clients: DataFrame, contracts: DataFrame, regions: DataFrame)
     )
 
 
-def write_export(data: DataFrame, path: str) -> None:
-    """Write ``personal_data`` to a new folder, as JSON ``documents`` and as two CSV sections.
+def csv_records(data: DataFrame) -> DataFrame:
+    """``ligne`` and ``texte`` of each client's CSV document: the profile, then the contracts."""
+
+    def line(names: tuple[str, ...]) -> Column:
+        return F.concat_ws(",", *(_csv_field(name, data.schema) for name in names))
+
+    profile = [F.lit(PROFILE_TITLE), F.lit(",".join(PROFILE_FIELDS)), line(PROFILE_FIELDS)]
+    heading = [F.lit(""), F.lit(CONTRACTS_TITLE), F.lit(",".join(CONTRACT_FIELDS))]
+    return _records(data, profile + heading, line(CONTRACT_FIELDS))
+
+
+def json_records(data: DataFrame) -> DataFrame:
+    """Pieces that, in the order of ``ligne``, form each client's one JSON document."""
+
+    def written(names: tuple[str, ...]) -> Column:
+        return F.to_json(F.struct(*names), {"ignoreNullFields": "false"})
+
+    head = F.format_string(
+        '{"client_id":%d,"mes_informations":%s,"mon_contrat":[', "client_id", written(PROFILE_FIELDS)
+    )
+    contract = F.concat(F.expr("IF(rang > 1, ',', '')"), written(CONTRACT_FIELDS))
+    return _records(data, [head], contract, ending="]}")
+
+
+def write_documents(records: DataFrame, export_dir: str, kind: str) -> DataFrame:
+    """Store the records of the ``json`` or ``csv`` documents with their line ends.
 
-    A client has one document. Should they hold more contracts than one task can be asked to
-    gather, the list continues in further documents, numbered by ``partie``. Clients are hashed to
-    sub-folders, so that ``find_export`` reads only one of them.
+    Returns them as stored, without the line ends.
     """
-    folders = min(data.count() // ROWS_PER_FOLDER + 1, 4 * parallelism(data.sparkSession))
-    placed = data.selectExpr(
-        "*",
-        f"pmod(hash(client_id), {folders}) AS lot",
-        f"greatest(rang - 1, 0) div {CONTRACTS_PER_DOCUMENT} + 1 AS partie",
-    ).repartition("lot", "partie")
-
-    contract = F.struct("rang", F.struct(*CONTRACT_FIELDS).alias("terms"))
-    contract_list = F.sort_array(F.collect_list(F.when(F.col("rang") > 0, contract)))["terms"]
-    profiles, contracts = placed.filter("rang <= 1"), placed.filter("rang > 0")
-    sections = {
-        "documents": placed.groupBy("lot", "client_id", "partie").agg(
-            F.first(F.struct(*PROFILE_FIELDS)).alias("mes_informations"),
-            contract_list.alias("mon_contrat"),
-        ),
-        "mes_informations": profiles.select("lot", "client_id", *PROFILE_FIELDS),
-        "mon_contrat": contracts.select("lot", "client_id", "rang", *CONTRACT_FIELDS),
-    }
-    sections["documents"].write.partitionBy("lot").json(f"{path}/documents", ignoreNullFields=False)
-    for name in ("mes_informations", "mon_contrat"):
-        write_csv(sections[name], f"{path}/{name}", "lot")
-
-    schemas = {name: rows.schema.toDDL() for name, rows in sections.items()}
-    layout = {"folders": folders, "schemas": schemas}
-    Files(data.sparkSession).publish_json(f"{path}/layout.json", layout)
-
-
-def find_export(spark: SparkSession, path: str, client_id: int, section: str) -> DataFrame:
-    """One client's rows of ``documents``, ``mes_informations`` or ``mon_contrat``."""
-    layout = Files(spark).read_json(f"{path}/layout.json")
-    reader = spark.read.schema(layout["schemas"][section])
-    if section == "documents":
-        rows = reader.json(f"{path}/{section}")
+    end, path = LINE_ENDS[kind], f"{export_dir}/{kind}"
+    ended = records.withColumn("texte", F.concat("texte", F.lit(end)))
+    ended.sortWithinPartitions("client_id", "ligne").write.parquet(path)
+    stored = records.sparkSession.read.schema(ended.schema).parquet(path)
+    return stored.withColumn("texte", F.left("texte", F.length("texte") - len(end)))
+
+
+def fetch_document(
+    spark: SparkSession, export_dir: str, client_id: int, kind: str, folder: str
+) -> str:
+    """Write a client's ``json`` or ``csv`` document as one file in a new folder; return its path."""
+    records = spark.read.parquet(f"{export_dir}/{kind}").filter(F.col("client_id") == client_id)
+    if records.isEmpty():
+        raise LookupError(f"{export_dir} holds no document of client {client_id}.")
+    end = LINE_ENDS[kind]
+    lines = records.repartition(1).sortWithinPartitions("ligne")
+    lines.select(F.left("texte", F.length("texte") - len(end))).write.text(folder, lineSep=end)
+    files, path = Files(spark), f"{folder}/client_{client_id}.{kind}"
+    files.move(*files.paths(f"{folder}/part-*"), path)
+    return path
+
+
+def _records(
+    data: DataFrame, opening: list[Column], contract: Column, ending: str | None = None
+) -> DataFrame:
+    """A client's first row also gives the records before and after those of the contracts."""
+    rang = F.col("rang")
+    numbered = [
+        *((F.lit(number), F.when(rang <= 1, text)) for number, text in enumerate(opening, 1)),
+        (rang + len(opening), F.when(rang > 0, contract)),
+        (F.lit(2**63 - 1), F.when(rang <= 1, F.lit(ending).cast("string"))),
+    ]
+    rows = (F.struct(n.cast("bigint").alias("ligne"), text.alias("texte")) for n, text in numbered)
+    return data.select("client_id", F.inline(F.array(*rows))).dropna()
+
+
+def _csv_field(name: str, schema: StructType) -> Column:
+    """Decimals keep one place at least, and only a text that needs quotes gets them."""
+    text, kind = F.col(name).cast("string"), schema[name].dataType
+    if isinstance(kind, DecimalType):
+        text = F.regexp_replace(text, r"(\.\d+?)0+$", "$1")
+    elif isinstance(kind, BooleanType):
+        text = F.initcap(text)
     else:
-        # With the default null marker, a quoted empty text would come back as null.
-        reader = reader.options(header=True, multiLine=True, nullValue="\0", **CSV_OPTIONS)
-        rows = reader.csv(f"{path}/{section}")
-    folder = F.pmod(F.hash(F.lit(client_id).cast("bigint")), F.lit(layout["folders"]))
-    return rows.filter((F.col("lot") == folder) & (F.col("client_id") == client_id)).drop("lot")
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        text = F.when(text.rlike('[,"\r\n]'), quoted).otherwise(text)
+    return F.coalesce(text, F.lit(""))

@@ -1,5 +1,6 @@
 """The right to be forgotten: anonymising clients some months after their deletion."""
 
+import logging
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -9,8 +10,11 @@ from riskloom.functions.dates import timestamp
 from riskloom.operators.joins import join_skewed
 from riskloom.portfolio.creation import CLIENT_OUTCOMES
 from riskloom.portfolio.rules import IDENTIFYING_FIELDS
+from riskloom.sources.landing import Landing
 from riskloom.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 LOGINS_TO_REVOKE = "comptes_a_revoquer"
 
 RETENTION_MONTHS = 6
@@ -32,8 +36,8 @@ def purge(
     """Clear the candidates' identifying fields and list their logins for revocation.
 
     Returns all clients, with ``anonymise`` marking those purged by this run. No row is removed,
-    so statistics stay whole. A dry run returns the same rows and writes nothing. Earlier versions
-    of the tables are not touched; ``Warehouse.superseded_paths`` names them for erasure.
+    so statistics stay whole. A dry run returns the same rows and writes nothing. No job deletes what
+    an earlier one wrote, so the purge is complete only once ``paths_to_erase`` are erased.
     """
     with warehouse.transaction():
         marked = warehouse.read("assures").withColumn("anonymise", _is_due(run_time, months))
@@ -47,9 +51,20 @@ def purge(
         forgotten = stored.filter("anonymise")
         warehouse.append(LOGINS_TO_REVOKE, forgotten.filter("a_un_compte").select("client_id"))
         forget_sign_ups(warehouse, forgotten)
+    if paths := paths_to_erase(warehouse):
+        logger.warning("%d paths in %s may still hold purged values", len(paths), warehouse.root)
     return stored
 
 
+def paths_to_erase(warehouse: Warehouse) -> list[str]:
+    """Where purged values can remain: earlier versions of tables, and landed calls.
+
+    Erase them while no job is running and the streams have taken all landed calls.
+    """
+    landed = Landing(warehouse.spark, warehouse.root, "appels_api").deliveries()
+    return [*warehouse.superseded_paths(), *landed]
+
+
 def forget_sign_ups(warehouse: Warehouse, clients: DataFrame) -> None:
     """Clear these clients' identifying fields from the stored outcomes of their sign-up calls."""
     if CLIENT_OUTCOMES not in warehouse.tables():

@@ -10,6 +10,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.schemas import SCHEMAS
+from riskloom.sources.files import Files
 
 # The default format would cut timestamps to milliseconds.
 JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -27,6 +28,10 @@ class Landing:
         """The path for a delivery that lands now."""
         return f"{self.folder}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
+    def deliveries(self) -> list[str]:
+        """The paths of all deliveries, oldest first."""
+        return Files(self.spark).paths(f"{self.folder}/*")
+
     def land(self, records: DataFrame) -> DataFrame:
         """Write records as a new delivery and return them as read from its files."""
         delivery = self.new_delivery()

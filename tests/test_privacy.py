@@ -1,13 +1,15 @@
 """The purge and the export of personal data. All names and contacts are made up."""
 
 import json
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
-from riskloom.plans import changes, privacy
+from riskloom.plans import changes, privacy, streams
 from riskloom.portfolio import portability
-from riskloom.portfolio.privacy import LOGINS_TO_REVOKE
+from riskloom.portfolio.privacy import LOGINS_TO_REVOKE, paths_to_erase
 from tests.results import assert_same_rows, dicts, values
 from tests.rows import call, client, contract, june, person_call, stored_rows, update
 
@@ -52,6 +54,26 @@ def test_no_current_file_keeps_a_purged_value_even_if_calls_come_again(spark, ta
             assert "secret" not in str(pq.read_table(file).to_pylist()).lower()
 
 
+def test_every_file_that_keeps_a_purged_value_is_listed_for_erasure(spark, tables, warehouse):
+    calls = [
+        person_call(1, "creer_client", nom="Secretname"),
+        update(2, 1, email="secret@mail.example"),
+        call(3, "supprimer_client", client_id=1),
+    ]
+    data_dir = tables(appels_api=calls)
+    changes.create_clients(spark, data_dir, warehouse.root)
+    streams.stream_client_changes(spark, data_dir, warehouse.root)
+    privacy.purge_deleted_clients(spark, data_dir, warehouse.root, A_YEAR_LATER)
+
+    def content(file):
+        return pq.read_table(file).to_pylist() if file.suffix == ".parquet" else file.read_bytes()
+
+    listed = [Path(path.removeprefix("file:")) for path in paths_to_erase(warehouse)]
+    files = filter(Path.is_file, Path(warehouse.root.removeprefix("file:")).rglob("*"))
+    telling = [file for file in files if "secret" in str(content(file)).lower()]
+    assert telling and all(any(map(file.is_relative_to, listed)) for file in telling)
+
+
 def test_hard_delete_also_clears_the_names_in_sign_ups(spark, tables, warehouse):
     calls = [person_call(n, "creer_client", nom="Quillon", region_id=n) for n in (1, 3)]
     data_dir = tables(appels_api=calls)
@@ -62,40 +84,52 @@ def test_hard_delete_also_clears_the_names_in_sign_ups(spark, tables, warehouse)
     assert warehouse.count("assures") == 1
 
 
-def test_each_clients_export_is_found_and_holds_only_theirs(spark, tables, tmp_path, monkeypatch):
-    monkeypatch.setattr(portability, "ROWS_PER_FOLDER", 1)
-    phone = ' 0,"1"\n2 '
-    data_dir = tables(
-        assures=[client(1, email="", telephone=phone), client(2), client(3, a_un_compte=False)],
-        contrats=[contract(9, 1, statut="expire"), contract(4, 1), contract(5, 3)],
-    )
-    folder = str(tmp_path / "export")
-    privacy.export_personal_data(spark, data_dir, folder)
+@pytest.fixture
+def exported(spark, tables, tmp_path):
+    """Exports the given rows; the result fetches the bytes of a client's document."""
 
-    def find(client_id, section):
-        return portability.find_export(spark, folder, client_id, section)
+    def fetch(client_id, kind):
+        folders = (str(tmp_path / "export"), str(tmp_path / f"{kind}{client_id}"))
+        path = portability.fetch_document(spark, folders[0], client_id, kind, folders[1])
+        return Path(path).read_bytes()
 
-    [document] = dicts(find(1, "documents"))
-    assert [(c["statut"], c["prime_annuelle"]) for c in document["mon_contrat"]] == [
-        ("actif", 3_000),
-        ("expire", 3_000),
-    ]
-    assert values(find(1, "mes_informations"), "email", "telephone") == [("", phone)]
-    assert values(find(1, "mon_contrat"), "rang", "statut") == [(1, "actif"), (2, "expire")]
-    assert dicts(find(2, "mon_contrat")) == dicts(find(3, "documents")) == []
-
-    files = Path(folder, "documents").rglob("*.json")
-    documents = [json.loads(line) for file in files for line in file.read_text().splitlines()]
-    written = {document["client_id"]: document for document in documents}
-    assert written[2]["mon_contrat"] == []
-    assert list(written[2]["mes_informations"]) == list(portability.PROFILE_FIELDS)
-
-
-def test_very_many_contracts_continue_in_further_documents(spark, tables, tmp_path, monkeypatch):
-    monkeypatch.setattr(portability, "CONTRACTS_PER_DOCUMENT", 4)
-    contracts = [contract(number, 1, prime_mensuelle=number) for number in range(10, 0, -1)]
-    folder = str(tmp_path / "export")
-    privacy.export_personal_data(spark, tables(assures=[client(1)], contrats=contracts), folder)
-    parts = dicts(portability.find_export(spark, folder, 1, "documents").orderBy("partie"))
-    premiums = [[c["prime_mensuelle"] for c in part["mon_contrat"]] for part in parts]
-    assert premiums == [[1, 2, 3, 4], [5, 6, 7, 8], [9, 10]]
+    def export(**rows):
+        privacy.export_personal_data(spark, tables(**rows), str(tmp_path / "export"))
+        return fetch
+
+    return export
+
+
+def test_each_clients_documents_are_whole_and_hold_only_their_data(exported):
+    profile = {"age": 33, "sexe": "femme", "imc": 27.5, "enfants": 2, "fumeur": True}
+    contacts = {"email": "", "telephone": ' 0,"1"\n2 '}
+    terms = {"type_couverture": "famille", "date_debut": date(2025, 1, 2)}
+    others = [client(2), client(3, a_un_compte=False)]
+    fetch = exported(
+        assures=[client(1, region_id=9, **profile, **contacts), *others],
+        contrats=[
+            contract(9, 1, statut="expire", prime_mensuelle=-120, **terms),
+            contract(4, 1, statut="actif", prime_mensuelle=10.05, **terms),
+            contract(5, 3),
+        ],
+    )
+
+    assert fetch(1, "csv") == (
+        b"Mes informations\r\nage,sexe,imc,enfants,fumeur,region,email,telephone\r\n"
+        b'33,femme,27.5,2,True,9,," 0,""1""\n2 "\r\n\r\n'
+        b"Mon contrat\r\ntype_couverture,statut,prime_mensuelle,prime_annuelle,date_debut\r\n"
+        b"famille,actif,10.05,120.6,2025-01-02\r\nfamille,expire,-120.0,-1440.0,2025-01-02\r\n"
+    )
+    document = json.loads(fetch(1, "json"))
+    assert document["mes_informations"] == {**profile, "region": "9", **contacts}
+    assert [held["prime_annuelle"] for held in document["mon_contrat"]] == [120.6, -1_440]
+    assert json.loads(fetch(2, "json"))["mon_contrat"] == []
+    assert fetch(2, "csv").count(b"\r\n") == 6
+    with pytest.raises(LookupError):
+        fetch(3, "json")
+
+
+def test_very_many_contracts_are_still_one_document(exported, as_if_large):
+    contracts = [contract(number, 1, prime_mensuelle=number) for number in range(50_001, 0, -1)]
+    document = json.loads(exported(assures=[client(1)], contrats=contracts)(1, "json"))
+    assert [held["prime_mensuelle"] for held in document["mon_contrat"]] == list(range(1, 50_002))
