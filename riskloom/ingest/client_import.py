@@ -9,11 +9,12 @@ from riskloom.functions.dates import timestamp
 from riskloom.functions.labels import lookup
 from riskloom.functions.literals import small_table
 from riskloom.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN, parse_number, percentage
-from riskloom.ingest.reports import LoadReport, report_load
+from riskloom.ingest.reports import LoadReport, NothingToLoad, report_load
 from riskloom.operators.joins import broadcast_if_small
 from riskloom.operators.ordering import with_row_number
 from riskloom.operators.sizing import compute_once
 from riskloom.operators.validation import accepted, first_broken, rejected
+from riskloom.portfolio.privacy import LOGINS_TO_REVOKE
 from riskloom.portfolio.rules import CLIENT_CONSTRAINTS, IDENTIFYING_FIELDS
 from riskloom.schemas import PORTFOLIO_TABLES
 from riskloom.sources.csv_files import CSV_OPTIONS
@@ -24,6 +25,22 @@ from riskloom.sources.workspace import materialize
 ORIGINS = "assures_origines"
 QUARANTINE = "lignes_rejets"
 
+# Revocations that were pending at a reload. Their ids are those of the clients before it.
+EARLIER_REVOCATIONS = "comptes_a_revoquer_archives"
+
+# What refers to clients or contracts by id, and so loses its meaning when the ids restart.
+DEPENDENT_TABLES = ("predictions", "contrats")
+DEPENDENT_LOGS = (
+    "assures_versions",
+    "contrats_versions",
+    "creations_assures",
+    "creations_contrats",
+    "resultats_scoring",
+    "scores_assures",
+    "scores_rejets",
+    LOGINS_TO_REVOKE,
+)
+
 # The fields of a delivered file, and what its labels mean.
 FIELDS = ("age", "sex", "bmi", "children", "smoker", "region", "charges")
 SEX_LABELS = {"male": "homme", "female": "femme"}
@@ -88,14 +105,25 @@ def seed(
         return _replace_clients(warehouse, lines, run_time)
 
 
-def reload(warehouse: Warehouse, lines: DataFrame, run_time: datetime) -> LoadReport:
-    """Replace all clients. Ids restart at 1, so every table that names clients is emptied."""
+def reload(
+    warehouse: Warehouse, lines: DataFrame, run_time: datetime, allow_empty: bool = False
+) -> LoadReport:
+    """Replace all clients, with ids from 1, and empty what depends on the old ones.
+
+    Pending revocations of logins are archived. A delivery without one good line changes nothing
+    and is an error, unless ``allow_empty``.
+    """
     with warehouse.transaction():
         report = _replace_clients(warehouse, lines, run_time)
-        others = {"predictions", "contrats", *warehouse.tables()} - {"assures", ORIGINS}
-        for table in sorted(others):
-            if not {"client_id", "contrat_id"}.isdisjoint(warehouse.read(table).columns):
-                warehouse.clear(table)
+        if not (report.inserted or allow_empty):
+            raise NothingToLoad(f"None of the {report.rejected} delivered lines is a client.")
+        logs = [table for table in DEPENDENT_LOGS if table in warehouse.tables()]
+        if LOGINS_TO_REVOKE in logs:
+            pending = warehouse.read(LOGINS_TO_REVOKE)
+            dated = pending.withColumn("date_rechargement", timestamp(run_time))
+            warehouse.append(EARLIER_REVOCATIONS, dated)
+        for table in (*DEPENDENT_TABLES, *logs):
+            warehouse.clear(table)
     return report
 
 

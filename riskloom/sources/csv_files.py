@@ -15,8 +15,8 @@ CSV_OPTIONS = {
 }
 
 
-def write_csv(rows: DataFrame, path: str, *partition_by: str) -> None:
-    rows.write.partitionBy(*partition_by).options(header=True, **CSV_OPTIONS).csv(path)
+def write_csv(rows: DataFrame, path: str) -> None:
+    rows.write.options(header=True, **CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -25,6 +25,14 @@ def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     return reader.csv(path, header=True, enforceSchema=False, mode="FAILFAST")
 
 
+def land_lines(lines: DataFrame, path: str) -> DataFrame:
+    """Keep rows of ``lignes_csv`` as CSV files in a new folder; return them as read from those."""
+    options = {"header": True, "lineSep": "\n", "quoteAll": True, **CSV_OPTIONS}
+    lines.write.options(**options).csv(path)
+    reader = lines.sparkSession.read.schema(SCHEMAS["lignes_csv"]).options(**options)
+    return reader.csv(path, multiLine=True, enforceSchema=False, mode="FAILFAST").fillna("")
+
+
 def read_delivered_lines(spark: SparkSession, path: str) -> DataFrame:
     """The raw lines of the files at ``path``, numbered by file name and then by place in the file.
 

@@ -4,16 +4,17 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from riskloom.catalogue import jobs
 from riskloom.domain import EXTRACT_TIME
 from riskloom.ingest import client_import, regional, weather
 from riskloom.ingest.reports import LoadReport, NothingToLoad
-from riskloom.plans import changes, imports
+from riskloom.plans import changes, imports, privacy
 from riskloom.plans import weather as weather_jobs
 from riskloom.sources.landing import Landing
 from riskloom.sources.tables import read_tables
 from tests.edge_cases import EDGE_CASES, HEALTH
 from tests.results import assert_same_rows, dicts, values
-from tests.rows import answer, june, weather_body
+from tests.rows import REGIONS, answer, june, weather_body
 
 HEADER = "age,sex,bmi,children,smoker,region,charges"
 
@@ -44,6 +45,14 @@ def test_weather_load_quarantines_with_reasons_and_appends_once(spark, tables, w
     ]
 
 
+def test_body_followed_by_more_json_is_malformed(spark, tables, warehouse):
+    # Made-up broken answers.
+    endings = ["", ',"x":1', ',"complete":true} junk', ",1", "] junk", "{}"]
+    answers = [answer(n, donnees=weather_body() + ending) for n, ending in enumerate(endings)]
+    assert load_weather(spark, warehouse, tables(meteo_brute=answers)).inserted == 1
+    assert values(warehouse.read(weather.QUARANTINE), "motif") == 5 * ["json"]
+
+
 def test_failed_weather_load_has_landed_its_answers(spark, tables, warehouse):
     with pytest.raises(NothingToLoad):
         load_weather(spark, warehouse, tables(meteo_brute=[answer(1, statut_http=429)]))
@@ -86,10 +95,18 @@ def test_health_figures_are_loaded_once(spark, tables, edge_dir, warehouse):
     reasons = values(warehouse.read(regional.QUARANTINE), "motif")
     assert reasons == ["esperance_vie", "medecins_pour_100k"]
 
-    warehouse.adopt("regions", f"{edge_dir}/regions.parquet")
-    shown = imports.regional_stats_page(spark, warehouse.root, region="southeast")
-    assert values(shown, "stats_id", "region_id", "date_extraction") == [(1, 2, june(5))]
-    assert dicts(imports.regional_stats_page(spark, warehouse.root, region="northwest")) == []
+    assert values(warehouse.read(regional.STATISTICS), "date_extraction") == [june(5)]
+
+
+def test_pages_of_health_figures(spark, tables, warehouse):
+    data_dir = tables(stats_externes=[{**HEALTH, "nom_region": name} for name in REGIONS.values()])
+
+    def shown(**options):
+        page = imports.regional_stats_page(spark, data_dir, warehouse.root, **options)
+        return values(page, "region_id")
+
+    assert (shown(size=3), shown(offset=3), shown(region="")) == ([1, 2, 3], [4], [1, 2, 3, 4])
+    assert (shown(region="southeast"), shown(region="Southeast")) == ([2], [])
 
 
 def test_seed_reads_csv_files_and_runs_only_once(spark, tables, warehouse, tmp_path):
@@ -137,3 +154,54 @@ def test_reload_replaces_clients_and_empties_all_that_names_them(
 
     imports.reload_portfolio(spark, edge_dir, warehouse.root)
     assert_same_rows(dicts(warehouse.read("assures")), clients)
+
+
+def test_reload_archives_pending_revocations(spark, edge_dir, warehouse):
+    privacy.purge_deleted_clients(spark, edge_dir, warehouse.root)
+    warehouse.append("notes", spark.range(1).toDF("client_id"))
+    imports.reload_portfolio(spark, edge_dir, warehouse.root, run_time=june(5))
+    archived = warehouse.read(client_import.EARLIER_REVOCATIONS)
+    assert values(archived, "client_id", "date_rechargement") == [(211, june(5))]
+    assert (warehouse.count("comptes_a_revoquer"), warehouse.count("notes")) == (0, 1)
+
+
+def test_reload_refuses_a_delivery_without_a_good_line(spark, edge_dir, warehouse, tmp_path):
+    (file := tmp_path / "semicolons.csv").write_text("19;female;27.9;0;yes;southwest;1\n")
+    with pytest.raises(NothingToLoad):
+        imports.reload_portfolio(spark, edge_dir, warehouse.root, str(file))
+    for table in ("assures", "predictions"):
+        assert warehouse.count(table) == len(EDGE_CASES[table])
+
+
+def test_installation_goes_on_after_a_failure_and_a_restart_completes_it(
+    spark, small_sample_dir, warehouse, fail_once, two_trees
+):
+    def install():
+        return imports.install_platform(spark, small_sample_dir, warehouse.root)
+
+    def count(job):
+        return jobs()[job](spark, small_sample_dir).count()
+
+    fail_once("assures")
+    with pytest.raises(OSError):
+        install()
+    assert warehouse.tables() == []
+    fail_once("articles", nth=2)
+    with pytest.raises(ExceptionGroup, match="news"):
+        install()
+    assert warehouse.count(weather.HISTORY) and not warehouse.count("articles")
+
+    bills, answers = read_tables(spark, small_sample_dir, "frais_medicaux", "meteo_brute")
+    usable, readings = count("build_feature_set"), count("load_weather")
+    assert values(install(), "element", "nb", "nb_rejets") == [
+        ("articles", count("scrape_news"), None),
+        ("assures", count("seed_portfolio"), count("csv_rejects")),
+        ("contrats", 0, None),
+        ("donnees_meteo", readings, answers.distinct().count() - readings),
+        ("features", usable, bills.count() - usable),
+        ("modele_cout", 1, None),
+        ("modele_risque", 1, None),
+        ("predictions", 0, None),
+        ("regions", 4, None),
+        ("stats_regionales", count("load_regional_stats"), None),
+    ]
