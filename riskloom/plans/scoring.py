@@ -1,7 +1,7 @@
 """Jobs that price people.
 
 They apply the production models of ``registry_dir``, and fail if one is missing there. Without a
-registry they first train both models on the billed costs and deploy them to a new one.
+registry, both models are trained on the billed costs and deployed, once per Spark application.
 """
 
 from datetime import datetime
@@ -13,7 +13,8 @@ from riskloom.plans.inputs import production_registry
 from riskloom.portfolio import premiums
 from riskloom.schemas import PORTFOLIO_TABLES
 from riskloom.sources.tables import open_portfolio, read_table, read_tables
-from riskloom.underwriting import repricing, requests, scoring
+from riskloom.sources.warehouse import Warehouse
+from riskloom.underwriting import replay, repricing, requests, scoring
 
 
 def price_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +23,14 @@ def price_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return premiums.price_costs(costs.selectExpr("dossier_id", "charges AS cout"), "cout")
 
 
+def reapply_pricing_rules(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Check each stored premium and decision against the rules, refusing unknown categories."""
+    predictions = read_table(spark, data_dir, "predictions")
+    return premiums.audit_prices(Warehouse(spark, warehouse_dir), predictions)
+
+
 def score_portfolio(
     spark: SparkSession,
     data_dir: str,
@@ -67,3 +76,16 @@ def reprice_stale_contracts(
     warehouse = open_portfolio(spark, data_dir, warehouse_dir, *PORTFOLIO_TABLES)
     underwriter = scoring.Underwriter(production_registry(spark, data_dir, registry_dir))
     return repricing.reprice(warehouse, underwriter, run_time)
+
+
+def replay_call_log(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    registry_dir: str | None = None,
+) -> DataFrame:
+    """Apply all calls in order to clients, contracts and predictions; return the clients."""
+    warehouse = open_portfolio(spark, data_dir, warehouse_dir, *PORTFOLIO_TABLES)
+    underwriter = scoring.Underwriter(production_registry(spark, data_dir, registry_dir))
+    replay.replay(warehouse, underwriter, read_table(spark, data_dir, "appels_api"))
+    return replay.client_positions(warehouse)

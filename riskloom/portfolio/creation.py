@@ -11,7 +11,7 @@ from riskloom.functions.text import null_if_empty, strip, upper_first
 from riskloom.operators.joins import join_skewed
 from riskloom.operators.ordering import with_row_number
 from riskloom.operators.validation import accepted, first_broken, rejected
-from riskloom.portfolio.calls import CALL_ORDER, distinct_calls
+from riskloom.portfolio.calls import CALL_ORDER, UNTIMELY, distinct_calls
 from riskloom.portfolio.clients import active, with_region
 from riskloom.portfolio.rules import CLIENT_FIELD_RULES, CONTRACT_CONSTRAINTS
 from riskloom.sources.warehouse import Warehouse
@@ -38,7 +38,7 @@ _CONTRACT_RULES = {
     "prime": CONTRACT_CONSTRAINTS["prime_mensuelle"],
     "type": CONTRACT_CONSTRAINTS["type_couverture"],
     "dates": f"date_debut IS NOT NULL AND ({CONTRACT_CONSTRAINTS['date_fin']})",
-    "client": "client_actif",
+    "client": f"client_actif AND NOT {UNTIMELY}",
 }
 
 

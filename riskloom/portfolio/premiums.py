@@ -5,15 +5,31 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.domain import RISK_CATEGORIES
 from riskloom.functions.dates import timestamp
 from riskloom.functions.fingerprint import INPUT_TYPES, model_inputs, with_decoded_inputs
-from riskloom.functions.underwriting import monthly, pricing, risk_category
+from riskloom.functions.underwriting import (
+    decision,
+    monthly,
+    premium,
+    premium_coefficient,
+    pricing,
+    risk_category,
+)
 from riskloom.operators.sizing import compute_once
+from riskloom.operators.validation import first_broken, one_of, rejected
 from riskloom.portfolio.clients import active, with_region_or_id
 from riskloom.portfolio.contracts import in_force, with_holder
 from riskloom.portfolio.predictions import latest
 from riskloom.sources.warehouse import Warehouse
 
+UNPRICEABLE_PREDICTIONS = "tarifs_rejets"
+
+_PRICING_RULES = {
+    "categorie": one_of("categorie_risque", RISK_CATEGORIES),
+    "cout": "cout_predit IS NOT NULL",
+}
+
 
 def price_costs(costs: DataFrame, cost_column: str) -> DataFrame:
     """Add the category that the rules give a known yearly cost, and the offer that follows."""
@@ -22,6 +38,28 @@ def price_costs(costs: DataFrame, cost_column: str) -> DataFrame:
     return categorized.withColumns(pricing(cost, F.col("categorie_risque")))
 
 
+def audit_prices(warehouse: Warehouse, predictions: DataFrame) -> DataFrame:
+    """Derive premium and decision again from each prediction's stored cost and category.
+
+    ``conforme`` says whether both equal the stored ones. A prediction with an unknown category or
+    without cost is refused: it is quarantined, and has a ``motif`` instead of results.
+    """
+    checked = predictions.withColumn("motif", first_broken(_PRICING_RULES))
+    warehouse.replace(UNPRICEABLE_PREDICTIONS, rejected(checked))
+    category = F.when(F.isnull("motif"), F.col("categorie_risque"))
+    due, decided = premium(F.col("cout_predit"), category), decision(category)
+    same = due.eqNullSafe(F.col("prime")) & decided.eqNullSafe(F.col("decision"))
+    return checked.select(
+        "prediction_id",
+        "client_id",
+        "motif",
+        premium_coefficient(category).alias("coefficient"),
+        due.alias("prime"),
+        decided.alias("decision"),
+        F.when(F.isnull("motif"), same).alias("conforme"),
+    )
+
+
 def review_clients(
     clients: DataFrame, predictions: DataFrame, regions: DataFrame, *prediction_columns: str
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from riskloom.operators.joins import join_skewed, narrowed_for
 from riskloom.operators.ordering import OrderedRows, with_row_number
 from riskloom.portfolio import predictions
-from riskloom.portfolio.calls import CALL_ORDER, distinct_calls
+from riskloom.portfolio.calls import CALL_ORDER, UNTIMELY, distinct_calls
 from riskloom.portfolio.clients import active
 from riskloom.portfolio.rules import SCORING_RULES
 from riskloom.sources.warehouse import Warehouse
@@ -24,10 +24,15 @@ def answer_requests(warehouse: Warehouse, underwriter: Underwriter, calls: DataF
     else ``creee``. Only the last kind is appended to the predictions.
     """
     with warehouse.transaction():
-        requests = materialize(_checked_requests(warehouse, calls))
-        scored = underwriter.score(requests)
-        pending = F.isnull("resultat")
-        resolved = _match_predictions(requests.filter(pending), warehouse.next_id("predictions"))
+        settled = (
+            F.when(F.col("motif") == "client", "client_refuse")
+            .when(F.isnotnull("motif"), "invalide")
+            .when(F.isnull("client_id"), "simule")
+        )
+        requests = _checked_requests(warehouse, calls)
+        scored = materialize(underwriter.score(requests).withColumn("resultat", settled))
+        pending = scored.filter(F.isnull("resultat"))
+        resolved = _match_predictions(pending, warehouse.next_id("predictions"))
         outcomes = scored.join(resolved, "appel_id", "left").select(
             "appel_id",
             "client_id",
@@ -44,7 +49,7 @@ def answer_requests(warehouse: Warehouse, underwriter: Underwriter, calls: DataF
 
 
 def _checked_requests(warehouse: Warehouse, calls: DataFrame) -> DataFrame:
-    """New calls beside their client's latest prediction; a null ``resultat`` depends on it."""
+    """New calls beside their client's latest prediction, with a ``motif`` to refuse them."""
     distinct = distinct_calls(calls, ["scorer"], "client_id", *SCORING_RULES)
     new = warehouse.unseen(distinct, "appel_id", OUTCOMES)
     history = narrowed_for(new, warehouse.read("predictions"), "client_id")
@@ -59,17 +64,11 @@ def _checked_requests(warehouse: Warehouse, calls: DataFrame) -> DataFrame:
             "version_modele AS stored_version",
         )
     )
-    outcome = (
-        F.when(F.isnotnull("motif"), "invalide")
-        .when(F.isnull("client_id"), "simule")
-        .when(F.isnull("client_actif"), "client_refuse")
-    )
     matched = join_skewed(new, clients, "client_id", "left", spread_by="appel_id")
-    return (
-        check_inputs(matched, warehouse.read("regions"))
-        .withColumn("resultat", outcome)
-        .withColumn("motif", F.expr("IF(resultat = 'client_refuse', 'client', motif)"))
-    )
+    absent = F.isnull("client_actif") | F.col(UNTIMELY)
+    refused = F.when(F.isnotnull("client_id") & absent, "client")
+    checked = check_inputs(matched, warehouse.read("regions"))
+    return checked.withColumn("motif", F.coalesce("motif", refused))
 
 
 def _match_predictions(requests: DataFrame, first_id: int) -> DataFrame:
