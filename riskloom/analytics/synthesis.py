@@ -9,6 +9,8 @@ from riskloom import domain
 from riskloom.analytics.dataset import BOUNDS, by_cost_band
 from riskloom.functions import draws
 from riskloom.functions.labels import lookup
+from riskloom.operators.joins import broadcast_if_few
+from riskloom.sources.workspace import materialize
 
 # The yearly cost of a drawn profile, in dollars, and the deviation of the noise added to it.
 COST_FORMULA = """
@@ -22,7 +24,9 @@ SCORE_CENTRES = {"faible": 0.15, "moyen": 0.37, "eleve": 0.63, "critique": 0.85}
 SCORE_NOISE = 0.05
 
 ROWS_PER_TASK = 4_000_000
-MAX_PARAMETERS = 10_000
+
+# A draw finds its number of children through one of this many slots of the cumulative shares.
+SHARE_SLOTS = 1_024
 
 
 def fit_distributions(sample: DataFrame) -> DataFrame:
@@ -62,7 +66,8 @@ def draw_profiles(distributions: DataFrame, count: int, seed: int) -> DataFrame:
     A profile depends only on the seed and its own number, so any cluster draws the same ones.
     """
     spark = distributions.sparkSession
-    fitted = _parameters(distributions)
+    distributions = materialize(distributions)
+    fitted = _parameters(distributions.filter("variable != 'enfants'"))
     regions = fitted["toutes", "region"]
 
     def choice(variable: str) -> Column:
@@ -82,7 +87,6 @@ def draw_profiles(distributions: DataFrame, count: int, seed: int) -> DataFrame:
     columns = {
         "region": choice("region"),
         "sexe": choice("sexe"),
-        "enfants": choice("enfants").cast("int"),
         "age": normal("age", age["moyenne"], age["ecart_type"]).cast("int"),
         "fumeur": draws.uniform("id", seed, "fumeur") < regional("fumeur", "part"),
         "imc": _stored(bmi, places=2),
@@ -90,23 +94,42 @@ def draw_profiles(distributions: DataFrame, count: int, seed: int) -> DataFrame:
         "score_risque": _stored(normal("score_risque", score_centre, SCORE_NOISE), places=4),
     }
     tasks = max(count // ROWS_PER_TASK, spark.sparkContext.defaultParallelism)
-    profiles = spark.range(count, numPartitions=tasks)
+    numbers = spark.range(count, numPartitions=tasks)
+    profiles = _with_children(numbers, distributions.filter("variable = 'enfants'"), seed)
     for name, value in columns.items():
         profiles = profiles.withColumn(name, value)
     return profiles.drop("id")
 
 
+def _with_children(numbers: DataFrame, shares: DataFrame, seed: int) -> DataFrame:
+    """Draw ``enfants`` by a join, as the billed rows may hold any number of different values."""
+    share, rising = F.col("valeur").cast("decimal(16,15)"), Window.orderBy("enfants")
+    low = F.sum(share).over(rising) - share
+    ranges = (
+        shares.withColumn("enfants", F.col("mesure").cast("int"))
+        .select("enfants", low.cast("double").alias("low"))
+        .withColumn("high", F.lead("low", default=1.0).over(rising))
+    )
+    slots = F.sequence(*(F.floor(F.col(end) * SHARE_SLOTS) for end in ("low", "high")))
+    table = broadcast_if_few(ranges.withColumn("slot", F.explode(slots)))
+    drawn = numbers.withColumn("draw", draws.uniform("id", seed, "enfants"))
+    return (
+        drawn.withColumn("slot", F.floor(F.col("draw") * SHARE_SLOTS))
+        .join(table, "slot")
+        .filter("draw >= low AND draw < high")
+        .select("id", "enfants")
+    )
+
+
 def _stored(drawn: Column, places: int) -> Column:
     return (F.rint(drawn * 10**places) / 10**places).cast("float")
 
 
 def _parameters(distributions: DataFrame) -> dict[tuple[str, str], dict[str, float]]:
     """Rounding removes the last bits, which depend on the order in which sums were merged."""
-    fitted, rows = defaultdict(dict), distributions.take(MAX_PARAMETERS + 1)
+    fitted, rows = defaultdict(dict), distributions.collect()
     if not rows:
         raise ValueError("There are no usable billed rows to learn the distributions from.")
-    if len(rows) > MAX_PARAMETERS:
-        raise ValueError("The billed rows have implausibly many different numbers of children.")
     for scope, variable, measure, value in rows:
         fitted[scope, variable][measure] = round(value or 0.0, 8)
     return fitted

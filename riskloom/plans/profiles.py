@@ -1,14 +1,27 @@
 """Jobs on the anonymous profile table that feeds the analytics page."""
 
+from collections.abc import Mapping
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.analytics import dashboard, dataset, profiles, synthesis
 from riskloom.ingest import weather
 from riskloom.plans.inputs import usable_costs
-from riskloom.sources.tables import read_table, read_tables
+from riskloom.sources.tables import read_table, read_tables, run_sql
 from riskloom.sources.warehouse import Warehouse
 
+# An analyst's question: how costs and premiums split by region and underwriting decision.
+COSTS_BY_REGION_AND_DECISION = """
+    SELECT region, decision, count(*) AS nb,
+        count(*) / sum(count(*)) OVER (PARTITION BY region) AS part_region,
+        count_if(cout_predit > :seuil) AS nb_au_dessus,
+        sum(double(cout_predit)) AS cout_total, sum(double(prime)) AS prime_totale
+    FROM {profils_analytiques}
+    GROUP BY region, decision"""
+HIGH_COST = {"seuil": 20_000}
+
 
 def analytics_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six chart series of the analytics page, labelled and ordered for display."""
@@ -96,6 +109,20 @@ def build_profile_dataset(
     return dataset.write_analytics_table(Warehouse(spark, warehouse_dir), rows)
 
 
+def adhoc_profile_sql(
+    spark: SparkSession,
+    data_dir: str,
+    statement: str = COSTS_BY_REGION_AND_DECISION,
+    values: Mapping[str, Any] = HIGH_COST,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
+    """Answer SQL with named values over a warehouse's analytics table, or else over a new one."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    if warehouse_dir is None:
+        dataset.write_analytics_table(warehouse, read_table(spark, data_dir, "profils"))
+    return run_sql(spark, warehouse.root, statement, values)
+
+
 def check_profile_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table's acceptance report: bounds, labels, share of smokers and regional spread."""
     return dataset.acceptance_report(read_table(spark, data_dir, "profils"))

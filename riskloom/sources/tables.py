@@ -1,5 +1,6 @@
 """Input tables: ``<name>.parquet`` or ``<name>.csv`` in a folder, or the tables of a warehouse."""
 
+import string
 from collections.abc import Mapping
 from typing import Any
 
@@ -56,7 +57,6 @@ def run_sql(
     spark: SparkSession, data_dir: str, statement: str, args: Mapping[str, Any] | None = None
 ) -> DataFrame:
     """Run ad-hoc Spark SQL in which ``{table}`` names a table and ``:name`` one of ``args``."""
-    tables = {
-        name: read_table(spark, data_dir, name) for name in SCHEMAS if f"{{{name}}}" in statement
-    }
+    names = {name for _, name, _, _ in string.Formatter().parse(statement) if name}
+    tables = {name: read_table(spark, data_dir, name) for name in names}
     return spark.sql(statement, args=dict(args or {}), **tables)
