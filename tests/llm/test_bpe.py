@@ -17,8 +17,8 @@ from tests.results import dicts
 # Pieces that a cut or a neighbour tokenises differently.
 AWKWARD = [
     *("'", "'s", "'ll", "l", "re", "!", ".", "=", "-", "0", "12", "a", "the", "ing", " the"),
-    *(" ", "  ", "\n", "\n\n", "\t", "　", " ", "\x1c", "\x85", "\x00"),
-    *("é", "é", "語", "🙂", "<|endoftext|>", "<|", "endoftext", "|>"),
+    *(" ", "  ", "\n", "\n\n", "\t", "\u3000", "\xa0", "\x1c", "\x85", "\x00"),
+    *("é", "e\u0301", "語", "🙂", "<|endoftext|>", "<|", "endoftext", "|>"),
 ]
 
 

@@ -64,7 +64,7 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, sample_dir, table,
     labelled = dicts(sample.join(read_corpus_table(spark, sample_dir, "labels"), "doc_id"))
     clean = {row["text"] for row in labelled if row["quality"] and not row["toxic"]}
     longest = max(sorted(clean), key=len)
-    odd = [(None, None, None, None, None), (-1, "", "en", "s", 0), (-2, longest * 40, None, None, 1)]
+    odd = [5 * (None,), (-1, "", "en", "s", 0), (-2, longest * 40, None, None, 1)]
     odd += [(-3, f"{longest} again", "en", None, None)] * 2
     docs = with_clashing_columns(sample.union(table(odd, SCHEMAS["documents"])))
 

@@ -42,7 +42,9 @@ def test_sketch_of_a_union_is_the_merge_of_its_parts():
     assert sketches[0].all() and not sketches[3].any()
 
 
-@pytest.mark.parametrize(("only_left", "shared", "only_right"), [(1, 3, 0), (50, 300, 50), (9, 4, 7)])
+@pytest.mark.parametrize(
+    ("only_left", "shared", "only_right"), [(1, 3, 0), (50, 300, 50), (9, 4, 7)]
+)
 def test_estimates_centre_on_the_true_similarity(only_left, shared, only_right):
     unions = [hashes(seed, only_left + shared + only_right) for seed in range(300)]
     left = sketch_sets([union[: only_left + shared] for union in unions], 200)

@@ -45,7 +45,7 @@ def test_written_files_restore_every_document(documents, library_tokenizer, tmp_
     packed = pack_documents(given_rows, length=length, pool_tokens=pool_tokens)
     rows = dicts(write_packed(packed, str(tmp_path / "packed")))
 
-    matrices = (as_matrix((r[name] for r in rows), length) for name in ("input_ids", "position_ids"))
+    matrices = (as_matrix((r[key] for r in rows), length) for key in ("input_ids", "position_ids"))
     found = collections.Counter()
     for row, ids, positions in zip(rows, *matrices, strict=True):
         limits, used = row["cu_seqlens"], row["n_tokens"]
@@ -58,7 +58,8 @@ def test_written_files_restore_every_document(documents, library_tokenizer, tmp_
     expected = collections.Counter()
     for doc_id, content in docs:
         whole = [*library_tokenizer.encode(content or "").ids, end]
-        expected.update((doc_id, at, *whole[at : at + length]) for at in range(0, len(whole), length))
+        for offset in range(0, len(whole), length):
+            expected[doc_id, offset, *whole[offset : offset + length]] += 1
     assert found == expected
     assert len({(row["shard"], row["sequence"]) for row in rows}) == len(rows)
     assert sum(row["n_tokens"] for row in rows) > 0.97 * length * len(rows)

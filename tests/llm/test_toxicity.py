@@ -17,7 +17,7 @@ LEXICON = Lexicon(
 
 
 @pytest.mark.parametrize(
-    "disguised", ["DOLT", "d0l7", "do1t", "do|t", "dоlt", "ｄｏｌｔ", "𝐝𝐨𝐥𝐭", "dö​lt", "(dolt!)"]
+    "disguised", ["DOLT", "d0l7", "do1t", "do|t", "dоlt", "ｄｏｌｔ", "𝐝𝐨𝐥𝐭", "dö\u200blt", "(dolt!)"]
 )
 def test_disguises_fold_to_the_plain_word(disguised):
     assert folded_words(disguised) == folded_words("dolt")

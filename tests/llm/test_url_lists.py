@@ -28,7 +28,8 @@ def replayed_verdict(entries, host, path, time):
     matches = [(0, 0, "unlisted")]
     for (_, pattern), action in standing.items():
         site, *folders = pattern.split("/")
-        if action != "remove" and f".{host}".endswith(f".{site}") and path[: len(folders)] == folders:
+        covers = f".{host}".endswith(f".{site}") and path[: len(folders)] == folders
+        if covers and action != "remove":
             matches.append((len(site), len(folders), action))
     return max(matches)[2]
 
@@ -107,7 +108,8 @@ def test_odd_captures_get_a_verdict(table):
 
     assert_clashing_columns_kept(rows)
     assert {(row["url"], row["fetched_at"]): row["verdict"] for row in rows} == verdicts
-    assert {(r["verdict"], r["kept"], r["list_name"], r["pattern"], r["listed_at"]) for r in rows} == {
+    results = ("verdict", "kept", "list_name", "pattern", "listed_at")
+    assert {tuple(map(row.get, results)) for row in rows} == {
         ("block", False, "l", "a.example/p", day(0)),
         ("unlisted", True, None, None, None),
         ("invalid", False, None, None, None),
