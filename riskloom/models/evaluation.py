@@ -77,7 +77,7 @@ def learning_curves(usable: DataFrame, kinds: Sequence[ModelKind] = KINDS) -> Da
                 model = fit_boosted(subset, kind)
             except NoTrainingRows:
                 return kind.name, tenths, 0, None, None
-            seen, unseen = (measure(part, model) for part in (subset, rows.filter(f"fold = {fold}")))
+            seen, unseen = measure(subset, model), measure(rows.filter(f"fold = {fold}"), model)
             return kind.name, tenths, seen.rows, seen.main, unseen.main
 
         tasks = itertools.product(kinds, range(1, CURVE_STEPS + 1), range(FOLDS))

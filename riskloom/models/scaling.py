@@ -13,8 +13,8 @@ def fit_scaler(training: DataFrame) -> SQLTransformer:
 
     MLlib's own scaler would divide by the sample deviation. A deviation of 0 counts as 1.
     """
-    values = [F.col(name).cast("double") for name in SCALED]
-    moments = training.agg(*(F.array(F.avg(value), F.stddev_pop(value)) for value in values)).first()
+    pairs = (F.array(F.avg(F.col(name).cast("double")), F.stddev_pop(name)) for name in SCALED)
+    moments = training.agg(*pairs).first()
     columns = (
         f"(double({name}) - {mean or 0.0!r}D) / {deviation or 1.0!r}D AS {SCALED[name]}"
         for name, (mean, deviation) in zip(SCALED, moments)

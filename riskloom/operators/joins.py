@@ -80,9 +80,9 @@ def absent_from(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
 def narrowed_for(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """What a join with the batch needs of the table.
 
-    If the table is large and the batch small, the batch's keys, or their range if they are many, are
-    pushed down to the scan. Parquet then skips the row groups that cannot hold one, and the table
-    is not shuffled. Otherwise it is returned as it is.
+    If the table is large and the batch small, the batch's keys, or their range if they are many,
+    are pushed down to the scan. Parquet then skips the row groups that cannot hold one, and the
+    table is not shuffled. Otherwise it is returned as it is.
     """
     keys = batch.select(key)
     if not input_bytes(table) > broadcast_threshold(table.sparkSession) >= estimated_bytes(keys):

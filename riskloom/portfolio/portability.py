@@ -60,9 +60,8 @@ def json_records(data: DataFrame) -> DataFrame:
     def written(names: tuple[str, ...]) -> Column:
         return F.to_json(F.struct(*names), {"ignoreNullFields": "false"})
 
-    head = F.format_string(
-        '{"client_id":%d,"mes_informations":%s,"mon_contrat":[', "client_id", written(PROFILE_FIELDS)
-    )
+    opening = '{"client_id":%d,"mes_informations":%s,"mon_contrat":['
+    head = F.format_string(opening, "client_id", written(PROFILE_FIELDS))
     contract = F.concat(F.expr("IF(rang > 1, ',', '')"), written(CONTRACT_FIELDS))
     return _records(data, [head], contract, ending="]}")
 
@@ -82,7 +81,7 @@ def write_documents(records: DataFrame, export_dir: str, kind: str) -> DataFrame
 def fetch_document(
     spark: SparkSession, export_dir: str, client_id: int, kind: str, folder: str
 ) -> str:
-    """Write a client's ``json`` or ``csv`` document as one file in a new folder; return its path."""
+    """Write a client's ``json`` or ``csv`` document to a new folder; return the file's path."""
     records = spark.read.parquet(f"{export_dir}/{kind}").filter(F.col("client_id") == client_id)
     if records.isEmpty():
         raise LookupError(f"{export_dir} holds no document of client {client_id}.")

@@ -36,8 +36,8 @@ def purge(
     """Clear the candidates' identifying fields and list their logins for revocation.
 
     Returns all clients, with ``anonymise`` marking those purged by this run. No row is removed,
-    so statistics stay whole. A dry run returns the same rows and writes nothing. No job deletes what
-    an earlier one wrote, so the purge is complete only once ``paths_to_erase`` are erased.
+    so statistics stay whole. A dry run returns the same rows and writes nothing. No job deletes
+    what an earlier one wrote, so the purge is complete only once ``paths_to_erase`` are erased.
     """
     with warehouse.transaction():
         marked = warehouse.read("assures").withColumn("anonymise", _is_due(run_time, months))
