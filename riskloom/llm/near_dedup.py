@@ -89,11 +89,8 @@ def near_duplicate_groups(
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     sketches = materialize(with_sketches(texts, similarity).drop("text"))
-    distinct = materialize(
-        sketches.filter("id IS NOT NULL AND n_shingles > 0")
-        .groupBy("set_digest", "registers")
-        .agg(F.min("id").alias("id"))
-    )
+    linkable = sketches.filter("id IS NOT NULL AND n_shingles > 0")
+    distinct = materialize(linkable.groupBy("set_digest", "registers").agg(F.min("id").alias("id")))
     members = _bucket_members(distinct, similarity)
     wanted = broadcast_if_small(materialize(members.select("id").distinct()))
     candidates = materialize(
@@ -102,7 +99,7 @@ def near_duplicate_groups(
     led = connected_components(_links_to_leaders(members, candidates, similarity))
     families = connected_components(_possible_links(members, candidates, led, similarity))
     further = _links_in_families(families, candidates, led, similarity)
-    components = connected_components(led.union(further))
+    components = connected_components(led.union(further).union(_own_links(linkable, distinct)))
 
     by_set = materialize(with_component(distinct, components).select("set_digest", "component"))
     component = F.when(F.isnotnull("id"), F.coalesce("component", "id"))
@@ -197,6 +194,16 @@ def _bucket_members(distinct: DataFrame, similarity: Similarity) -> DataFrame:
     return materialize(join_skewed(banded, shared, "group", "inner", spread_by="id"))
 
 
+def _own_links(sketches: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Links from an id that comes with several sets to the representative of each."""
+    differing = F.expr("min(xxhash64(set_digest)) != max(xxhash64(set_digest)) AS several")
+    ids = materialize(sketches.groupBy("id").agg(differing).filter("several").select("id"))
+    if ids.isEmpty():
+        return ids.select("id", "id")
+    own = sketches.join(broadcast_if_small(ids), "id").selectExpr("id AS own", "set_digest")
+    return own.distinct().join(distinct, "set_digest").select("own", "id")
+
+
 def _links_to_leaders(
     members: DataFrame, candidates: DataFrame, similarity: Similarity
 ) -> DataFrame:

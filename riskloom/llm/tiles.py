@@ -60,7 +60,7 @@ def compare_tiles(
         rows = rows.sort_by("block").combine_chunks()
         blocks = rows["block"].to_numpy()
         split = int(np.searchsorted(blocks, blocks[0], side="right"))
-        targets = range(split if split < len(rows) else 0, len(rows))
+        targets = range(0 if rows["low"][0] == rows["high"][0] else split, len(rows))
         return pa.Table.from_batches([record_batch(compare(rows, range(split), targets), schema)])
 
     partners = F.when(F.col("block") < F.col("mixed"), F.col("blocks")).otherwise(F.col("mixed"))

@@ -89,6 +89,11 @@ def test_groups_equal_those_of_all_pairs(documents, monkeypatch, as_if_large):
     assert values(result, "doc_id", "n_shingles", "component_id", "kept") == expected
 
 
+def test_each_text_of_a_repeated_id_links_it(documents):
+    docs = documents([(1, "one"), (2, "one"), (2, "other"), (3, "other")])
+    assert values(near_duplicate_groups(docs), "component_id") == [1, 1, 1, 1]
+
+
 def test_one_row_of_each_group_stays(documents):
     same, other = text(1, 50), text(2, 50)
     staying = [(1, same), (3, "z"), (None, same), (None, same), (5, None), (6, other)]
