@@ -25,10 +25,13 @@ from riskloom.llm.columns import wide_hash
 from riskloom.llm.components import connected_components, merged_roots, with_component
 from riskloom.llm.tiles import compare_tiles, deal_into_blocks
 from riskloom.operators.joins import join_skewed
+from riskloom.operators.selection import stacked
 from riskloom.sources.workspace import materialize
 
 CELL_ROWS = 1_500
 BLOCK_ROWS = 2_500
+# Each repeat shuffles the vectors once. Passes of so many bound what is on disk at a time.
+REPEATS_PER_PASS = 16
 
 _QUERIES_AT_ONCE = 64
 
@@ -106,15 +109,8 @@ def embedding_groups(
         .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
         .withColumn("cells", _cells(search, cuts, repeats)("vector"))
     )
-    members = distinct.select("*", F.posexplode("cells").alias("repeat", "cell"))
-    members = members.withColumn("group", F.xxhash64("repeat", "cell")).drop("digest", "cell")
-    found = materialize(
-        compare_tiles(
-            deal_into_blocks(members, F.lit(1 / BLOCK_ROWS), "id"),
-            lambda *tile: _search_tile(*tile, search),
-            "id bigint, links bigint, root bigint",
-        )
-    )
+    passes = range(0, repeats, REPEATS_PER_PASS)
+    found = stacked(_search_pass(distinct, first_repeat, search) for first_repeat in passes)
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     by_digest = materialize(
         with_component(distinct, connected_components(found.select("id", "root")))
@@ -158,6 +154,18 @@ def _cells(search: CollisionSearch, cuts: int, repeats: int):
     return cells
 
 
+def _search_pass(distinct: DataFrame, first_repeat: int, search: CollisionSearch) -> DataFrame:
+    members = (
+        distinct.select("*", F.posexplode("cells").alias("repeat", "cell"))
+        .filter(F.col("repeat").between(first_repeat, first_repeat + REPEATS_PER_PASS - 1))
+        .withColumn("group", F.xxhash64("repeat", "cell"))
+        .drop("digest", "cell")
+    )
+    dealt = deal_into_blocks(members, F.lit(1 / BLOCK_ROWS), "id")
+    ddl = "id bigint, links bigint, root bigint"
+    return materialize(compare_tiles(dealt, lambda *tile: _search_tile(*tile, search), ddl))
+
+
 def _search_tile(
     rows: pa.Table, queries: range, targets: range, search: CollisionSearch
 ) -> tuple[np.ndarray, ...]:

@@ -29,6 +29,7 @@ def turned(vectors, cosine, chance):
 def small_cells(monkeypatch):
     monkeypatch.setattr(embedding_dedup, "CELL_ROWS", 150)
     monkeypatch.setattr(embedding_dedup, "BLOCK_ROWS", 100)
+    monkeypatch.setattr(embedding_dedup, "REPEATS_PER_PASS", 6)
 
 
 def test_links_and_groups_equal_those_of_all_pairs(table, small_cells, as_if_large):
