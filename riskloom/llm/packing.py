@@ -6,6 +6,7 @@ capacities finds (Ding et al., 2024). Every task packs the documents it reads, a
 time, so nothing is shuffled and no key can be hot. Repartition first to mix the documents anew.
 """
 
+from array import array
 from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -14,9 +15,9 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from riskloom.llm.batches import arrow_schema, offsets, record_batch
-from riskloom.llm.columns import text_or_empty
 from riskloom.llm.tokenizer import ByteTokenizer, id_type, share_vocabulary
 
 SEQUENCE_LENGTH = 2_048
@@ -99,7 +100,8 @@ def pack_documents(
     ``as_matrix``. Positions start from 0 in each segment. ``cu_seqlens`` has the segments' limits,
     and ``doc_ids`` and ``doc_offsets`` say where each comes from. Every document ends with
     ``end_token``, which also pads, at position 0. A null or empty text is just that token. Every
-    row is packed, also one that is repeated or whose id, a whole number, is null.
+    row is packed, also one that is repeated or whose id, a whole number, is null. ``text_col`` may
+    also hold lists of ids, as ``encode_documents`` gives them; null ids are skipped.
     """
     if length < 1:
         raise ValueError("A sequence must have room for a token.")
@@ -120,8 +122,10 @@ def pack_documents(
                 yield record_batch(list(zip(*rows)), schema)
             count += len(sequences)
 
-    texts = docs.select(F.col(id_col).cast("bigint"), text_or_empty(text_col))
-    return texts.toDF("id", "text").mapInArrow(pack, SEQUENCES)
+    rows = docs.select(F.col(id_col).cast("bigint"), text_col).toDF("id", "text")
+    is_encoded = isinstance(rows.schema["text"].dataType, ArrayType)
+    content = F.array_compact("text") if is_encoded else F.col("text")
+    return rows.withColumn("text", content).mapInArrow(pack, SEQUENCES)
 
 
 def write_packed(sequences: DataFrame, path: str) -> DataFrame:
@@ -142,7 +146,8 @@ def _pieces(
 ) -> Iterator[Piece]:
     for batch in batches:
         for doc_id, text in zip(batch["id"].to_pylist(), batch["text"]):
-            encoded = tokenizer.encode(text.as_py())
+            content = text.as_py() or ""
+            encoded = tokenizer.encode(content) if isinstance(content, str) else array("I", content)
             encoded.append(end)
             ids = np.array(encoded, tokenizer.id_type)
             for offset in range(0, len(ids), length):

@@ -65,5 +65,13 @@ def test_written_files_restore_every_document(documents, library_tokenizer, tmp_
     assert sum(row["n_tokens"] for row in rows) > 0.97 * length * len(rows)
 
 
+def test_stored_ids_are_packed_as_they_are(table):
+    rows = table([(1, [5, None, 6, 7, 8, 9]), (2, None)], "doc_id bigint, token_ids array<int>")
+    packed = dicts(pack_documents(rows.coalesce(1), length=4, text_col="token_ids"))
+    ids = as_matrix((row["input_ids"] for row in packed), 4)
+    assert ids.tolist() == [[5, 6, 7, 8], [9, 50_256, 50_256, 50_256]]
+    assert [row["cu_seqlens"] for row in packed] == [[0, 4], [0, 2, 3]]
+
+
 def test_no_documents_give_no_sequences(documents, tmp_path):
     assert write_packed(pack_documents(documents([])), str(tmp_path / "packed")).count() == 0
