@@ -6,6 +6,7 @@ step and earlier versions stay readable.
 """
 
 import logging
+import threading
 import uuid
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
@@ -26,6 +27,9 @@ _RUN_SCHEMA = """
     parametres map<string, string>, critere string, metriques map<string, double>,
     avant double, version int, resume string"""
 
+# Runs that end at the same time face the gate one after the other.
+_GATE = threading.Lock()
+
 
 class ModelNotDeployed(LookupError):
     """The registry has no readable model under the name or version asked for."""
@@ -58,6 +62,10 @@ class ModelRegistry:
 
         Returns its version if it was promoted.
         """
+        with _GATE:
+            return self._judge(name, run)
+
+    def _judge(self, name: str, run: Run) -> int | None:
         baseline, score = self.baseline(name, run.criterion), run.metrics[run.criterion]
         entry = {
             "modele": name,

@@ -198,9 +198,9 @@ class Warehouse:
 
     def _without(self, table: str, paths: Sequence[str], files: set[str]) -> Iterator[str]:
         """The paths less some files. A folder that loses one gives way to its other files."""
-        folders = {file.rpartition("/")[0] for file in files}
+        folders = {file[: file.rindex("/") + 1] for file in files}
         for path in paths:
-            if path in folders:
+            if any(folder.startswith(f"{path}/") for folder in folders):
                 held = (unquote(file) for file in self._scan(table, path).inputFiles())
                 yield from sorted(set(map(self._files.absolute, held)) - files)
             elif path not in files:

@@ -109,13 +109,13 @@ def fail_once(monkeypatch):
     """Makes the n-th next write to a table fail, as when a job is killed in the middle."""
 
     def arm(table, nth=1):
-        write, attempts = Warehouse._write, itertools.count(1)
+        new_path, attempts = Warehouse._new_path, itertools.count(1)
 
-        def faulty(self, name, *arguments):
+        def faulty(self, name):
             if name == table and next(attempts) == nth:
                 raise OSError(f"injected failure while writing {table}")
-            return write(self, name, *arguments)
+            return new_path(self, name)
 
-        monkeypatch.setattr(Warehouse, "_write", faulty)
+        monkeypatch.setattr(Warehouse, "_new_path", faulty)
 
     return arm
