@@ -90,7 +90,7 @@ def token_round_trip(
 
 
 def held_out() -> Column:
-    """Marks the quarter of the documents whose labels no model learns from."""
+    """Marks the quarter of the documents whose marks no model learns from."""
     return (F.crc32(F.col("doc_id").cast("string")) % 4 == 2).alias("held_out")
 
 
@@ -109,7 +109,7 @@ def toxicity_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
 
 def language_classifier(spark: SparkSession, data_dir: str) -> DomainModel:
     """A classifier whose domains are the languages of the labelled documents."""
-    docs, labels = _training_tables(spark, data_dir)
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
     labelled = docs.join(broadcast_if_small(labels.select("doc_id")), "doc_id", "left_semi")
     return fit_domain_model(labelled, "lang")
 
