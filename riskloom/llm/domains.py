@@ -1,6 +1,7 @@
 """A naive Bayes classifier of texts into domains, in built-in DataFrame functions only."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -56,19 +57,19 @@ def fit_domain_model(labelled: DataFrame, domain_col: str, text_col: str = "text
 
 
 def domain_posteriors(
-    docs: DataFrame, model: DomainModel, key: str, text_col: str = "text"
+    docs: DataFrame, model: DomainModel, keys: Sequence[str], text_col: str = "text"
 ) -> DataFrame:
-    """For each ``key``: its ``n_rows``, the ``n_tokens`` of each of them, and their ``posterior``.
+    """For each value of the ``keys``: its ``n_rows``, their ``n_tokens`` each and ``posterior``.
 
     Rows with equal keys must have equal texts. Tokens are words between white space, and all of
     them are read. A text without known words gets the priors.
     """
     places = range(len(model.domains))
     sums = (
-        docs.select(key, _words(text_col))
-        .select(key, "place", _bucket())
+        docs.select(*keys, _words(text_col))
+        .select(*keys, "place", _bucket())
         .join(F.broadcast(model.table), "bucket", "left")
-        .groupBy(key)
+        .groupBy(*keys)
         .agg(
             F.count_if(F.col("place") == 0).alias("n_rows"),
             F.count("bucket").alias("words"),
@@ -78,7 +79,8 @@ def domain_posteriors(
     tokens = (F.col("words") / F.col("n_rows")).cast("bigint")
     weight = F.least(tokens, F.lit(EVIDENCE_WORDS)) / F.greatest("words", F.lit(1))
     logits = F.array(*(F.col("sums")[at] * weight + math.log(model.priors[at]) for at in places))
-    return sums.select(key, "n_rows", tokens.alias("n_tokens"), _softmax(logits).alias("posterior"))
+    posterior = _softmax(logits).alias("posterior")
+    return sums.select(*keys, "n_rows", tokens.alias("n_tokens"), posterior)
 
 
 def _words(text_col: str) -> Column:

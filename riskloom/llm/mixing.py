@@ -21,10 +21,9 @@ from pyspark.sql.types import DoubleType, StringType
 
 from riskloom.functions.draws import uniform
 from riskloom.functions.literals import array_literal
-from riskloom.llm.columns import text_or_empty, unused_name, with_fields
+from riskloom.llm.columns import text_or_empty, unused_name, wide_hash, with_fields
 from riskloom.llm.domains import DomainModel, domain_posteriors
 from riskloom.operators.joins import broadcast_if_small
-from riskloom.operators.sizing import compute_once
 from riskloom.sources.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -68,25 +67,21 @@ def mixing_rates(
     A null or blank text has no tokens and the rate of an average text of its source. Every row
     gives one row; repeated rows all count and get the same result, and ids may be null.
     """
-    key, fitted = unused_name(docs, "key"), unused_name(docs, "fitted")
+    *keys, fitted = (unused_name(docs, stem) for stem in ("key", "check", "source", "fitted"))
     source = (F.lit(None) if mixture.sources is None else F.col(source_col)).cast("string")
     named = _named_sources(docs, source, mixture)
     place = F.zeroifnull(F.array_position(array_literal(named, StringType()), source))
-    # The low bits hold the source's place, so that equal keys cannot differ in their source.
-    bits = len(named).bit_length()
-    content = F.shiftleft(F.xxhash64(id_col, text_or_empty(text_col)), bits)
-    keyed = compute_once(docs, key, content.bitwiseOR(place))
-
-    members = materialize(
-        domain_posteriors(keyed, model, key, text_col).withColumn(
-            "source", F.pmod(key, 1 << bits).cast("int")
-        )
-    )
+    content = wide_hash(id_col, text_or_empty(text_col))
+    parts = (part.alias(key) for key, part in zip(keys, (content[0], content[1], place)))
+    keyed = with_fields(docs, F.struct(*parts))
+
+    posteriors = domain_posteriors(keyed, model, keys, text_col)
+    members = materialize(posteriors.withColumn("source", F.col(keys[-1]).cast("int")))
     rated = _fit_rates(members, model.domains, [None, *named], mixture)
-    copies = F.floor(F.col("rate") + uniform(key, mixture.seed, "mixing")).cast("int")
+    copies = F.floor(F.col("rate") + uniform(keys[0], mixture.seed, "mixing")).cast("int")
     result = F.struct("n_tokens", "posterior", "rate", copies.alias("copies")).alias(fitted)
-    joined = keyed.join(broadcast_if_small(rated.select(key, result)), key)
-    return with_fields(joined, F.col(fitted)).drop(key, fitted)
+    joined = keyed.join(broadcast_if_small(rated.select(*keys, result)), keys)
+    return with_fields(joined, F.col(fitted)).drop(*keys, fitted)
 
 
 def mix_documents(
