@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,6 +17,8 @@ from riskloom.llm.columns import text_or_empty, with_fields
 # Working arrays take some fifty times the bytes of their texts.
 SLICE_BYTES = 1 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 class Words(NamedTuple):
     """The words of several texts in reading order: their vocabulary entries and their texts."""
@@ -39,6 +41,7 @@ def with_text_columns(
 
     Only the texts go to Python, and a null text arrives as an empty one.
     """
+    bound_batches(docs.sparkSession)
     schema = arrow_schema(ddl)
 
     @F.arrow_udf(StructType.fromDDL(ddl))
@@ -49,6 +52,16 @@ def with_text_columns(
     return with_fields(docs, computed(text_or_empty(text_col)))
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Send Python about a slice at a time, unless the session has a limit of its own.
+
+    Spark's default batches hold tens of megabytes of text, of which each task keeps several copies
+    outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SLICE_BYTES)
+
+
 def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from riskloom.llm.batches import arrow_schema, offsets, record_batch
+from riskloom.llm.batches import arrow_schema, bound_batches, offsets, record_batch
 from riskloom.llm.tokenizer import ByteTokenizer, id_type, share_vocabulary
 
 SEQUENCE_LENGTH = 2_048
@@ -105,6 +105,7 @@ def pack_documents(
     """
     if length < 1:
         raise ValueError("A sequence must have room for a token.")
+    bound_batches(docs.sparkSession)
     vocabulary = share_vocabulary(docs.sparkSession, tokenizer_path)
     schema = arrow_schema(SEQUENCES)
 
