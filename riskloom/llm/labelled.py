@@ -20,7 +20,8 @@ def labelled_texts(
     """``label`` and whole ``text`` of up to ``max_rows`` documents, drawn by a hash of their id.
 
     Null ids, null labels and labels of absent documents are passed over. Of several labels or
-    texts under one id the greatest counts, and a null text is empty.
+    texts under one id the greatest counts, and a null text is empty. Rows come in the order of
+    their ids, so that a fit is the same on any cluster.
     """
     texts = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
     known = materialize(
@@ -38,6 +39,7 @@ def labelled_texts(
         texts.join(F.broadcast(chosen), "id")
         .groupBy("id", "label")
         .agg(F.max("text").alias("text"))
-        .repartition(min(parallelism(docs.sparkSession), max_rows), "id")
+        .repartitionByRange(min(parallelism(docs.sparkSession), max_rows), "id")
+        .sortWithinPartitions("id")
         .select("label", "text")
     )

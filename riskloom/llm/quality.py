@@ -10,14 +10,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.batches import list_array, with_text_columns
+from riskloom.llm.batches import list_array, offsets, with_text_columns
 from riskloom.llm.fitting import minimize, sigmoid
 from riskloom.llm.labelled import labelled_texts
-from riskloom.llm.text_features import Features, hashed_features
+from riskloom.llm.text_features import hashed_features
+
+_ROWS_AT_ONCE = 200
 
 
 @dataclass(frozen=True)
@@ -60,19 +61,13 @@ def fit_quality_model(
     rated = labelled_texts(docs, ratings, grade_col, max_rows, id_col, text_col)
     sample = (
         with_text_columns(rated, "text", "buckets array<int>, values array<float>", featurize)
-        .withColumns({"label": F.col("label").cast("double"), "text": F.xxhash64("text")})
+        .select(F.col("label").cast("double"), "buckets", "values")
         .toArrow()
-        .sort_by([("label", "ascending"), ("text", "ascending")])
     )
     grades, ranks = np.unique(sample["label"].to_numpy(), return_inverse=True)
     if len(grades) < 2:
         return QualityModel(grades, np.zeros(0), np.zeros(buckets))
-    features = Features(
-        pc.list_parent_indices(sample["buckets"]).to_numpy(),
-        pc.list_flatten(sample["buckets"]).to_numpy(),
-        pc.list_flatten(sample["values"]).to_numpy(),
-    )
-    return QualityModel(grades, *_most_likely(features, ranks, buckets, penalty))
+    return QualityModel(grades, *_most_likely(sample, ranks, buckets, penalty))
 
 
 def grade_documents(
@@ -122,22 +117,43 @@ def _open_ended(thresholds: np.ndarray) -> np.ndarray:
 
 
 def _most_likely(
-    features: Features, ranks: np.ndarray, buckets: int, penalty: float
+    sample: pa.Table, ranks: np.ndarray, buckets: int, penalty: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """Thresholds and weights. Gaps between thresholds are fitted as logarithms, to keep order."""
+    # Views of a few rows each, so that the products below need no copy of the whole sample.
+    blocks = [
+        (
+            batch["buckets"].flatten().to_numpy(),
+            batch["values"].flatten().to_numpy(),
+            offsets(batch["buckets"].value_lengths().to_numpy()),
+        )
+        for batch in sample.to_batches(_ROWS_AT_ONCE)
+        if len(batch)
+    ]
+    block_starts = offsets([len(ends) - 1 for *_, ends in blocks])[1:-1]
+
+    def per_text(weights: np.ndarray) -> np.ndarray:
+        return np.concatenate(
+            [np.add.reduceat(weights.take(at) * values, ends[:-1]) for at, values, ends in blocks]
+        )
+
+    def per_bucket(factors: np.ndarray) -> np.ndarray:
+        totals = np.zeros(buckets)
+        for (at, values, ends), part in zip(blocks, np.split(factors, block_starts)):
+            np.add.at(totals, at, np.repeat(part, np.diff(ends)) * values)
+        return totals
 
     def unpack(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return np.cumsum([point[buckets], *np.exp(point[buckets + 1 :])]), point[:buckets]
 
     def loss_and_gradient(point: np.ndarray) -> tuple[float, np.ndarray]:
         thresholds, weights = unpack(point)
-        limits, scale = _open_ended(thresholds), features.times(weights, len(ranks))
+        limits, scale = _open_ended(thresholds), per_text(weights)
         lower, upper = sigmoid(limits[ranks] - scale), sigmoid(limits[ranks + 1] - scale)
         likelihood = np.maximum(upper - lower, 1e-15)
         by_lower, by_upper = lower * (1 - lower) / likelihood, -upper * (1 - upper) / likelihood
 
-        by_entry = (1 - lower - upper)[features.rows] * features.values
-        by_weight = np.bincount(features.buckets, by_entry, buckets) + penalty * weights
+        by_weight = per_bucket(1 - lower - upper) + penalty * weights
         by_threshold = np.bincount(ranks, by_lower)[1:] + np.bincount(ranks, by_upper)[:-1]
         by_step = np.cumsum(by_threshold[::-1])[::-1] * [1, *np.diff(thresholds)]
         loss = penalty / 2 * (weights**2).sum() - np.log(likelihood).sum()
