@@ -158,7 +158,7 @@ def _encoded_once(texts: DataFrame, vocabulary: Broadcast, max_bytes: int) -> di
     chosen = _most_used(chunks, max_bytes)
     distinct = chunks.join(F.broadcast(chosen), "hash", "left_semi").select("chunk").distinct()
     table = with_text_columns(distinct, "chunk", "key binary, ids binary", encode).drop("chunk")
-    return dict(zip(*table.toArrow().to_pydict().values()))
+    return {bytes(key): bytes(ids) for key, ids in materialize(table).toLocalIterator()}
 
 
 def _most_used(chunks: DataFrame, max_bytes: int) -> DataFrame:
