@@ -5,8 +5,9 @@ rate is the number of copies it is expected to get. The rates minimise the squar
 between expected and wanted token totals, each divided by the total that the corpus has, within
 ``0 <= rate <= max_rate``. They are found by projected gradient descent from equal rates.
 
-Rates stay in a table with one narrow row per document. Each step is one aggregation of it, of
-which only the totals come back. Everything is built-in DataFrame functions.
+Rates stay in a table with one narrow row per document, and the totals of sources in a table with
+one row per source, so there may be any number of both. Each step joins the two and aggregates the
+result, and only the domains' totals come back. Everything is built-in DataFrame functions.
 """
 
 import functools
@@ -17,18 +18,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType
+from pyspark.sql.types import DoubleType
 
 from riskloom.functions.draws import uniform
-from riskloom.functions.literals import array_literal
+from riskloom.functions.literals import array_literal, small_table
 from riskloom.llm.columns import text_or_empty, unused_name, wide_hash, with_fields
 from riskloom.llm.domains import DomainModel, domain_posteriors
-from riskloom.operators.joins import broadcast_if_small
+from riskloom.operators.joins import broadcast_if_small, join_skewed
 from riskloom.sources.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
-MAX_SOURCES = 1_000
 STEPS_PER_CHECKPOINT = 10
 
 
@@ -38,9 +38,9 @@ class Mixture:
 
     ``domains`` and ``sources`` are weights by name, where names left out weigh nothing, or else a
     power of the present token totals: 0 gives equal weights and 1 changes nothing. With a power,
-    null sources and those beyond the ``MAX_SOURCES`` most frequent count together as one source;
-    with None, sources are ignored. ``size`` is the wanted number of tokens over the present one.
-    The fit ends when no total moves by more than ``tolerance`` of its present size.
+    rows without a source count together as one more source; with None, sources are ignored.
+    ``size`` is the wanted number of tokens over the present one. The fit ends when no total moves
+    by more than ``tolerance`` of its present size, or with a warning after ``max_steps``.
     """
 
     domains: Mapping[str, float] | float = 0.5
@@ -51,6 +51,11 @@ class Mixture:
     max_steps: int = 100
     seed: int = 0
 
+    def __post_init__(self):
+        for weights in (self.domains, self.sources):
+            if isinstance(weights, Mapping) and min(weights.values(), default=0) < 0:
+                raise ValueError("Target weights must not be negative.")
+
 
 def mixing_rates(
     docs: DataFrame,
@@ -69,15 +74,14 @@ def mixing_rates(
     """
     *keys, fitted = (unused_name(docs, stem) for stem in ("key", "check", "source", "fitted"))
     source = (F.lit(None) if mixture.sources is None else F.col(source_col)).cast("string")
-    named = _named_sources(docs, source, mixture)
-    place = F.zeroifnull(F.array_position(array_literal(named, StringType()), source))
     content = wide_hash(id_col, text_or_empty(text_col))
-    parts = (part.alias(key) for key, part in zip(keys, (content[0], content[1], place)))
+    hashes = content[0], content[1], F.xxhash64(source)
+    parts = (part.alias(key) for key, part in zip(keys, hashes))
     keyed = with_fields(docs, F.struct(*parts))
 
     posteriors = domain_posteriors(keyed, model, keys, text_col)
-    members = materialize(posteriors.withColumn("source", F.col(keys[-1]).cast("int")))
-    rated = _fit_rates(members, model.domains, [None, *named], mixture)
+    members = materialize(posteriors.withColumn("source", F.col(keys[-1])))
+    rated = _fit_rates(members, keys[0], model.domains, mixture)
     copies = F.floor(F.col("rate") + uniform(keys[0], mixture.seed, "mixing")).cast("int")
     result = F.struct("n_tokens", "posterior", "rate", copies.alias("copies")).alias(fitted)
     joined = keyed.join(broadcast_if_small(rated.select(*keys, result)), keys)
@@ -99,36 +103,50 @@ def mix_documents(
     return rated.select(F.inline(F.array_repeat("row", F.col("copies"))))
 
 
-def _named_sources(docs: DataFrame, source: Column, mixture: Mixture) -> list[str]:
-    if mixture.sources is None or isinstance(mixture.sources, Mapping):
-        return sorted(mixture.sources or ())
-    counts = docs.select(source.alias("name")).dropna().groupBy("name").count()
-    largest = counts.orderBy(F.desc("count"), "name").limit(MAX_SOURCES)
-    return sorted(name for name, _ in largest.collect())
-
+def _fit_rates(members: DataFrame, key: str, domains: Sequence, mixture: Mixture) -> DataFrame:
+    """Add ``rate``.
 
-def _fit_rates(
-    members: DataFrame, domains: Sequence, sources: Sequence, mixture: Mixture
-) -> DataFrame:
-    """Add ``rate``. Totals are lists with the domains first and the sources after them."""
-    split, start = len(domains), float(min(mixture.size, mixture.max_rate))
-    present = _expected_totals(members.withColumn("rate", F.lit(1.0)), split, len(sources))
-    wanted = [
-        *_targets(mixture.domains, domains, present[:split], mixture.size),
-        *_targets(mixture.sources or 0.0, sources, present[split:], mixture.size),
-    ]
-    rated, expected = members.withColumn("rate", F.lit(start)), [start * size for size in present]
-    for step in range(1, mixture.max_steps + 1):
-        excess = _differences(expected, wanted, present)
-        rated = rated.withColumn("rate", _stepped(excess, split, mixture.max_rate))
-        if step % STEPS_PER_CHECKPOINT == 0:
-            rated = materialize(rated)
-        before, expected = expected, _expected_totals(rated, split, len(sources))
-        if max(map(abs, _differences(expected, before, present))) <= mixture.tolerance:
+    The rates are written out only now and then. In between, each source's row keeps its ``excess``
+    at every step since, so that a single join is enough to take all those steps again.
+    """
+    start = float(min(mixture.size, mixture.max_rate))
+    unchanged = members.withColumns({"rate": F.lit(1.0), "before": F.lit(0.0)})
+    sources = _expected_totals(unchanged, len(domains)).withColumn("present", F.col("expected"))
+    present, _ = _domain_totals_and_largest_move(sources, len(domains))
+    wanted = _domain_targets(mixture, domains, present)
+    expected = [start * total for total in present]
+    sources = materialize(
+        _with_source_targets(sources, mixture).withColumn("expected", start * F.col("present"))
+    )
+
+    rated = written = members.withColumn("rate", F.lit(start))
+    excesses = []
+    for _ in range(mixture.max_steps):
+        if len(excesses) == STEPS_PER_CHECKPOINT:
+            written, excesses = materialize(rated.select(written.columns)), []
+        earlier = F.col("excess") if excesses else F.array().cast("array<double>")
+        excesses.append(_differences(expected, wanted, present))
+        history = sources.select(
+            "source",
+            "present",
+            "wanted",
+            F.col("expected").alias("before"),
+            F.array_append(earlier, _source_difference("wanted")).alias("excess"),
+        )
+        rated = join_skewed(written, history, "source", "inner", spread_by=key)
+        for step, excess in enumerate(excesses):
+            rated = rated.withColumn("rate", _stepped(excess, F.col("excess")[step], mixture))
+
+        sources = _expected_totals(rated, len(domains), "present", "wanted", "excess")
+        before = expected
+        expected, moved = _domain_totals_and_largest_move(sources, len(domains))
+        if max(moved, *map(abs, _differences(expected, before, present))) <= mixture.tolerance:
             break
-    for name, total, target in zip([*domains, *sources], expected, wanted):
+    else:
+        logger.warning("The mixing rates were still moving after %d steps.", mixture.max_steps)
+    for name, total, target in zip(domains, expected, wanted):
         logger.info("Mixing expects %.0f tokens of %s for a target of %.0f.", total, name, target)
-    return rated
+    return rated.select(written.columns)
 
 
 def _differences(
@@ -137,35 +155,57 @@ def _differences(
     return [(one - other) / unit if unit else 0 for one, other, unit in zip(totals, others, units)]
 
 
-def _stepped(excess: Sequence[float], domains: int, max_rate: float) -> Column:
+def _source_difference(other: str) -> Column:
+    return F.zeroifnull(F.try_divide(F.col("expected") - F.col(other), F.col("present")))
+
+
+def _stepped(domain_excess: Sequence[float], source_excess: Column, mixture: Mixture) -> Column:
     """One step against the gradient per token, projected back into the allowed range.
 
     A document's memberships add up to 2, which bounds the curvature, so any step below 1 converges.
     """
-    values = array_literal(excess, DoubleType())
-    by_domain = (F.col("posterior")[place] * values[place] for place in range(domains))
-    gradient = functools.reduce(operator.add, by_domain, F.get(values, F.col("source") + domains))
-    return F.least(F.greatest(F.col("rate") - gradient * 2 / 3, F.lit(0.0)), F.lit(float(max_rate)))
+    values = array_literal(domain_excess, DoubleType())
+    by_domain = (F.col("posterior")[place] * values[place] for place in range(len(domain_excess)))
+    moved = F.col("rate") - functools.reduce(operator.add, by_domain, source_excess) * 2 / 3
+    return F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(mixture.max_rate)))
 
 
-def _expected_totals(rated: DataFrame, domains: int, sources: int) -> list[float]:
+def _expected_totals(rated: DataFrame, domains: int, *carried: str) -> DataFrame:
+    """Each source's ``expected`` tokens, also ``by_domain``, next to those it had ``before``."""
     tokens = F.col("rate") * F.col("n_tokens") * F.col("n_rows")
     sums = (F.sum(F.col("tokens") * F.col("posterior")[place]) for place in range(domains))
-    totals = [0.0] * (domains + sources)
-    cells = rated.withColumn("tokens", tokens).groupBy("source").agg(*sums)
-    for source, *by_domain in sorted(cells.collect()):
-        totals[:domains] = map(operator.add, totals[:domains], by_domain)
-        totals[domains + source] = sum(by_domain)
-    return totals
+    return materialize(
+        rated.withColumn("tokens", tokens)
+        .groupBy("source", "before", *carried)
+        .agg(F.sum("tokens").alias("expected"), F.array(*sums).alias("by_domain"))
+    )
 
 
-def _targets(
-    weights: Mapping[str, float] | float, names: Sequence, present: Sequence[float], size: float
-) -> list[float]:
+def _domain_totals_and_largest_move(sources: DataFrame, domains: int) -> tuple[list[float], float]:
+    sums = (F.sum(F.col("by_domain")[place]) for place in range(domains))
+    figures = sources.agg(F.max(F.abs(_source_difference("before"))), *sums).first()
+    moved, *totals = (figure or 0.0 for figure in figures)
+    return totals, moved
+
+
+def _domain_targets(mixture: Mixture, names: Sequence, present: Sequence[float]) -> list[float]:
+    weights, tokens = mixture.domains, mixture.size * sum(present)
+
     def weight(name: str | None, total: float) -> float:
         return weights.get(name, 0.0) if isinstance(weights, Mapping) else total**weights
 
     shares = [weight(name, total) if total else 0.0 for name, total in zip(names, present)]
-    if min(shares) < 0:
-        raise ValueError("Target weights must not be negative.")
-    return [size * sum(present) * share / sum(shares) if share else 0.0 for share in shares]
+    return [tokens * share / sum(shares) if share else 0.0 for share in shares]
+
+
+def _with_source_targets(sources: DataFrame, mixture: Mixture) -> DataFrame:
+    if isinstance(mixture.sources, Mapping):
+        given = [(name, float(weight)) for name, weight in mixture.sources.items()]
+        named = small_table(sources.sparkSession, given, "name string, weight double")
+        sources = sources.join(named.withColumn("source", F.xxhash64("name")), "source", "left")
+        weight = F.col("weight")
+    else:
+        weight = F.col("present") ** float(mixture.sources or 0)
+    share = F.when(F.col("present") > 0, weight)
+    per_share = sources.agg(F.try_divide(F.sum("present"), F.sum(share))).first()[0] or 0.0
+    return sources.withColumn("wanted", F.zeroifnull(share) * per_share * mixture.size)
