@@ -25,7 +25,9 @@ THRESHOLD = 0.3
 
 # Added to every text's word count, so that one word does not make a very short text extreme.
 LENGTH_OFFSET = 100
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = range(4, 9)
+# The share of labels taken to be wrong, so that a few of those do not flatten the score curve.
+LABEL_NOISE = 0.01
 
 # Everyday English phrases in which a word that can be an insult is harmless.
 HARMLESS_PHRASES = (
@@ -100,17 +102,20 @@ def learn_lexicon(
     exceptions: Sequence[str] = HARMLESS_PHRASES,
     max_rows: int = 20_000,
     max_terms: int = 20_000,
-    min_support: int = 3,
-    min_ratio: float = 20.0,
+    min_support: int = 2,
+    min_ratio: float = 6.0,
+    min_evidence: float = 12.0,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> Lexicon:
     """Learn words and stems, their weights and the score curve from labels of 0 or 1.
 
     At most ``max_rows`` labelled documents are used, as ``labelled_texts`` chooses them. A term
-    needs ``min_support`` toxic documents and must be over ``min_ratio`` times as common in those as
-    in clean ones. Its weight is the logarithm of that ratio, reduced if its support is slim. The
-    ``max_terms`` heaviest are kept. Without both kinds of labels the lexicon is empty.
+    needs ``min_support`` toxic documents and must be over ``min_ratio`` times as common among their
+    words as among those of clean ones. The difference must also have a log-likelihood ratio over
+    ``min_evidence`` (Dunning, 1993); chance gives about one word in a million the default. A term's
+    weight is the logarithm of its ratio, and the ``max_terms`` heaviest are kept. Without words
+    under both kinds of labels the lexicon is empty.
     """
 
     def fold(slices: Iterator[pa.Array]) -> Iterator[list]:
@@ -123,15 +128,16 @@ def learn_lexicon(
             F.col("label").cast("boolean").alias("toxic"), F.xxhash64("text").alias("doc"), "text"
         )
     )
-    toxic, clean = sample.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
+    words = F.size(F.array_except(F.split("text", " "), F.lit([""])))
+    sizes = dict(sample.groupBy("toxic").agg(F.sum(words)).collect())
+    toxic, clean = sizes.get(True), sizes.get(False)
     if not toxic or not clean:
         return Lexicon({}, exceptions)
-    ratio = (F.col("in_toxic") / toxic) / ((F.col("in_clean") + 1) / (clean + 1))
-    trust = 1 - (min_support - 1) / F.col("in_toxic")
+    ratio = (F.col("in_toxic") / toxic) / ((F.col("in_clean") + 1) / clean)
     heaviest = (
         _term_counts(sample, min_support)
-        .filter(ratio > max(min_ratio, 1))
-        .select("term", (trust * F.log(ratio)).alias("weight"))
+        .filter((ratio > max(min_ratio, 1)) & (_evidence(toxic / (toxic + clean)) > min_evidence))
+        .select("term", F.log(ratio).alias("weight"))
         .orderBy(F.desc("weight"), "term")
         .limit(max_terms)
     )
@@ -180,12 +186,22 @@ def _terms_of(word: Column) -> Column:
     return F.explode(F.array(word, *stems)).alias("term")
 
 
+def _evidence(toxic_share: float) -> Column:
+    """The log-likelihood ratio of a term's counts against its being spread like all other words."""
+    total = F.col("in_toxic") + F.col("in_clean")
+
+    def part(count: Column, share: float) -> Column:
+        return F.when(count > 0, count * F.log(count / (total * share))).otherwise(0.0)
+
+    return part(F.col("in_toxic"), toxic_share) + part(F.col("in_clean"), 1 - toxic_share)
+
+
 def _term_counts(sample: DataFrame, min_support: int) -> DataFrame:
-    """In how many toxic and clean documents each term stands.
+    """How often each term stands in toxic and in clean documents, each word once per document.
 
     Toxic documents count once if they have the term between the same neighbours. Otherwise the
     copies of one toxic text would make all of its rare words look toxic. A stem gets no credit for
-    its most frequent word, which can enter the lexicon by itself.
+    its most frequent next letter, since the longer stem or word can enter the lexicon by itself.
     """
     split = sample.select("toxic", "doc", F.split("text", " ").alias("words"))
     before = F.array_prepend("words", "").alias("before")
@@ -198,15 +214,16 @@ def _term_counts(sample: DataFrame, min_support: int) -> DataFrame:
         .agg(F.min(F.hash("before", "after")).alias("context"))
         .groupBy("word", "context")
         .agg(F.min("doc").alias("doc"))
-        .withColumn("word_uses", F.count("*").over(Window.partitionBy("word")))
     )
-    other_words = F.when(F.col("term").endswith("*"), F.count("*") - F.max("word_uses"))
+    continuation = Window.partitionBy("term", F.left("word", F.length("term")))
+    uncredited = F.when(F.col("term").endswith("*"), F.max("continued")).otherwise(0)
     in_toxic = (
-        uses.select("doc", "word_uses", _terms_of(F.col("word")))
+        uses.select("doc", "word", _terms_of(F.col("word")))
         .dropna()
+        .withColumn("continued", F.count("*").over(continuation))
         .groupBy("term")
-        .agg(F.least(F.count_distinct("doc"), other_words).alias("in_toxic"))
-        .filter(F.col("in_toxic") >= min_support)
+        .agg((F.count("*") - uncredited).alias("in_toxic"), F.count_distinct("doc").alias("docs"))
+        .filter(F.col("docs") >= min_support)
     )
     in_clean = (
         split.filter("NOT toxic")
@@ -228,8 +245,11 @@ def _calibrated(lexicon: Lexicon, sample: DataFrame) -> Lexicon:
     inputs = np.column_stack([np.ones(len(density)), np.sqrt(density)])
 
     def loss_and_gradient(curve: np.ndarray) -> tuple[float, np.ndarray]:
-        odds = inputs @ curve
-        return (np.logaddexp(0, odds) - targets * odds).sum(), (sigmoid(odds) - targets) @ inputs
+        scores = sigmoid(inputs @ curve)
+        marked = LABEL_NOISE + (1 - 2 * LABEL_NOISE) * scores
+        loss = -(targets * np.log(marked) + (1 - targets) * np.log1p(-marked)).sum()
+        steepness = (1 - 2 * LABEL_NOISE) * scores * (1 - scores)
+        return loss, ((marked - targets) / (marked * (1 - marked)) * steepness) @ inputs
 
     intercept, slope = minimize(loss_and_gradient, np.array([lexicon.intercept, lexicon.slope]))
     return replace(lexicon, intercept=float(intercept), slope=float(slope))

@@ -78,11 +78,26 @@ def test_learned_lexicon_finds_held_out_insults_but_not_words_of_copied_texts(do
 
     lexicon = learn_lexicon(docs, table([*marks, (None, 1), (700, None)], LABELS))
 
-    assert {"quixiing", "wrex*"} <= lexicon.weights.keys() and "zebra" not in lexicon.weights
+    assert {"quixiing", "wrexx*"} <= lexicon.weights.keys()
+    assert not {"zebra", "quix*", "wrex*"} & lexicon.weights.keys()
     rows = by_key(score_toxicity(docs.filter("doc_id BETWEEN 600 AND 799"), lexicon), "doc_id")
     assert all(row["predicted"] == (number % 8 == 0) for number, row in rows.items())
 
 
+def test_a_few_wrong_labels_do_not_blur_the_scores(documents, table):
+    def labelled(number):
+        insults = 6 if number % 8 == 0 else number % 100 == 1
+        return " quixling ".join(text(f"{number}/{part}", 30) for part in range(insults + 1))
+
+    docs = documents((number, labelled(number)) for number in range(800))
+    marks = [(number, int((number % 8 == 0) != (number % 99 == 0))) for number in range(800)]
+
+    rows = dicts(score_toxicity(docs, learn_lexicon(docs, table(marks, LABELS))))
+
+    assert all(row["predicted"] == (row["doc_id"] % 8 == 0) for row in rows)
+    assert max(row["score"] for row in rows if not row["n_hits"]) < 0.005
+
+
 def test_one_kind_of_label_teaches_nothing(documents, table):
     docs = documents([(1, "dolt")])
     lexicon = learn_lexicon(docs, table([(1, 1)], LABELS), exceptions=())
