@@ -31,7 +31,7 @@ from riskloom.models.linear import Moments
 from riskloom.models.metrics import classification_report, regression_metrics
 from riskloom.models.prediction import measure, with_predictions
 from riskloom.models.splits import FOLDS, SEED, is_test, with_holdout
-from riskloom.models.training import holdout_model, validate_fold
+from riskloom.models.training import holdout_model, validate_folds
 from riskloom.operators.distributions import equal_width_histograms
 from riskloom.operators.selection import top_rows
 from riskloom.sources.workspace import materialize
@@ -46,12 +46,12 @@ FOREST_DEPTH = 10
 
 def cross_validate(usable: DataFrame, kinds: Sequence[ModelKind] = KINDS) -> DataFrame:
     """Each model's scores on five folds that keep the category shares, against its objective."""
-    tasks = list(itertools.product(kinds, range(FOLDS)))
     with cached_for_fitting(splits.with_stratified_fold(usable)) as rows:
-        count, results = rows.count(), side_by_side(lambda task: validate_fold(rows, *task), tasks)
+        count, results = rows.count(), side_by_side(lambda kind: validate_folds(rows, kind), kinds)
     folds = [
-        (kind.name, fold + 1, count, scores.rows, scores.main, kind.objective)
-        for (kind, fold), scores in zip(tasks, results)
+        (kind.name, fold, count, scores.rows, scores.main, kind.objective)
+        for kind, by_fold in zip(kinds, results)
+        for fold, scores in enumerate(by_fold, 1)
     ]
     schema = "modele string, pli int, nb long, nb_validation long, score double, objectif double"
     table, model = small_table(usable.sparkSession, folds, schema), Window.partitionBy("modele")

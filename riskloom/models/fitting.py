@@ -1,26 +1,27 @@
-"""Fitting MLlib's distributed tree ensembles on the true features.
+"""Fitting distributed tree ensembles on the true features.
 
-A model is a ``PipelineModel`` of the scaler, the feature vector and the trees. MLlib boosts two
-classes only, so the risk model has one classifier per category, each against the other three. A
-fit is a long chain of short Spark jobs, so several fits run side by side.
+A model is a ``PipelineModel`` of the scaler, the feature vector and the trees. MLlib's boosted
+models know two classes only, so the risk model has one classifier per category, each against the
+other three. A fit is a long chain of Spark jobs, which all classes and training sets share.
 """
 
 import math
-import threading
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, Model, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.domain import RISK_CATEGORIES
+from riskloom.models.boosting import boost, split_points
+from riskloom.models.ensembles import as_model
 from riskloom.models.features import FEATURES
 from riskloom.models.scaling import SCALED, fit_scaler
 from riskloom.models.splits import SEED
@@ -34,7 +35,7 @@ SPLIT_CANDIDATES = 256
 
 CHANCES = tuple(f"chance_{category}" for category in RISK_CATEGORIES)
 
-_fit_slots = threading.Semaphore(CONCURRENT_FITS)
+_INPUTS = [SCALED.get(name, name) for name in FEATURES]
 
 
 class Settings(NamedTuple):
@@ -90,6 +91,9 @@ KINDS = (COST, RISK)
 class NoTrainingRows(ValueError):
     """A fit was given no usable rows."""
 
+    def __init__(self, message: str = "There are no usable rows to train on."):
+        super().__init__(message)
+
 
 @contextmanager
 def cached_for_fitting(rows: DataFrame) -> Iterator[DataFrame]:
@@ -111,33 +115,57 @@ def cached_for_fitting(rows: DataFrame) -> Iterator[DataFrame]:
 
 def fit_boosted(training: DataFrame, kind: ModelKind) -> PipelineModel:
     """Boosted trees with the kind's settings, on rows of ``features.usable_rows``."""
-    parameters = kind.settings.as_parameters()
-    if not kind.classify:
-        regressor = GBTRegressor(labelCol="charges", predictionCol="cout_predit", **parameters)
-        return fit_pipeline(training, regressor)
-    classifiers = (
-        GBTClassifier(labelCol=category, predictionCol="", **parameters)
-        .setRawPredictionCol("")
-        .setProbabilityCol(chance)
-        for category, chance in zip(RISK_CATEGORIES, CHANCES)
-    )
-    labels = {name: (F.col("categorie_risque") == name).cast("int") for name in RISK_CATEGORIES}
-    return fit_pipeline(training.withColumns(labels), *classifiers)
+    [model] = fit_boosted_each([training], kind)
+    if model is None:
+        raise NoTrainingRows
+    return model
+
+
+def fit_boosted_each(trainings: Sequence[DataFrame], kind: ModelKind) -> list[PipelineModel | None]:
+    """``fit_boosted`` for each set of rows, in shared passes. A set without rows gives None."""
+    preparations = side_by_side(_fit_preparation, trainings)
+    filled = [at for at, stages in enumerate(preparations) if stages]
+    if not filled:
+        return [None] * len(trainings)
+
+    if kind.classify:
+        model_type, classes = GBTClassificationModel, len(RISK_CATEGORIES)
+        label = F.array_position(F.lit(list(RISK_CATEGORIES)), F.col("categorie_risque")) - 1
+        unused = {"predictionCol": "", "rawPredictionCol": ""}
+        outputs = [{"probabilityCol": chance, **unused} for chance in CHANCES]
+    else:
+        model_type, classes, label = GBTRegressionModel, 0, F.col("charges")
+        outputs = [{"labelCol": "charges", "predictionCol": "cout_predit"}]
+    prepared = [
+        PipelineModel(preparations[at]).transform(trainings[at]).withColumn("label", label)
+        for at in filled
+    ]
+    spark, parameters = prepared[0].sparkSession, kind.settings.as_parameters()
+    points = split_points(prepared, _INPUTS, parameters["maxBins"])
+    trees = boost(prepared, _INPUTS, points, classes, parameters)
+
+    def ensemble(key: tuple[int, int]) -> Model:
+        fit, output = key
+        return as_model(spark, model_type, trees[key], points[fit], parameters | outputs[output])
+
+    for (fit, _), model in zip(trees, side_by_side(ensemble, trees)):
+        preparations[filled[fit]].append(model)
+    return [stages and PipelineModel(stages) for stages in preparations]
 
 
 def fit_pipeline(training: DataFrame, *estimators: Estimator) -> PipelineModel:
     """Learn the scaling, then fit the estimators side by side on the scaled features."""
-    if training.isEmpty():
-        raise NoTrainingRows("There are no usable rows to train on.")
-    inputs = [SCALED.get(name, name) for name in FEATURES]
-    preparation = [fit_scaler(training), VectorAssembler(inputCols=inputs, outputCol="features")]
+    if not (preparation := _fit_preparation(training)):
+        raise NoTrainingRows
     prepared = PipelineModel(preparation).transform(training)
+    return PipelineModel([*preparation, *side_by_side(lambda each: each.fit(prepared), estimators)])
 
-    def fit(estimator: Estimator) -> Model:
-        with _fit_slots:
-            return estimator.fit(prepared)
 
-    return PipelineModel([*preparation, *side_by_side(fit, estimators)])
+def _fit_preparation(training: DataFrame) -> list | None:
+    """The stages that scale and assemble the features; None without rows to learn from."""
+    if training.isEmpty():
+        return None
+    return [fit_scaler(training), VectorAssembler(inputCols=_INPUTS, outputCol="features")]
 
 
 def first_trees(model: PipelineModel, count: int) -> PipelineModel:

@@ -15,6 +15,7 @@ from riskloom.models.fitting import (
     NoTrainingRows,
     cached_for_fitting,
     fit_boosted,
+    fit_boosted_each,
     side_by_side,
 )
 from riskloom.models.metrics import classification_report, regression_metrics
@@ -31,13 +32,10 @@ def train(registry: ModelRegistry, usable: DataFrame, kind: ModelKind) -> DataFr
     """
     rows = with_holdout(usable)
     with cached_for_fitting(rows.withColumn("fold", random_fold())) as cached:
-
-        def fit(fold: int | None) -> PipelineModel | Scores:
-            if fold is None:
-                return fit_boosted(cached.filter(~is_test()), kind)
-            return validate_fold(cached, kind, fold)
-
-        model, *folds = side_by_side(fit, [None, *range(FOLDS)])
+        model, *others = fit_boosted_each([cached.filter(~is_test()), *_other_folds(cached)], kind)
+        if model is None:
+            raise NoTrainingRows
+        folds = _fold_scores(cached, others)
         metrics = held_out_metrics(cached, kind, model).first().asDict()
 
     spread = mean_and_deviation(fold.main for fold in folds)
@@ -87,13 +85,21 @@ def holdout_model(rows: DataFrame, kind: ModelKind) -> PipelineModel:
         return fit_boosted(cached.filter(~is_test()), kind)
 
 
-def validate_fold(rows: DataFrame, kind: ModelKind, fold: int) -> Scores:
-    """The scores on one ``fold`` of a model fitted on the others."""
-    own = F.col("fold") == fold
-    try:
-        return measure(rows.filter(own), fit_boosted(rows.filter(~own), kind))
-    except NoTrainingRows:
-        return Scores(rows.filter(own).count())
+def validate_folds(rows: DataFrame, kind: ModelKind) -> list[Scores]:
+    """For each ``fold``, the scores on it of a model fitted on the others."""
+    return _fold_scores(rows, fit_boosted_each(_other_folds(rows), kind))
+
+
+def _other_folds(rows: DataFrame) -> list[DataFrame]:
+    return [rows.filter(F.col("fold") != fold) for fold in range(FOLDS)]
+
+
+def _fold_scores(rows: DataFrame, models: Sequence[PipelineModel | None]) -> list[Scores]:
+    def scores(fold: int) -> Scores:
+        own = rows.filter(F.col("fold") == fold)
+        return measure(own, models[fold]) if models[fold] else Scores(own.count())
+
+    return side_by_side(scores, range(FOLDS))
 
 
 def mean_and_deviation(scores: Iterable[float | None]) -> tuple[float | None, float | None]:

@@ -78,6 +78,21 @@ def two_trees(monkeypatch):
     monkeypatch.setattr(Settings, "as_parameters", lambda self: parameters(self._replace(trees=2)))
 
 
+@pytest.fixture
+def jobs_started(spark, request):
+    """Gives the number of Spark jobs that the test has started so far."""
+    context, group = spark.sparkContext, request.node.nodeid
+    context.setLocalProperty("spark.jobGroup.id", group)
+
+    def next_job():
+        spark.range(1).collect()
+        return max(context.statusTracker().getJobIdsForGroup(group), default=0) or next_job()
+
+    first = next_job()
+    yield lambda: next_job() - first
+    context.setLocalProperty("spark.jobGroup.id", None)
+
+
 @pytest.fixture
 def tables(spark, tmp_path):
     """Writes the given rows, by table name, to a new folder of tables and returns it."""
