@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +25,7 @@ from riskloom.models.fitting import (
     cached_for_fitting,
     fit_boosted,
     fit_pipeline,
+    regrouped_for_forest,
     side_by_side,
 )
 from riskloom.models.linear import Moments
@@ -151,17 +152,17 @@ def compare_algorithms(usable: DataFrame, forest_depth: int = FOREST_DEPTH) -> D
         featureSubsetStrategy="all",
         seed=SEED,
     )
-    boosting = GBTRegressor(
-        labelCol="charges", predictionCol="boosting", **PLAIN_BOOSTING.as_parameters()
-    )
     rows = with_holdout(usable)
     with cached_for_fitting(rows.filter(~is_test())) as training:
-        trees = fit_pipeline(training, forest, boosting)
+        boosted = fit_boosted(training, COST._replace(settings=PLAIN_BOOSTING))
+        with regrouped_for_forest(training) as regrouped:
+            bagged = fit_pipeline(regrouped, forest)
         line = Moments(training, FEATURES).fit(FEATURES)
 
     algorithms = ["lineaire", "foret", "boosting"]
     measured = (
-        trees.transform(rows.filter(is_test()))
+        bagged.transform(with_predictions(rows.filter(is_test()), boosted))
+        .withColumnRenamed("cout_predit", "boosting")
         .withColumn("lineaire", line.prediction())
         .unpivot("charges", algorithms, "algorithme", "cout_predit")
         .groupBy("algorithme")

@@ -30,6 +30,10 @@ from riskloom.sources.workspace import shared_root
 ROWS_PER_TASK = 100_000
 CONCURRENT_FITS = 8
 
+# A large table is given to a forest in a multiple of this many partitions, of at most this size.
+FOREST_TASKS = 12
+FOREST_ROWS_PER_TASK = 1_000_000
+
 # Split points are quantiles of each feature's training values; rows keep their exact values.
 SPLIT_CANDIDATES = 256
 
@@ -113,6 +117,26 @@ def cached_for_fitting(rows: DataFrame) -> Iterator[DataFrame]:
         dealt.unpersist()
 
 
+@contextmanager
+def regrouped_for_forest(cached: DataFrame) -> Iterator[DataFrame]:
+    """All rows of ``cached_for_fitting``, in fewer and larger partitions if there are many.
+
+    Each task of a deep forest shuffles the sums of every node, hundreds of megabytes however few
+    rows it has. Sorting puts rows side by side that take the same way through the trees.
+    """
+    count = cached.count()
+    if count <= FOREST_TASKS * ROWS_PER_TASK:
+        yield cached
+        return
+    tasks = FOREST_TASKS * math.ceil(count / FOREST_TASKS / FOREST_ROWS_PER_TASK)
+    order = ("fumeur", "age", "imc", "dossier_id")
+    dealt = cached.repartition(tasks, "dossier_id").sortWithinPartitions(*order).persist()
+    try:
+        yield dealt
+    finally:
+        dealt.unpersist()
+
+
 def fit_boosted(training: DataFrame, kind: ModelKind) -> PipelineModel:
     """Boosted trees with the kind's settings, on rows of ``features.usable_rows``."""
     [model] = fit_boosted_each([training], kind)
