@@ -4,15 +4,19 @@ MLlib reads all rows once per tree level of every class and fold. Here one Spark
 serves them all: tasks sum the residuals on the left of each split point, and the driver picks the
 splits from those sums. Rows between the same split points in every feature form a *cell*. No tree
 can tell them apart, so each row is drawn for a tree on its own and adds its own label to its
-cell's totals, and the levels then read only the cells.
+cell's totals, and the levels then read only the cells. Cells that differ only in the *widest*
+feature, the one with the most bins, form a *run*. A tree cuts a run into a few *stretches*, so it
+is walked once per stretch instead of once per cell.
 
 Losses, steps and draws are MLlib's, and so are the trees, with two exceptions: split points come
 from all rows rather than from a sample of a large table, and the first of equal splits wins.
 """
 
+import gc
 import itertools
 import math
 import sys
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -30,14 +34,19 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MIN_BLOCK_ROWS = 10_000
 MAX_BLOCK_ROWS = 1_000_000
 
-# Rows of one cell and batch that stay together. More than that go on to the next blocks.
-_CELL_RUN = 16
+# Rows of one run and batch that stay together. More than that go on to the next blocks.
+_ROWS_TOGETHER = 64
 
 # Rows are read once per this many trees. In between, only their cells are.
-_ROUNDS_PER_TALLY = 8
+_ROUNDS_PER_TALLY = 4
+
+# Trees that are walked over the same stretches. More of them would cut the stretches too short.
+_TREES_PER_WALK = 8
 
 _DRAWS_PER_WORD = 32
-_JOINT_BINS = 1024
+
+# More objects than a task makes, and fewer than loading NumPy and PySpark does.
+_MAX_SEARCHED_OBJECTS = 20_000
 
 # Relative differences below this are rounding noise.
 _TOLERANCE = 1e-10
@@ -141,7 +150,7 @@ def boost(
                 for key, sums in cells.map(level).reduce(_added).items():
                     ensembles[key][-1].add_level(sums, cuts[key[0]], min_leaf)
 
-    with _cached(_blocks(trainings, inputs, points, shapes, parameters)) as blocks:
+    with _cached(_blocks(trainings, inputs, points, shapes, classes, parameters)) as blocks:
         for start in range(0, rounds, _ROUNDS_PER_TALLY):
             numbers = range(start, min(start + _ROUNDS_PER_TALLY, rounds))
             with _cached(blocks.map(partial(_tally, classes, numbers, steps(0)))) as cells:
@@ -155,11 +164,12 @@ def _blocks(
     inputs: Sequence[str],
     points: Sequence[Sequence[np.ndarray]],
     shapes: Sequence[tuple],
+    classes: int,
     parameters: dict,
 ) -> RDD:
-    """The rows, shuffled by cell into blocks of bounded size. Every task has a part of each set.
+    """The rows, shuffled by run into blocks of bounded size. Every task has a part of each set.
 
-    A block is the set's number, its cells' bins and sizes, and their rows' labels and draws.
+    A block is the set's number, its cells' ``_runs`` and sizes, and their rows' labels and draws.
     """
     largest = _numbered(trainings).groupBy("fit").count().agg(F.max("count")).first()[0]
     cores = trainings[0].sparkSession.sparkContext.defaultParallelism
@@ -167,28 +177,33 @@ def _blocks(
     count = tasks * math.ceil(largest / tasks / MAX_BLOCK_ROWS)
     draws, words = _draws(parameters)
     packed = list(words)
-    layout = [("cell", "i8"), ("label", "f8"), ("draws", "u4", (len(packed),))]
+    layout = [("cell", "i8"), ("label", "u1" if classes else "f8"), ("draws", "u4", (len(packed),))]
 
     def deal(fit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _spare_modules_from_collection()
+        features, sizes = _widest_last(shapes[fit])
         for batch in filter(len, batches):
-            bins = [np.searchsorted(each, batch[name]) for each, name in zip(points[fit], inputs)]
+            bins = [np.searchsorted(points[fit][at], batch[inputs[at]]) for at in features]
             rows = np.empty(len(batch), layout)
-            rows["cell"], rows["label"] = np.ravel_multi_index(bins, shapes[fit]), batch["label"]
+            rows["cell"], rows["label"] = np.ravel_multi_index(bins, sizes), batch["label"]
             rows["draws"] = np.column_stack([batch[name] for name in packed])
-            blocks = _block_numbers(rows["cell"], count)
+            blocks = _block_numbers(rows["cell"] // sizes[-1], count)
             order = np.argsort(blocks)
             numbers, starts = np.unique(blocks[order], return_index=True)
             parts = [part.tobytes() for part in np.split(rows.take(order), starts[1:])]
             yield pa.record_batch({"block": numbers, "rows": parts})
 
     def gather(parts: Iterator[Row]) -> Iterator[tuple]:
-        for (fit, _), own in itertools.groupby(parts, lambda part: (part.fit, part.block)):
-            rows = np.frombuffer(b"".join(part.rows for part in own), layout)
+        by_fit = defaultdict(bytearray)
+        for part in parts:
+            by_fit[part.fit] += part.rows
+        for fit in sorted(by_fit):
+            rows = np.frombuffer(by_fit.pop(fit), layout)
             # A fixed order makes the sums independent of the order in which the parts arrive.
             rows = rows.take(np.lexsort((rows["label"], rows["cell"])))
             cells, sizes = np.unique(rows["cell"], return_counts=True)
-            bins = _narrow(np.array(np.unravel_index(cells, shapes[fit])))
-            yield fit, bins, _narrow(sizes), rows["label"].copy(), rows["draws"].T.copy()
+            runs = _runs(cells, shapes[fit])
+            yield fit, runs, _narrow(sizes), rows["label"].copy(), rows["draws"].T.copy()
 
     values = {name: F.col(name).cast("double") for name in (*inputs, "label")}
     dealt = [
@@ -198,8 +213,8 @@ def _blocks(
         .mapInArrow(partial(deal, fit), "block long, rows binary")
         for fit, rows in enumerate(trainings)
     ]
-    shuffled = _numbered(dealt).repartitionById(tasks, (F.col("block") % tasks).cast("int"))
-    return shuffled.sortWithinPartitions("fit", "block").rdd.mapPartitions(gather)
+    shuffled = _numbered(dealt).repartitionById(count, F.col("block").cast("int"))
+    return shuffled.rdd.mapPartitions(gather)
 
 
 def _draws(parameters: dict) -> tuple[dict[str, Column], dict[str, Column]]:
@@ -217,56 +232,103 @@ def _draws(parameters: dict) -> tuple[dict[str, Column], dict[str, Column]]:
     return draws, words
 
 
-def _block_numbers(cells: np.ndarray, count: int) -> np.ndarray:
-    """A block for each row by a hash of its cell. A crowded cell is spread over the blocks."""
-    order = np.argsort(cells)
-    _, starts, sizes = np.unique(cells[order], return_index=True, return_counts=True)
+def _block_numbers(runs: np.ndarray, count: int) -> np.ndarray:
+    """A block for each row by a hash of its run. A crowded run is spread over the blocks."""
+    order = np.argsort(runs)
+    _, starts, sizes = np.unique(runs[order], return_index=True, return_counts=True)
     ranks = np.empty_like(order)
-    ranks[order] = np.arange(len(cells)) - starts.repeat(sizes)
-    return ((cells * 0x61C8864680B583EB >> 32) + ranks // _CELL_RUN) % count
+    ranks[order] = np.arange(len(runs)) - starts.repeat(sizes)
+    return ((runs * 0x61C8864680B583EB >> 32) + ranks // _ROWS_TOGETHER) % count
+
+
+def _widest_last(shape: tuple) -> tuple[list[int], list[int]]:
+    """The features in the order by which cells are numbered, and how many bins each has."""
+    return sorted(range(len(shape)), key=shape.__getitem__), sorted(shape)
+
+
+def _runs(cells: np.ndarray, shape: tuple) -> tuple:
+    """The widest feature, each sorted cell's bin in it, which cells start a run, and their bins."""
+    features, sizes = _widest_last(shape)
+    runs, places = np.divmod(cells, sizes[-1])
+    firsts = _changes(runs)
+    bins = np.array(np.unravel_index(cells[firsts], sizes))[np.argsort(features)]
+    return features[-1], _narrow(places), firsts, bins.astype(np.min_scalar_type(sizes[-1] - 1))
+
+
+def _stretches(runs: tuple, splits: Sequence[tuple[int, int, int]]) -> tuple:
+    """Each stretch that the splits leave: its first cell, its length and that cell's bins."""
+    widest, places, firsts, bins = runs
+    edges = firsts.copy()
+    for cut in {cut for _, feature, cut in splits if feature == widest}:
+        edges |= _changes(places > cut)
+    starts = np.flatnonzero(edges)
+    bins = bins.take(firsts[starts].cumsum() - 1, axis=1)
+    bins[widest] = places[starts]
+    return starts, _lengths(starts, len(places)), bins
 
 
 def _tally(classes: int, numbers: range, steps: dict, block: tuple) -> tuple:
-    """A block's cells: their predictions so far, and drawn rows and label totals per next round."""
-    fit, bins, sizes, labels, draws = block
-    shape = (classes or 1, len(sizes))
-    margins = [_advanced(np.zeros(len(sizes)), steps[fit, at], bins) for at in range(shape[0])]
-    cells = np.arange(len(sizes)).repeat(sizes)
-    slots = cells + len(sizes) * labels.astype(int) if classes else cells
-    rounds = {}
+    """A block's cells: their predictions so far, and their drawn rows in each of the next rounds.
+
+    Neighbours with the same prediction keep it once. A round has the counts of each class, or
+    without classes the counts and the label totals.
+    """
+    fit, runs, sizes, labels, draws = block
+    margins = []
+    for at in range(classes or 1):
+        margin = _advanced(np.zeros(len(sizes)), steps[fit, at], runs)
+        starts = np.flatnonzero(_changes(margin))
+        margins.append((margin[starts], _narrow(_lengths(starts, len(sizes)))))
+    slots = np.arange(len(sizes)).repeat(sizes)
+    if classes:
+        slots += len(sizes) * labels.astype(int)
+    rounds, drawn = {}, np.empty(len(slots))
     for number in numbers:
         word, bit = divmod(number, _DRAWS_PER_WORD)
-        drawn = (draws[word] >> bit & 1).astype(float)
-        counts = np.bincount(slots, drawn, math.prod(shape)).reshape(shape)
-        totals = _narrow(counts) if classes else [np.bincount(cells, drawn * labels)]
-        rounds[number] = _narrow(counts.sum(0)), totals
-    return fit, bins, margins, rounds
+        np.bitwise_and(draws[word] >> bit, 1, out=drawn)
+        counts = _narrow(np.bincount(slots, drawn, len(margins) * len(sizes)))
+        totals = None if classes else np.bincount(slots, np.multiply(drawn, labels, out=drawn))
+        rounds[number] = counts.reshape(len(margins), -1), totals
+    return fit, runs, margins, rounds
 
 
 def _left_sums(
     shapes: Sequence[tuple], classes: int, number: int, steps: dict, open_nodes: dict, cells: tuple
 ) -> dict:
     """Per ensemble: drawn rows and their residuals by open node, up to each bin of each feature."""
-    fit, bins, margins, rounds = cells
-    counts, totals = rounds[number][0].astype(float), rounds[number][1]
-    groups = list(_joint_bins(bins, shapes[fit]))
-    result = {}
-    for at, (margin, total) in enumerate(zip(margins, totals)):
+    _spare_modules_from_collection()
+    fit, runs, margins, rounds = cells
+    by_class, totals = rounds[number]
+    counts, result = by_class.sum(0, dtype=float), {}
+    for at, (values, repeats) in enumerate(margins):
         if not open_nodes[fit, at]:
             continue
         *finished, (splits, _) = steps[fit, at]
-        residuals = _residuals(classes, number, counts, total, _advanced(margin, finished, bins))
-        nodes, size, sums = _nodes(splits, bins), 2 * len(splits) + 1, []
-        for shape, joint in groups:
-            slots = nodes * math.prod(shape) + joint
-            table = [np.bincount(slots, w, size * math.prod(shape)) for w in (counts, residuals)]
-            table = np.reshape(table, (2, size, *shape))[:, -open_nodes[fit, at] :]
-            axes = range(2, table.ndim)
-            sums += [table.sum(tuple({*axes} - {axis})).cumsum(2) for axis in axes]
+        margin = _advanced(values.repeat(repeats), finished, runs)
+        residuals = _residuals(classes, number, counts, by_class[at] if classes else totals, margin)
+        tables = _histograms(runs, shapes[fit], splits, (counts, residuals))
+        sums = [table[:, -open_nodes[fit, at] :].cumsum(2) for table in tables]
         result[fit, at] = np.concatenate(sums, axis=2)
     return result
 
 
+def _histograms(
+    runs: tuple, shape: tuple, splits: Sequence[tuple[int, int, int]], weights: Sequence[np.ndarray]
+) -> Iterator[np.ndarray]:
+    """Per feature, the sums of each weight by node and bin. Only the widest needs single cells."""
+    widest, places, *_ = runs
+    starts, lengths, bins = _stretches(runs, splits)
+    nodes, size = _nodes(splits, bins), 2 * len(splits) + 1
+    by_stretch = [np.add.reduceat(weight, starts) for weight in weights]
+    for feature, width in enumerate(shape):
+        if feature == widest:
+            slots, own = (nodes * width).repeat(lengths), weights
+            slots += places
+        else:
+            slots, own = nodes * width + bins[feature], by_stretch
+        yield np.array([np.bincount(slots, w, size * width) for w in own]).reshape(-1, size, width)
+
+
 def _residuals(
     classes: int, number: int, counts: np.ndarray, totals: np.ndarray, margins: np.ndarray
 ) -> np.ndarray:
@@ -279,27 +341,40 @@ def _residuals(
         return 4 * (totals - counts / (1 + np.exp(-2 * margins)))
 
 
-def _joint_bins(bins: np.ndarray, shape: tuple) -> Iterator[tuple[tuple, np.ndarray]]:
-    """Neighbouring features with few bins as one feature, so that one count serves them all."""
-    sizes, joint = (), np.uint16(0)
-    for size, own in zip(shape, bins):
-        if math.prod(sizes) * size > _JOINT_BINS:
-            yield sizes, joint.astype(np.intp)
-            sizes, joint = (), np.uint16(0)
-        sizes, joint = (*sizes, size), joint * size + own.astype(np.uint16)
-    yield sizes, joint.astype(np.intp)
-
-
 def _nodes(splits: Sequence[tuple[int, int, int]], bins: np.ndarray) -> np.ndarray:
-    """The node in which each cell ends."""
+    """The node in which each stretch ends."""
     nodes = np.zeros(bins.shape[1], np.min_scalar_type(2 * len(splits)))
     for at, (node, feature, cut) in enumerate(splits):
         nodes += (nodes == node) * ((bins[feature] > cut) + nodes.dtype.type(2 * at + 1 - node))
     return nodes.astype(np.intp)
 
 
-def _advanced(margins: np.ndarray, steps: Sequence[tuple], bins: np.ndarray) -> np.ndarray:
-    return sum((np.take(values, _nodes(splits, bins)) for splits, values in steps), margins)
+def _advanced(margins: np.ndarray, steps: Sequence[tuple], runs: tuple) -> np.ndarray:
+    """The cells' predictions, to which those of further trees are added in place."""
+    for first in range(0, len(steps), _TREES_PER_WALK):
+        trees = steps[first : first + _TREES_PER_WALK]
+        _, lengths, bins = _stretches(runs, [split for splits, _ in trees for split in splits])
+        added = sum(np.array(values)[_nodes(splits, bins)] for splits, values in trees)
+        margins += added.repeat(lengths)
+    return margins
+
+
+def _changes(values: np.ndarray) -> np.ndarray:
+    return np.concatenate([[True], values[1:] != values[:-1]])
+
+
+def _lengths(starts: np.ndarray, end: int) -> np.ndarray:
+    return np.concatenate([starts[1:], [end]]) - starts
+
+
+def _spare_modules_from_collection() -> None:
+    """Exempt the modules that a Python worker has loaded from its search for garbage cycles.
+
+    A worker makes that search after every task, and it takes longer than the sums of a level.
+    """
+    if len(gc.get_objects()) > _MAX_SEARCHED_OBJECTS:
+        gc.collect()
+        gc.freeze()
 
 
 def _narrow(numbers: np.ndarray) -> np.ndarray:
