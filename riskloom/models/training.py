@@ -32,29 +32,38 @@ def train(registry: ModelRegistry, usable: DataFrame, kind: ModelKind) -> DataFr
     """
     rows = with_holdout(usable)
     with cached_for_fitting(rows.withColumn("fold", random_fold())) as cached:
-        model, *others = fit_boosted_each([cached.filter(~is_test()), *_other_folds(cached)], kind)
-        if model is None:
-            raise NoTrainingRows
-        folds = _fold_scores(cached, others)
-        metrics = held_out_metrics(cached, kind, model).first().asDict()
-
-    spread = mean_and_deviation(fold.main for fold in folds)
-    for name, value in zip(("moyenne", "ecart_type"), spread):
-        metrics[f"{kind.metric}_cv_{name}"] = value and round(value, 4)
-    split = {"features": FEATURES, "test_share": TEST_SHARE, "seed": SEED}
-    run = Run("boosting", model, kind.metric, metrics, kind.settings._asdict() | split)
-    if registry.submit(kind.name, run):
-        model = registry.load(kind.name)
-    return with_predictions(rows, model)
+        run = _evaluated_run(cached, kind)
+    promoted = registry.submit(kind.name, run)
+    return with_predictions(rows, registry.load(kind.name) if promoted else run.model)
 
 
 def deploy_missing(
     registry: ModelRegistry, usable: DataFrame, kinds: Sequence[ModelKind] = KINDS
 ) -> None:
-    """Train the models of which the registry has no production version."""
-    for kind in kinds:
-        if not registry.is_deployed(kind.name):
-            train(registry, usable, kind)
+    """Train the models of which the registry has no production version.
+
+    They are fitted side by side on one cached copy of the rows, so that the tasks of one use the
+    cores while the driver picks the splits of another.
+    """
+    if missing := [kind for kind in kinds if not registry.is_deployed(kind.name)]:
+        with cached_for_fitting(with_holdout(usable).withColumn("fold", random_fold())) as cached:
+
+            def deploy(kind: ModelKind) -> None:
+                registry.submit(kind.name, _evaluated_run(cached, kind))
+
+            side_by_side(deploy, missing)
+
+
+def _evaluated_run(rows: DataFrame, kind: ModelKind) -> Run:
+    model, *others = fit_boosted_each([rows.filter(~is_test()), *_other_folds(rows)], kind)
+    if model is None:
+        raise NoTrainingRows
+    spread = mean_and_deviation(fold.main for fold in _fold_scores(rows, others))
+    metrics = held_out_metrics(rows, kind, model).first().asDict()
+    for name, value in zip(("moyenne", "ecart_type"), spread):
+        metrics[f"{kind.metric}_cv_{name}"] = value and round(value, 4)
+    split = {"features": FEATURES, "test_share": TEST_SHARE, "seed": SEED}
+    return Run("boosting", model, kind.metric, metrics, kind.settings._asdict() | split)
 
 
 def deployment_status(registry: ModelRegistry, usable: DataFrame) -> DataFrame:
