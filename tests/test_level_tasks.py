@@ -1,7 +1,9 @@
 """A fit runs hundreds of short Spark jobs, so their tasks must carry no dead weight."""
 
 import gc
+import pickle
 
+import numpy as np
 import pytest
 from pyspark import RDD
 
@@ -36,3 +38,11 @@ def test_workers_do_not_search_their_modules_for_garbage(first_level):
         return max(level.map(lambda _: len(gc.get_objects())).collect())
 
     assert first_level(searched) < 25_000
+
+
+def test_a_level_reads_few_bytes_per_cell(first_level):
+    def bytes_per_cell(level):
+        [(_, _, _, rounds)] = cached = level.prev.collect()
+        return len(pickle.dumps(cached)) / np.size(rounds[0][0])
+
+    assert first_level(bytes_per_cell, trees=100) < 50
