@@ -16,18 +16,19 @@ import gc
 import itertools
 import math
 import sys
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel, cloudpickle
+from pyspark import RDD, StorageLevel, TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from riskloom.models.subsets import SETS, is_in_set
+
 # Executors get these functions with their tasks, so they need no copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -89,53 +90,64 @@ class Tree:
                 self.open_nodes += 2
 
 
-def split_points(
-    trainings: Sequence[DataFrame], inputs: Sequence[str], bins: int
-) -> list[list[np.ndarray]]:
-    """Per training set and feature, the points that cut its values into bins of similar size."""
+def split_gaps(
+    rows: DataFrame, fits: Sequence[int], inputs: Sequence[str], bins: int
+) -> dict[int, list[np.ndarray]]:
+    """Per training set and feature, the gaps that cut its values into bins of similar size.
+
+    They are given as the values below them and the values above them. No set may be empty.
+    """
 
     def choose(key: tuple, counted: pa.Table) -> pa.Table:
-        values, counts = (counted.sort_by("value")[name].to_numpy() for name in ("value", "count"))
-        points = (values[:-1] + values[1:]) / 2
+        values, places = np.unique(counted["value"].to_numpy(), return_inverse=True)
+        counts = np.bincount(places, counted["count"].to_numpy())
+        chosen = range(len(values) - 1)
         if len(values) > bins:
             stride = target = counts.sum() / bins
             chosen = []
-            for point, middle in zip(points, (counts.cumsum() - counts / 2)[1:]):
+            for gap, middle in enumerate((counts.cumsum() - counts / 2)[1:]):
                 if middle > target:
-                    chosen.append(point)
+                    chosen.append(gap)
                     target += stride
-            points = np.array(chosen)
-        return pa.table({"fit": [key[0]], "feature": [key[1]], "points": [points]})
+        ends = np.concatenate([values[:-1][chosen], values[1:][chosen]])
+        return pa.table({"fit": [key[0]], "feature": [key[1]], "ends": [ends]})
 
-    values = F.posexplode(F.array(*(F.col(name).cast("double") for name in inputs)))
     found = (
-        _numbered([rows.select(values.alias("feature", "value")) for rows in trainings])
-        .groupBy("fit", "feature", "value")
+        rows.select(SETS, F.posexplode(F.array(*inputs)).alias("feature", "value"))
+        .groupBy(SETS, "feature", "value")
         .count()
+        .withColumn("fit", F.explode(F.lit(list(fits))))
+        .filter(is_in_set(F.col("fit")))
         .groupBy("fit", "feature")
-        .applyInArrow(choose, "fit int, feature int, points array<double>")
+        .applyInArrow(choose, "fit int, feature int, ends array<double>")
     )
-    points = {(fit, feature): np.array(each) for fit, feature, each in found.collect()}
-    return [[points[fit, at] for at in range(len(inputs))] for fit in range(len(trainings))]
+    gaps = {(fit, feature): np.reshape(ends, (2, -1)) for fit, feature, ends in found.collect()}
+    return {fit: [gaps[fit, at] for at in range(len(inputs))] for fit in fits}
 
 
 def boost(
-    trainings: Sequence[DataFrame],
+    tables: Sequence[DataFrame],
+    largest: int,
     inputs: Sequence[str],
-    points: Sequence[Sequence[np.ndarray]],
+    gaps: Mapping[int, Sequence[np.ndarray]],
     classes: int,
     parameters: dict,
 ) -> dict[tuple[int, int], list[Tree]]:
     """The trees of each training set and class, for the ``parameters`` of MLlib's boosters.
 
-    No set may be empty. Its column ``label`` is the number of the row's class, or with 0
-    ``classes`` the value that the only ensemble predicts.
+    The tables hold the sets that have ``gaps``, of up to ``largest`` rows. Their column ``label``
+    is the number of the row's class, or with 0 ``classes`` the value that the only ensemble
+    predicts. It is a double, as are the inputs.
     """
     rounds, depth = parameters["maxIter"], parameters["maxDepth"]
     min_leaf = parameters["minInstancesPerNode"] if depth else math.inf
-    shapes = [tuple(len(each) + 1 for each in features) for features in points]
-    cuts = [[(at, cut) for at, bins in enumerate(shape) for cut in range(bins)] for shape in shapes]
-    ensembles = {key: [] for key in itertools.product(range(len(trainings)), range(classes or 1))}
+    points = {fit: [below for below, _ in features] for fit, features in gaps.items()}
+    shapes = {fit: tuple(len(each) + 1 for each in features) for fit, features in points.items()}
+    cuts = {
+        fit: [(at, cut) for at, bins in enumerate(shape) for cut in range(bins)]
+        for fit, shape in shapes.items()
+    }
+    ensembles = {key: [] for key in itertools.product(gaps, range(classes or 1))}
 
     def steps(start: int) -> dict:
         return {key: [tree.steps() for tree in trees[start:]] for key, trees in ensembles.items()}
@@ -150,7 +162,7 @@ def boost(
                 for key, sums in cells.map(level).reduce(_added).items():
                     ensembles[key][-1].add_level(sums, cuts[key[0]], min_leaf)
 
-    with _cached(_blocks(trainings, inputs, points, shapes, classes, parameters)) as blocks:
+    with _cached(_blocks(tables, largest, inputs, points, shapes, classes, parameters)) as blocks:
         for start in range(0, rounds, _ROUNDS_PER_TALLY):
             numbers = range(start, min(start + _ROUNDS_PER_TALLY, rounds))
             with _cached(blocks.map(partial(_tally, classes, numbers, steps(0)))) as cells:
@@ -160,61 +172,71 @@ def boost(
 
 
 def _blocks(
-    trainings: Sequence[DataFrame],
+    tables: Sequence[DataFrame],
+    largest: int,
     inputs: Sequence[str],
-    points: Sequence[Sequence[np.ndarray]],
-    shapes: Sequence[tuple],
+    points: Mapping[int, Sequence[np.ndarray]],
+    shapes: dict,
     classes: int,
     parameters: dict,
 ) -> RDD:
-    """The rows, shuffled by run into blocks of bounded size. Every task has a part of each set.
+    """The rows, shuffled by run into blocks of bounded size. All tasks have equally many blocks.
 
     A block is the set's number, its cells' ``_runs`` and sizes, and their rows' labels and draws.
     """
-    largest = _numbered(trainings).groupBy("fit").count().agg(F.max("count")).first()[0]
-    cores = trainings[0].sparkSession.sparkContext.defaultParallelism
-    tasks = min(math.ceil(largest / MIN_BLOCK_ROWS), cores)
-    count = tasks * math.ceil(largest / tasks / MAX_BLOCK_ROWS)
+    cores = tables[0].sparkSession.sparkContext.defaultParallelism
+    busy = min(math.ceil(largest / MIN_BLOCK_ROWS), cores)
+    tasks = busy * math.ceil(largest / busy / MAX_BLOCK_ROWS)
+    even = tasks // math.gcd(tasks, len(points))
+    count = even * math.ceil(largest / even / MAX_BLOCK_ROWS)
     draws, words = _draws(parameters)
-    packed = list(words)
+    fits, packed = list(points), list(words)
     layout = [("cell", "i8"), ("label", "u1" if classes else "f8"), ("draws", "u4", (len(packed),))]
 
-    def deal(fit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _spare_modules_from_collection()
-        features, sizes = _widest_last(shapes[fit])
-        for batch in filter(len, batches):
-            bins = [np.searchsorted(points[fit][at], batch[inputs[at]]) for at in features]
-            rows = np.empty(len(batch), layout)
-            rows["cell"], rows["label"] = np.ravel_multi_index(bins, sizes), batch["label"]
-            rows["draws"] = np.column_stack([batch[name] for name in packed])
-            blocks = _block_numbers(rows["cell"] // sizes[-1], count)
-            order = np.argsort(blocks)
-            numbers, starts = np.unique(blocks[order], return_index=True)
-            parts = [part.tobytes() for part in np.split(rows.take(order), starts[1:])]
-            yield pa.record_batch({"block": numbers, "rows": parts})
+        # A set's n-th row in a partition gets that partition's n-th draws, as if fitted alone.
+        unused = dict.fromkeys(fits, np.empty((0, len(packed)), "u4"))
+        for source, batch in enumerate(batches, TaskContext.get().partitionId() << 32):
+            columns = {name: np.asarray(batch[name]) for name in batch.schema.names}
+            fresh = np.column_stack([columns[name] for name in packed]).astype("u4")
+            for place, fit in enumerate(fits):
+                own = np.flatnonzero(columns[SETS] >> fit & 1)
+                rows = np.empty(len(own), layout)
+                rows["draws"], unused[fit] = np.split(np.vstack([unused[fit], fresh]), [len(own)])
+                if not len(own):
+                    continue
+                features, sizes = _widest_last(shapes[fit])
+                bins = [points[fit][at].searchsorted(columns[inputs[at]][own]) for at in features]
+                rows["cell"] = np.ravel_multi_index(bins, sizes)
+                rows["label"] = columns["label"][own]
+                blocks = place * count + _block_numbers(rows["cell"] // sizes[-1], count)
+                order = np.argsort(blocks)
+                numbers, starts = np.unique(blocks[order], return_index=True)
+                parts = [part.tobytes() for part in np.split(rows.take(order), starts[1:])]
+                sources = np.full(len(parts), source)
+                yield pa.record_batch({"block": numbers, "source": sources, "rows": parts})
 
     def gather(parts: Iterator[Row]) -> Iterator[tuple]:
-        by_fit = defaultdict(bytearray)
-        for part in parts:
-            by_fit[part.fit] += part.rows
-        for fit in sorted(by_fit):
-            rows = np.frombuffer(by_fit.pop(fit), layout)
-            # A fixed order makes the sums independent of the order in which the parts arrive.
-            rows = rows.take(np.lexsort((rows["label"], rows["cell"])))
-            cells, sizes = np.unique(rows["cell"], return_counts=True)
-            runs = _runs(cells, shapes[fit])
+        for block, own in itertools.groupby(parts, lambda part: part.block):
+            fit = fits[block // count]
+            rows = np.frombuffer(b"".join(part.rows for part in own), layout)
+            rows = rows.take(np.argsort(rows["cell"]))
+            starts = np.flatnonzero(_changes(rows["cell"]))
+            runs, sizes = _runs(rows["cell"][starts], shapes[fit]), _lengths(starts, len(rows))
             yield fit, runs, _narrow(sizes), rows["label"].copy(), rows["draws"].T.copy()
 
-    values = {name: F.col(name).cast("double") for name in (*inputs, "label")}
-    dealt = [
-        rows.withColumns(values | draws)
+    dealt = (
+        rows.withColumns(draws)
         .withColumns(words)
-        .select(*values, *words)
-        .mapInArrow(partial(deal, fit), "block long, rows binary")
-        for fit, rows in enumerate(trainings)
-    ]
-    shuffled = _numbered(dealt).repartitionById(count, F.col("block").cast("int"))
-    return shuffled.rdd.mapPartitions(gather)
+        .select(SETS, *inputs, "label", *words)
+        .mapInArrow(deal, "block long, source long, rows binary")
+        for rows in tables
+    )
+    task = (F.col("block") % tasks).cast("int")
+    shuffled = reduce(DataFrame.unionByName, dealt).repartitionById(tasks, task)
+    # A fixed order makes the sums independent of the order in which the parts arrive.
+    return shuffled.sortWithinPartitions("block", "source").rdd.mapPartitions(gather)
 
 
 def _draws(parameters: dict) -> tuple[dict[str, Column], dict[str, Column]]:
@@ -293,7 +315,7 @@ def _tally(classes: int, numbers: range, steps: dict, block: tuple) -> tuple:
 
 
 def _left_sums(
-    shapes: Sequence[tuple], classes: int, number: int, steps: dict, open_nodes: dict, cells: tuple
+    shapes: dict, classes: int, number: int, steps: dict, open_nodes: dict, cells: tuple
 ) -> dict:
     """Per ensemble: drawn rows and their residuals by open node, up to each bin of each feature."""
     _spare_modules_from_collection()
@@ -385,11 +407,6 @@ def _added(left: dict, right: dict) -> dict:
     return left | {key: left.get(key, 0) + sums for key, sums in right.items()}
 
 
-def _numbered(sets: Sequence[DataFrame]) -> DataFrame:
-    numbered = (rows.withColumn("fit", F.lit(fit)) for fit, rows in enumerate(sets))
-    return reduce(DataFrame.unionByName, numbered)
-
-
 @contextmanager
 def _cached(rows: RDD) -> Iterator[RDD]:
     try:

@@ -9,8 +9,10 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import reduce
 from typing import NamedTuple
 
+import numpy as np
 from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import GBTClassificationModel
@@ -20,11 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.domain import RISK_CATEGORIES
-from riskloom.models.boosting import boost, split_points
+from riskloom.models.boosting import boost, split_gaps
 from riskloom.models.ensembles import as_model
 from riskloom.models.features import FEATURES
-from riskloom.models.scaling import SCALED, fit_scaler
+from riskloom.models.scaling import SCALED, Scales, fit_scaler, learn_scales, scaler_of
 from riskloom.models.splits import SEED
+from riskloom.models.subsets import MAX_SETS, SETS, is_in_set, with_sets
 from riskloom.sources.workspace import shared_root
 
 ROWS_PER_TASK = 100_000
@@ -146,12 +149,15 @@ def fit_boosted(training: DataFrame, kind: ModelKind) -> PipelineModel:
 
 
 def fit_boosted_each(trainings: Sequence[DataFrame], kind: ModelKind) -> list[PipelineModel | None]:
-    """``fit_boosted`` for each set of rows, in shared passes. A set without rows gives None."""
-    preparations = side_by_side(_fit_preparation, trainings)
-    filled = [at for at, stages in enumerate(preparations) if stages]
-    if not filled:
-        return [None] * len(trainings)
+    """``fit_boosted`` for each set of rows, in shared passes. A set without rows gives None.
+
+    Sets that are given as ``Subsets`` also share the passes that prepare their rows.
+    """
+    groups = (trainings[at : at + MAX_SETS] for at in range(0, len(trainings), MAX_SETS))
+    return [model for group in groups for model in _fit_together(group, kind)]
 
+
+def _fit_together(trainings: Sequence[DataFrame], kind: ModelKind) -> list[PipelineModel | None]:
     if kind.classify:
         model_type, classes = GBTClassificationModel, len(RISK_CATEGORIES)
         label = F.array_position(F.lit(list(RISK_CATEGORIES)), F.col("categorie_risque")) - 1
@@ -160,36 +166,48 @@ def fit_boosted_each(trainings: Sequence[DataFrame], kind: ModelKind) -> list[Pi
     else:
         model_type, classes, label = GBTRegressionModel, 0, F.col("charges")
         outputs = [{"labelCol": "charges", "predictionCol": "cout_predit"}]
-    prepared = [
-        PipelineModel(preparations[at]).transform(trainings[at]).withColumn("label", label)
-        for at in filled
+    doubles = [F.col(name).cast("double") for name in FEATURES]
+    tables = [
+        rows.select(SETS, *doubles, label.cast("double").alias("label"))
+        for rows in with_sets(trainings)
     ]
-    spark, parameters = prepared[0].sparkSession, kind.settings.as_parameters()
-    points = split_points(prepared, _INPUTS, parameters["maxBins"])
-    trees = boost(prepared, _INPUTS, points, classes, parameters)
+    rows, fits = reduce(DataFrame.unionByName, tables), range(len(trainings))
+    sizes, scales = zip(*learn_scales(rows, [is_in_set(fit) for fit in fits]))
+    if not any(sizes):
+        return [None] * len(trainings)
+
+    spark, parameters = rows.sparkSession, kind.settings.as_parameters()
+    gaps = split_gaps(rows, [fit for fit in fits if sizes[fit]], FEATURES, parameters["maxBins"])
+    trees = boost(tables, max(sizes), FEATURES, gaps, classes, parameters)
 
     def ensemble(key: tuple[int, int]) -> Model:
         fit, output = key
-        return as_model(spark, model_type, trees[key], points[fit], parameters | outputs[output])
+        points = _scaled_middles(gaps[fit], scales[fit])
+        return as_model(spark, model_type, trees[key], points, parameters | outputs[output])
 
+    stages = {fit: [scaler_of(scales[fit]), _assembler()] for fit in gaps}
     for (fit, _), model in zip(trees, side_by_side(ensemble, trees)):
-        preparations[filled[fit]].append(model)
-    return [stages and PipelineModel(stages) for stages in preparations]
+        stages[fit].append(model)
+    return [PipelineModel(stages[fit]) if fit in stages else None for fit in fits]
+
+
+def _scaled_middles(gaps: Sequence[np.ndarray], scales: Scales) -> list[np.ndarray]:
+    """Per feature, the split points as the trees see them: after the scaler."""
+    moments = (scales.get(name, (0.0, 1.0)) for name in FEATURES)
+    return [((ends - mean) / spread).sum(0) / 2 for ends, (mean, spread) in zip(gaps, moments)]
 
 
 def fit_pipeline(training: DataFrame, *estimators: Estimator) -> PipelineModel:
     """Learn the scaling, then fit the estimators side by side on the scaled features."""
-    if not (preparation := _fit_preparation(training)):
+    if training.isEmpty():
         raise NoTrainingRows
+    preparation = [fit_scaler(training), _assembler()]
     prepared = PipelineModel(preparation).transform(training)
     return PipelineModel([*preparation, *side_by_side(lambda each: each.fit(prepared), estimators)])
 
 
-def _fit_preparation(training: DataFrame) -> list | None:
-    """The stages that scale and assemble the features; None without rows to learn from."""
-    if training.isEmpty():
-        return None
-    return [fit_scaler(training), VectorAssembler(inputCols=_INPUTS, outputCol="features")]
+def _assembler() -> VectorAssembler:
+    return VectorAssembler(inputCols=_INPUTS, outputCol="features")
 
 
 def first_trees(model: PipelineModel, count: int) -> PipelineModel:

@@ -1,22 +1,45 @@
 """Scaling of the numeric features, learned from training rows only."""
 
+from collections.abc import Sequence
+
 from pyspark.ml.feature import SQLTransformer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The scaled column of each numeric feature. The other features are codes of 0 or 1.
 SCALED = {name: f"{name}_reduit" for name in ("age", "imc", "enfants")}
 
+# The mean and the deviation by which each numeric feature is scaled.
+Scales = dict[str, tuple[float, float]]
+
 
 def fit_scaler(training: DataFrame) -> SQLTransformer:
     """A pipeline stage that adds each feature less its mean, over its population deviation.
 
     MLlib's own scaler would divide by the sample deviation. A deviation of 0 counts as 1.
     """
-    pairs = (F.array(F.avg(F.col(name).cast("double")), F.stddev_pop(name)) for name in SCALED)
-    moments = training.agg(*pairs).first()
+    [(_, scales)] = learn_scales(training, [F.lit(True)])
+    return scaler_of(scales)
+
+
+def learn_scales(rows: DataFrame, conditions: Sequence[Column]) -> list[tuple[int, Scales]]:
+    """For each condition, the number and the scales of the rows that meet it, in one pass."""
+
+    def moments(met: Column) -> Column:
+        values = (F.when(met, F.col(name)) for name in SCALED)
+        return F.struct(F.count_if(met), *(F.array(F.avg(v), F.stddev_pop(v)) for v in values))
+
+    doubles = rows.withColumns({name: F.col(name).cast("double") for name in SCALED})
+    return [
+        (count, {name: (mean or 0.0, spread or 1.0) for name, (mean, spread) in zip(SCALED, pairs)})
+        for count, *pairs in doubles.agg(*map(moments, conditions)).first()
+    ]
+
+
+def scaler_of(scales: Scales) -> SQLTransformer:
+    """The pipeline stage that adds the scaled columns."""
     columns = (
-        f"(double({name}) - {mean or 0.0!r}D) / {deviation or 1.0!r}D AS {SCALED[name]}"
-        for name, (mean, deviation) in zip(SCALED, moments)
+        f"(double({name}) - {mean!r}D) / {deviation!r}D AS {SCALED[name]}"
+        for name, (mean, deviation) in scales.items()
     )
     return SQLTransformer(statement=f"SELECT *, {', '.join(columns)} FROM __THIS__")

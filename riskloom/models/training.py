@@ -4,7 +4,7 @@ import statistics
 from collections.abc import Iterable, Sequence
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.literals import small_table
@@ -22,6 +22,7 @@ from riskloom.models.metrics import classification_report, regression_metrics
 from riskloom.models.prediction import Scores, measure, with_predictions
 from riskloom.models.registry import ModelRegistry, Run
 from riskloom.models.splits import FOLDS, SEED, TEST_SHARE, is_test, random_fold, with_holdout
+from riskloom.models.subsets import Subsets
 
 
 def train(registry: ModelRegistry, usable: DataFrame, kind: ModelKind) -> DataFrame:
@@ -55,7 +56,7 @@ def deploy_missing(
 
 
 def _evaluated_run(rows: DataFrame, kind: ModelKind) -> Run:
-    model, *others = fit_boosted_each([rows.filter(~is_test()), *_other_folds(rows)], kind)
+    model, *others = fit_boosted_each(Subsets(rows, [~is_test(), *_other_folds()]), kind)
     if model is None:
         raise NoTrainingRows
     spread = mean_and_deviation(fold.main for fold in _fold_scores(rows, others))
@@ -96,11 +97,11 @@ def holdout_model(rows: DataFrame, kind: ModelKind) -> PipelineModel:
 
 def validate_folds(rows: DataFrame, kind: ModelKind) -> list[Scores]:
     """For each ``fold``, the scores on it of a model fitted on the others."""
-    return _fold_scores(rows, fit_boosted_each(_other_folds(rows), kind))
+    return _fold_scores(rows, fit_boosted_each(Subsets(rows, _other_folds()), kind))
 
 
-def _other_folds(rows: DataFrame) -> list[DataFrame]:
-    return [rows.filter(F.col("fold") != fold) for fold in range(FOLDS)]
+def _other_folds() -> list[Column]:
+    return [F.col("fold") != fold for fold in range(FOLDS)]
 
 
 def _fold_scores(rows: DataFrame, models: Sequence[PipelineModel | None]) -> list[Scores]:
