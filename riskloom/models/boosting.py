@@ -1,12 +1,13 @@
 """Gradient boosting of many ensembles in shared passes over rows that stay on the executors.
 
 MLlib reads all rows once per tree level of every class and fold. Here one Spark job per level
-serves them all: tasks sum the residuals on the left of each split point, and the driver picks the
+serves them all: tasks sum the residuals between neighbouring split points, and the driver picks the
 splits from those sums. Rows between the same split points in every feature form a *cell*. No tree
 can tell them apart, so each row is drawn for a tree on its own and adds its own label to its
 cell's totals, and the levels then read only the cells. Cells that differ only in the *widest*
 feature, the one with the most bins, form a *run*. A tree cuts a run into a few *stretches*, so it
-is walked once per stretch instead of once per cell.
+is walked once per stretch instead of once per cell. Only the smaller side of a split is summed,
+since the other side is what remains of their parent.
 
 Losses, steps and draws are MLlib's, and so are the trees, with two exceptions: split points come
 from all rows rather than from a sample of a large table, and the first of equal splits wins.
@@ -58,6 +59,7 @@ class Tree:
     """``splits`` are (node, feature, last bin on the left); the k-th makes nodes 2k+1 and 2k+2.
 
     Each split has a gain, and each node the count and the mean residual of its drawn rows.
+    ``parents`` holds the sums of the last level's split nodes, by the smaller child of each.
     """
 
     weight: float
@@ -65,29 +67,46 @@ class Tree:
     gains: list[float] = field(default_factory=list)
     counts: list[float] = field(default_factory=list)
     means: list[float] = field(default_factory=list)
-    open_nodes: int = 1
+    parents: dict[int, np.ndarray] = field(default_factory=dict)
 
     def steps(self) -> tuple[list, list]:
         """What a task needs of the tree: its splits, and what each node adds to a prediction."""
         return self.splits, [self.weight * mean for mean in self.means]
 
-    def add_level(self, sums: np.ndarray, cuts: Sequence[tuple[int, int]], min_leaf: float) -> None:
-        """Split each open node where it lowers the variance most, given its ``_left_sums``."""
+    def wanted(self) -> list[int]:
+        """The nodes whose sums the next level needs."""
+        return list(self.parents) if self.counts else [0]
+
+    def add_level(self, found: np.ndarray, shape: tuple, min_leaf: float) -> None:
+        """Split each open node where it lowers the variance most, given the ``_level_sums``."""
+        tables, offsets = self._with_siblings(found), np.cumsum([0, *shape[:-1]])
+        sums = np.concatenate([part.cumsum(2) for part in np.split(tables, offsets[1:], 2)], 2)
         counts, totals = np.stack([sums, sums[..., -1:] - sums], axis=1)
         means = totals / np.maximum(counts, 1)
         if not self.counts:
             self.counts, self.means = counts[0, :, -1].tolist(), means[0, :, -1].tolist()
         gains = counts.prod(0) * ((means[0] - means[1]) / np.maximum(counts.sum(0), 1)) ** 2
         gains[counts.min(0) < min_leaf] = 0
-        first, self.open_nodes = len(self.counts) - self.open_nodes, 0
+        first, self.parents = len(self.counts) - len(gains), {}
         for at, gain in enumerate(gains):
             best = np.argmax(gain >= gain.max() * (1 - _TOLERANCE))
             if gain[best] > (_TOLERANCE * self.means[first + at]) ** 2:
-                self.splits.append((first + at, *cuts[best]))
+                feature = int(offsets.searchsorted(best, "right")) - 1
+                self.splits.append((first + at, feature, int(best - offsets[feature])))
+                self.parents[len(self.counts) + int(counts[:, at, best].argmin())] = tables[:, at]
                 self.gains.append(float(gain[best]))
                 self.counts += counts[:, at, best].tolist()
                 self.means += means[:, at, best].tolist()
-                self.open_nodes += 2
+
+    def _with_siblings(self, found: np.ndarray) -> np.ndarray:
+        """The sums of all open nodes, from those of the wanted ones."""
+        tables = []
+        for at, (node, parent) in enumerate(self.parents.items()):
+            rest = parent - found[:, at]
+            # Rounding must leave nothing in a bin without rows, or equal splits would differ.
+            rest[1, rest[0] == 0] = 0
+            tables += [found[:, at], rest] if node % 2 else [rest, found[:, at]]
+        return np.stack(tables, axis=1) if tables else found
 
 
 def split_gaps(
@@ -143,10 +162,6 @@ def boost(
     min_leaf = parameters["minInstancesPerNode"] if depth else math.inf
     points = {fit: [below for below, _ in features] for fit, features in gaps.items()}
     shapes = {fit: tuple(len(each) + 1 for each in features) for fit, features in points.items()}
-    cuts = {
-        fit: [(at, cut) for at, bins in enumerate(shape) for cut in range(bins)]
-        for fit, shape in shapes.items()
-    }
     ensembles = {key: [] for key in itertools.product(gaps, range(classes or 1))}
 
     def steps(start: int) -> dict:
@@ -156,11 +171,13 @@ def boost(
         for trees in ensembles.values():
             trees.append(Tree(parameters["stepSize"] if number else 1.0))
         for _ in range(depth or 1):
-            open_nodes = {key: trees[-1].open_nodes for key, trees in ensembles.items()}
-            if any(open_nodes.values()):
-                level = partial(_left_sums, shapes, classes, number, steps(start), open_nodes)
+            wanted = {key: trees[-1].wanted() for key, trees in ensembles.items()}
+            if any(wanted.values()):
+                level = partial(_level_sums, shapes, classes, number, steps(start), wanted)
                 for key, sums in cells.map(level).reduce(_added).items():
-                    ensembles[key][-1].add_level(sums, cuts[key[0]], min_leaf)
+                    ensembles[key][-1].add_level(sums, shapes[key[0]], min_leaf)
+        for trees in ensembles.values():
+            trees[-1].parents.clear()
 
     with _cached(_blocks(tables, largest, inputs, points, shapes, classes, parameters)) as blocks:
         for start in range(0, rounds, _ROUNDS_PER_TALLY):
@@ -289,6 +306,22 @@ def _stretches(runs: tuple, splits: Sequence[tuple[int, int, int]]) -> tuple:
     return starts, _lengths(starts, len(places)), bins
 
 
+def _cells_in(runs: tuple, splits: Sequence[tuple[int, int, int]], nodes: Sequence[int]) -> tuple:
+    """The cells that end in the nodes, and their stretches as runs of their own."""
+    if not splits:
+        return slice(None), runs
+    widest, places, *_ = runs
+    starts, lengths, bins = _stretches(runs, splits)
+    kept = np.flatnonzero(np.equal.outer(nodes, _nodes(splits, bins)).any(0))
+    starts, lengths = starts[kept], lengths[kept]
+    moved = lengths.cumsum() - lengths
+    cells = (starts - moved).repeat(lengths)
+    cells += np.arange(len(cells))
+    firsts = np.zeros(len(cells), bool)
+    firsts[moved] = True
+    return cells, (widest, places.take(cells), firsts, bins.take(kept, axis=1))
+
+
 def _tally(classes: int, numbers: range, steps: dict, block: tuple) -> tuple:
     """A block's cells: their predictions so far, and their drawn rows in each of the next rounds.
 
@@ -304,33 +337,38 @@ def _tally(classes: int, numbers: range, steps: dict, block: tuple) -> tuple:
     slots = np.arange(len(sizes)).repeat(sizes)
     if classes:
         slots += len(sizes) * labels.astype(int)
-    rounds, drawn = {}, np.empty(len(slots))
+    rounds, all_counts = {}, np.bincount(slots, minlength=len(margins) * len(sizes))
+    all_counts, all_totals = _narrow(all_counts), None if classes else np.bincount(slots, labels)
     for number in numbers:
+        # Most rows are drawn, so it is quicker to take away those that are not.
         word, bit = divmod(number, _DRAWS_PER_WORD)
-        np.bitwise_and(draws[word] >> bit, 1, out=drawn)
-        counts = _narrow(np.bincount(slots, drawn, len(margins) * len(sizes)))
-        totals = None if classes else np.bincount(slots, np.multiply(drawn, labels, out=drawn))
+        undrawn = np.flatnonzero(draws[word] & np.uint32(1 << bit) == 0)
+        own = slots.take(undrawn)
+        counts = all_counts - np.bincount(own, minlength=len(all_counts)).astype(all_counts.dtype)
+        totals = None if classes else all_totals - np.bincount(own, labels[undrawn], len(sizes))
         rounds[number] = counts.reshape(len(margins), -1), totals
     return fit, runs, margins, rounds
 
 
-def _left_sums(
-    shapes: dict, classes: int, number: int, steps: dict, open_nodes: dict, cells: tuple
+def _level_sums(
+    shapes: dict, classes: int, number: int, steps: dict, wanted: dict, cells: tuple
 ) -> dict:
-    """Per ensemble: drawn rows and their residuals by open node, up to each bin of each feature."""
+    """Per ensemble: drawn rows and their residuals by wanted node, in each bin of each feature."""
     _spare_modules_from_collection()
-    fit, runs, margins, rounds = cells
+    fit, all_runs, margins, rounds = cells
     by_class, totals = rounds[number]
-    counts, result = by_class.sum(0, dtype=float), {}
+    all_counts, result = by_class.sum(0, dtype=np.uint32), {}
     for at, (values, repeats) in enumerate(margins):
-        if not open_nodes[fit, at]:
+        if not (nodes := wanted[fit, at]):
             continue
         *finished, (splits, _) = steps[fit, at]
-        margin = _advanced(values.repeat(repeats), finished, runs)
-        residuals = _residuals(classes, number, counts, by_class[at] if classes else totals, margin)
-        tables = _histograms(runs, shapes[fit], splits, (counts, residuals))
-        sums = [table[:, -open_nodes[fit, at] :].cumsum(2) for table in tables]
-        result[fit, at] = np.concatenate(sums, axis=2)
+        own, runs = _cells_in(all_runs, splits, nodes)
+        counts, labels = all_counts[own].astype(float), (by_class[at] if classes else totals)[own]
+        if len(counts):
+            margin = _advanced(values.repeat(repeats)[own], finished, runs)
+            residuals = _residuals(classes, number, counts, labels, margin)
+            tables = _histograms(runs, shapes[fit], splits, (counts, residuals))
+            result[fit, at] = np.concatenate(list(tables), axis=2)[:, nodes]
     return result
 
 
@@ -354,13 +392,18 @@ def _histograms(
 def _residuals(
     classes: int, number: int, counts: np.ndarray, totals: np.ndarray, margins: np.ndarray
 ) -> np.ndarray:
-    """What a tree fits, summed per cell: first the labels, then the logistic or squared descent."""
+    """What a tree fits, summed per cell: first the labels, then the logistic or squared descent.
+
+    The margins may be overwritten.
+    """
     if not number:
         return 2.0 * totals - counts if classes else totals
     if not classes:
         return 2 * (totals - counts * margins)
     with np.errstate(over="ignore"):
-        return 4 * (totals - counts / (1 + np.exp(-2 * margins)))
+        odds = np.exp(np.multiply(margins, -2, out=margins), out=margins)
+    expected = np.divide(counts, np.add(odds, 1, out=odds), out=odds)
+    return np.multiply(np.subtract(totals, expected, out=expected), 4, out=expected)
 
 
 def _nodes(splits: Sequence[tuple[int, int, int]], bins: np.ndarray) -> np.ndarray:
