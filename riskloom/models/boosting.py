@@ -21,6 +21,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +46,9 @@ _ROUNDS_PER_TALLY = 4
 # Trees that are walked over the same stretches. More of them would cut the stretches too short.
 _TREES_PER_WALK = 8
 
+# Arrow batches that are predicted together. One alone has too few rows of each fold.
+_BATCHES_PER_WALK = 16
+
 _DRAWS_PER_WORD = 32
 
 # More objects than a task makes, and fewer than loading NumPy and PySpark does.
@@ -109,6 +113,24 @@ class Tree:
         return np.stack(tables, axis=1) if tables else found
 
 
+class Draws(NamedTuple):
+    """Each of so many ``rounds`` draws a ``share`` of the rows."""
+
+    share: float
+    seed: int
+    rounds: int
+
+
+class Blocks(NamedTuple):
+    """Rows that are shuffled for boosting, and the number of bins of each set and feature.
+
+    A block is a set's number, its cells' ``_runs`` and sizes, and their rows.
+    """
+
+    rows: RDD
+    shapes: dict[int, tuple]
+
+
 def split_gaps(
     rows: DataFrame, fits: Sequence[int], inputs: Sequence[str], bins: int
 ) -> dict[int, list[np.ndarray]]:
@@ -144,25 +166,15 @@ def split_gaps(
     return {fit: [gaps[fit, at] for at in range(len(inputs))] for fit in fits}
 
 
-def boost(
-    tables: Sequence[DataFrame],
-    largest: int,
-    inputs: Sequence[str],
-    gaps: Mapping[int, Sequence[np.ndarray]],
-    classes: int,
-    parameters: dict,
-) -> dict[tuple[int, int], list[Tree]]:
+def boost(blocks: Blocks, classes: int, parameters: dict) -> dict[tuple[int, int], list[Tree]]:
     """The trees of each training set and class, for the ``parameters`` of MLlib's boosters.
 
-    The tables hold the sets that have ``gaps``, of up to ``largest`` rows. Their column ``label``
-    is the number of the row's class, or with 0 ``classes`` the value that the only ensemble
-    predicts. It is a double, as are the inputs.
+    They predict the rows' ``class``, or with 0 ``classes`` their ``value``.
     """
     rounds, depth = parameters["maxIter"], parameters["maxDepth"]
     min_leaf = parameters["minInstancesPerNode"] if depth else math.inf
-    points = {fit: [below for below, _ in features] for fit, features in gaps.items()}
-    shapes = {fit: tuple(len(each) + 1 for each in features) for fit, features in points.items()}
-    ensembles = {key: [] for key in itertools.product(gaps, range(classes or 1))}
+    shapes = blocks.shapes
+    ensembles = {key: [] for key in itertools.product(shapes, range(classes or 1))}
 
     def steps(start: int) -> dict:
         return {key: [tree.steps() for tree in trees[start:]] for key, trees in ensembles.items()}
@@ -179,36 +191,71 @@ def boost(
         for trees in ensembles.values():
             trees[-1].parents.clear()
 
-    with _cached(_blocks(tables, largest, inputs, points, shapes, classes, parameters)) as blocks:
+    with _cached(blocks.rows.map(partial(_labelled, classes))) as labelled:
         for start in range(0, rounds, _ROUNDS_PER_TALLY):
             numbers = range(start, min(start + _ROUNDS_PER_TALLY, rounds))
-            with _cached(blocks.map(partial(_tally, classes, numbers, steps(0)))) as cells:
+            with _cached(labelled.map(partial(_tally, classes, numbers, steps(0)))) as cells:
                 for number in numbers:
                     add_trees(cells, start, number)
     return ensembles
 
 
-def _blocks(
+def fold_margins(
+    rows: DataFrame, inputs: Sequence[str], kept: str, models: Mapping[int, tuple]
+) -> DataFrame:
+    """``fold``, the column ``kept``, and as ``margins`` what each ensemble of that fold predicts.
+
+    A fold's model is the mean, deviation and scaled split points of each input, and the trees of
+    each ensemble. Rows of other folds are left out.
+    """
+    steps = {
+        fold: (features, [[tree.steps() for tree in trees] for trees in ensembles])
+        for fold, (features, ensembles) in models.items()
+    }
+
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while some := list(itertools.islice(batches, _BATCHES_PER_WALK)):
+            table = pa.Table.from_batches(some)
+            for fold in np.unique(table["fold"].to_numpy()).tolist():
+                features, ensembles = steps[fold]
+                own = table.filter(table["fold"].to_numpy() == fold)
+                bins = [
+                    points.searchsorted((own[name].to_numpy() - mean) / deviation)
+                    for name, (mean, deviation, points) in zip(inputs, features)
+                ]
+                bins = _narrow(np.array(bins))
+                sums = np.column_stack([_predicted(trees, bins) for trees in ensembles]).ravel()
+                margins = pa.ListArray.from_arrays(np.arange(len(own) + 1) * len(ensembles), sums)
+                yield from own.select(["fold", kept]).append_column("margins", margins).to_batches()
+
+    doubles = (F.col(name).cast("double") for name in inputs)
+    schema = f"{rows.select('fold', kept).schema.toNullable().toDDL()}, margins array<double>"
+    known = rows.filter(F.col("fold").isin(*models)).select("fold", kept, *doubles)
+    return known.mapInArrow(predict, schema)
+
+
+def deal_blocks(
     tables: Sequence[DataFrame],
     largest: int,
     inputs: Sequence[str],
-    points: Mapping[int, Sequence[np.ndarray]],
-    shapes: dict,
-    classes: int,
-    parameters: dict,
-) -> RDD:
+    gaps: Mapping[int, Sequence[np.ndarray]],
+    drawn: Draws,
+) -> Blocks:
     """The rows, shuffled by run into blocks of bounded size. All tasks have equally many blocks.
 
-    A block is the set's number, its cells' ``_runs`` and sizes, and their rows' labels and draws.
+    The tables hold the sets that have ``gaps``, of up to ``largest`` rows. Besides the inputs,
+    which are doubles, they have the labels ``value`` and ``class``, the latter counted from 0.
     """
+    points = {fit: [below for below, _ in features] for fit, features in gaps.items()}
+    shapes = {fit: tuple(len(each) + 1 for each in features) for fit, features in points.items()}
     cores = tables[0].sparkSession.sparkContext.defaultParallelism
     busy = min(math.ceil(largest / MIN_BLOCK_ROWS), cores)
     tasks = busy * math.ceil(largest / busy / MAX_BLOCK_ROWS)
     even = tasks // math.gcd(tasks, len(points))
     count = even * math.ceil(largest / even / MAX_BLOCK_ROWS)
-    draws, words = _draws(parameters)
+    draws, words = _draws(*drawn)
     fits, packed = list(points), list(words)
-    layout = [("cell", "i8"), ("label", "u1" if classes else "f8"), ("draws", "u4", (len(packed),))]
+    layout = [("cell", "i8"), ("value", "f8"), ("draws", "u4", (len(packed),)), ("class", "u1")]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _spare_modules_from_collection()
@@ -226,7 +273,7 @@ def _blocks(
                 features, sizes = _widest_last(shapes[fit])
                 bins = [points[fit][at].searchsorted(columns[inputs[at]][own]) for at in features]
                 rows["cell"] = np.ravel_multi_index(bins, sizes)
-                rows["label"] = columns["label"][own]
+                rows["value"], rows["class"] = columns["value"][own], columns["class"][own]
                 blocks = place * count + _block_numbers(rows["cell"] // sizes[-1], count)
                 order = np.argsort(blocks)
                 numbers, starts = np.unique(blocks[order], return_index=True)
@@ -235,33 +282,38 @@ def _blocks(
                 yield pa.record_batch({"block": numbers, "source": sources, "rows": parts})
 
     def gather(parts: Iterator[Row]) -> Iterator[tuple]:
-        for block, own in itertools.groupby(parts, lambda part: part.block):
+        # A fixed order makes the sums independent of the order in which the parts arrive.
+        for block, own in itertools.groupby(sorted(parts), lambda part: part.block):
             fit = fits[block // count]
             rows = np.frombuffer(b"".join(part.rows for part in own), layout)
             rows = rows.take(np.argsort(rows["cell"]))
             starts = np.flatnonzero(_changes(rows["cell"]))
             runs, sizes = _runs(rows["cell"][starts], shapes[fit]), _lengths(starts, len(rows))
-            yield fit, runs, _narrow(sizes), rows["label"].copy(), rows["draws"].T.copy()
+            yield fit, runs, _narrow(sizes), rows
 
     dealt = (
         rows.withColumns(draws)
         .withColumns(words)
-        .select(SETS, *inputs, "label", *words)
+        .select(SETS, *inputs, "value", "class", *words)
         .mapInArrow(deal, "block long, source long, rows binary")
         for rows in tables
     )
     task = (F.col("block") % tasks).cast("int")
     shuffled = reduce(DataFrame.unionByName, dealt).repartitionById(tasks, task)
-    # A fixed order makes the sums independent of the order in which the parts arrive.
-    return shuffled.sortWithinPartitions("block", "source").rdd.mapPartitions(gather)
+    return Blocks(shuffled.rdd.mapPartitions(gather), shapes)
+
 
+def _labelled(classes: int, block: tuple) -> tuple:
+    """The block with only the labels and the draws of its rows."""
+    *cells, rows = block
+    return *cells, rows["class" if classes else "value"].copy(), rows["draws"].T.copy()
 
-def _draws(parameters: dict) -> tuple[dict[str, Column], dict[str, Column]]:
+
+def _draws(share: float, seed: int, rounds: int) -> tuple[dict[str, Column], dict[str, Column]]:
     """A column per tree that says whether a row is drawn, and words that hold these as bits.
 
     They are two steps because the code for a single one is too long for the JVM to compile.
     """
-    share, seed, rounds = (parameters[name] for name in ("subsamplingRate", "seed", "maxIter"))
     draws = {f"drawn_{at}": F.expr(f"rand({seed + at + 1}) < {share}D") for at in range(rounds)}
     bits = [f"shiftleft(bigint({name}), {at % _DRAWS_PER_WORD})" for at, name in enumerate(draws)]
     words = {
@@ -419,11 +471,14 @@ def _advanced(margins: np.ndarray, steps: Sequence[tuple], runs: tuple) -> np.nd
     for first in range(0, len(steps), _TREES_PER_WALK):
         trees = steps[first : first + _TREES_PER_WALK]
         _, lengths, bins = _stretches(runs, [split for splits, _ in trees for split in splits])
-        added = sum(np.array(values)[_nodes(splits, bins)] for splits, values in trees)
-        margins += added.repeat(lengths)
+        margins += _predicted(trees, bins).repeat(lengths)
     return margins
 
 
+def _predicted(steps: Sequence[tuple], bins: np.ndarray) -> np.ndarray:
+    return sum(np.array(values).take(_nodes(splits, bins)) for splits, values in steps)
+
+
 def _changes(values: np.ndarray) -> np.ndarray:
     return np.concatenate([[True], values[1:] != values[:-1]])
 

@@ -9,7 +9,8 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import reduce
+from dataclasses import dataclass
+from functools import cached_property, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -22,12 +23,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.domain import RISK_CATEGORIES
-from riskloom.models.boosting import boost, split_gaps
+from riskloom.models.boosting import Blocks, Draws, Tree, boost, deal_blocks, split_gaps
 from riskloom.models.ensembles import as_model
 from riskloom.models.features import FEATURES
 from riskloom.models.scaling import SCALED, Scales, fit_scaler, learn_scales, scaler_of
 from riskloom.models.splits import SEED
-from riskloom.models.subsets import MAX_SETS, SETS, is_in_set, with_sets
+from riskloom.models.subsets import MAX_SETS, SETS, Subsets, is_in_set, with_sets
 from riskloom.sources.workspace import shared_root
 
 ROWS_PER_TASK = 100_000
@@ -102,6 +103,50 @@ class NoTrainingRows(ValueError):
         super().__init__(message)
 
 
+@dataclass(eq=False)
+class Boosted:
+    """The outcome of a fit. Its ``pipeline`` takes seconds to build, so that waits for a use."""
+
+    spark: SparkSession
+    kind: ModelKind
+    scales: Scales
+    gaps: Sequence[np.ndarray]
+    ensembles: Sequence[Sequence[Tree]]
+
+    def features(self) -> list[tuple[float, float, np.ndarray]]:
+        """Each feature's mean and deviation, and its split points after scaling by those."""
+        moments = (self.scales.get(name, (0.0, 1.0)) for name in FEATURES)
+        return [
+            (mean, deviation, ((ends - mean) / deviation).sum(0) / 2)
+            for ends, (mean, deviation) in zip(self.gaps, moments)
+        ]
+
+    @cached_property
+    def pipeline(self) -> PipelineModel:
+        if self.kind.classify:
+            model_type = GBTClassificationModel
+            unused = {"predictionCol": "", "rawPredictionCol": ""}
+            outputs = [{"probabilityCol": chance, **unused} for chance in CHANCES]
+        else:
+            model_type = GBTRegressionModel
+            outputs = [{"labelCol": "charges", "predictionCol": "cout_predit"}]
+        points = [each for *_, each in self.features()]
+
+        def ensemble(at: int) -> Model:
+            parameters = self.kind.settings.as_parameters() | outputs[at]
+            return as_model(self.spark, model_type, self.ensembles[at], points, parameters)
+
+        ensembles = side_by_side(ensemble, range(len(outputs)))
+        return PipelineModel([scaler_of(self.scales), _assembler(), *ensembles])
+
+    @property
+    def stages(self) -> list:
+        return self.pipeline.stages
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        return self.pipeline.transform(rows)
+
+
 @contextmanager
 def cached_for_fitting(rows: DataFrame) -> Iterator[DataFrame]:
     """The rows, cached for the fits of the block.
@@ -145,56 +190,47 @@ def fit_boosted(training: DataFrame, kind: ModelKind) -> PipelineModel:
     [model] = fit_boosted_each([training], kind)
     if model is None:
         raise NoTrainingRows
-    return model
+    return model.pipeline
 
 
-def fit_boosted_each(trainings: Sequence[DataFrame], kind: ModelKind) -> list[PipelineModel | None]:
+def fit_boosted_each(trainings: Sequence[DataFrame], kind: ModelKind) -> list[Boosted | None]:
     """``fit_boosted`` for each set of rows, in shared passes. A set without rows gives None.
 
-    Sets that are given as ``Subsets`` also share the passes that prepare their rows.
+    Sets that are given as ``Subsets`` are prepared together, and once for all kinds of model.
     """
-    groups = (trainings[at : at + MAX_SETS] for at in range(0, len(trainings), MAX_SETS))
-    return [model for group in groups for model in _fit_together(group, kind)]
+    if not 0 < len(trainings) <= MAX_SETS:
+        groups = (trainings[at : at + MAX_SETS] for at in range(0, len(trainings), MAX_SETS))
+        return [model for group in groups for model in fit_boosted_each(group, kind)]
+    parameters = kind.settings.as_parameters()
+    draws = Draws(*(parameters[name] for name in ("subsamplingRate", "seed", "maxIter")))
+    if isinstance(trainings, Subsets):
+        scales, gaps, blocks = trainings.once(_prepare, parameters["maxBins"], draws)
+    else:
+        scales, gaps, blocks = _prepare(trainings, parameters["maxBins"], draws)
+    classes = len(RISK_CATEGORIES) if kind.classify else 0
+    trees = blocks and boost(blocks, classes, parameters)
 
+    def fitted(fit: int) -> Boosted:
+        ensembles = [trees[fit, at] for at in range(classes or 1)]
+        return Boosted(trainings[fit].sparkSession, kind, scales[fit], gaps[fit], ensembles)
 
-def _fit_together(trainings: Sequence[DataFrame], kind: ModelKind) -> list[PipelineModel | None]:
-    if kind.classify:
-        model_type, classes = GBTClassificationModel, len(RISK_CATEGORIES)
-        label = F.array_position(F.lit(list(RISK_CATEGORIES)), F.col("categorie_risque")) - 1
-        unused = {"predictionCol": "", "rawPredictionCol": ""}
-        outputs = [{"probabilityCol": chance, **unused} for chance in CHANCES]
-    else:
-        model_type, classes, label = GBTRegressionModel, 0, F.col("charges")
-        outputs = [{"labelCol": "charges", "predictionCol": "cout_predit"}]
+    return [fitted(fit) if fit in gaps else None for fit in range(len(trainings))]
+
+
+def _prepare(
+    trainings: Sequence[DataFrame], bins: int, draws: Draws
+) -> tuple[Sequence[Scales], dict, Blocks | None]:
+    """The scales of all sets, and the ``split_gaps`` and the blocks of those that have rows."""
+    category = F.array_position(F.lit(list(RISK_CATEGORIES)), F.col("categorie_risque")) - 1
+    labels = F.col("charges").cast("double").alias("value"), category.alias("class")
     doubles = [F.col(name).cast("double") for name in FEATURES]
-    tables = [
-        rows.select(SETS, *doubles, label.cast("double").alias("label"))
-        for rows in with_sets(trainings)
-    ]
+    tables = [rows.select(SETS, *doubles, *labels) for rows in with_sets(trainings)]
     rows, fits = reduce(DataFrame.unionByName, tables), range(len(trainings))
     sizes, scales = zip(*learn_scales(rows, [is_in_set(fit) for fit in fits]))
     if not any(sizes):
-        return [None] * len(trainings)
-
-    spark, parameters = rows.sparkSession, kind.settings.as_parameters()
-    gaps = split_gaps(rows, [fit for fit in fits if sizes[fit]], FEATURES, parameters["maxBins"])
-    trees = boost(tables, max(sizes), FEATURES, gaps, classes, parameters)
-
-    def ensemble(key: tuple[int, int]) -> Model:
-        fit, output = key
-        points = _scaled_middles(gaps[fit], scales[fit])
-        return as_model(spark, model_type, trees[key], points, parameters | outputs[output])
-
-    stages = {fit: [scaler_of(scales[fit]), _assembler()] for fit in gaps}
-    for (fit, _), model in zip(trees, side_by_side(ensemble, trees)):
-        stages[fit].append(model)
-    return [PipelineModel(stages[fit]) if fit in stages else None for fit in fits]
-
-
-def _scaled_middles(gaps: Sequence[np.ndarray], scales: Scales) -> list[np.ndarray]:
-    """Per feature, the split points as the trees see them: after the scaler."""
-    moments = (scales.get(name, (0.0, 1.0)) for name in FEATURES)
-    return [((ends - mean) / spread).sum(0) / 2 for ends, (mean, spread) in zip(gaps, moments)]
+        return scales, {}, None
+    gaps = split_gaps(rows, [fit for fit in fits if sizes[fit]], FEATURES, bins)
+    return scales, gaps, deal_blocks(tables, max(sizes), FEATURES, gaps, draws)
 
 
 def fit_pipeline(training: DataFrame, *estimators: Estimator) -> PipelineModel:

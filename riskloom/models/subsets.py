@@ -1,6 +1,8 @@
 """Training sets that overlap, so that one pass over their rows can serve them all."""
 
-from collections.abc import Sequence
+import threading
+from collections.abc import Callable, Hashable, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ class Subsets(Sequence):
 
     def __init__(self, rows: DataFrame, conditions: Sequence[Column]):
         self.rows, self.conditions = rows, conditions
+        self._prepared, self._preparing = {}, threading.Lock()
 
     def __len__(self) -> int:
         return len(self.conditions)
@@ -23,6 +26,13 @@ class Subsets(Sequence):
         chosen = self.conditions[at]
         return Subsets(self.rows, chosen) if isinstance(at, slice) else self.rows.filter(chosen)
 
+    def once(self, prepare: Callable, *settings: Hashable) -> Any:
+        """``prepare(self, *settings)``, computed once however many models ask for it."""
+        with self._preparing:
+            if (prepare, settings) not in self._prepared:
+                self._prepared[prepare, settings] = prepare(self, *settings)
+            return self._prepared[prepare, settings]
+
 
 def with_sets(trainings: Sequence[DataFrame]) -> list[DataFrame]:
     """The tables behind up to ``MAX_SETS`` sets, with ``SETS``. ``Subsets`` have only one."""
