@@ -7,7 +7,7 @@ other three. A fit is a long chain of Spark jobs, which all classes and training
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property, reduce
@@ -261,6 +261,13 @@ def first_trees(model: PipelineModel, count: int) -> PipelineModel:
     return PipelineModel([scaler, assembler, *map(shortened, ensembles)])
 
 
+@contextmanager
+def meanwhile(work: Callable[[], object]) -> Iterator[Future]:
+    """``work`` in a thread of the caller's job group. The block does not end before it does."""
+    with ThreadPoolExecutor(1) as thread:
+        yield thread.submit(inheritable_thread_target(SparkSession.active())(work))
+
+
 def side_by_side(work: Callable, items: Iterable) -> list:
     """``work`` for each item, in threads whose Spark jobs belong to the caller's job group."""
     # Each item is wrapped anew, since threads must not share one copy of the job properties.

@@ -1,13 +1,18 @@
 """Inputs that several jobs prepare in the same way."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.models.features import usable_rows
+from riskloom.models.fitting import meanwhile
 from riskloom.models.registry import ModelRegistry
 from riskloom.models.training import deploy_missing
 from riskloom.sources.tables import read_table
 from riskloom.sources.workspace import shared_root
+from riskloom.underwriting.scoring import AwaitedUnderwriter, Underwriter
 
 
 def usable_costs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,3 +36,22 @@ def production_registry(
     if registry_dir is None:
         deploy_missing(registry, usable_costs(spark, data_dir))
     return registry
+
+
+@contextmanager
+def production_underwriter(
+    spark: SparkSession, data_dir: str, registry_dir: str | None
+) -> Iterator[Underwriter]:
+    """The underwriter of ``production_registry``.
+
+    Training leaves the cores idle between tree levels, so the block goes on until it needs a model.
+    """
+
+    def load() -> Underwriter:
+        return Underwriter(production_registry(spark, data_dir, registry_dir))
+
+    if registry_dir is None:
+        with meanwhile(load) as coming:
+            yield AwaitedUnderwriter(coming)
+    else:
+        yield load()

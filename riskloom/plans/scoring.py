@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.domain import EXTRACT_TIME
-from riskloom.plans.inputs import production_registry
+from riskloom.plans.inputs import production_registry, production_underwriter
 from riskloom.portfolio import premiums
 from riskloom.schemas import PORTFOLIO_TABLES
 from riskloom.sources.tables import open_portfolio, read_table, read_tables
@@ -51,9 +51,9 @@ def score_requests(
 ) -> DataFrame:
     """Answer the scoring calls, storing a prediction only where a client's inputs changed."""
     warehouse = open_portfolio(spark, data_dir, warehouse_dir, "regions", "assures", "predictions")
-    underwriter = scoring.Underwriter(production_registry(spark, data_dir, registry_dir))
     calls = read_table(spark, data_dir, "appels_api")
-    return requests.answer_requests(warehouse, underwriter, calls).drop("date_appel", "motif")
+    with production_underwriter(spark, data_dir, registry_dir) as underwriter:
+        return requests.answer_requests(warehouse, underwriter, calls).drop("date_appel", "motif")
 
 
 def quote_premiums(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.joins import join_skewed, narrowed_for
 from riskloom.operators.ordering import OrderedRows, with_row_number
+from riskloom.operators.sizing import spread_evenly
 from riskloom.portfolio import predictions
 from riskloom.portfolio.calls import CALL_ORDER, UNTIMELY, distinct_calls
 from riskloom.portfolio.clients import active
@@ -29,7 +30,7 @@ def answer_requests(warehouse: Warehouse, underwriter: Underwriter, calls: DataF
             .when(F.isnotnull("motif"), "invalide")
             .when(F.isnull("client_id"), "simule")
         )
-        requests = _checked_requests(warehouse, calls)
+        requests = spread_evenly(materialize(_checked_requests(warehouse, calls)), "appel_id")
         scored = materialize(underwriter.score(requests).withColumn("resultat", settled))
         pending = scored.filter(F.isnull("resultat"))
         resolved = _match_predictions(pending, warehouse.next_id("predictions"))

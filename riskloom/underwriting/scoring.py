@@ -1,6 +1,7 @@
 """Offers for people: cost, risk category, confidence, premium, margin and decision."""
 
 import functools
+from concurrent.futures import Future
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from riskloom.functions.underwriting import (
 )
 from riskloom.models.features import FEATURES, REGION_FLAGS
 from riskloom.models.fitting import COST, RISK, side_by_side
-from riskloom.models.prediction import with_predictions
+from riskloom.models.prediction import alike_together, with_predictions
 from riskloom.models.registry import ModelRegistry
 from riskloom.operators.joins import join_skewed
 from riskloom.operators.validation import Rules, accepted, first_broken, rejected
@@ -40,6 +41,10 @@ class Underwriter:
     def __init__(self, registry: ModelRegistry):
         self._models = side_by_side(registry.load, [COST.name, RISK.name])
 
+    def ready(self) -> "Underwriter":
+        """The underwriter, once its models are loaded."""
+        return self
+
     def score(self, checked: DataFrame) -> DataFrame:
         """Add the offer to rows of ``check_inputs``; it is null where there is a ``motif``.
 
@@ -55,7 +60,7 @@ class Underwriter:
             F.struct("*").alias("person"),
             *(F.zeroifnull(v.cast("double")).alias(name) for name, v in zip(FEATURES, features)),
         )
-        predicted = functools.reduce(with_predictions, self._models, rows).select(
+        predicted = functools.reduce(with_predictions, self._models, alike_together(rows)).select(
             "person.*",
             F.col("cout_predit").try_cast(MONEY).alias("cout_predit"),
             F.col("categorie_predite").alias("categorie_risque"),
@@ -72,6 +77,19 @@ class Underwriter:
         )
 
 
+class AwaitedUnderwriter(Underwriter):
+    """An underwriter whose models are still being trained. Scoring waits for them."""
+
+    def __init__(self, coming: Future[Underwriter]):
+        self._coming = coming
+
+    def ready(self) -> Underwriter:
+        return self._coming.result()
+
+    def score(self, checked: DataFrame) -> DataFrame:
+        return self.ready().score(checked)
+
+
 def check_inputs(people: DataFrame, regions: DataFrame, rules: Rules = SCORING_RULES) -> DataFrame:
     """Add ``motif``, the first input that breaks its rule, or else the inputs' fingerprint."""
     return (
