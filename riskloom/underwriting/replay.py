@@ -36,12 +36,14 @@ def replay(warehouse: Warehouse, underwriter: Underwriter, calls: DataFrame) ->
         lifetimes = materialize(signed_up.drop("until").join(deleted, "client_id", "full"))
         requests = _marked(of("creer_contrat", "scorer"), lifetimes, "client_id")
 
-        # Deletions are stored last, so the table still shows who was active before this log.
-        answer_requests(warehouse, underwriter, requests)
+        # Deletions are stored later, so the table still shows who was active before this log.
+        clients = warehouse.read("assures")
         signed = _creations(creation.create_contracts(warehouse, requests), "contrat_id")
         contract_changes = _marked(of(*changes.CONTRACT_OPERATIONS), signed, "contrat_id")
         changes.apply_contract_changes(warehouse, contract_changes)
         changes.apply_client_changes(warehouse, client_changes)
+        # Scoring comes last, as it may have to wait for the models.
+        answer_requests(warehouse, underwriter, requests, clients)
 
 
 def client_positions(warehouse: Warehouse) -> DataFrame:

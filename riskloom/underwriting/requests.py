@@ -17,12 +17,18 @@ from riskloom.underwriting.scoring import RESULT_COLUMNS, Underwriter, check_inp
 OUTCOMES = "resultats_scoring"
 
 
-def answer_requests(warehouse: Warehouse, underwriter: Underwriter, calls: DataFrame) -> DataFrame:
+def answer_requests(
+    warehouse: Warehouse,
+    underwriter: Underwriter,
+    calls: DataFrame,
+    clients: DataFrame | None = None,
+) -> DataFrame:
     """Answer the scoring calls that have no outcome yet, and return the outcomes of all so far.
 
     ``resultat`` is ``invalide`` or ``client_refuse`` (with a ``motif``), ``simule`` for a call
     without client, ``existante`` if the client's latest prediction has the same fingerprint, and
-    else ``creee``. Only the last kind is appended to the predictions.
+    else ``creee``. Only the last kind is appended to the predictions. ``clients`` says who is
+    active; by default the stored table does.
     """
     with warehouse.transaction():
         settled = (
@@ -30,7 +36,9 @@ def answer_requests(warehouse: Warehouse, underwriter: Underwriter, calls: DataF
             .when(F.isnotnull("motif"), "invalide")
             .when(F.isnull("client_id"), "simule")
         )
-        requests = spread_evenly(materialize(_checked_requests(warehouse, calls)), "appel_id")
+        known = warehouse.read("assures") if clients is None else clients
+        checked = materialize(_checked_requests(warehouse, calls, known))
+        requests = spread_evenly(checked, "appel_id")
         scored = materialize(underwriter.score(requests).withColumn("resultat", settled))
         pending = scored.filter(F.isnull("resultat"))
         resolved = _match_predictions(pending, warehouse.next_id("predictions"))
@@ -49,14 +57,14 @@ def answer_requests(warehouse: Warehouse, underwriter: Underwriter, calls: DataF
     return warehouse.read(OUTCOMES)
 
 
-def _checked_requests(warehouse: Warehouse, calls: DataFrame) -> DataFrame:
+def _checked_requests(warehouse: Warehouse, calls: DataFrame, known: DataFrame) -> DataFrame:
     """New calls beside their client's latest prediction, with a ``motif`` to refuse them."""
     distinct = distinct_calls(calls, ["scorer"], "client_id", *SCORING_RULES)
     new = warehouse.unseen(distinct, "appel_id", OUTCOMES)
     history = narrowed_for(new, warehouse.read("predictions"), "client_id")
     latest = predictions.latest(history, "version_modele", order=predictions.BY_DATE)
     clients = (
-        active(warehouse.read("assures"))
+        active(known)
         .join(latest, "client_id", "left")
         .selectExpr(
             "client_id",
