@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.dates import timestamp
 from riskloom.operators.ordering import with_row_number
+from riskloom.operators.sizing import spread_evenly
 from riskloom.operators.validation import accepted
 from riskloom.portfolio.contracts import in_force, with_holder
 from riskloom.portfolio.premiums import review_clients, with_new_premiums
@@ -33,7 +34,8 @@ def reprice(warehouse: Warehouse, underwriter: Underwriter, run_time: datetime)
             .join(in_force(contracts).select("client_id").distinct(), "client_id")
             .select("client_id", *SCORING_RULES)
         )
-        due = accepted(materialize(underwriter.score(check_inputs(stale, regions))))
+        checked = spread_evenly(materialize(check_inputs(stale, regions)), "client_id")
+        due = accepted(materialize(underwriter.score(checked)))
         first_id = warehouse.next_id("predictions")
         numbered = with_row_number(due, "prediction_id", ["client_id"], start=first_id)
         dated = numbered.withColumn("date_prediction", timestamp(run_time))
