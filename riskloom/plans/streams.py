@@ -7,14 +7,14 @@ Later runs resume from the checkpoint and take only files that have landed since
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.ingest import articles, weather
-from riskloom.plans.inputs import production_registry
+from riskloom.plans.inputs import production_underwriter
 from riskloom.sources.landing import Landing
 from riskloom.sources.tables import open_portfolio, read_table
 from riskloom.sources.warehouse import Warehouse
 from riskloom.streaming import backfill, loads, portfolio
-from riskloom.underwriting.scoring import Underwriter
 
 
 def stream_article_load(
@@ -75,9 +75,12 @@ def stream_scoring(
 ) -> DataFrame:
     """Answer each scoring call once as it arrives, with the production models."""
     warehouse, regions = Warehouse(spark, warehouse_dir), read_table(spark, data_dir, "regions")
-    underwriter = Underwriter(production_registry(spark, data_dir, registry_dir))
-    start = partial(portfolio.start_scoring, warehouse, underwriter, regions=regions)
-    _catch_up(warehouse, data_dir, "appels_api", "appel_id", start)
+    with production_underwriter(spark, data_dir, registry_dir) as underwriter:
+
+        def start(calls: DataFrame) -> StreamingQuery:
+            return portfolio.start_scoring(warehouse, underwriter.ready(), calls, regions)
+
+        _catch_up(warehouse, data_dir, "appels_api", "appel_id", start)
     return warehouse.read(portfolio.ANSWERS)
 
 

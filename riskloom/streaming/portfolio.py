@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from riskloom.operators.sizing import spread_evenly
 from riskloom.portfolio import changes, overview
 from riskloom.portfolio.calls import distinct_calls
 from riskloom.portfolio.rules import SCORING_RULES
@@ -54,7 +55,7 @@ def start_scoring(
 
     def store(batch: DataFrame) -> None:
         requests = distinct_calls(batch, ["scorer"], *SCORING_RULES)
-        new = warehouse.unseen(requests, "appel_id", ANSWERS)
+        new = spread_evenly(warehouse.unseen(requests, "appel_id", ANSWERS), "appel_id")
         answers = underwriter.score(check_inputs(new, regions)).select(
             "appel_id", F.isnull("motif").alias("valide"), "version_modele", *RESULT_COLUMNS
         )
