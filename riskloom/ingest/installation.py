@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from riskloom.functions.literals import small_table
 from riskloom.ingest import articles, client_import, regional, scraping, weather
 from riskloom.models import features
-from riskloom.models.fitting import KINDS
+from riskloom.models.fitting import KINDS, meanwhile
 from riskloom.models.registry import ModelRegistry
 from riskloom.models.training import deploy_missing
 from riskloom.sources.warehouse import Warehouse
@@ -40,7 +40,8 @@ def install(
 
     ``read`` gives an input table by name. Nothing follows a failed seed. The later steps do not
     depend on each other, so all are attempted and their errors are raised together. Every step
-    skips what is stored already, so running the job again completes it.
+    skips what is stored already, so running the job again completes it. Training writes only to
+    the registry, so it runs beside the loads.
     """
     with warehouse.transaction():
         client_import.seed(warehouse, lines, read("regions"), run_time)
@@ -48,26 +49,35 @@ def install(
             warehouse.clear(table)
     regions = warehouse.read("regions")
 
-    def train_models() -> None:
+    failures = {}
+
+    def attempt(name: str, step: Callable[[], object]) -> None:
+        try:
+            step()
+        except Exception as error:
+            logger.exception("Installing the %s failed", name)
+            failures[name] = error
+
+    def save_features() -> None:
         if not warehouse.count(features.FEATURE_SET):
             features.save_feature_set(warehouse, read("frais_medicaux"))
-        deploy_missing(registry, warehouse.read(features.FEATURE_SET))
 
-    steps = {
+    def train_models() -> None:
+        if "models" not in failures:
+            deploy_missing(registry, warehouse.read(features.FEATURE_SET))
+
+    loads = {
         "statistics": lambda: regional.load_statistics(
             warehouse, read("stats_externes"), regions, run_time
         ),
-        "models": train_models,
         "news": lambda: scraping.scrape(warehouse, read("pages_web")),
         "weather": lambda: weather.load_answers(warehouse, read("meteo_brute"), regions),
     }
-    failures = {}
-    for name, step in steps.items():
-        try:
-            step()
-        except Exception as error:
-            logger.exception("Installing the %s failed", name)
-            failures[name] = error
+    attempt("models", save_features)
+    with meanwhile(train_models) as training:
+        for name, load in loads.items():
+            attempt(name, load)
+        attempt("models", training.result)
     if failures:
         raise ExceptionGroup(f"Not installed: {', '.join(failures)}.", list(failures.values()))
 
